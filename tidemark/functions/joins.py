@@ -1,13 +1,39 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot from this many rows on. Only the largest are singled out; adaptive execution
+# splits the partitions of any others.
+HOT_KEY_ROWS = 10_000
+MOST_HOT_KEYS = 100
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the hot keys, the null key among them, from a sketch of the key columns. Nothing is shuffled."""
+    leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_HOT_KEYS + 1))
+    (counted,) = rows.agg(leaders).first()
+    # The sketch adds the same error to every count, and the last leader's count is at least that error.
+    error = counted.pop()["count"] if len(counted) > MOST_HOT_KEYS else 0
+    return [key_hash for key_hash, count in counted if count - error >= HOT_KEY_ROWS]
 
 
-def as_lookup(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for joining to detail rows that may have a hot key.
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str, hot_keys: Collection[int] | None = None
+) -> DataFrame:
+    """Join ``rows`` to a DataFrame that has one row per key, without sending a hot key to a single task.
 
-    Adaptive execution splits a hot key's partition only when both sides of the join come straight
-    from a shuffle. An aggregate is partitioned by its key already and would get no shuffle of its
-    own, so this gives that partitioning up. It costs one more shuffle of the small side.
+    Rows of hot keys stay where they are and get their partners by broadcast, of which there is one per hot
+    key. All other rows are joined as usual. ``how`` is an inner or left join of any kind, and the key columns
+    must have the same types on both sides. ``hot_keys`` saves a scan if they are known already; whichever
+    keys it holds, the result is the same.
     """
-    return per_key.hint("rebalance")
+    keys = list(keys)
+    hot_keys = find_hot_keys(rows, keys) if hot_keys is None else hot_keys
+    if not hot_keys:
+        return rows.join(per_key, keys, how)
+    is_hot = F.xxhash64(*keys).isin(*hot_keys)
+    hot = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(per_key, keys, how).unionByName(hot)

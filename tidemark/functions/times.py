@@ -7,6 +7,7 @@ session, the JVM or Python.
 import re
 from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,6 +117,22 @@ def with_utc_instants(rows: DataFrame) -> DataFrame:
     )
 
 
+def days_to_spans(days: Collection[Day]) -> list[str | None]:
+    """Dates in short form: each unbroken run as ``first/last``, and the null date as None."""
+    dates = sorted(filter(None, days))
+    runs = ([day for _, day in run] for _, run in groupby(enumerate(dates), lambda at: at[1].toordinal() - at[0]))
+    return [f"{run[0]}/{run[-1]}" for run in runs] + [None] * (None in days)
+
+
+def spans_to_days(spans: Collection[str | None]) -> frozenset[Day]:
+    """The inverse of :func:`days_to_spans`."""
+    days: set[Day] = {None} if None in spans else set()
+    for span in filter(None, spans):
+        first, last = (date.fromisoformat(end).toordinal() for end in span.split("/"))
+        days.update(map(date.fromordinal, range(first, last + 1)))
+    return frozenset(days)
+
+
 def among_days_sql(column: str, days: Collection[Day]) -> str:
     """An SQL condition, never null, that a date column is one of ``days``."""
     undated = None in days

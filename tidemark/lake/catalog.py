@@ -7,7 +7,6 @@ from tidemark.errors import RefusedError
 from tidemark.functions.frames import as_schema
 from tidemark.lake.layout import Layout, PartitionUnit
 from tidemark.lake.table import LakeTable
-from tidemark.session import tune
 from tidemark.storage import Journal, Storage, is_plain_name, plain_name
 
 
@@ -20,7 +19,9 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, location: str, partition_unit: PartitionUnit = "day"):
-        tune(spark)
+        # Spark's default timestamp encoding has no min/max statistics, so no time range could be
+        # skipped. It cannot be chosen per write, and is the one setting that the library changes.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.spark = spark
         self.storage = Storage(spark, location)
         self.location = self.storage.qualified(location)

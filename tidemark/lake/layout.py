@@ -79,7 +79,7 @@ class Layout:
         """The first date of the folder that holds ``day``."""
         return day.replace(day=1) if day and self.partition_unit == "month" else day
 
-    def write(self, rows: DataFrame, folder: str) -> tuple[int, frozenset[Day]]:
+    def write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> tuple[int, frozenset[Day]]:
         """Write ``rows`` to a new batch folder. Returns how many there were and which dates they had.
 
         Rebalancing gives small periods one file each and spreads a large one over many tasks.
@@ -90,10 +90,9 @@ class Layout:
             .withColumn(ROW_DAY, self._row_day())
             .withColumn(PERIOD, period)
         )
-        if self.time_column:
-            arranged = placed.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, self.time_column)
-        else:
-            arranged = placed.hint("rebalance")
+        if rebalance:
+            placed = placed.hint("rebalance", PERIOD) if self.time_column else placed.hint("rebalance")
+        arranged = placed.sortWithinPartitions(PERIOD, self.time_column) if self.time_column else placed
         written = Observation()
         arranged.observe(
             written,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.frames import no_rows, quoted
 from tidemark.functions.ranges import rows_in_range
-from tidemark.functions.times import Day, among_days_sql, from_micros, to_micros
+from tidemark.functions.times import Day, among_days_sql, days_to_spans, from_micros, spans_to_days, to_micros
 from tidemark.lake.layout import BATCH, PERIOD, ROW_DAY, Layout, period_folder
 
 
@@ -23,17 +23,13 @@ class Batch:
     days: frozenset[Day]
 
     def to_record(self) -> dict:
-        def texts(days: Set[Day]) -> list[str]:
-            return sorted(day.isoformat() if day else "" for day in days)
-
-        return {"name": self.name, "days": texts(self.days), "replaced": texts(self.written - self.days)}
+        replaced = self.written - self.days
+        return {"name": self.name, "days": days_to_spans(self.days), "replaced": days_to_spans(replaced)}
 
     @classmethod
     def from_record(cls, record: dict) -> Self:
-        def days(texts: list[str]) -> frozenset[Day]:
-            return frozenset(date.fromisoformat(text) if text else None for text in texts)
-
-        return cls(record["name"], days(record["days"] + record["replaced"]), days(record["days"]))
+        days = spans_to_days(record["days"])
+        return cls(record["name"], days | spans_to_days(record["replaced"]), days)
 
 
 @dataclass(frozen=True)

@@ -127,13 +127,18 @@ class LakeTable:
             raise RefusedError(f"some rows for {self.name} lie outside the dates that they replace")
         self.commit(staged)
 
-    def stage(self, rows: DataFrame | None, replacing: Snapshot | None = None) -> StagedWrite:
-        """Write rows without showing them to readers. None writes nothing."""
+    def stage(
+        self, rows: DataFrame | None, replacing: Snapshot | None = None, *, rebalance: bool = True
+    ) -> StagedWrite:
+        """Write rows without showing them to readers. None writes nothing.
+
+        Turn ``rebalance`` off to save a shuffle when each task's rows lie in few periods already.
+        """
         replacing = replacing or self.snapshot().on_days([])
         offered = rows.schema.toNullable() if rows is not None else []
         tracking = StructType([column for column in offered if column.name in (ACTION, ORDER)])
         layout = replace(replacing.layout, tracking=tracking)
-        return StagedWrite(layout, *self._write(layout, rows), replacing)
+        return StagedWrite(layout, *self._write(layout, rows, rebalance), replacing)
 
     def commit(self, staged: StagedWrite, step: Step | None = None) -> None:
         """Show staged rows and hide the ones they replace, at one stroke."""
@@ -168,11 +173,13 @@ class LakeTable:
         present = (f"{self._data_folder}/{name}" for name in self.storage.folders(self._data_folder))
         return [folder for folder in present if folder not in needed]
 
-    def _write(self, layout: Layout, rows: DataFrame | None) -> tuple[tuple[Batch, ...], int]:
+    def _write(
+        self, layout: Layout, rows: DataFrame | None, rebalance: bool = True
+    ) -> tuple[tuple[Batch, ...], int]:
         if rows is None:
             return (), 0
         name = unique_name(f"b{datetime.now(UTC):%Y%m%d%H%M%S}")
-        row_count, days = layout.write(rows, batch_folder(self._data_folder, name))
+        row_count, days = layout.write(rows, batch_folder(self._data_folder, name), rebalance)
         return ((Batch(name, days, days),) if days else ()), row_count
 
     def _publish(self, snapshot: Snapshot, row_count: int, step: Step | None = None) -> None:

@@ -5,7 +5,8 @@ rewrite only the dates on which they were found. Rows for new keys are simply ad
 
 Each changed row remembers the place of its change in the source's order, and a deleted key leaves a
 hidden marker that does the same. So an older change that arrives later is ignored, and the result
-does not depend on how a feed is cut into deliveries or how often one is repeated.
+does not depend on how a feed is cut into deliveries or how often one is repeated. Rows of one key
+that are equal in that order are taken to be copies of each other.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField
 
 from tidemark.errors import RefusedError
 from tidemark.functions.frames import conform
-from tidemark.functions.ranges import extent, rows_in_range
+from tidemark.functions.joins import find_hot_keys, join_per_key
 from tidemark.lake import LakeTable, Snapshot, StagedWrite, Step
 from tidemark.lake.layout import ACTION, DELETED, INSERTED, ORDER, ROW_DAY, UPDATED
 from tidemark.session import cached
@@ -27,8 +28,12 @@ from tidemark.session import cached
 # The operations of a change feed that touch a row. Others, such as heartbeats, are skipped.
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
-# Given the stored rows of the touched dates, the changes and the key, the rows to store instead.
-_Rewrite = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+# Up to this many keys fit well within Spark's default limit for a broadcast. The stored rows then
+# never leave the tasks that read them, so hot keys do no harm and the write needs no shuffle.
+FEW_KEYS = 30_000
+
+# From the stored rows of the touched dates, the changes, the key and its hot values: the rows to store.
+_Rewrite = Callable[[DataFrame, DataFrame, list[str], list[int]], DataFrame]
 
 
 def upsert(
@@ -46,7 +51,8 @@ def stage_upsert(
     table: LakeTable, versions: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> StagedWrite:
     """Write the result of :func:`upsert` without committing it."""
-    return _stage(table, versions.where(_has_key(keys)), list(keys), order, F.lit(False), _overwrite_matches)
+    delivery = versions.where(_has_key(keys)).withColumn("_is_delete", F.lit(False))
+    return _stage(table, delivery, list(keys), order, _overwrite_matches)
 
 
 def apply_changes(
@@ -61,8 +67,8 @@ def apply_changes(
 
     A delete removes every row with that key; an insert or update leaves exactly one.
     """
-    changes = row_changes(feed, keys, op_column)
-    table.commit(_stage(table, changes, list(keys), order, F.col(op_column) == DELETE, _replace_matches), step)
+    delivery = row_changes(feed, keys, op_column).withColumn("_is_delete", F.col(op_column) == DELETE)
+    table.commit(_stage(table, delivery, list(keys), order, _replace_matches), step)
 
 
 def row_changes(feed: DataFrame, keys: Sequence[str], op_column: str = "op") -> DataFrame:
@@ -78,24 +84,26 @@ def read_with_actions(snapshot: Snapshot) -> DataFrame:
 
 
 def _stage(
-    table: LakeTable,
-    delivery: DataFrame,
-    keys: list[str],
-    order: Sequence[str],
-    is_delete: Column,
-    rewrite: _Rewrite,
+    table: LakeTable, delivery: DataFrame, keys: list[str], order: Sequence[str], rewrite: _Rewrite
 ) -> StagedWrite:
-    delivery = delivery.withColumns({ORDER: F.struct(*order), "_is_delete": is_delete})
+    delivery = delivery.withColumn(ORDER, F.struct(*order))
     snapshot = _tracked_snapshot(table, delivery.schema[ORDER])
     columns = [*snapshot.layout.schema.names, ACTION, ORDER]
     # Once a cached frame is filled Spark knows its true size, and broadcasts it only if that is small.
     with cached(_newest_per_key(delivery, snapshot, keys)) as newest:
-        stored = _within_key_span(snapshot.read_stored(), newest, keys[0])
-        with cached(_effective_changes(newest, stored, keys)) as changes:
+        key_count, in_key_span = _measure_keys(newest, keys[0])
+        if key_count == 0:
+            return table.stage(None)
+        is_large = key_count > FEW_KEYS
+        stored = snapshot.read_stored()
+        hot_keys = find_hot_keys(stored, keys) if is_large else []
+        matches = join_per_key(stored.where(in_key_span), newest.select(*keys), keys, "left_semi", hot_keys)
+        with cached(_effective_changes(newest, matches, keys)) as changes:
             touched = changes.select(F.inline("_stored_days")).distinct().collect()
             replacing = snapshot.on_days(day for (day,) in touched)
-            rows = rewrite(replacing.read_stored().select(*columns), changes.select(*columns), keys)
-            return table.stage(rows, replacing)
+            new_rows = changes.select(*columns) if is_large else changes.select(*columns).coalesce(1)
+            rows = rewrite(replacing.read_stored().select(*columns), new_rows, keys, hot_keys)
+            return table.stage(rows, replacing, rebalance=is_large)
 
 
 def _has_key(keys: Sequence[str]) -> Column:
@@ -124,21 +132,19 @@ def _newest_per_key(delivery: DataFrame, snapshot: Snapshot, keys: list[str]) ->
     return newest.select(*keys, "_rest.*")
 
 
-def _within_key_span(stored: DataFrame, newest: DataFrame, key: str) -> DataFrame:
-    """Fill the cache of ``newest``, and skip stored files outside its ids, which tend to rise with time."""
-    if not isinstance(newest.schema[key].dataType, IntegralType):
-        return stored if newest.count() else stored.limit(0)
-    span = extent(newest, key)
-    return rows_in_range(stored, key, span[0], span[1] + 1) if span else stored.limit(0)
+def _measure_keys(newest: DataFrame, key: str) -> tuple[int, Column]:
+    """The number of keys, and a filter on their span. Ids tend to rise with time, so it skips old files."""
+    count, lowest, highest = newest.agg(F.count("*"), F.min(key), F.max(key)).first()
+    is_number = isinstance(newest.schema[key].dataType, IntegralType)
+    return count, F.col(key).between(lowest, highest) if is_number else F.lit(True)
 
 
-def _effective_changes(newest: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The changes that are newer than what is stored, each with the dates on which its key is stored."""
-    found = (
-        stored.join(newest.select(*keys), keys, "left_semi")
-        .groupBy(*keys)
+def _effective_changes(newest: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+    """The changes that are newer than their stored ``matches``, each with the dates of those."""
+    found = matches.groupBy(*keys).agg(
         # The struct keeps the null date, which collect_set would drop.
-        .agg(F.collect_set(F.struct(ROW_DAY)).alias("_stored_days"), F.max(ORDER).alias("_stored_order"))
+        F.collect_set(F.struct(ROW_DAY)).alias("_stored_days"),
+        F.max(ORDER).alias("_stored_order"),
     )
     is_delete, stored_order = F.col("_is_delete"), F.col("_stored_order")
     action = F.when(is_delete, DELETED).when(F.isnull("_stored_days"), INSERTED).otherwise(UPDATED)
@@ -150,12 +156,18 @@ def _effective_changes(newest: DataFrame, stored: DataFrame, keys: list[str]) ->
     )
 
 
-def _overwrite_matches(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    rest = F.struct(*(name for name in stored.columns if name not in keys))
-    updates = changes.where(F.col(ACTION) == UPDATED).select(*keys, rest.alias("_new"))
-    merged = stored.join(updates, keys, "left").select(*keys, F.coalesce("_new", rest).alias("_rest"))
-    return merged.select(*keys, "_rest.*").unionByName(changes.where(F.col(ACTION) == INSERTED))
+def _overwrite_matches(
+    stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]
+) -> DataFrame:
+    new_names = {name: f"_new_{name}" for name in stored.columns if name not in keys}
+    updates = changes.where(F.col(ACTION) == UPDATED).withColumnsRenamed(new_names)
+    is_matched = F.isnotnull(new_names[ACTION])
+    values = {name: F.when(is_matched, F.col(new)).otherwise(F.col(name)) for name, new in new_names.items()}
+    merged = join_per_key(stored, updates, keys, "left", hot_keys).withColumns(values)
+    return merged.select(*stored.columns).unionByName(changes.where(F.col(ACTION) == INSERTED))
 
 
-def _replace_matches(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    return stored.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
+def _replace_matches(
+    stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]
+) -> DataFrame:
+    return join_per_key(stored, changes.select(*keys), keys, "left_anti", hot_keys).unionByName(changes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.joins import as_lookup
+from tidemark.functions.joins import join_per_key
 from tidemark.functions.running import with_max_before
 from tidemark.functions.times import MICROSECOND, SECOND, floor_div, micros_between
 from tidemark.schemas import FAILED, SUCCEEDED
@@ -36,8 +36,7 @@ def sync_health(registry: DataFrame, progress: DataFrame, runs: DataFrame) -> Da
     )
     last_success = named_runs.where(succeeded).groupBy("sync_name").agg(F.max("run_id").alias("success_id"))
     streaks = (
-        named_runs.where(failed)
-        .join(as_lookup(last_success), "sync_name", "left")
+        join_per_key(named_runs.where(failed), last_success, ["sync_name"], "left")
         .where("success_id IS NULL OR run_id > success_id")
         .groupBy("sync_name")
         .agg(F.count("*").alias("failures_since_success"))

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY, Day, rows_on_days, utc_date
+from tidemark.functions.joins import join_per_key
+from tidemark.functions.times import DAY, Day, rows_on_days
 from tidemark.lake import LakeTable
 from tidemark.operators.drift import drifted_days
+from tidemark.operators.reconcile import IN_SOURCE, stacked
 from tidemark.session import cached
 
 
@@ -31,15 +34,14 @@ def repair_drift(table: LakeTable, truth: DataFrame) -> set[Day]:
 def append_missing(table: LakeTable, source: DataFrame, key: str) -> None:
     """Append all source rows whose ``key`` occurs nowhere in the table. Nothing is rewritten.
 
-    The missing keys are found from the key and time columns alone, and whole rows are then read only
-    on their dates. Source rows without a key are skipped, as no later run could recognise them.
+    The missing keys are found from the key column alone. While they are few Spark broadcasts them, and no
+    whole row is shuffled. Source rows without a key are skipped, as no later run could recognise them.
     """
-    time_column = _time_column(table)
-    keyed = source.where(source[key].isNotNull())
-    source_keys = keyed.select(key, utc_date(time_column).alias("_day")).distinct()
-    with cached(source_keys.join(table.read().select(key).distinct(), key, "left_anti")) as missing:
-        if days := [day for (day,) in missing.select("_day").distinct().collect()]:
-            table.append(rows_on_days(keyed, time_column, days).join(missing.select(key), key, "left_semi"))
+    sides = stacked(source, table.read(), key).where(F.isnotnull(key))
+    only_in_source = sides.groupBy(key).agg(F.bool_and(IN_SOURCE).alias("_missing")).where("_missing")
+    with cached(only_in_source.select(F.col(key).cast(source.schema[key].dataType))) as missing:
+        if missing.count():
+            table.append(join_per_key(source, missing, [key], "left_semi"))
 
 
 def _time_column(table: LakeTable) -> str:

@@ -6,6 +6,7 @@ Nothing is trimmed or guessed: a value is either exactly in the accepted form, o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import join_per_key
 from tidemark.lake import LakeTable
 from tidemark.schemas import AMOUNT, TXN_COLUMNS
 from tidemark.session import cached
@@ -49,7 +50,7 @@ def append_requests(table: LakeTable, inbox: DataFrame, rejections: LakeTable) -
     """Append each request whole, or, if any of its rows is bad, only report it in ``rejections``."""
     with cached(rejected_requests(inbox)) as rejected:
         rejections.append(rejected)
-        table.append(check_rows(inbox.join(rejected, "request_id", "left_anti")))
+        table.append(check_rows(join_per_key(inbox, rejected, ["request_id"], "left_anti")))
 
 
 def _amount() -> Column:

@@ -9,20 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.errors import RefusedError
 from tidemark.storage import Storage, unique_name
 
-# These two change no result, but large tables are slow without them.
-TUNING = {
-    # Spark's default timestamp encoding has no min/max statistics, so no time range could be skipped.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot key's join partition even when an aggregation on that key follows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 DEFAULT_SETTINGS = {
-    **TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Writes rely on adaptive execution to size their files, and joins to split hot keys.
+    # Writes rely on adaptive execution to size their files, and callers' joins to split hot keys.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small cached delivery take a few tasks instead of one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than planning a small tick.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,12 +29,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply :data:`TUNING` to a session that was started elsewhere."""
-    for name, value in TUNING.items():
-        spark.conf.set(name, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which outlives any executor.
 
@@ -59,8 +47,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{unique_name('tidemark')}"
-    Storage(spark, folder).make_temporary_folder(folder)
+    shared = shared_folder(spark)
+    storage = Storage(spark, shared)
+    folder = storage.qualified(f"{shared}/{unique_name('tidemark')}")
+    storage.make_temporary_folder(folder)
     return folder
 
 

@@ -19,7 +19,7 @@ from tidemark.schemas import INPUT_TABLES, TXN_COLUMNS
 EDGE = datetime(2025, 11, 2, 5, 2, tzinfo=UTC)
 NOW = EDGE + 20 * SECOND
 
-TEXTS = ["Café", "Café", "CAFÉ", "Café ", "", 'a "b"\nc', "\U0001f6d2", "ｚ", "x" * 5000, "b", "a", "c"]
+TEXTS = ["Café", "Cafe\u0301", "CAFÉ", "Café ", "", 'a "b"\nc', "\U0001f6d2", "ｚ", "x" * 5000, "b", "a", "c"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "0.05", "-0.05", "12.50", "-12.50", "12.50", "99999999.99")]
 AMOUNT_TEXTS = ["1.005", "-1.005", "-0.004", "007", "99999999.994", "12.5"]
 BAD_AMOUNT_TEXTS = ["99999999.995", "1.", ".5", "+1", "1e3", " 1", "1\n", "１２", "", "9" * 50, None]

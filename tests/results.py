@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.expected import expected_sql
@@ -20,6 +22,11 @@ def query_inputs(input_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def input_frame(input_dir: str, name: str) -> pd.DataFrame:
+    """An input table in pandas. Integers stay integers next to nulls."""
+    return pq.read_table(Path(input_dir) / f"{name}.parquet").to_pandas(integer_object_nulls=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in order, with times as UTC datetimes whatever the local zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Set
 from dataclasses import dataclass, replace
 from datetime import date, datetime
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,13 @@ from tidemark.functions.times import Day, among_days_sql, days_to_spans, from_mi
 from tidemark.lake.layout import BATCH, PERIOD, ROW_DAY, Layout, period_folder
 
 
+class CommittedStep(NamedTuple):
+    """The last step that a repeatable writer committed, and how many rows it wrote."""
+
+    number: int
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Batch:
     """One write. It has rows on the ``written`` dates, of which only ``days`` still count."""
@@ -36,8 +43,7 @@ class Batch:
 class Snapshot:
     """A table at one commit, or a part of that. Its rows stay the same whatever is written later.
 
-    ``table_id`` changes when the table is replaced. ``steps`` holds, for each repeatable writer,
-    the number of the last step it committed.
+    ``table_id`` changes when the table is replaced. ``steps`` is keyed by writer.
     """
 
     spark: SparkSession
@@ -46,7 +52,7 @@ class Snapshot:
     version: int
     layout: Layout
     batches: tuple[Batch, ...]
-    steps: Mapping[str, int]
+    steps: Mapping[str, CommittedStep]
 
     @property
     def days(self) -> frozenset[Day]:

@@ -19,7 +19,7 @@ from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.frames import literal_rows
 from tidemark.functions.times import Day
 from tidemark.lake.layout import ACTION, ORDER, Layout, batch_folder
-from tidemark.lake.snapshot import Batch, Snapshot
+from tidemark.lake.snapshot import Batch, CommittedStep, Snapshot
 from tidemark.storage import Journal, Storage, unique_name
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ class LakeTable:
             version,
             Layout.from_record(record["layout"]),
             tuple(map(Batch.from_record, record["batches"])),
-            record["steps"],
+            {writer: CommittedStep(*step) for writer, step in record["steps"].items()},
         )
 
     def read(self) -> DataFrame:
@@ -89,9 +89,6 @@ class LakeTable:
         """One row per commit: its version, time and size, and the step that made it."""
         return self.spark.read.schema(_HISTORY_COLUMNS).json(self._commits.folder).orderBy("version")
 
-    def has_committed(self, step: Step) -> bool:
-        return _is_done(step, self.snapshot())
-
     def define(self, layout: Layout, rows: DataFrame | None = None) -> None:
         """Create the table, or replace it whole. If writing ``rows`` fails, the old table stays."""
         batches, row_count = self._write(layout, rows)
@@ -143,8 +140,11 @@ class LakeTable:
     def commit(self, staged: StagedWrite, step: Step | None = None) -> None:
         """Show staged rows and hide the ones they replace, at one stroke."""
         current = self.snapshot()
-        if step and _is_done(step, current):
-            return
+        steps = dict(current.steps)
+        if step:
+            if step.writer in steps and step.number <= steps[step.writer].number:
+                return
+            steps[step.writer] = CommittedStep(step.number, staged.row_count)
         if staged.replacing.table_id != current.table_id or staged.replacing.without(current).batches:
             raise ConflictError(f"{self.name} was rewritten while this write was under way")
         following = replace(
@@ -152,7 +152,7 @@ class LakeTable:
             version=current.version + 1,
             layout=staged.layout if staged.layout.tracking.names else current.layout,
             batches=current.without(staged.replacing).batches + staged.batches,
-            steps={**current.steps, step.writer: step.number} if step else current.steps,
+            steps=steps,
         )
         try:
             self._publish(following, staged.row_count, step)
@@ -198,7 +198,3 @@ class LakeTable:
     def _record(self, version: int, **details) -> None:
         stamp = {"version": version, "committed_at": datetime.now(UTC).isoformat()}
         self._commits.write(version, stamp | details)
-
-
-def _is_done(step: Step, snapshot: Snapshot) -> bool:
-    return step.writer in snapshot.steps and step.number <= snapshot.steps[step.writer]

@@ -77,11 +77,11 @@ class StoredSummary:
         """
         now = table.snapshot()
         step = Step(table.name, now.version)
-        followed_version = self.table.snapshot().steps.get(step.writer)
-        if followed_version is None:
+        followed = self.table.snapshot().steps.get(step.writer)
+        if followed is None:
             self.update(now.read(), step=step)
-        elif followed_version < now.version:
-            before = table.snapshot(followed_version)
+        elif followed.number < now.version:
+            before = table.snapshot(followed.number)
             self.update(now.without(before).read(), before.without(now).read(), step)
 
     def _sums(self, tallies: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import MINUTE, floor_time, instant, parse_interval
+from tidemark.functions.times import MINUTE, floor_time, instant, latest_time, parse_interval
 from tidemark.lake import LakeTable
 from tidemark.operators.monitoring import sync_status
 from tidemark.operators.reconcile import account_for_rows, compare_counts
@@ -73,10 +73,11 @@ def open_window_holdback(
         name = f"txns_every_{windows.interval_seconds}s"
         sync = work.txn_sync(name=name, target=f"shop.{name}", cursor=windows)
         targets[interval] = syncs.declare(sync, backfill=False)
-    syncs.run_all(work.now)
+    now = latest_time(work.read("shop_txns"), "committed_at")
+    syncs.run_all(now)
 
     def outcome(interval: str) -> DataFrame:
-        closed_until = instant(floor_time(work.now, parse_interval(interval)))
+        closed_until = instant(now and floor_time(now, parse_interval(interval)))
         counts = account_for_rows(work.source_txns(), targets[interval].read(), "txn_ts", closed_until)
         return counts.select(F.lit(interval).alias("time_interval"), "closed_until", "target_rows", "held_rows")
 

@@ -13,7 +13,7 @@ from tidemark.functions.times import MICROSECOND, floor_to, parse_interval, with
 from tidemark.session import materialize
 from tidemark.sync.control import Run
 from tidemark.sync.cursors import TimeWindows
-from tidemark.sync.runner import Syncs, source_at
+from tidemark.sync.runner import Syncs
 
 
 def run_in_chunks(syncs: Syncs, name: str, row_budget: int, as_of: datetime | None = None) -> Iterator[Run]:
@@ -30,7 +30,7 @@ def run_in_chunks(syncs: Syncs, name: str, row_budget: int, as_of: datetime | No
     lo, hi = syncs.due_range(state, as_of) or (None, None)
     if lo == hi:
         return
-    due_rows = source_at(state.sync, as_of).read_range(syncs.lake.spark, windows.column, lo, hi)
+    due_rows = state.sync.source_at(as_of).read_range(syncs.lake.spark, windows.column, lo, hi)
     counted = _counted_windows(with_utc_instants(due_rows), windows)
     rows_done = 0
     while cut := _first_window_left_over(counted, rows_done, row_budget):

@@ -5,6 +5,8 @@ needs only the newest, and the mark can never disagree with the run that moved i
 """
 
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ _RECORD_COLUMNS = """
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt at the positions from ``lo`` up to ``hi``, which are None if the source had no rows.
+    """One attempt at the positions from ``lo`` up to ``hi``.
 
-    A retry has a new ``run_id`` but keeps ``run_no`` and the bounds. Times are ISO text.
+    The bounds are None if the source had no rows or could not be reached. A retry has a new ``run_id``
+    but keeps ``run_no`` and any bounds. Times are ISO text.
     """
 
     run_id: int
@@ -61,6 +64,17 @@ class SyncState:
     def has_unfinished_run(self) -> bool:
         return self.run is not None and self.run.status != SUCCEEDED
 
+    @property
+    def next_run_no(self) -> int:
+        if self.run is None:
+            return 1
+        return self.run.run_no if self.has_unfinished_run else self.run.run_no + 1
+
+    def starting(self, lo: int | None, hi: int | None) -> Self:
+        """This state with a new attempt under way."""
+        started_at = datetime.now(UTC).isoformat()
+        return replace(self, run=Run(self.number + 1, self.next_run_no, lo, hi, started_at))
+
     @property
     def step(self) -> Step:
         """The latest run, as the target knows it."""

@@ -65,6 +65,9 @@ class RisingSequence(Setting):
 
     A run reads up to and including the highest value. If ``written_column`` names the time at which
     each row was written, a run with a given time reaches only the highest value written by then.
+
+    A value is never read twice. Where later rows can repeat the highest one, as with a last-updated time
+    in whole seconds on a busy source, use :class:`TimeWindows` on that column instead.
     """
 
     kind: ClassVar[str] = "sequence"

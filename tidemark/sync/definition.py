@@ -1,6 +1,7 @@
 """The stored definition of a sync."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,10 @@ class Sync(Setting):
         through = f" through {self.command}" if self.command else ""
         return f"sync {self.name}: {verb} {self.source.relation} into {self.target}{through}"
 
+    def source_at(self, as_of: datetime | None) -> Source:
+        """The source as a run at ``as_of`` sees it."""
+        return self.source.seen_at(as_of) if as_of else self.source
+
     def rows_for(self, spark: SparkSession, source: Source, lo: int, hi: int, run_no: int) -> DataFrame:
         """What the run numbered ``run_no`` offers to the target for the range from ``lo`` to ``hi``."""
         rows = with_utc_instants(source.read_range(spark, self.cursor.column, lo, hi))

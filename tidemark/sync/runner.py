@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, TimestampType
 
 from tidemark.errors import RefusedError
+from tidemark.functions.frames import conform
 from tidemark.functions.ranges import to_position
 from tidemark.lake import Lake, LakeTable, StagedWrite
 from tidemark.operators.merge import stage_upsert
@@ -30,10 +32,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A run that has written its rows but not committed them. ``write`` is None if it had none to write."""
+    """A run that has written its rows but not recorded success. ``write`` is what is left to commit."""
 
     state: SyncState
-    write: StagedWrite | None
+    rows_written: int
+    write: StagedWrite | None = None
 
 
 class Syncs:
@@ -65,8 +68,12 @@ class Syncs:
         if self.control.exists(sync.name):
             raise RefusedError(f"sync {sync.name} is declared already")
         target = self.lake.table(sync.target)
-        if not target.exists():
-            self._create_target(sync)
+        shape = sync.target_shape(self.lake.spark)
+        if target.exists():
+            # Fails now, rather than at every run, if the sync cannot fill the target's columns.
+            conform(shape, target.snapshot().layout.schema)
+        else:
+            self.lake.create_shadow(sync.target, shape, _time_column(sync, shape))
         self.control.register(sync, to_position(mark))
         return target
 
@@ -99,10 +106,11 @@ class Syncs:
     def stage(self, name: str, as_of: datetime | None = None, until: datetime | int | None = None) -> StagedRun:
         """The first half of :meth:`run`: finish any interrupted run, then write the next one's rows."""
         state = self.recover(name, as_of)
-        lo, hi = self.due_range(state, as_of) or (None, None)
+        with self._logging_failure(state.starting(None, None)):
+            lo, hi = self.due_range(state, as_of) or (None, None)
         if until is not None and lo is not None:
             hi = max(lo, min(hi, to_position(until)))
-        return self._attempt(state, state.run.run_no + 1 if state.run else 1, lo, hi, as_of)
+        return self._attempt(state, lo, hi, as_of)
 
     def commit(self, staged: StagedRun) -> Run:
         """The second half of :meth:`run`: show the rows to readers, then move the mark."""
@@ -113,42 +121,40 @@ class Syncs:
         state = self.control.load(name)
         if not state.has_unfinished_run:
             return state
-        unfinished = state.run
-        if unfinished.status == RUNNING:
+        if state.run.status == RUNNING:
             state = self._end(state, FAILED, message="interrupted before it recorded success")
-        return self._commit(self._attempt(state, unfinished.run_no, unfinished.lo, unfinished.hi, as_of))
+        if state.run.lo is None:
+            return state
+        return self._commit(self._attempt(state, state.run.lo, state.run.hi, as_of))
 
     def due_range(self, state: SyncState, as_of: datetime | None = None) -> Range:
         """The positions that a run would cover now."""
-        return state.sync.cursor.next_range(self.lake.spark, source_at(state.sync, as_of), state.mark, as_of)
+        return state.sync.cursor.next_range(self.lake.spark, state.sync.source_at(as_of), state.mark, as_of)
 
-    def _create_target(self, sync: Sync) -> None:
-        shape = sync.target_shape(self.lake.spark)
-        times = [column.name for column in shape.schema if column.dataType in (TimestampType(), DateType())]
-        time_column = sync.time_column or (sync.cursor.column if sync.cursor.column in times else None)
-        self.lake.create_shadow(sync.target, shape, time_column)
-
-    def _attempt(
-        self, state: SyncState, run_no: int, lo: int | None, hi: int | None, as_of: datetime | None
-    ) -> StagedRun:
-        state = self.control.save(replace(state, run=Run(state.number + 1, run_no, lo, hi, _now())))
-        sync, target = state.sync, self.lake.table(state.sync.target)
+    def _attempt(self, state: SyncState, lo: int | None, hi: int | None, as_of: datetime | None) -> StagedRun:
+        state = self.control.save(state.starting(lo, hi))
+        if lo == hi:
+            return StagedRun(state, rows_written=0)
+        sync, step = state.sync, state.step
         with self._logging_failure(state):
-            if lo == hi or target.has_committed(state.step):
-                return StagedRun(state, None)
-            rows = sync.rows_for(self.lake.spark, source_at(sync, as_of), lo, hi, run_no)
+            target = self.lake.table(sync.target)
+            committed = target.snapshot().steps.get(step.writer)
+            if committed and committed.number == step.number:
+                return StagedRun(state, committed.row_count)
+            rows = sync.rows_for(self.lake.spark, sync.source_at(as_of), lo, hi, step.number)
             if sync.merge:
-                return StagedRun(state, stage_upsert(target, rows, sync.merge.keys, sync.merge.order))
-            return StagedRun(state, target.stage(rows))
+                write = stage_upsert(target, rows, sync.merge.keys, sync.merge.order)
+            else:
+                write = target.stage(rows)
+            return StagedRun(state, write.row_count, write if write.row_count else None)
 
     def _commit(self, staged: StagedRun) -> SyncState:
         state = staged.state
-        rows_written = staged.write.row_count if staged.write else 0
         self.control.require_unchanged(state)
-        if rows_written:
+        if staged.write:
             with self._logging_failure(state):
                 self.lake.table(state.sync.target).commit(staged.write, state.step)
-        return self._end(replace(state, mark=state.run.hi), SUCCEEDED, rows_written=rows_written)
+        return self._end(replace(state, mark=state.run.hi), SUCCEEDED, rows_written=staged.rows_written)
 
     @contextmanager
     def _logging_failure(self, state: SyncState) -> Iterator[None]:
@@ -159,15 +165,11 @@ class Syncs:
             raise
 
     def _end(self, state: SyncState, status: str, **outcome) -> SyncState:
-        run = replace(state.run, status=status, ended_at=_now(), **outcome)
+        run = replace(state.run, status=status, ended_at=datetime.now(UTC).isoformat(), **outcome)
         log.info("sync %s: run %d %s, %s", state.sync.name, run.run_no, status, outcome)
         return self.control.save(replace(state, run=run))
 
 
-def source_at(sync: Sync, as_of: datetime | None) -> Source:
-    """The sync's source as a run at ``as_of`` sees it."""
-    return sync.source.seen_at(as_of) if as_of else sync.source
-
-
-def _now() -> str:
-    return datetime.now(UTC).isoformat()
+def _time_column(sync: Sync, shape: DataFrame) -> str | None:
+    times = [column.name for column in shape.schema if column.dataType in (TimestampType(), DateType())]
+    return sync.time_column or (sync.cursor.column if sync.cursor.column in times else None)

@@ -15,7 +15,7 @@ from tests.results import bag_of, rows_of
 from tidemark import Lake
 from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.lake import Step
-from tidemark.lake.upkeep import compact, files_per_day, table_size
+from tidemark.lake.upkeep import compact, disk_usage, files_per_day
 
 MARCH_9, MARCH_10, MARCH_11 = (date(2025, 3, day) for day in (9, 10, 11))
 SPREAD = [(1, at(day=9)), (2, at("00:00")), (3, at("23:59:59.999999")), (4, at(day=11)), (5, at(month=4)), (6, None)]
@@ -163,7 +163,7 @@ def test_compaction_rewrites_only_periods_with_several_small_folders(any_lake):
     after = table.snapshot()
     assert (ids(after.read()), ids(after.without(before).read())) == ([1, 2, 3, 3], [2, 3, 3])
     assert [dict(rows_of(files_per_day(snapshot)))[MARCH_10] for snapshot in (before, after)] == [3, 1]
-    assert table_size(after).first()[:2] == (4, 2)
+    assert disk_usage(after).first().file_count == 2
     assert len(table.unused_folders()) == 2
     compact(table)
     assert table.snapshot().version == after.version

@@ -48,8 +48,8 @@ def test_upserts_equal_a_row_by_row_merge(spark, tmp_path_factory, stored, parts
     for part in parts:
         upsert(table, frame(part, CHANGE), ["id"], ["seq"])
     winners = {key: row for key, (_, row) in last_change_per_key(parts, "IUDM").items()}
-    new_keys = winners.keys() - {row[0] for row in stored}
-    assert bag_of(table.read()) == Counter([winners.get(row[0], row) for row in stored] + [winners[k] for k in new_keys])
+    inserted = [winners[key] for key in winners.keys() - {row[0] for row in stored}]
+    assert bag_of(table.read()) == Counter([winners.get(row[0], row) for row in stored] + inserted)
 
 
 @given(stored=stored_rows, parts=deliveries(), unit=st.sampled_from(["day", "month"]))

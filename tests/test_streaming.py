@@ -11,10 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests.building import READING, GrowingFolder, at, ids, txn
 from tests.results import bag_of
 from tidemark import LakeTable, Sync, TimeWindows
-from tidemark.functions.frames import all_required
 from tidemark.functions.times import MINUTE
 from tidemark.operators.totals import StoredSummary
-from tidemark.schemas import INSERT_REQUEST, RECORDED_TRANSACTION, TRANSACTION
+from tidemark.schemas import INSERT_REQUEST, RECORDED_TRANSACTION, REQUIRED_TRANSACTION, TRANSACTION
 from tidemark.streaming import reports, tables
 from tidemark.streaming.runner import Schedule, arriving_files
 from tidemark.streaming.ticks import keep_running
@@ -67,7 +66,7 @@ def test_a_new_checkpoint_is_a_new_writer(lake, feed):
 
 
 def test_a_failure_between_table_and_quarantine_doubles_nothing(lake, feed, fail_after_next_commit):
-    table = lake.create_table("shop.txns", all_required(TRANSACTION), "txn_ts")
+    table = lake.create_table("shop.txns", REQUIRED_TRANSACTION, "txn_ts")
     quarantine = lake.create_table("shop.quarantine", tables.QUARANTINED_ROW)
     good = (1, 10, 1, "shop", "", "1.005", "USD", "here", "now", "POSTED", at())
     # This amount is malformed on purpose, made up for the test.

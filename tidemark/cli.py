@@ -52,7 +52,8 @@ def _run_job(args: Namespace) -> None:
 
 def _declare(args: Namespace) -> None:
     """Declare a sync from a JSON file and backfill its target."""
-    _syncs(args).declare(from_record(json.loads(args.definition.read_text(encoding="utf-8"))), args.as_of)
+    sync = from_record(json.loads(args.definition.read_text(encoding="utf-8")))
+    Syncs(Lake(build_session(), args.lake, args.partition_unit)).declare(sync, args.as_of)
 
 
 def _run(args: Namespace) -> None:
@@ -132,7 +133,9 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("input_dir")
     job.add_argument("--lake", help="keep the job's tables here instead of in a scratch lake")
-    command("declare", _declare, in_lake, timed).add_argument("definition", type=Path)
+    declare = command("declare", _declare, in_lake, timed)
+    declare.add_argument("definition", type=Path)
+    declare.add_argument("--partition-unit", choices=("day", "month"), default="day", help="of a new target")
     command("run", _run, in_lake, timed).add_argument("name", nargs="?")
     command("tick", _tick, in_lake).add_argument("--every", default="1 minute")
     command("status", _status, in_lake, with_result)

@@ -16,11 +16,6 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def all_required(schema: StructType) -> StructType:
-    """The same columns, none of which may be null."""
-    return StructType([StructField(field.name, field.dataType, nullable=False) for field in schema])
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(as_schema(schema)).alias("row")).select("row.*").limit(0)

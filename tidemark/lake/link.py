@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import RefusedError
+from tidemark.errors import NotFoundError, RefusedError
 from tidemark.lake.catalog import Lake
 from tidemark.lake.layout import BATCH, PERIOD
 from tidemark.lake.snapshot import Snapshot
@@ -25,9 +25,9 @@ class Link:
     write through a view, and each view is pinned to one commit, so readers see whole batches only
     and move on when the link is refreshed.
 
-    Reads through :meth:`table` and :meth:`sql` refresh the link first once ``refresh_seconds`` have
-    passed on ``clock``; None turns that off. As a context manager the link attaches on entry and
-    is dropped on exit.
+    Reads through this object refresh the link first once ``refresh_seconds`` have passed on
+    ``clock``; None turns that off. As a context manager the link attaches on entry and is dropped
+    on exit.
     """
 
     def __init__(
@@ -101,6 +101,13 @@ class Link:
         self._refresh_if_due()
         return self.spark.table(self.view_name(name))
 
+    def snapshot(self, name: str) -> Snapshot:
+        """The commit that the link shows of ``schema.table``, for reading just some of its dates."""
+        self._refresh_if_due()
+        if (shown := self._shown.get(self._lake.table(name).name)) is None:
+            raise NotFoundError(f"the link {self.name} has no table {name}")
+        return shown
+
     def sql(self, text: str, args: dict | None = None) -> DataFrame:
         """Run a query on the link's views, with optional ``:name`` parameters. Other SQL is refused."""
         self._refresh_if_due()

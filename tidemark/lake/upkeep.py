@@ -39,12 +39,10 @@ def compact(table: LakeTable, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         table.commit(table.stage(part.read_stored(), replacing=part))
 
 
-def table_size(snapshot: Snapshot) -> DataFrame:
-    """One row: the table's rows, its data files, their bytes, and those as readable text."""
-    rows = snapshot.read().agg(F.count("*").alias("rows"))
+def disk_usage(snapshot: Snapshot) -> DataFrame:
+    """One row: the number of data files, their bytes, and those as readable text. No file is opened."""
     size_bytes = F.zeroifnull(F.sum("length"))
-    return rows.unionByName(snapshot.read_files(), allowMissingColumns=True).agg(
-        F.sum("rows").alias("row_count"),
+    return snapshot.read_files().agg(
         F.count("length").alias("file_count"),
         size_bytes.alias("size_bytes"),
         pretty_size(size_bytes).alias("size_pretty"),

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import AUDIT_DIGITS, REPORT_DIGITS, money, money_or_zero
+from tidemark.functions.ranges import rows_in_range
 from tidemark.functions.times import utc_date
+from tidemark.lake import Snapshot
+from tidemark.lake.upkeep import disk_usage
 from tidemark.schemas import POSTED, TXN_COLUMNS
 
 
@@ -15,13 +18,14 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def date_span(txns: DataFrame) -> DataFrame:
-    """One row: how many transactions there are, and their earliest and latest UTC date."""
-    return txns.agg(
+def load_receipt(txns: Snapshot) -> DataFrame:
+    """One row on a stored table: its transactions, their earliest and latest UTC date, and its size."""
+    figures = txns.read().agg(
         F.count("*").alias("total_rows"),
         utc_date(F.min("txn_ts")).alias("earliest"),
         utc_date(F.max("txn_ts")).alias("latest"),
     )
+    return figures.withColumn("size_on_disk", disk_usage(txns).select("size_pretty").scalar())
 
 
 def volume_by(txns: DataFrame, *groups: Column | str) -> DataFrame:
@@ -50,7 +54,15 @@ def top_merchants(txns: DataFrame, count: int = 10, digits: int = REPORT_DIGITS)
 
 
 def latest_transactions(txns: DataFrame, count: int = 5) -> DataFrame:
-    """The newest rows. Every column takes part in the order, so ties cannot change the answer."""
+    """The newest rows. Every column takes part in the order, so ties cannot change the answer.
+
+    The time column alone is scanned first, for the earliest time that makes the list. Whole rows are then
+    read only from the files that reach that time.
+    """
+    newest_times = txns.select("txn_ts").orderBy(F.desc_nulls_last("txn_ts")).limit(count)
+    timed, earliest = newest_times.agg(F.count("txn_ts"), F.unix_micros(F.min("txn_ts"))).first()
+    if timed == count:
+        txns = rows_in_range(txns, "txn_ts", earliest, None)
     newest_first = ("txn_ts", "txn_id")
     tie_breaks = (F.asc_nulls_last(name) for name in TXN_COLUMNS if name not in newest_first)
     return txns.select(*TXN_COLUMNS).orderBy(*map(F.desc_nulls_last, newest_first), *tie_breaks).limit(count)

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import OutOfStepError
-from tidemark.functions.frames import all_required
 from tidemark.functions.times import MINUTE
 from tidemark.lake import Lake
 from tidemark.operators import reports
 from tidemark.operators.reconcile import compare_counts
 from tidemark.operators.validation import REJECTED_REQUEST, append_requests
-from tidemark.plans.workspace import CUSTOMER_TABLE, TXN_SYNC, TXN_TABLE, Workspace
-from tidemark.schemas import TRANSACTION
+from tidemark.plans.workspace import CUSTOMER_TABLE, STORE_TXN_TABLE, TXN_SYNC, TXN_TABLE, Workspace
+from tidemark.schemas import REQUIRED_TRANSACTION
 from tidemark.session import materialize, scratch_folder
 from tidemark.sources import LakeSource
+from tidemark.sync import TimeWindows
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,9 @@ def source_to_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str |
     return reports.ranked_by_lifetime_value(report.read())
 
 
-def link_and_report(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def link_and_report(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, days: int = 14
+) -> DataFrame:
     """Link the lake read-only and return its four reports, stacked and told apart by ``report``."""
     work = Workspace(spark, input_dir, lake_dir)
     work.copy_of_lake_txns()
@@ -54,7 +56,8 @@ def link_and_report(spark: SparkSession, input_dir: str, lake_dir: str | None =
             link.refresh(name)
             log.info("linked %s as %s", name, link.view_name(name))
         txns, customers = link.table(TXN_TABLE), link.table(CUSTOMER_TABLE)
-        by_day = reports.daily_volume(txns).withColumn("txn_date", F.col("txn_date").cast("string"))
+        recent = link.snapshot(TXN_TABLE).newest_days(days).read()
+        by_day = reports.daily_volume(recent, days).withColumn("txn_date", F.col("txn_date").cast("string"))
         by_name = reports.fitted_lifetime_value(reports.spend_by_customer_name(txns, customers))
         parts = {
             "row_count": reports.row_count(txns).toDF("txns"),
@@ -67,19 +70,23 @@ def link_and_report(spark: SparkSession, input_dir: str, lake_dir: str | None =
         return materialize(together.select("report", "label", "country", "txns", "total_usd"))
 
 
-def live_append_freshness(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def live_append_freshness(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, count: int = 5
+) -> DataFrame:
     """Insert the inbox's valid requests into the source, tick, refresh, and show the lake's newest rows.
 
     The inserts go to a scratch copy of the source, so the input stays as it is.
     """
     work = Workspace(spark, input_dir, lake_dir)
     store = Lake(spark, scratch_folder(spark), work.lake.partition_unit)
-    source = store.create_table("shop.transactions", all_required(TRANSACTION), "txn_ts", rows=work.source_txns())
+    source = store.create_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts", rows=work.source_txns())
     rejections = store.create_table("shop.rejected_requests", REJECTED_REQUEST)
     syncs = work.open_syncs()
-    syncs.declare(work.txn_sync(source=LakeSource(store.location, source.name)), work.now)
+    # Starting at the earliest row would skip inserts dated before it, should that row not be due yet.
+    windows = TimeWindows("txn_ts", start=min({*source.snapshot().days, work.now.date()}).isoformat())
+    syncs.declare(work.txn_sync(source=LakeSource(store.location, source.name), cursor=windows), work.now)
     with work.new_link(refresh_seconds=None) as link:
         append_requests(source, work.read("txn_inbox"), rejections)
         syncs.run(TXN_SYNC, work.latest("txn_inbox", "received_at") + MINUTE)
         link.refresh(TXN_TABLE)
-        return materialize(reports.latest_transactions(link.table(TXN_TABLE)))
+        return reports.latest_transactions(link.snapshot(TXN_TABLE).newest_days(count).read(), count)

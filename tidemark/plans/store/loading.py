@@ -1,19 +1,16 @@
 """Creating the store's tables and getting rows into them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.frames import all_required
 from tidemark.functions.times import DAY
-from tidemark.lake.upkeep import table_size
 from tidemark.operators import reports, validation
 from tidemark.operators.statistics import analyze, describe_columns
-from tidemark.plans.workspace import CUSTOMER_TABLE, TXN_TABLE, Workspace
-from tidemark.schemas import CUSTOMER, TRANSACTION, TXN_COLUMNS
+from tidemark.plans.workspace import CUSTOMER_TABLE, STORE_TXN_TABLE, TXN_TABLE, Workspace
+from tidemark.schemas import CUSTOMER, REQUIRED_TRANSACTION, TXN_COLUMNS
 from tidemark.sources.generator import random_transactions
 
-STORE_TXN_TABLE = "shop.transactions"
-REQUIRED_TRANSACTION = all_required(TRANSACTION)
-
 
 def seed_store(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Create or replace the store's customer and transaction tables, and return a receipt of the load.
@@ -22,24 +19,30 @@ def seed_store(spark: SparkSession, input_dir: str, lake_dir: str | None = None)
     The receipt is taken from the stored tables, so it vouches for what was written.
     """
     work = Workspace(spark, input_dir, lake_dir)
-    lake = work.lake
-    txns = lake.create_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts", rows=work.source_txns(), replace=True)
+    lake, rows = work.lake, work.source_txns()
+    txns = lake.create_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts", rows=rows, replace=True)
     customers = lake.create_table(CUSTOMER_TABLE, CUSTOMER, rows=work.read("shop_customers"), replace=True)
     analyze(lake, txns)
-    return reports.date_span(txns.read()).withColumns(
-        {
-            "customer_rows": reports.row_count(customers.read()).scalar(),
-            "size_on_disk": table_size(txns.snapshot()).select("size_pretty").scalar(),
-        }
-    )
+    receipt = reports.load_receipt(txns.snapshot())
+    customer_rows = reports.row_count(customers.read()).scalar().alias("customer_rows")
+    return receipt.select("total_rows", "earliest", "latest", customer_rows, "size_on_disk")
 
 
 def generate_transactions(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, seed: int = 42
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    count: int | None = None,
+    seed: int = 42,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Fill a load-test table with as many random transactions as the source has, over the past year."""
+    """Fill a load-test table with ``count`` random transactions over the year up to ``end``.
+
+    By default it gets as many rows as the source has, and ends at the source's latest commit.
+    """
     work = Workspace(spark, input_dir, lake_dir)
-    rows = random_transactions(spark, work.read("shop_txns").count(), seed, end=work.now)
+    count = work.read("shop_txns").count() if count is None else count
+    rows = random_transactions(spark, count, seed, end or work.now)
     table = work.lake.create_table("load_test.txns", REQUIRED_TRANSACTION, "txn_ts", rows=rows, replace=True)
     return table.read()
 

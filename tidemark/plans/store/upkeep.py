@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.frames import literal_rows
 from tidemark.functions.times import MINUTE
 from tidemark.lake import Snapshot
-from tidemark.lake.upkeep import compact, files_per_day, table_size
-from tidemark.operators.reports import volume_by_day
-from tidemark.plans.workspace import TXN_SYNC, Workspace
+from tidemark.lake.upkeep import compact, disk_usage, files_per_day
+from tidemark.operators.reports import row_count, volume_by_day
+from tidemark.plans.workspace import STORE_TXN_TABLE, TXN_SYNC, Workspace
 from tidemark.sources import LakeSource
 from tidemark.sync.teardown import tear_down
 
@@ -22,7 +22,8 @@ def table_sizes(spark: SparkSession, input_dir: str, lake_dir: str | None = None
     sizes = []
     for name, time_column in time_columns.items():
         table = work.lake.store(f"shop.{name}", work.read(name), time_column)
-        sizes.append(table_size(table.snapshot()).select(F.lit(name).alias("table_name"), "*"))
+        rows = row_count(table.read()).scalar().alias("row_count")
+        sizes.append(disk_usage(table.snapshot()).select(F.lit(name).alias("table_name"), rows, "*"))
     return reduce(DataFrame.unionByName, sizes)
 
 
@@ -59,7 +60,7 @@ def teardown_store(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     work = Workspace(spark, input_dir)
     lake, syncs = work.lake, work.open_syncs()
-    source = lake.store("shop.transactions", work.source_txns(), "txn_ts")
+    source = lake.store(STORE_TXN_TABLE, work.source_txns(), "txn_ts")
     tables = {
         "source": source,
         "customers": work.store_customers(),

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.frames import all_required
 from tidemark.plans.workspace import TXN_TABLE, Workspace
 from tidemark.schemas import ROW_CHANGE, TRANSACTION
 from tidemark.streaming.replay import replay
 from tidemark.streaming.tables import (
+    ACCEPTED_ROW,
     QUARANTINED_ROW,
     append_stream,
     apply_change_stream,
@@ -28,8 +28,7 @@ def stream_append_sync(spark: SparkSession, input_dir: str, lake_dir: str | None
 def stream_validated_append(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the inbox's good rows as they arrive and quarantine the bad ones. Returns both stores together."""
     work = Workspace(spark, input_dir, lake_dir)
-    typed = all_required(TRANSACTION).add("request_id", "long", nullable=False)
-    accepted = work.lake.create_table("shop.accepted_txns", typed, "txn_ts")
+    accepted = work.lake.create_table("shop.accepted_txns", ACCEPTED_ROW, "txn_ts")
     quarantine = work.lake.create_table("shop.quarantine", QUARANTINED_ROW, "received_at")
     replay(
         work.read("txn_inbox"),

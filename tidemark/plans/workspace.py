@@ -18,6 +18,9 @@ from tidemark.storage import Storage, unique_name
 from tidemark.sync import Sync, Syncs, TimeWindows
 
 TXN_SYNC = "shop_txns_to_lake"
+
+# The operational table, where a job keeps a copy of its own, and the lake's tables.
+STORE_TXN_TABLE = "shop.transactions"
 TXN_TABLE = "shop.txns"
 CUSTOMER_TABLE = "shop.customers"
 

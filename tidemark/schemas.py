@@ -33,6 +33,9 @@ TRANSACTION = _columns(
 )
 TXN_COLUMNS = tuple(TRANSACTION.names)
 
+# The operational table requires every column; its lake copies require none.
+REQUIRED_TRANSACTION = StructType([StructField(field.name, field.dataType, False) for field in TRANSACTION])
+
 CUSTOMER = _columns(customer_id=_NUMBER, name=_TEXT, email=_TEXT, signup_date=_DATE, country=_TEXT)
 
 # A transaction with the times at which its write opened and became visible.

@@ -19,6 +19,8 @@ USD_SHARE = 0.95
 POSTED_SHARE, REVERSED_SHARE = 0.97, 0.0003
 LOWEST_CENTS, HIGHEST_CENTS = 10_00, 500_00
 
+_ROWS_PER_TASK = 5_000_000
+
 
 def random_transactions(
     spark: SparkSession,
@@ -53,7 +55,8 @@ def random_transactions(
     status = (
         F.when(outcome < POSTED_SHARE, POSTED).when(outcome < 1 - REVERSED_SHARE, "PENDING").otherwise("REVERSED")
     )
-    return spark.range(1, count + 1).select(
+    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=tasks).select(
         F.col("id").alias("txn_id"),
         nearest("customer", 1, customers).alias("customer_id"),
         choice("merchant", merchants).alias("merchant"),

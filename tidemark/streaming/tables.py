@@ -15,10 +15,11 @@ from tidemark.functions.times import utc_date
 from tidemark.lake import LakeTable, Step
 from tidemark.operators.merge import apply_changes, row_changes, upsert
 from tidemark.operators.validation import check_rows
-from tidemark.schemas import INSERT_REQUEST
+from tidemark.schemas import INSERT_REQUEST, REQUIRED_TRANSACTION
 from tidemark.session import cached
 from tidemark.streaming.runner import Schedule, start
 
+ACCEPTED_ROW = StructType([INSERT_REQUEST["request_id"], *REQUIRED_TRANSACTION])
 QUARANTINED_ROW = StructType([*INSERT_REQUEST, StructField("bad_column", StringType())])
 
 

@@ -22,7 +22,6 @@ from tidemark.functions.ranges import to_position
 from tidemark.lake import Lake, LakeTable, StagedWrite
 from tidemark.operators.merge import stage_upsert
 from tidemark.schemas import FAILED, RUNNING, SUCCEEDED
-from tidemark.sources import Source
 from tidemark.sync.control import ControlTables, Run, SyncState
 from tidemark.sync.cursors import Range
 from tidemark.sync.definition import Sync

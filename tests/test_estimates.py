@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.results import bag_of, input_frame, query_inputs
+from tidemark.functions.sketches import frequent_values, quantiles_by
 from tidemark.operators.drift import estimate_drift
 from tidemark.operators.forecast import fit_spend_model
 from tidemark.operators.statistics import common_values, estimated_distincts
@@ -53,6 +54,25 @@ def test_histogram_bounds(spark, tables):
         assert_near_quantile(amounts, bound, pct / 100, tolerance=0.002)
 
 
+def test_quantiles_of_far_more_values_than_a_sketch_keeps(spark):
+    count, shares = 2_000_000, [0.05, 0.5, 0.95, 0.99]
+    rows = spark.range(count, numPartitions=40).selectExpr("0 AS grp", f"id * 7919 % {count} AS value")
+    ((_, row_count, quantiles, largest),) = quantiles_by(rows, "grp", "value", shares, rank_error=0.001).collect()
+    assert (row_count, largest) == (count, count - 1)
+    assert [quantile / count for quantile in quantiles] == pytest.approx(shares, abs=0.001)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("count", [0, 1])
+def test_sketches_cope_with_empty_partitions(spark, adaptive, count):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows = session.range(8, numPartitions=8).where(f"id < {count}").withColumn("grp", F.lit("all"))
+    assert frequent_values(rows, F.col("grp"), 0.1).collect() == [("all", 1)] * count
+    assert quantiles_by(rows, "grp", "id", [0.5], 0.01).collect() == [("all", 1, [0], 0)] * count
+    assert estimated_distincts(rows).collect() == [("id", count, count), ("grp", count, count)]
+
+
 def test_common_values(spark, tables):
     lake, reported = input_frame(tables, "lake_txns"), audits.approx_common_values(spark, tables).collect()
     for name in ("customer_id", "merchant"):

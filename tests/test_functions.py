@@ -98,7 +98,7 @@ def test_hot_keys_are_spread_over_tasks_without_changing_a_join(spark, how):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(60_000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 2 THEN id END AS key")
-    per_key = session.range(0, 60_000, 2).selectExpr("id AS key", "-id AS value")
+    per_key = session.range(0, 60_000, 2).selectExpr("int(id) AS key", "-id AS value")
     assert len(find_hot_keys(rows, ["key"])) == 2
     joined = join_per_key(rows, per_key, ["key"], how)
     assert bag_of(joined) == bag_of(rows.join(per_key, "key", how))

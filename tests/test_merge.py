@@ -149,8 +149,8 @@ def test_a_catch_up_appends_missing_keys_once(lake):
 def test_summaries_follow_merges_by_correcting_only_the_groups_touched(lake):
     stored = [txn(1, "5.00", txn_ts=at(day=8), customer_id=8), txn(2, "2.00"), txn(3, None), txn(4, customer_id=4)]
     table = lake.store("shop.txns", frame(stored, TRANSACTION), "txn_ts")
-    by_day = StoredSummary(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
-    by_customer = StoredSummary(lake, "shop.by_customer", CUSTOMER_SPEND, TRANSACTION)
+    by_day = StoredSummary.create(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
+    by_customer = StoredSummary.create(lake, "shop.by_customer", CUSTOMER_SPEND, TRANSACTION)
     for summary in (by_day, by_customer):
         summary.follow(table)
     before = by_customer.table.snapshot()
@@ -168,9 +168,9 @@ def test_summaries_follow_merges_by_correcting_only_the_groups_touched(lake):
 def test_folding_a_summary_keeps_its_totals_and_its_place(lake, monkeypatch):
     monkeypatch.setattr("tidemark.operators.totals.FOLD_AFTER_UPDATES", 2)
     table = lake.create_table("shop.txns", TRANSACTION, "txn_ts")
+    summary = StoredSummary.create(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
     for _ in range(4):
         table.append(frame([txn()], TRANSACTION))
-        summary = StoredSummary(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
-        summary.follow(table)
+        StoredSummary(lake.table("shop.by_day"), DAILY_VOLUME).follow(table)
     assert set(bag_of(summary.read())) == {(date(2025, 3, 10), 4, Decimal(4))}
     assert summary.table.read().count() == 2

@@ -117,7 +117,8 @@ def test_a_merchant_returns_to_the_top_with_its_whole_history(lake, feed):
 
 
 def test_a_window_closes_by_commit_time_whatever_the_order_of_arrival(lake, feed):
-    totals = StoredSummary(lake, "reports.minutes", reports.closed_windows(MINUTE, 2 * MINUTE), RECORDED_TRANSACTION)
+    summary = reports.closed_windows(MINUTE, lateness=2 * MINUTE)
+    totals = StoredSummary.create(lake, "reports.minutes", summary, RECORDED_TRANSACTION)
     deliver = feed(RECORDED_TRANSACTION, reports.summarize_stream, totals)
     deliver((*txn(), at(), at("12:02:59.999999")))
     assert totals.read().isEmpty()

@@ -252,6 +252,16 @@ def test_a_dropped_sync_keeps_its_table_and_its_log_but_not_its_mark(syncs, read
     assert ids(target.read()) == [1] and syncs.control.runs().count() == 2
 
 
+def test_a_sync_does_not_go_on_into_a_replaced_target(syncs, readings):
+    readings.add((1, at("10:00")), (2, at("10:01")))
+    syncs.declare(copy_of(readings.source), at("10:01"))
+    emptied = syncs.lake.create_table("shop.copy", READING, "ts", replace=True)
+    with pytest.raises(RefusedError, match="was replaced"):
+        syncs.run("copy", at("10:02"))
+    assert emptied.read().isEmpty()
+    assert rows_of(syncs.control.runs(recent=1).select("run_no", "status")) == [(2, "failed")]
+
+
 def test_one_failing_sync_does_not_stop_the_others(spark, syncs, readings):
     readings.add((1, at("10:00")))
     frame([(2, at("10:00"))]).withColumn("ratio", F.raise_error("no ratio").cast("int")).createOrReplaceTempView(

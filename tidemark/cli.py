@@ -73,13 +73,13 @@ def _status(args: Namespace) -> None:
     """Show every sync's definition, mark and run outcomes."""
     control = _syncs(args).control
     registry, progress = control.registry(), control.progress()
-    health = sync_health(registry, progress, control.runs())
+    health = sync_health(registry, progress, control.runs(args.recent))
     _deliver(registry.join(progress, "sync_name", "left").join(health, "sync_name").orderBy("sync_name"), args)
 
 
 def _runs(args: Namespace) -> None:
     """Show past runs, newest first."""
-    _deliver(find_runs(_syncs(args).control.runs(), args.containing), args)
+    _deliver(find_runs(_syncs(args).control.runs(args.recent), args.containing), args)
 
 
 def _drop(args: Namespace) -> None:
@@ -116,6 +116,8 @@ def _parser() -> ArgumentParser:
     in_lake.add_argument("lake", help="the lake's location")
     timed = ArgumentParser(add_help=False)
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="the run's ISO time (default: now)")
+    from_log = ArgumentParser(add_help=False)
+    from_log.add_argument("--recent", type=int, default=500, help="runs to read of each sync (default: 500)")
     with_result = ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--show", type=int, default=20, help="rows to print otherwise (default: 20)")
@@ -138,8 +140,8 @@ def _parser() -> ArgumentParser:
     declare.add_argument("--partition-unit", choices=("day", "month"), default="day", help="of a new target")
     command("run", _run, in_lake, timed).add_argument("name", nargs="?")
     command("tick", _tick, in_lake).add_argument("--every", default="1 minute")
-    command("status", _status, in_lake, with_result)
-    runs = command("runs", _runs, in_lake, with_result)
+    command("status", _status, in_lake, from_log, with_result)
+    runs = command("runs", _runs, in_lake, from_log, with_result)
     runs.add_argument("--containing", default="", help="a piece of the command text")
     command("drop", _drop, in_lake).add_argument("name")
     command("compact", _compact, in_lake).add_argument("table")

@@ -5,19 +5,18 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. Only the largest are singled out; adaptive execution
-# splits the partitions of any others.
+from tidemark.functions.sketches import frequent_values
+
+# A key is hot if it has both this share of the rows and this many rows, so there are a few hundred at most.
+# Adaptive execution splits the partitions of lesser keys where they are still too large.
+HOT_KEY_SHARE = 0.005
 HOT_KEY_ROWS = 10_000
-MOST_HOT_KEYS = 100
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, the null key among them, from a sketch of the key columns. Nothing is shuffled."""
-    leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MOST_HOT_KEYS + 1))
-    (counted,) = rows.agg(leaders).first()
-    # The sketch adds the same error to every count, and the last leader's count is at least that error.
-    error = counted.pop()["count"] if len(counted) > MOST_HOT_KEYS else 0
-    return [key_hash for key_hash, count in counted if count - error >= HOT_KEY_ROWS]
+    """Hashes of the hot keys, the null key among them. Only the key columns are read, and no row is shuffled."""
+    frequent = frequent_values(rows, F.xxhash64(*keys), HOT_KEY_SHARE)
+    return [row.value for row in frequent.where(F.col("count") >= HOT_KEY_ROWS).collect()]
 
 
 def join_per_key(
@@ -26,14 +25,15 @@ def join_per_key(
     """Join ``rows`` to a DataFrame that has one row per key, without sending a hot key to a single task.
 
     Rows of hot keys stay where they are and get their partners by broadcast, of which there is one per hot
-    key. All other rows are joined as usual. ``how`` is an inner or left join of any kind, and the key columns
-    must have the same types on both sides. ``hot_keys`` saves a scan if they are known already; whichever
-    keys it holds, the result is the same.
+    key. All other rows are joined as usual. ``how`` is an inner or left join of any kind. ``hot_keys``
+    saves a scan if they are known already; whichever keys it holds, the result is the same.
     """
     keys = list(keys)
     hot_keys = find_hot_keys(rows, keys) if hot_keys is None else hot_keys
     if not hot_keys:
         return rows.join(per_key, keys, how)
     is_hot = F.xxhash64(*keys).isin(*hot_keys)
-    hot = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), keys, how)
+    # Equal values hash alike only if their types are equal too.
+    partner_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = rows.where(is_hot).join(F.broadcast(per_key.where(partner_hash.isin(*hot_keys))), keys, how)
     return rows.where(~is_hot).join(per_key, keys, how).unionByName(hot)

@@ -1,19 +1,81 @@
-"""Distinct counts from HyperLogLog sketches, which can be stored and combined."""
+"""Distinct counts, quantiles and frequent values from sketches that can be stored and combined.
 
-from pyspark.sql import Column
+A sketch takes tens of kilobytes, and a large table is scanned by hundreds of thousands of tasks. Merging all
+their sketches in one last task would take longer than the scan, so they are merged in two levels.
+"""
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # 2**15 registers: at most 32 kB per sketch, with a standard error of 0.6%.
 _REGISTER_BITS = 15
+_BRANCHES = 512
+
+
+def branch() -> Column:
+    """The group of the first level of merging. All rows of a task share it, so it adds no sketches."""
+    return F.pmod(F.spark_partition_id(), _BRANCHES).alias("_branch")
+
+
+def as_integer_key(value: Column) -> Column:
+    """A value of any type as a hash that :func:`distinct_sketch` can count. Null stays null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate a sketch of the non-null values.
+def distinct_sketch(integers: Column | str) -> Column:
+    """Aggregate a HyperLogLog sketch of the non-null values. Given text, it would skip the empty text."""
+    return F.hll_sketch_agg(integers, _REGISTER_BITS)
 
-    The values are hashed first, because the sketch takes only a few types and skips empty text.
+
+def distinct_estimate(sketches: Column | str) -> Column:
+    """Aggregate sketches into the number of distinct values that they have seen between them."""
+    return F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg(sketches)))
+
+
+def quantiles_by(rows: DataFrame, group: str, column: str, shares: Sequence[float], rank_error: float) -> DataFrame:
+    """Per group, the ``row_count``, ``quantiles`` and ``largest`` of a numeric column's non-null values.
+
+    Each quantile is one of the values, provided they have at most 15 digits. The sketch is sized so that
+    ``rank_error`` is twice what it stays within 99 times in 100.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+    size = min(ceil(5 / rank_error), 65535)
+    branches = (
+        rows.where(F.isnotnull(column))
+        .groupBy(group, branch())
+        .agg(
+            F.count("*").alias("row_count"),
+            F.kll_sketch_agg_double(F.col(column).cast("double"), size).alias("sketch"),
+            F.max(column).alias("largest"),
+        )
+    )
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), F.lit(list(shares)))
+    return branches.groupBy(group).agg(
+        F.sum("row_count").alias("row_count"),
+        quantiles.cast(ArrayType(rows.schema[column].dataType)).alias("quantiles"),
+        F.max("largest").alias("largest"),
+    )
+
 
+def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """Each non-null ``value`` whose estimated ``count`` is at least ``share`` of all non-null values.
 
-def distinct_estimate(sketch: Column | str) -> Column:
-    return F.zeroifnull(F.hll_sketch_estimate(sketch))
+    A count is off by at most a tenth of that share, so there are little more than 1/``share`` rows. Each branch
+    lists its leading values with their counts, and what it leaves out is too rare to matter.
+    """
+    leaders = F.call_function("approx_top_k", value, F.lit(ceil(10 / share)), F.lit(ceil(40 / share)))
+    # The branch's total travels as the count of the null value, so that it needs no scan of its own.
+    total = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
+    counted = (
+        rows.where(value.isNotNull())
+        .groupBy(branch())
+        .agg(F.concat(leaders, F.array(total)).alias("listed"))
+        .select(F.inline("listed"))
+        .groupBy(F.col("item").alias("value"))
+        .agg(F.sum("count").alias("count"))
+    )
+    all_values = counted.where(F.isnull("value")).select("count").scalar()
+    return counted.where(F.isnotnull("value") & (F.col("count") >= share * all_values))

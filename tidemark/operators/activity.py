@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.sketches import distinct_estimate, distinct_sketch
+from tidemark.functions.sketches import branch, distinct_estimate, distinct_sketch
 from tidemark.functions.times import utc_date
 
 
@@ -15,8 +15,10 @@ def summarize_days(txns: DataFrame, *bounds: object) -> DataFrame:
     """
     return (
         txns.where(F.isnotnull("txn_ts"))
-        .groupBy(utc_date("txn_ts").alias("txn_date"))
-        .agg(F.count("*").alias("txns"), distinct_sketch(F.col("customer_id")).alias("customers"))
+        .groupBy(utc_date("txn_ts").alias("txn_date"), branch())
+        .agg(F.count("*").alias("txns"), distinct_sketch("customer_id").alias("customers"))
+        .groupBy("txn_date")
+        .agg(F.sum("txns").alias("txns"), F.hll_union_agg("customers").alias("customers"))
     )
 
 
@@ -32,8 +34,8 @@ def active_customers(summaries: DataFrame, trailing_days: int = 30) -> DataFrame
         .groupBy("report_date")
         .agg(
             F.sum(F.when(is_own, F.col("txns"))).alias("txns"),
-            distinct_estimate(F.hll_union_agg(F.when(is_own, F.col("customers")))).alias("day_customers"),
-            distinct_estimate(F.hll_union_agg("customers")).alias("trailing_customers"),
+            distinct_estimate(F.when(is_own, F.col("customers"))).alias("day_customers"),
+            distinct_estimate("customers").alias("trailing_customers"),
         )
         .where(F.isnotnull("txns"))
         .withColumnRenamed("report_date", "txn_date")

@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR, MICROSECOND, window_number
+from tidemark.session import materialize
 
 HOURS_PER_WEEK = 7 * 24
 
 
 def hourly_counts(rows: DataFrame, time_column: str) -> DataFrame:
     """Rows per UTC hour, from the first hour with rows to the last, empty hours included."""
-    counted = (
+    counted = materialize(
         rows.where(F.isnotnull(time_column))
         .groupBy(window_number(time_column, HOUR).alias("hour"))
         .agg(F.count("*").alias("txns"))
     )
     # Listed week by week, so that one stray ancient time does not make a single huge array.
     every_hour = (
-        counted.where("txns > 0")
-        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+        counted.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .select(F.explode(F.sequence("first", "last", F.lit(HOURS_PER_WEEK))).alias("week"), "last")
         .select(F.explode(F.sequence("week", F.least(F.col("week") + HOURS_PER_WEEK - 1, "last"))).alias("hour"))
     )

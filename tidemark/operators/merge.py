@@ -1,7 +1,8 @@
 """Upserts and change feeds, for sources whose rows change.
 
 Both reduce a delivery to its newest row per key, look those keys up in the table's key column, and
-rewrite only the dates on which they were found. Rows for new keys are simply added.
+rewrite only the dates, and of those only the batches, in which they were found. Rows for new keys are
+simply added.
 
 Each changed row remembers the place of its change in the source's order, and a deleted key leaves a
 hidden marker that does the same. So an older change that arrives later is ignored, and the result
@@ -22,7 +23,7 @@ from tidemark.errors import RefusedError
 from tidemark.functions.frames import conform
 from tidemark.functions.joins import find_hot_keys, join_per_key
 from tidemark.lake import LakeTable, Snapshot, StagedWrite, Step
-from tidemark.lake.layout import ACTION, DELETED, INSERTED, ORDER, ROW_DAY, UPDATED
+from tidemark.lake.layout import ACTION, BATCH, DELETED, INSERTED, ORDER, ROW_DAY, UPDATED
 from tidemark.session import cached
 
 # The operations of a change feed that touch a row. Others, such as heartbeats, are skipped.
@@ -99,8 +100,7 @@ def _stage(
         hot_keys = find_hot_keys(stored, keys) if is_large else []
         matches = join_per_key(stored.where(in_key_span), newest.select(*keys), keys, "left_semi", hot_keys)
         with cached(_effective_changes(newest, matches, keys)) as changes:
-            touched = changes.select(F.inline("_stored_days")).distinct().collect()
-            replacing = snapshot.on_days(day for (day,) in touched)
+            replacing = _touched_part(snapshot, changes)
             new_rows = changes.select(*columns) if is_large else changes.select(*columns).coalesce(1)
             rows = rewrite(replacing.read_stored().select(*columns), new_rows, keys, hot_keys)
             return table.stage(rows, replacing, rebalance=is_large)
@@ -140,14 +140,12 @@ def _measure_keys(newest: DataFrame, key: str) -> tuple[int, Column]:
 
 
 def _effective_changes(newest: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
-    """The changes that are newer than their stored ``matches``, each with the dates of those."""
+    """The changes that are newer than their stored ``matches``, each with the batches and dates of those."""
     found = matches.groupBy(*keys).agg(
-        # The struct keeps the null date, which collect_set would drop.
-        F.collect_set(F.struct(ROW_DAY)).alias("_stored_days"),
-        F.max(ORDER).alias("_stored_order"),
+        F.collect_set(F.struct(BATCH, ROW_DAY)).alias("_stored_at"), F.max(ORDER).alias("_stored_order")
     )
     is_delete, stored_order = F.col("_is_delete"), F.col("_stored_order")
-    action = F.when(is_delete, DELETED).when(F.isnull("_stored_days"), INSERTED).otherwise(UPDATED)
+    action = F.when(is_delete, DELETED).when(F.isnull("_stored_at"), INSERTED).otherwise(UPDATED)
     values = [name for name in newest.columns if name not in (*keys, ORDER, "_is_delete")]
     return (
         newest.join(found, keys, "left")
@@ -156,6 +154,12 @@ def _effective_changes(newest: DataFrame, matches: DataFrame, keys: list[str]) -
     )
 
 
+def _touched_part(snapshot: Snapshot, changes: DataFrame) -> Snapshot:
+    """The batches' dates that hold a changed key. There are no more of them than the snapshot itself lists."""
+    touched = {tuple(place) for place in changes.select(F.inline("_stored_at")).distinct().collect()}
+    return snapshot.narrowed(lambda batch: {day for day in batch.days if (batch.name, day) in touched})
+
+
 def _overwrite_matches(
     stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]
 ) -> DataFrame:

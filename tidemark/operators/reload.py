@@ -39,7 +39,7 @@ def append_missing(table: LakeTable, source: DataFrame, key: str) -> None:
     """
     sides = stacked(source, table.read(), key).where(F.isnotnull(key))
     only_in_source = sides.groupBy(key).agg(F.bool_and(IN_SOURCE).alias("_missing")).where("_missing")
-    with cached(only_in_source.select(F.col(key).cast(source.schema[key].dataType))) as missing:
+    with cached(only_in_source.select(key)) as missing:
         if missing.count():
             table.append(join_per_key(source, missing, [key], "left_semi"))
 

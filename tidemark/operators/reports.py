@@ -6,6 +6,7 @@ Amounts are summed as they stand, whatever the currency, and only lifetime value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import find_hot_keys, join_per_key
 from tidemark.functions.numbers import AUDIT_DIGITS, REPORT_DIGITS, money, money_or_zero
 from tidemark.functions.ranges import rows_in_range
 from tidemark.functions.times import utc_date
@@ -79,9 +80,10 @@ def spend_by_customer_name(txns: DataFrame, customers: DataFrame) -> DataFrame:
     guest account with a third of all transactions enters the join as a single row.
     """
     spend = posted(txns).groupBy("customer_id").agg(F.count("txn_id").alias("ids"), F.sum("amount_usd").alias("usd"))
-    names = customers.groupBy("customer_id", "country", "name").agg(F.count("*").alias("copies"))
+    known = customers.where(F.isnotnull("customer_id"))
+    names = known.groupBy("customer_id", "country", "name").agg(F.count("*").alias("copies"))
     return (
-        names.join(spend, "customer_id")
+        join_per_key(names, spend, ["customer_id"], "inner", find_hot_keys(known, ["customer_id"]))
         .groupBy("country", F.col("name").alias("customer_name"))
         .agg(
             F.sum(F.col("ids") * F.col("copies")).alias("num_txns"),
@@ -96,7 +98,9 @@ def fitted_lifetime_value(spend: DataFrame, digits: int = REPORT_DIGITS) -> Data
 
 
 def ranked_by_lifetime_value(spend: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:
-    return fitted_lifetime_value(spend, digits).orderBy(F.desc_nulls_last("lifetime_txn_usd"))
+    """Largest first. Breaking ties by name also lets the sort spread a common total over many tasks."""
+    order = F.desc_nulls_last("lifetime_txn_usd"), F.asc_nulls_last("country"), F.asc_nulls_last("customer_name")
+    return fitted_lifetime_value(spend, digits).orderBy(*order)
 
 
 def customer_ltv(txns: DataFrame, customers: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:

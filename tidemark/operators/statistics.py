@@ -1,15 +1,15 @@
-"""Column statistics, exact or estimated from mergeable sketches."""
+"""Column statistics, exact or estimated from sketches."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from math import ceil
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidemark.functions.frames import quoted
-from tidemark.functions.sketches import distinct_estimate, distinct_sketch
+from tidemark.functions.sketches import branch, distinct_estimate, distinct_sketch, frequent_values, quantiles_by
 from tidemark.functions.times import utc_text
 from tidemark.lake import Lake, LakeTable, Snapshot
 
@@ -22,36 +22,57 @@ def exact_statistics(rows: DataFrame) -> DataFrame:
     """
 
     def of_column(field: StructField) -> DataFrame:
-        counted = rows.groupBy(F.col(quoted(field.name)).alias("value")).agg(F.count("*").alias("copies"))
+        counted = rows.groupBy(_column(field).alias("value")).agg(F.count("*").alias("copies"))
         return counted.agg(
             F.lit(field.name).alias("column_name"),
             F.zeroifnull(F.sum("copies")).alias("row_count"),
             F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("copies")))).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            *_extremes(F.col("value"), field),
+            _as_text(F.min("value"), field).alias("min_value"),
+            _as_text(F.max("value"), field).alias("max_value"),
         )
 
     return reduce(DataFrame.unionByName, map(of_column, rows.schema))
 
 
 def estimated_statistics(rows: DataFrame) -> DataFrame:
-    """Like :func:`exact_statistics`, with the distinct counts estimated so that no value is shuffled."""
-    return _per_column(
-        rows,
-        lambda value, field: [
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            _estimated_distinct(value).alias("distinct_count"),
-            *_extremes(value, field),
-        ],
+    """Like :func:`exact_statistics`, from one scan that shuffles no values. Distinct counts are about 1% off."""
+
+    def per_branch(field: StructField) -> list[Column]:
+        key = quoted(f"key {field.name}")
+        return [
+            F.count(key).alias(f"filled {field.name}"),
+            distinct_sketch(key).alias(f"sketch {field.name}"),
+            F.min(_column(field)).alias(f"smallest {field.name}"),
+            F.max(_column(field)).alias(f"largest {field.name}"),
+        ]
+
+    def combined(field: StructField) -> list[Column]:
+        def part(name: str) -> str:
+            return quoted(f"{name} {field.name}")
+
+        row_count, filled = F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum(part("filled")))
+        return [
+            row_count.alias("row_count"),
+            (row_count - filled).alias("null_count"),
+            F.least(distinct_estimate(part("sketch")), filled).alias("distinct_count"),
+            _as_text(F.min(part("smallest")), field).alias("min_value"),
+            _as_text(F.max(part("largest")), field).alias("max_value"),
+        ]
+
+    keys = (as_integer_key(_column(field)).alias(f"key {field.name}") for field in rows.schema)
+    branches = (
+        rows.select("*", *keys, branch())
+        .groupBy("_branch")
+        .agg(F.count("*").alias("rows"), *chain.from_iterable(map(per_branch, rows.schema)))
     )
+    return _row_per_column(branches, rows.schema, combined)
 
 
 def estimated_distincts(rows: DataFrame) -> DataFrame:
-    """Per column, its exact number of filled rows and its distinct values to within about 1%."""
-    return _per_column(
-        rows,
-        lambda value, _: [F.count(value).alias("filled_rows"), _estimated_distinct(value).alias("approx_distinct")],
+    """Per column, its exact number of filled rows and its estimated number of distinct values."""
+    return estimated_statistics(rows).selectExpr(
+        "column_name", "row_count - null_count AS filled_rows", "distinct_count AS approx_distinct"
     )
 
 
@@ -63,67 +84,52 @@ def analyze(lake: Lake, table: LakeTable, *, exact: bool = False) -> LakeTable:
 
 def describe_columns(snapshot: Snapshot) -> DataFrame:
     """A lake table's declared columns, each with how many rows fill it and how many do not."""
-    declared = snapshot.layout.schema
-    return _per_column(
-        snapshot.read(),
-        lambda value, field: [
-            F.lit(declared.names.index(field.name) + 1).alias("column_no"),
+    schema = snapshot.layout.schema
+
+    def described(field: StructField) -> list[Column]:
+        return [
+            F.lit(schema.names.index(field.name) + 1).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(declared[field.name].nullable).alias("is_nullable"),
-            F.count(value).alias("filled_rows"),
-            F.count_if(value.isNull()).alias("null_rows"),
-        ],
-    )
+            F.lit(field.nullable).alias("is_nullable"),
+            F.count(_column(field)).alias("filled_rows"),
+            F.count_if(_column(field).isNull()).alias("null_rows"),
+        ]
+
+    return _row_per_column(snapshot.read(), schema, described)
 
 
-def histogram_bounds(rows: DataFrame, column: str, by: str, step_pct: int = 5, accuracy: int = 2000) -> DataFrame:
-    """Per group, the values of ``column`` at every ``step_pct`` percent, to within 1/``accuracy`` in rank."""
+def histogram_bounds(rows: DataFrame, column: str, by: str, step_pct: int = 5, rank_error: float = 0.002) -> DataFrame:
+    """Per group, the values of ``column`` at every ``step_pct`` percent of its rows."""
     shares = [pct / 100 for pct in range(step_pct, 100, step_pct)]
     return (
-        rows.where(F.isnotnull(column))
-        .groupBy(by)
-        .agg(F.count("*").alias("group_rows"), F.percentile_approx(column, shares, accuracy).alias("bounds"))
-        .select(by, "group_rows", F.posexplode("bounds").alias("step", "bound"))
+        quantiles_by(rows, by, column, shares, rank_error)
+        .select(by, F.col("row_count").alias("group_rows"), F.posexplode("quantiles").alias("step", "bound"))
         .select(by, ((F.col("step") + 1) * step_pct).alias("pct"), "group_rows", "bound")
     )
 
 
 def common_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values that fill at least ``share`` of a column's non-null rows, with estimated counts.
-
-    None below half that share is reported. One frequent-items sketch per column is all that leaves a
-    task; it tracks enough values to keep each count within a twentieth of ``share``.
-    """
-    threshold = 0.75 * share
-    reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(100 / share))
+    """The values that fill at least ``share`` of a column's non-null rows, and none below half of that."""
 
-    def candidates(value: Column, _: StructField) -> list[Column]:
-        leaders = F.call_function("approx_top_k", value, reported, tracked)
-        as_text = leaders.cast("array<struct<common_value string, approx_rows bigint>>")
-        return [F.count(value).alias("filled_rows"), as_text.alias("leaders")]
+    def of_column(name: str) -> DataFrame:
+        return frequent_values(rows, F.col(name), 0.75 * share).select(
+            F.lit(name).alias("column_name"),
+            F.col("value").cast("string").alias("common_value"),
+            F.col("count").alias("approx_rows"),
+        )
 
-    return (
-        _per_column(rows.select(*columns), candidates)
-        .select("column_name", "filled_rows", F.inline("leaders"))
-        .where(F.isnotnull("common_value") & (F.col("approx_rows") >= threshold * F.col("filled_rows")))
-        .drop("filled_rows")
-    )
+    return reduce(DataFrame.unionByName, map(of_column, columns))
 
 
-def _per_column(rows: DataFrame, measures: Callable[[Column, StructField], list[Column]]) -> DataFrame:
-    """One row of aggregates per column, from a single scan."""
-    described = (
-        F.struct(F.lit(field.name).alias("column_name"), *measures(F.col(quoted(field.name)), field))
-        for field in rows.schema
-    )
+def _row_per_column(rows: DataFrame, schema: StructType, measures: Callable[[StructField], list[Column]]) -> DataFrame:
+    """One row of aggregates for each column of ``schema``, from a single aggregation."""
+    described = (F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in schema)
     return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
 
-def _estimated_distinct(value: Column) -> Column:
-    return F.least(distinct_estimate(distinct_sketch(value)), F.count(value))
+def _column(field: StructField) -> Column:
+    return F.col(quoted(field.name))
 
 
-def _extremes(value: Column, field: StructField) -> list[Column]:
-    ends = {"min_value": F.min(value), "max_value": F.max(value)}
-    is_time = field.dataType == TimestampType()
-    return [(utc_text(end) if is_time else end.cast("string")).alias(name) for name, end in ends.items()]
+def _as_text(value: Column, field: StructField) -> Column:
+    return utc_text(value) if field.dataType == TimestampType() else value.cast("string")

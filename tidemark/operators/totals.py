@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,21 @@ class Summary:
     maxima: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
 class StoredSummary:
-    """A :class:`Summary` of rows with ``row_schema``, kept in the lake table ``name``.
+    """A :class:`Summary` kept in a lake table.
 
     An update appends a correction for each group that it touches, and leaves all other groups alone.
-    Its cost therefore follows the size of the delivery, not that of the summary. An existing table is
-    continued, unless ``fresh`` is set.
+    Its cost therefore follows the size of the delivery, not that of the summary.
     """
 
-    def __init__(self, lake: Lake, name: str, summary: Summary, row_schema: StructType, *, fresh: bool = False):
-        self.summary = summary
-        self.table = lake.table(name)
-        if fresh or not self.table.exists():
-            lake.create_shadow(name, summary.tally(no_rows(lake.spark, row_schema)), replace=True)
+    table: LakeTable
+    summary: Summary
+
+    @classmethod
+    def create(cls, lake: Lake, name: str, summary: Summary, row_schema: StructType) -> Self:
+        """Start an empty summary, in a new table, of rows that have ``row_schema``."""
+        return cls(lake.create_shadow(name, summary.tally(no_rows(lake.spark, row_schema))), summary)
 
     def read(self) -> DataFrame:
         """The report. Groups whose rows have all been taken back are gone."""

@@ -8,15 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import literal_rows
-from tidemark.functions.times import (
-    MICROSECOND,
-    MINUTE,
-    SECOND,
-    micros_between,
-    shifted,
-    utc_date,
-    window_start,
-)
+from tidemark.functions.sketches import quantiles_by
+from tidemark.functions.times import MICROSECOND, MINUTE, SECOND, micros_between, shifted, utc_date, window_start
 from tidemark.operators.merge import DELETE, UPDATE
 
 DELAY_QUANTILES = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
@@ -83,14 +76,17 @@ def late_rows(txns: DataFrame, interval: timedelta = MINUTE) -> DataFrame:
     )
 
 
-def arrival_delays(txns: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Per month of commit, quantiles of the time from ``txn_ts`` to the commit, within 1/``accuracy`` in rank."""
-    delay = micros_between("txn_ts", "committed_at")
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), accuracy)
-    return txns.groupBy(F.trunc(utc_date("committed_at"), "month").alias("month_start")).agg(
-        F.count("*").alias("row_count"),
-        *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
-        F.max(delay).alias("max_micros"),
+def arrival_delays(txns: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Per month of commit, estimated quantiles and the exact maximum of the time from ``txn_ts`` to the commit."""
+    delays = txns.select(
+        F.trunc(utc_date("committed_at"), "month").alias("month_start"),
+        micros_between("txn_ts", "committed_at").alias("delay"),
+    )
+    return quantiles_by(delays, "month_start", "delay", list(DELAY_QUANTILES.values()), rank_error).select(
+        "month_start",
+        "row_count",
+        *(F.col("quantiles")[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
+        F.col("largest").alias("max_micros"),
     )
 
 

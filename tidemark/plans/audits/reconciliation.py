@@ -7,7 +7,6 @@ from tidemark.functions.times import instant
 from tidemark.operators import anomalies, drift, reconcile
 from tidemark.operators.reports import unmatched_spend
 from tidemark.plans.workspace import Workspace
-from tidemark.session import materialize
 
 
 def reconcile_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def window_volume_anomalies(spark: SparkSession, input_dir: str, lake_dir: str |
     The source is not read. The learned baseline is stored as ``shop.hourly_baseline`` for later checks.
     """
     work = Workspace(spark, input_dir, lake_dir)
-    counts = materialize(anomalies.hourly_counts(work.read("lake_txns"), "txn_ts"))
+    counts = anomalies.hourly_counts(work.read("lake_txns"), "txn_ts")
     baseline = work.lake.store("shop.hourly_baseline", anomalies.learn_baseline(counts))
     return anomalies.judge_hours(counts, baseline.read())
 

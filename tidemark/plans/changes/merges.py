@@ -61,7 +61,7 @@ def incremental_daily_volume(spark: SparkSession, input_dir: str, lake_dir: str
     """Keep a stored daily volume summary right through two merges that change amounts and move rows."""
     work = Workspace(spark, input_dir, lake_dir)
     target = work.copy_of_lake_txns()
-    summary = StoredSummary(work.lake, "shop.daily_volume", DAILY_VOLUME, TRANSACTION)
+    summary = StoredSummary.create(work.lake, "shop.daily_volume", DAILY_VOLUME, TRANSACTION)
     summary.follow(target)
     week_ago = work.latest("txn_versions", "updated_at") - 7 * DAY
     for delivery in _deliveries(work.read("txn_versions"), "updated_at", [week_ago]):
@@ -74,7 +74,7 @@ def incremental_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str
     """Keep each customer's stored lifetime spend right through two deliveries of the change feed."""
     work = Workspace(spark, input_dir, lake_dir)
     target = work.copy_of_lake_txns()
-    summary = StoredSummary(work.lake, "shop.customer_spend", CUSTOMER_SPEND, TRANSACTION)
+    summary = StoredSummary.create(work.lake, "shop.customer_spend", CUSTOMER_SPEND, TRANSACTION)
     summary.follow(target)
     week_ago = work.latest("txn_changes", "published_at") - 7 * DAY
     for delivery in _deliveries(work.read("txn_changes"), "published_at", [week_ago]):

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tidemark.functions.times import MINUTE
 from tidemark.operators.merge import stage_upsert
 from tidemark.operators.reports import posted
 from tidemark.plans.workspace import TXN_SYNC, TXN_TABLE, Workspace
-from tidemark.session import materialize
+from tidemark.session import materialize, submit
 
 
 def catalog_discovery(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -112,11 +111,10 @@ def reads_during_rewrite(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     work = Workspace(spark, input_dir)
     table = work.copy_of_lake_txns()
-    write_merge = inheritable_thread_target(spark)(stage_upsert)
     with work.new_link(refresh_seconds=0) as link, ThreadPoolExecutor(1) as writer:
         readers = [_measure_now(link.table(TXN_TABLE), reader="before")]
 
-        merge = writer.submit(write_merge, table, work.read("txn_versions"), ["txn_id"], ["version_seq"])
+        merge = submit(spark, writer, stage_upsert, table, work.read("txn_versions"), ["txn_id"], ["version_seq"])
         readers.append(_measure_now(link.table(TXN_TABLE), reader="during_write"))
 
         staged = merge.result()

@@ -1,9 +1,11 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Executor, Future
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import RefusedError
@@ -60,6 +62,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def submit(spark: SparkSession, pool: Executor, work: Callable, *arguments) -> Future:
+    """Run Spark work on another thread, with its own copy of this thread's job group and scheduler pool."""
+    return pool.submit(inheritable_thread_target(spark)(work), *arguments)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again from their lineage."""

@@ -120,6 +120,9 @@ class Journal:
             free *= 2
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
+    def newest_paths(self, count: int) -> list[str]:
+        return [self.path(number) for number in range(self.last_number(), 0, -1)[:count]]
+
     def read(self, number: int) -> dict:
         """The record with this number; empty for number 0."""
         return json.loads(self._storage.read_text(self.path(number))) if number else {}

@@ -52,11 +52,13 @@ class SyncState:
     """A sync as of journal record ``number``. Everything before ``mark`` has been processed.
 
     ``sync_id`` is new for each declaration, so a name that is declared again inherits nothing.
+    ``target_id`` tells the table that the mark is true of from a later one of the same name.
     """
 
     number: int
     sync_id: str
     sync: Sync
+    target_id: str
     mark: int | None = None
     run: Run | None = None
 
@@ -99,12 +101,12 @@ class ControlTables:
         record = journal.read(journal.last_number())
         if "sync" not in record:
             raise NotFoundError(f"no sync named {name} is declared")
-        run = record["run"] and Run(**record["run"])
-        return SyncState(record["number"], record["sync_id"], from_record(record["sync"]), record["mark"], run)
+        sync, run = from_record(record["sync"]), record["run"] and Run(**record["run"])
+        return SyncState(record["number"], record["sync_id"], sync, record["target_id"], record["mark"], run)
 
-    def register(self, sync: Sync, mark: int | None) -> SyncState:
+    def register(self, sync: Sync, target_id: str, mark: int | None) -> SyncState:
         number = self._journal(sync.name).last_number()
-        return self.save(SyncState(number, unique_name(sync.name), sync, mark))
+        return self.save(SyncState(number, unique_name(sync.name), sync, target_id, mark))
 
     def save(self, state: SyncState) -> SyncState:
         """Store a changed state. Fails if someone else has changed the sync since it was loaded."""
@@ -117,6 +119,7 @@ class ControlTables:
             "sync_kind": sync.cursor.kind,
             "interval_seconds": sync.cursor.interval_seconds if isinstance(sync.cursor, TimeWindows) else None,
             "command": sync.describe(),
+            "target_id": state.target_id,
             "mark": state.mark,
             "run": state.run and asdict(state.run),
             "sync": to_record(sync),
@@ -137,17 +140,24 @@ class ControlTables:
 
     def registry(self) -> DataFrame:
         """One row per declared sync: its name, source and kind."""
-        return self._newest_records().select(*SYNC_REGISTRY.names)
+        return self._newest_records(self.names()).select(*SYNC_REGISTRY.names)
 
     def progress(self) -> DataFrame:
         """One row per declared time sync: its name, interval and mark."""
-        timed = self._newest_records().where(F.col("sync_kind") == TimeWindows.kind)
+        timed = self._newest_records(self.names()).where(F.col("sync_kind") == TimeWindows.kind)
         mark = F.timestamp_micros("mark").alias("last_processed_time")
         return timed.select("sync_name", "interval_seconds", mark)
 
-    def runs(self) -> DataFrame:
-        """One row per attempt, of declared and dropped syncs alike. ``run_id`` rises within a sync."""
-        records = self._records([self._journal(name).folder for name in self._names_ever()])
+    def runs(self, recent: int | None = None) -> DataFrame:
+        """One row per attempt, of declared and dropped syncs alike. ``run_id`` rises within a sync.
+
+        The log gains two small files with every run. ``recent`` reads only about that many runs of each sync.
+        """
+        names = self._names_ever()
+        if recent is None:
+            records = self._records([self._journal(name).folder for name in names])
+        else:
+            records = self._newest_records(names, count=2 * recent)
         is_timed = F.col("sync_kind") == TimeWindows.kind
         return (
             records.where(F.col("run").isNotNull())
@@ -164,9 +174,8 @@ class ControlTables:
     def _names_ever(self) -> list[str]:
         return list(filter(is_plain_name, self._lake.storage.folders(self._folder)))
 
-    def _newest_records(self) -> DataFrame:
-        journals = map(self._journal, self.names())
-        return self._records([journal.path(journal.last_number()) for journal in journals])
+    def _newest_records(self, names: list[str], count: int = 1) -> DataFrame:
+        return self._records([path for name in names for path in self._journal(name).newest_paths(count)])
 
     def _records(self, paths: list[str]) -> DataFrame:
         spark = self._lake.spark

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, TimestampType
 
@@ -22,6 +21,7 @@ from tidemark.functions.ranges import to_position
 from tidemark.lake import Lake, LakeTable, StagedWrite
 from tidemark.operators.merge import stage_upsert
 from tidemark.schemas import FAILED, RUNNING, SUCCEEDED
+from tidemark.session import submit
 from tidemark.sync.control import ControlTables, Run, SyncState
 from tidemark.sync.cursors import Range
 from tidemark.sync.definition import Sync
@@ -73,7 +73,7 @@ class Syncs:
             conform(shape, target.snapshot().layout.schema)
         else:
             self.lake.create_shadow(sync.target, shape, _time_column(sync, shape))
-        self.control.register(sync, to_position(mark))
+        self.control.register(sync, target.snapshot().table_id, to_position(mark))
         return target
 
     def drop(self, name: str) -> None:
@@ -91,13 +91,10 @@ class Syncs:
 
         One sync's failure does not hold up the others; all failures are raised together at the end.
         """
-
-        @inheritable_thread_target(self.lake.spark)
-        def run(name: str) -> Run:
-            return self.run(name, as_of.get(name) if isinstance(as_of, Mapping) else as_of)
-
+        names = self.control.names()
+        times = as_of if isinstance(as_of, Mapping) else dict.fromkeys(names, as_of)
         with ThreadPoolExecutor(at_once) as pool:
-            outcomes = {name: pool.submit(run, name) for name in self.control.names()}
+            outcomes = {name: submit(self.lake.spark, pool, self.run, name, times.get(name)) for name in names}
         if errors := {name: error for name, outcome in outcomes.items() if (error := outcome.exception())}:
             raise ExceptionGroup(f"these syncs failed: {', '.join(errors)}", list(errors.values()))
         return {name: outcome.result() for name, outcome in outcomes.items()}
@@ -137,7 +134,10 @@ class Syncs:
         sync, step = state.sync, state.step
         with self._logging_failure(state):
             target = self.lake.table(sync.target)
-            committed = target.snapshot().steps.get(step.writer)
+            stored = target.snapshot()
+            if stored.table_id != state.target_id:
+                raise RefusedError(f"{target.name} was replaced, so the mark is wrong; declare {sync.name} again")
+            committed = stored.steps.get(step.writer)
             if committed and committed.number == step.number:
                 return StagedRun(state, committed.row_count)
             rows = sync.rows_for(self.lake.spark, sync.source_at(as_of), lo, hi, step.number)

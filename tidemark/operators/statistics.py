@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidemark.functions.frames import quoted
-from tidemark.functions.sketches import branch, distinct_estimate, distinct_sketch, frequent_values, quantiles_by
+from tidemark.functions.sketches import (
+    as_integer_key,
+    branch,
+    distinct_estimate,
+    distinct_sketch,
+    frequent_values,
+    quantiles_by,
+)
 from tidemark.functions.times import utc_text
 from tidemark.lake import Lake, LakeTable, Snapshot
 

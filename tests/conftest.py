@@ -18,12 +18,14 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A task may fail once, as it would on a cluster that loses an executor.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Off the hour and with daylight saving, to expose anything that leans on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -93,6 +94,30 @@ def test_a_step_is_committed_once_per_writer(lake):
     assert rows_of(table.history().select("writer", "step")) == [(None, None), ("a", 0), ("b", 0), ("a", 2)]
 
 
+def test_a_task_that_dies_half_way_through_its_file_doubles_nothing(spark, lake):
+    @F.udf("bigint")
+    def dying_on_the_first_attempt(number):
+        if number == 19_000 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return number
+
+    table = lake.create_table("shop.numbers", "id bigint")
+    rows = spark.range(40_000, numPartitions=2).select(dying_on_the_first_attempt("id").alias("id"))
+    staged = table.stage(rows, rebalance=False)
+    table.commit(staged)
+    assert staged.row_count == 40_000
+    assert ids(table.read()) == list(range(40_000))
+
+
+def test_a_crowded_date_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    rows = session.range(200_000, numPartitions=8).withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    stored = Lake(session, str(tmp_path)).store("shop.readings", rows, "ts")
+    assert len(stored.read().inputFiles()) == 8
+
+
 def test_replacing_dates_clears_the_ones_that_get_no_rows(any_lake):
     table = any_lake.store("shop.readings", frame(SPREAD), "ts")
     before = table.snapshot()

@@ -11,6 +11,7 @@ from tests.building import at, frame, ids
 from tests.results import rows_of
 from tidemark import Lake, Link
 from tidemark.errors import RefusedError
+from tidemark.functions.times import utc_text
 from tidemark.operators.merge import apply_changes
 
 
@@ -45,6 +46,15 @@ def test_replaced_dates_and_deleted_rows_stay_hidden(any_lake):
         assert link.table(table.name).columns == ["id", "ts"]
 
 
+def test_the_ends_of_the_calendar_and_its_reform_are_ordinary_dates(spark, any_lake):
+    texts = ["0001-01-01 00:00:00.000000", "1582-10-10 12:00:00.000000", "9999-12-31 23:59:59.999999"]
+    rows = frame([(text,) for text in texts], "text string").withColumn("ts", F.expr("timestamp(text || 'Z')"))
+    table = any_lake.store("shop.readings", rows, "ts")
+    with link_to(any_lake) as link:
+        for stored in (table.read(), link.table(table.name)):
+            assert sorted(rows_of(stored.select(utc_text("ts")))) == [(text,) for text in texts]
+
+
 def test_only_queries_pass(lake):
     table = lake.store("shop.readings", frame([(1, at()), (2, at())]), "ts")
     statements = [

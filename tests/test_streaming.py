@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 
@@ -10,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.building import READING, GrowingFolder, at, ids, txn
 from tests.results import bag_of
-from tidemark import LakeTable, Sync, TimeWindows
+from tidemark import LakeTable, Link, Sync, TimeWindows
 from tidemark.functions.times import MINUTE
 from tidemark.operators.totals import StoredSummary
 from tidemark.schemas import INSERT_REQUEST, RECORDED_TRANSACTION, REQUIRED_TRANSACTION, TRANSACTION
 from tidemark.streaming import reports, tables
 from tidemark.streaming.runner import Schedule, arriving_files
-from tidemark.streaming.ticks import keep_running
+from tidemark.streaming.ticks import keep_refreshed, keep_running
 
 CHANGE = f"seq int, op string, {READING}"
 
@@ -51,9 +52,9 @@ def fail_after_next_commit(monkeypatch):
     return lambda: monkeypatch.setattr(LakeTable, "commit", commit_and_fail)
 
 
-def wait_for_rows(table: LakeTable, expected: list[int]) -> None:
+def wait_until(condition) -> None:
     deadline = time.monotonic() + 60
-    while ids(table.read()) != expected:
+    while not condition():
         assert time.monotonic() < deadline
         time.sleep(0.1)
 
@@ -132,18 +133,20 @@ def test_a_timed_stream_keeps_picking_up_files(spark, lake, tmp_path):
     schedule = Schedule(str(tmp_path / "checkpoint"), every="200 milliseconds")
     query = tables.append_stream(arriving_files(spark, folder.path, folder.schema), table, schedule)
     try:
-        for expected in ([1], [1, 2]):
-            folder.add((expected[-1], at()))
-            wait_for_rows(table, expected)
+        folder.add((1, at()))
+        wait_until(lambda: ids(table.read()) == [1])
+        folder.add((2, at()))
+        wait_until(lambda: ids(table.read()) == [1, 2])
     finally:
         query.stop()
 
 
-def test_ticks_run_syncs_that_are_declared_later(syncs, tmp_path):
-    folder = GrowingFolder(tmp_path / "source")
+def test_ticks_carry_a_sync_declared_later_all_the_way_to_another_session(spark, syncs, tmp_path):
+    folder, analyst = GrowingFolder(tmp_path / "source"), spark.newSession()
     folder.add((1, at()))
-    query = keep_running(syncs, every="300 milliseconds")
-    try:
-        wait_for_rows(syncs.declare(Sync("copy", folder.source, "shop.copy", TimeWindows("ts")), backfill=False), [1])
-    finally:
-        query.stop()
+    with Link(spark, syncs.lake.location, "live") as link, ExitStack() as running:
+        running.callback(keep_running(syncs, every="300 milliseconds").stop)
+        running.callback(keep_refreshed(link, every="300 milliseconds").stop)
+        syncs.declare(Sync("copy", folder.source, "shop.copy", TimeWindows("ts")), backfill=False)
+        wait_until(lambda: analyst.catalog.tableExists("live_shop.copy"))
+        wait_until(lambda: ids(analyst.table("live_shop.copy")) == [1])

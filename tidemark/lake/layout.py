@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.frames import conform
-from tidemark.functions.times import Day, utc_date
+from tidemark.functions.times import DAY, EPOCH, Day, utc_date
 
 PartitionUnit = Literal["day", "month"]
 
@@ -98,11 +98,12 @@ class Layout:
             written,
             F.count("*").alias("rows"),
             F.count(ROW_DAY).alias("dated_rows"),
-            F.collect_set(ROW_DAY).alias("days"),
+            F.collect_set(F.unix_date(ROW_DAY)).alias("day_numbers"),
         ).write.partitionBy(PERIOD).parquet(folder)
         seen = written.get
+        dates = [EPOCH.date() + number * DAY for number in seen["day_numbers"]]
         undated = [None] if seen["dated_rows"] < seen["rows"] else []
-        return seen["rows"], frozenset([*seen["days"], *undated])
+        return seen["rows"], frozenset(dates + undated)
 
     def _row_day(self) -> Column:
         if self.time_column is None:

@@ -1,5 +1,6 @@
 """Read-only access to a whole lake from Spark SQL."""
 
+import threading
 import time
 import zlib
 from collections.abc import Callable
@@ -43,6 +44,7 @@ class Link:
         self.refresh_seconds = refresh_seconds
         self._lake = Lake(spark, location)
         self._clock = clock
+        self._refreshing = threading.Lock()
         self._refreshed_at: float | None = None
         self._shown: dict[str, Snapshot] = {}
         # The views read from external tables, which are kept out of the way in this database.
@@ -79,17 +81,11 @@ class Link:
 
     def refresh(self, table: str | None = None) -> None:
         """Move one table to its latest commit, or all of them, picking up new and dropped tables."""
-        if table is not None:
-            self._show(self._lake.table(table))
-            return
-        started = self._clock()
-        found = self._lake.tables()
-        for gone in set(self._linked_tables()).difference(table.name for table in found):
-            self.spark.sql(f"DROP VIEW {self.view_name(gone)}")
-            self._shown.pop(gone, None)
-        for present in found:
-            self._show(present)
-        self._refreshed_at = started
+        with self._refreshing:
+            if table is None:
+                self._show_all()
+            else:
+                self._show(self._lake.table(table))
 
     def tables(self) -> list[str]:
         """The linked tables, as ``schema.table``."""
@@ -127,6 +123,16 @@ class Link:
         if self._clock() - self._refreshed_at >= self.refresh_seconds:
             self.refresh()
 
+    def _show_all(self) -> None:
+        started = self._clock()
+        found = self._lake.tables()
+        for gone in set(self._linked_tables()).difference(table.name for table in found):
+            self.spark.sql(f"DROP VIEW {self.view_name(gone)}")
+            self._shown.pop(gone, None)
+        for table in found:
+            self._show(table)
+        self._refreshed_at = started
+
     def _show(self, table: LakeTable) -> None:
         snapshot, shown = table.snapshot(), self._shown.get(table.name)
         if shown and shown.version == snapshot.version:
@@ -134,7 +140,9 @@ class Link:
         view = self.view_name(table.name)
         self._create_database(view.partition(".")[0])
         stored_table = self._register_files(table, snapshot, shown)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {snapshot.view_sql(stored_table)}")
+        # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS {snapshot.view_sql(stored_table)}")
         self._shown[table.name] = snapshot
 
     def _register_files(self, table: LakeTable, snapshot: Snapshot, shown: Snapshot | None) -> str:

@@ -45,13 +45,13 @@ def learn_baseline(counts: DataFrame) -> DataFrame:
     )
 
 
-def judge_hours(counts: DataFrame, baseline: DataFrame, spreads: float = 5, at_least: float = 5) -> DataFrame:
+def flag_hours(counts: DataFrame, baseline: DataFrame, spreads: float = 5, at_least: float = 5) -> DataFrame:
     """Call an hour 'low' or 'high' if it is over ``spreads`` spreads, and ``at_least`` rows, off its baseline."""
     excess = F.col("txns") - F.col("expected_txns")
     limit = F.greatest(F.col("spread") * spreads, F.lit(at_least))
     verdict = F.when(excess < -limit, "low").when(excess > limit, "high").otherwise("usual")
-    judged = _with_weekly_figures(counts.withColumn("week_hour", _week_hour()), baseline)
-    return judged.select("hour_start", "txns", "expected_txns", "spread", verdict.alias("verdict"))
+    compared = _with_weekly_figures(counts.withColumn("week_hour", _week_hour()), baseline)
+    return compared.select("hour_start", "txns", "expected_txns", "spread", verdict.alias("verdict"))
 
 
 def _week_hour() -> Column:

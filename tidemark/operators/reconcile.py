@@ -5,15 +5,13 @@ The two sides are stacked and aggregated together, so each is scanned once and n
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import money_or_zero
-from tidemark.functions.times import MINUTE, instant, utc_date, window_start
-from tidemark.session import materialize
+from tidemark.functions.times import MICROSECOND, MINUTE, floor_to, instant, utc_date, window_number
 
 IN_SOURCE = "_in_source"
 
@@ -82,35 +80,43 @@ def narrow_down(
 ) -> DataFrame:
     """The time ranges whose counts or sums differ, looking inside a range only if it differs itself.
 
-    The tables are scanned once, for totals per minute; every width is worked out from those. A range
-    therefore never holds more rows than it has minutes, however crowded it is.
+    The tables are scanned once, for totals per minute, and every width is worked out from those. So a range
+    never holds more rows than it has minutes, however crowded it is.
     """
     if any(wider % narrower for wider, narrower in pairwise(widths_minutes)):
         raise ValueError("each width must divide the one before it")
+    width, start = F.col("width_minutes"), F.col("first_minute")
+    ranges = _differing_ranges(_minute_totals(source, lake, time_column, amount_column), widths_minutes)
+    # One shuffle by the widest range serves the windows of all narrower ones.
+    ranges = ranges.withColumn("widest", floor_to(start, widths_minutes[0])).repartition("widest")
+    for wider in widths_minutes[:-1]:
+        wider_differs = F.bool_or(width == wider).over(Window.partitionBy("widest", floor_to(start, wider)))
+        ranges = ranges.withColumn("examined", (width >= wider) | wider_differs).where("examined")
+    range_start = F.timestamp_micros(start * (MINUTE // MICROSECOND)).alias("range_start")
+    return ranges.select(width, range_start, "source_rows", "lake_rows", "usd_difference")
+
+
+def _minute_totals(source: DataFrame, lake: DataFrame, time_column: str, amount_column: str) -> DataFrame:
     amount = F.col(amount_column)
-    examined = materialize(
+    return (
         stacked(source, lake, time_column, amount_column)
         .where(F.isnotnull(time_column))
-        .groupBy(window_start(time_column, MINUTE).alias("minute"))
+        .groupBy(window_number(time_column, MINUTE).alias("minute"))
         .agg(
             *side_counts("source_rows", "lake_rows"),
             F.sum(F.when(F.col(IN_SOURCE), amount).otherwise(-amount)).alias("usd_difference"),
         )
     )
-    findings = []
-    for width in widths_minutes:
-        range_start = window_start("minute", width * MINUTE)
-        in_range = Window.partitionBy(range_start)
-        row_difference = F.sum(F.col("source_rows") - F.col("lake_rows")).over(in_range)
-        differs = (row_difference != 0) | (F.sum("usd_difference").over(in_range) != 0)
-        examined = examined.withColumn("differs", differs).where("differs")
-        findings.append(examined.withColumns({"width_minutes": F.lit(width), "range_start": range_start}))
+
+
+def _differing_ranges(minute_totals: DataFrame, widths_minutes: Sequence[int]) -> DataFrame:
     return (
-        reduce(DataFrame.unionByName, findings)
-        .groupBy("width_minutes", "range_start")
+        minute_totals.withColumn("width_minutes", F.explode(F.lit(list(widths_minutes))))
+        .groupBy("width_minutes", floor_to(F.col("minute"), F.col("width_minutes")).alias("first_minute"))
         .agg(
             F.sum("source_rows").alias("source_rows"),
             F.sum("lake_rows").alias("lake_rows"),
             money_or_zero(F.sum("usd_difference")).alias("usd_difference"),
         )
+        .where("source_rows != lake_rows OR usd_difference != 0")
     )

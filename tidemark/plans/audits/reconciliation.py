@@ -23,7 +23,7 @@ def window_volume_anomalies(spark: SparkSession, input_dir: str, lake_dir: str |
     work = Workspace(spark, input_dir, lake_dir)
     counts = anomalies.hourly_counts(work.read("lake_txns"), "txn_ts")
     baseline = work.lake.store("shop.hourly_baseline", anomalies.learn_baseline(counts))
-    return anomalies.judge_hours(counts, baseline.read())
+    return anomalies.flag_hours(counts, baseline.read())
 
 
 def reconcile_by_day(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ WITH converted AS (
         END AS txn_ts
     FROM txn_inbox
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         list_position([
@@ -24,8 +24,8 @@ judged AS (
 ),
 accepted AS (
     SELECT txn_id, customer_id, merchant, category, amount_usd, currency, country, txn_ts, status
-    FROM judged
-    WHERE request_id NOT IN (SELECT request_id FROM judged WHERE first_fault IS NOT NULL)
+    FROM checked
+    WHERE request_id NOT IN (SELECT request_id FROM checked WHERE first_fault IS NOT NULL)
 ),
 clock AS (
     SELECT

@@ -13,7 +13,7 @@ WITH converted AS (
         END AS txn_ts
     FROM txn_inbox
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         list_position([
@@ -30,6 +30,6 @@ SELECT
         'txn_id', 'customer_id', 'merchant', 'category', 'amount_text',
         'currency', 'country', 'ts_text', 'status'
     ][min(first_fault)] AS bad_column
-FROM judged
+FROM checked
 GROUP BY request_id
 HAVING bad_rows > 0

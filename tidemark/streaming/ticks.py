@@ -1,11 +1,12 @@
-"""Running a lake's syncs on Spark's own trigger clock, where no outside scheduler is at hand."""
+"""Running syncs and refreshing links on Spark's own trigger clock, where no outside scheduler is at hand."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.lake import Step
+from tidemark.lake import Link, Step
 from tidemark.session import scratch_folder
 from tidemark.streaming.runner import Schedule, start
 from tidemark.sync import Syncs
@@ -16,16 +17,24 @@ log = logging.getLogger(__name__)
 def keep_running(syncs: Syncs, every: str = "1 minute") -> StreamingQuery:
     """Run all declared syncs at every tick, including ones declared later, until the query is stopped.
 
-    A failed run is in the run log and is retried at the next tick. The syncs keep their own progress,
-    so this query needs none of its own.
+    A failed run is in the run log and is retried at the next tick.
     """
+    return _repeat(syncs.lake.spark, every, syncs.run_all)
+
+
+def keep_refreshed(link: Link, every: str = "1 minute") -> StreamingQuery:
+    """Refresh a link at every tick, for readers in other sessions who know only its views."""
+    return _repeat(link.spark, every, link.refresh)
+
+
+def _repeat(spark: SparkSession, every: str, action: Callable[[], object]) -> StreamingQuery:
+    """The actions keep their own progress, so the query's checkpoint is a throwaway one."""
 
     def tick(beat: DataFrame, step: Step) -> None:
         try:
-            syncs.run_all()
-        except ExceptionGroup:
-            log.exception("tick %d had failures", step.number)
+            action()
+        except Exception:
+            log.exception("tick %d failed; the next one will try again", step.number)
 
-    spark = syncs.lake.spark
     beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(beats, Schedule(scratch_folder(spark), every), tick)

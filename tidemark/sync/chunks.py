@@ -10,7 +10,7 @@ from tidemark.errors import RefusedError
 from tidemark.functions.ranges import position_of
 from tidemark.functions.running import with_sum_before
 from tidemark.functions.times import MICROSECOND, floor_to, parse_interval, with_utc_instants
-from tidemark.session import materialize
+from tidemark.session import cached
 from tidemark.sync.control import Run
 from tidemark.sync.cursors import TimeWindows
 from tidemark.sync.runner import Syncs
@@ -31,11 +31,11 @@ def run_in_chunks(syncs: Syncs, name: str, row_budget: int, as_of: datetime | No
     if lo == hi:
         return
     due_rows = state.sync.source_at(as_of).read_range(syncs.lake.spark, windows.column, lo, hi)
-    counted = _counted_windows(with_utc_instants(due_rows), windows)
-    rows_done = 0
-    while cut := _first_window_left_over(counted, rows_done, row_budget):
-        window_start, rows_done = cut
-        yield syncs.run(name, as_of, until=window_start)
+    with cached(_counted_windows(with_utc_instants(due_rows), windows)) as counted:
+        rows_done = 0
+        while cut := _first_window_left_over(counted, rows_done, row_budget):
+            window_start, rows_done = cut
+            yield syncs.run(name, as_of, until=window_start)
     yield syncs.run(name, as_of, until=hi)
 
 
@@ -43,7 +43,7 @@ def _counted_windows(rows: DataFrame, windows: TimeWindows) -> DataFrame:
     """Each window that has rows: its ``start``, its ``rows`` and the ``rows_before`` it."""
     start = floor_to(position_of(rows, windows.column), parse_interval(windows.interval) // MICROSECOND)
     counts = rows.groupBy(start.alias("start")).agg(F.count("*").alias("rows"))
-    return materialize(with_sum_before(counts, "rows_before", "rows", order=["start"]))
+    return with_sum_before(counts, "rows_before", "rows", order=["start"])
 
 
 def _first_window_left_over(counted: DataFrame, rows_done: int, row_budget: int) -> tuple[int, int] | None:

@@ -56,6 +56,16 @@ def test_a_replayed_stream_logs_each_batch(spark, small_tables, tmp_path):
     assert sum(batch.rows_written for batch in batches) == stored.count()
 
 
+def test_jobs_leave_no_cache_no_stream_and_one_setting_behind(spark, small_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    for job in (streams.stream_daily_volume, store.validated_append, syncs.chunked_backfill):
+        job(session, small_tables)
+    assert dict(session.conf.getAll.items() ^ before.items()).keys() == {"spark.sql.parquet.outputTimestampType"}
+    assert session._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert session.streams.active == []
+
+
 def test_a_repaired_table_equals_the_truth(spark, small_tables, tmp_path):
     assert not changes.drift_repair(spark, small_tables, str(tmp_path)).isEmpty()
     work = Workspace(spark, small_tables, str(tmp_path))

@@ -37,8 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _list_jobs(args: Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in JOBS.items():
-        print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def _run_job(args: Namespace) -> None:

@@ -41,10 +41,10 @@ def conform(rows: DataFrame, schema: StructType, checked: Column | bool = True)
     """
     types = {field.name: field.dataType for field in rows.schema}
 
-    def fitted(field: StructField) -> Column:
-        value = F.col(quoted(field.name))
-        if types.get(field.name) != field.dataType:
-            value = value.cast(field.dataType)
+    def fitted(field: StructField) -> Column | str:
+        if field.nullable and types.get(field.name) == field.dataType:
+            return quoted(field.name)
+        value = F.col(quoted(field.name)).cast(field.dataType)
         if not field.nullable:
             refusal = F.raise_error(f"required column {field.name} is null")
             value = F.when(value.isNull() & checked, refusal).otherwise(value)

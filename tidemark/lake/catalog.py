@@ -20,7 +20,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, location: str, partition_unit: PartitionUnit = "day"):
         # Spark's default timestamp encoding has no min/max statistics, so no time range could be
-        # skipped. It cannot be chosen per write, and is the one setting that the library changes.
+        # skipped. It cannot be chosen per write, and is the one setting that the library leaves changed.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.spark = spark
         self.storage = Storage(spark, location)

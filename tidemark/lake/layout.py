@@ -83,11 +83,13 @@ class Layout:
         """Write ``rows`` to a new batch folder. Returns how many there were and which dates they had.
 
         Rebalancing gives small periods one file each and spreads a large one over many tasks.
+        The markers of deletes have no date, so every date that a table lists has real rows.
         """
         period = F.trunc(ROW_DAY, "month") if self.partition_unit == "month" else F.col(ROW_DAY)
+        is_live = F.expr(self.is_live_sql)
         placed = (
-            conform(rows, StructType([*self.schema, *self.tracking]), checked=F.expr(self.is_live_sql))
-            .withColumn(ROW_DAY, self._row_day())
+            conform(rows, StructType([*self.schema, *self.tracking]), checked=is_live)
+            .withColumn(ROW_DAY, F.when(is_live, self._row_day()))
             .withColumn(PERIOD, period)
         )
         if rebalance:

@@ -173,9 +173,7 @@ class LakeTable:
         present = (f"{self._data_folder}/{name}" for name in self.storage.folders(self._data_folder))
         return [folder for folder in present if folder not in needed]
 
-    def _write(
-        self, layout: Layout, rows: DataFrame | None, rebalance: bool = True
-    ) -> tuple[tuple[Batch, ...], int]:
+    def _write(self, layout: Layout, rows: DataFrame | None, rebalance: bool = True) -> tuple[tuple[Batch, ...], int]:
         if rows is None:
             return (), 0
         name = unique_name(f"b{datetime.now(UTC):%Y%m%d%H%M%S}")

@@ -48,9 +48,7 @@ def upsert(
     table.commit(stage_upsert(table, versions, keys, order), step)
 
 
-def stage_upsert(
-    table: LakeTable, versions: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> StagedWrite:
+def stage_upsert(table: LakeTable, versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> StagedWrite:
     """Write the result of :func:`upsert` without committing it."""
     delivery = versions.where(_has_key(keys)).withColumn("_is_delete", F.lit(False))
     return _stage(table, delivery, list(keys), order, _overwrite_matches)
@@ -160,9 +158,7 @@ def _touched_part(snapshot: Snapshot, changes: DataFrame) -> Snapshot:
     return snapshot.narrowed(lambda batch: {day for day in batch.days if (batch.name, day) in touched})
 
 
-def _overwrite_matches(
-    stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]
-) -> DataFrame:
+def _overwrite_matches(stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]) -> DataFrame:
     new_names = {name: f"_new_{name}" for name in stored.columns if name not in keys}
     updates = changes.where(F.col(ACTION) == UPDATED).withColumnsRenamed(new_names)
     is_matched = F.isnotnull(new_names[ACTION])
@@ -171,7 +167,5 @@ def _overwrite_matches(
     return merged.select(*stored.columns).unionByName(changes.where(F.col(ACTION) == INSERTED))
 
 
-def _replace_matches(
-    stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]
-) -> DataFrame:
+def _replace_matches(stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]) -> DataFrame:
     return join_per_key(stored, changes.select(*keys), keys, "left_anti", hot_keys).unionByName(changes)

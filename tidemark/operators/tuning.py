@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import literal_rows
+from tidemark.functions.numbers import money_or_zero
 from tidemark.functions.sketches import quantiles_by
 from tidemark.functions.times import MICROSECOND, MINUTE, SECOND, micros_between, shifted, utc_date, window_start
 from tidemark.operators.merge import DELETE, UPDATE
@@ -76,6 +77,26 @@ def late_rows(txns: DataFrame, interval: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def compare_allowances(txns: DataFrame, allowances_seconds: Sequence[int], interval: timedelta = MINUTE) -> DataFrame:
+    """Per lateness allowance, what a sync would miss if it closed each window the moment that it may.
+
+    ``missed_despite_waiting`` counts the missed rows whose write had not even begun by then.
+    """
+    late = txns.withColumn("window_end", _window_end("txn_ts", interval)).where("committed_at > window_end")
+
+    def outcome(seconds: int) -> Column:
+        closed_at = shifted("window_end", seconds * SECOND)
+        is_missed = F.col("committed_at") > closed_at
+        return F.struct(
+            F.lit(seconds).cast("long").alias("lateness_seconds"),
+            F.count_if(is_missed).alias("missed_rows"),
+            money_or_zero(F.sum(F.when(is_missed, F.col("amount_usd")))).alias("missed_usd"),
+            F.count_if(is_missed & (F.col("began_at") > closed_at)).alias("missed_despite_waiting"),
+        )
+
+    return late.agg(F.array(*map(outcome, allowances_seconds)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def arrival_delays(txns: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per month of commit, estimated quantiles and the exact maximum of the time from ``txn_ts`` to the commit."""
     delays = txns.select(

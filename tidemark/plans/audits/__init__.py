@@ -22,6 +22,7 @@ from tidemark.plans.audits.tuning import (
     approx_arrival_delays,
     interval_choice,
     late_rows_missed,
+    lateness_choice,
     reload_horizon,
 )
 
@@ -35,6 +36,7 @@ __all__ = [
     "duplicate_key_audit",
     "interval_choice",
     "late_rows_missed",
+    "lateness_choice",
     "narrow_drift_windows",
     "reconcile_by_day",
     "reconcile_counts",

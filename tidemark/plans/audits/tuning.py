@@ -20,6 +20,13 @@ def late_rows_missed(spark: SparkSession, input_dir: str) -> DataFrame:
     return tuning.late_rows(Workspace(spark, input_dir).read("shop_txns"))
 
 
+def lateness_choice(
+    spark: SparkSession, input_dir: str, allowances_seconds: Sequence[int] = (0, 60, 120, 300, 3600, 86400)
+) -> DataFrame:
+    """Count the rows and dollars that a one-minute sync would miss under each lateness allowance."""
+    return tuning.compare_allowances(Workspace(spark, input_dir).read("shop_txns"), allowances_seconds)
+
+
 def approx_arrival_delays(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate per month how long rows take to become visible, to choose a lateness allowance."""
     return tuning.arrival_delays(Workspace(spark, input_dir).read("shop_txns"))

@@ -6,6 +6,11 @@ from tidemark.operators import reports
 from tidemark.plans.workspace import Workspace
 
 
+def row_count(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the lake's transactions, which Spark does from the files' footers alone."""
+    return reports.row_count(Workspace(spark, input_dir).read("lake_txns"))
+
+
 def daily_volume(spark: SparkSession, input_dir: str, days: int = 14) -> DataFrame:
     """Count and total the transactions of each of the latest ``days`` dates that have any."""
     return reports.daily_volume(Workspace(spark, input_dir).read("lake_txns"), days)

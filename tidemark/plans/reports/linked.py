@@ -44,9 +44,7 @@ def source_to_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str |
     return reports.ranked_by_lifetime_value(report.read())
 
 
-def link_and_report(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, days: int = 14
-) -> DataFrame:
+def link_and_report(spark: SparkSession, input_dir: str, lake_dir: str | None = None, days: int = 14) -> DataFrame:
     """Link the lake read-only and return its four reports, stacked and told apart by ``report``."""
     work = Workspace(spark, input_dir, lake_dir)
     work.copy_of_lake_txns()

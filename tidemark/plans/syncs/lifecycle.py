@@ -88,9 +88,7 @@ def drop_and_redeclare_sync(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def chunked_backfill(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, parts: int = 6
-) -> DataFrame:
+def chunked_backfill(spark: SparkSession, input_dir: str, lake_dir: str | None = None, parts: int = 6) -> DataFrame:
     """Backfill in chunks of whole minutes, each within a ``parts``-th of the rows, and list the chunks.
 
     The job stops after two chunks and resumes from the stored mark. Ranges come from the run log and

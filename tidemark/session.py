@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.errors import RefusedError
-from tidemark.storage import Storage, unique_name
+from tidemark.storage import Storage
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,13 +18,13 @@ DEFAULT_SETTINGS = {
     # Writes rely on adaptive execution to size their files, and callers' joins to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets a small cached delivery take a few tasks instead of one per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than planning a small tick.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library works with any other session too."""
@@ -50,10 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     shared = shared_folder(spark)
-    storage = Storage(spark, shared)
-    folder = storage.qualified(f"{shared}/{unique_name('tidemark')}")
-    storage.make_temporary_folder(folder)
-    return folder
+    return Storage(spark, shared).make_temporary_folder(shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,10 +65,27 @@ def submit(spark: SparkSession, pool: Executor, work: Callable, *arguments) -> F
     return pool.submit(inheritable_thread_target(spark)(work), *arguments)
 
 
+@contextmanager
+def brief_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for one quick call that takes a copy of it, and has no option of its own."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again from their lineage."""
-    rows.persist()
+    # Lets a small result take a few partitions instead of as many as a shuffle has.
+    with brief_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -70,12 +70,12 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a folder that did not exist before, and remove it when the application ends."""
-        if self.exists(path):
-            raise ConflictError(f"{path} exists already")
-        self.make_folder(path)
-        self._files.deleteOnExit(self._path(path))
+    def make_temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new name in ``parent``. It alone is removed when the application ends."""
+        folder = self.qualified(f"{parent}/{unique_name('tidemark')}")
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
 
     def move(self, path: str, new_path: str) -> None:
         """Rename a file or folder, never over an existing one."""

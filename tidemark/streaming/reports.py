@@ -28,9 +28,7 @@ def publish_daily_volume(txns: DataFrame, report: LakeTable, schedule: Schedule)
     return start(reports.volume_by_day(txns), schedule, report.overwrite, output_mode="complete")
 
 
-def publish_top_merchants(
-    txns: DataFrame, ranking: LakeTable, schedule: Schedule, count: int = 10
-) -> StreamingQuery:
+def publish_top_merchants(txns: DataFrame, ranking: LakeTable, schedule: Schedule, count: int = 10) -> StreamingQuery:
     """Replace ``ranking`` after each batch with the leading merchants.
 
     Totals are kept for all merchants, since refunds can push a leader out and let another in.

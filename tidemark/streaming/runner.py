@@ -22,10 +22,14 @@ class Schedule:
 
     With ``every``, such as ``'1 minute'``, it runs until it is stopped. Without, it works off what has
     arrived so far and ends. Either way it resumes from ``checkpoint``, a folder that all machines share.
+
+    A stream that aggregates writes every partition of its state in every batch, and keeps their number for
+    good. ``state_partitions`` is by default the number of cores, as the shuffle setting tends to be far higher.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
 
 def arriving_files(
@@ -54,4 +58,9 @@ def start(
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", schedule.checkpoint).start()
+    writer = writer.option("checkpointLocation", schedule.checkpoint)
+    if output_mode == "append":
+        return writer.start()
+    state_partitions = schedule.state_partitions or rows.sparkSession.sparkContext.defaultParallelism
+    with brief_setting(rows.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return writer.start()

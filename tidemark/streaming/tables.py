@@ -28,9 +28,7 @@ def append_stream(rows: DataFrame, table: LakeTable, schedule: Schedule) -> Stre
     return start(rows, schedule, table.append)
 
 
-def validate_stream(
-    inbox: DataFrame, table: LakeTable, quarantine: LakeTable, schedule: Schedule
-) -> StreamingQuery:
+def validate_stream(inbox: DataFrame, table: LakeTable, quarantine: LakeTable, schedule: Schedule) -> StreamingQuery:
     """Judge each raw row alone: good rows go to ``table``, and bad ones, with the reason, to ``quarantine``.
 
     Each table remembers the batches that it has, so a failure between the two writes doubles nothing.

@@ -42,9 +42,7 @@ class TimeWindows(Setting):
     def interval_seconds(self) -> int:
         return parse_interval(self.interval) // SECOND
 
-    def next_range(
-        self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None
-    ) -> Range:
+    def next_range(self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None) -> Range:
         """Every closed window past the mark, however many runs were missed. The mark never falls."""
         as_of = as_of or datetime.now(UTC)
         safe_until = min(as_of - parse_interval(self.lateness), source.settle(spark, as_of), key=to_micros)
@@ -75,9 +73,7 @@ class RisingSequence(Setting):
     column: str
     written_column: str | None = None
 
-    def next_range(
-        self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None
-    ) -> Range:
+    def next_range(self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None) -> Range:
         ends = source.extent(spark, self.column, mark)
         if ends is None:
             return None if mark is None else (mark, mark)

@@ -84,9 +84,7 @@ class Syncs:
         """Process everything that is due, or only what lies before ``until``, and move the mark."""
         return self.commit(self.stage(name, as_of, until))
 
-    def run_all(
-        self, as_of: datetime | Mapping[str, datetime] | None = None, at_once: int = 8
-    ) -> dict[str, Run]:
+    def run_all(self, as_of: datetime | Mapping[str, datetime] | None = None, at_once: int = 8) -> dict[str, Run]:
         """Run every declared sync, ``at_once`` at a time. ``as_of`` may give each its own time.
 
         One sync's failure does not hold up the others; all failures are raised together at the end.

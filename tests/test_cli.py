@@ -34,7 +34,8 @@ def test_a_sync_from_declaration_to_drop(run, tmp_path):
     run("declare", lake, definition, "--as-of", "2025-03-10T10:09")
     assert "1001|" in run("query", lake, total)
     run("run", lake, "copy")
-    assert run("compact", lake, "shop.copy").count("lake_batch=") == 2
+    run("compact", lake, "shop.copy")
+    assert run("unused", lake, "shop.copy", "--retention", "0 seconds").count("lake_batch=") == 2
     assert "3003|" in run("query", lake, total)
     assert "300|" in run("status", lake)
     assert run("runs", lake, "--containing", "shop.copy").count("succeeded") == 2

@@ -1,7 +1,8 @@
 """Lake tables: declared columns, whole writes, replaced dates and upkeep."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -189,11 +190,22 @@ def test_compaction_rewrites_only_periods_with_several_small_folders(any_lake):
     assert (ids(after.read()), ids(after.without(before).read())) == ([1, 2, 3, 3], [2, 3, 3])
     assert [dict(rows_of(files_per_day(snapshot)))[MARCH_10] for snapshot in (before, after)] == [3, 1]
     assert disk_usage(after).first().file_count == 2
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders(retention=timedelta())) == 2
     compact(table)
     assert table.snapshot().version == after.version
 
 
+def test_folders_that_a_running_job_may_need_are_not_called_unused(lake):
+    table = lake.store("shop.readings", frame([(1, at())]), "ts")
+    jobs_began = datetime.now(UTC)
+    # Batch names count whole seconds.
+    time.sleep(1.1)
+    table.overwrite(frame([(2, at())]))
+    table.stage(frame([(3, at())]))
+    assert table.unused_folders(retention=datetime.now(UTC) - jobs_began) == []
+    assert len(table.unused_folders(retention=timedelta())) == 2
+
+
 def test_dropping_is_repeatable_and_deletes_no_file(lake):
     table = lake.store("shop.readings", frame([(1, at())]), "ts")
     (file,) = table.read().inputFiles()
@@ -206,5 +218,5 @@ def test_dropping_is_repeatable_and_deletes_no_file(lake):
     assert lake.schemas() == [] and not table.exists()
     with pytest.raises(NotFoundError):
         table.read()
-    assert Path(urlparse(file).path).exists() and len(table.unused_folders()) == 1
+    assert Path(urlparse(file).path).exists() and len(table.unused_folders(retention=timedelta())) == 1
     assert lake.create_table(table.name, READING).read().isEmpty()

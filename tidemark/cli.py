@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tidemark.errors import RefusedError, TidemarkError
+from tidemark.functions.times import parse_interval
 from tidemark.lake import Lake, Link
 from tidemark.lake.upkeep import compact
 from tidemark.operators.monitoring import find_runs, sync_health
@@ -87,10 +88,14 @@ def _drop(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Combine a table's small files, and list the folders that it no longer needs."""
+    """Combine a table's small files."""
+    compact(Lake(build_session(), args.lake).table(args.table))
+
+
+def _unused(args: Namespace) -> None:
+    """List the folders that a table has not needed for a while. Nothing is deleted."""
     table = Lake(build_session(), args.lake).table(args.table)
-    compact(table)
-    print(*table.unused_folders(), sep="\n")
+    print(*table.unused_folders(args.retention), sep="\n")
 
 
 def _query(args: Namespace) -> None:
@@ -144,6 +149,9 @@ def _parser() -> ArgumentParser:
     runs.add_argument("--containing", default="", help="a piece of the command text")
     command("drop", _drop, in_lake).add_argument("name")
     command("compact", _compact, in_lake).add_argument("table")
+    unused = command("unused", _unused, in_lake)
+    unused.add_argument("table")
+    unused.add_argument("--retention", type=parse_interval, default="7 days", help="(default: 7 days)")
     query = command("query", _query, in_lake, with_result)
     query.add_argument("sql")
     query.add_argument("--link", default="lake", help="the name of the temporary link (default: lake)")

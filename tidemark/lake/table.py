@@ -6,9 +6,10 @@ unused files behind, but never missing or doubled rows.
 """
 
 import logging
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.frames import literal_rows
 from tidemark.functions.times import Day
-from tidemark.lake.layout import ACTION, ORDER, Layout, batch_folder
+from tidemark.lake.layout import ACTION, BATCH, ORDER, Layout, batch_folder
 from tidemark.lake.snapshot import Batch, CommittedStep, Snapshot
 from tidemark.storage import Journal, Storage, unique_name
 
@@ -132,6 +133,7 @@ class LakeTable:
         Turn ``rebalance`` off to save a shuffle when each task's rows lie in few periods already.
         """
         replacing = replacing or self.snapshot().on_days([])
+        # Merges and compaction offer the bookkeeping columns too. The files of other writes do without them.
         offered = rows.schema.toNullable() if rows is not None else []
         tracking = StructType([column for column in offered if column.name in (ACTION, ORDER)])
         layout = replace(replacing.layout, tracking=tracking)
@@ -162,21 +164,28 @@ class LakeTable:
             # Another job took this version number. Its commit may well be compatible with ours.
             self.commit(staged, step)
 
-    def unused_folders(self) -> list[str]:
-        """Batch folders that the table does not need: replaced, dropped or never committed.
+    def unused_folders(self, retention: timedelta = timedelta(days=7)) -> list[str]:
+        """Batch folders that were replaced, dropped or abandoned more than ``retention`` ago.
 
-        The library never deletes table data. Expire these once no reader or writer that started
-        before this call is still running.
+        The library never deletes table data; these are the folders that you may. The retention must be
+        longer than any job runs, or a write that has yet to commit would look abandoned.
         """
-        batches = self.snapshot().batches if self.exists() else ()
-        needed = {batch_folder(self._data_folder, batch.name) for batch in batches}
-        present = (f"{self._data_folder}/{name}" for name in self.storage.folders(self._data_folder))
-        return [folder for folder in present if folder not in needed]
+        cutoff, latest = datetime.now(UTC) - retention, self._commits.last_number()
+
+        def committed_at(version: int) -> datetime:
+            return datetime.fromisoformat(self._commits.read(version)["committed_at"])
+
+        at_cutoff = bisect_right(range(1, latest + 1), cutoff, key=committed_at)
+        records = map(self._commits.read, (at_cutoff, latest))
+        needed = {batch["name"] for record in records for batch in record.get("batches", ())}
+        present = (folder.removeprefix(f"{BATCH}=") for folder in self.storage.folders(self._data_folder))
+        begun_before = (name for name in present if name.partition("_")[0] <= _batch_prefix(cutoff))
+        return [batch_folder(self._data_folder, name) for name in begun_before if name not in needed]
 
     def _write(self, layout: Layout, rows: DataFrame | None, rebalance: bool = True) -> tuple[tuple[Batch, ...], int]:
         if rows is None:
             return (), 0
-        name = unique_name(f"b{datetime.now(UTC):%Y%m%d%H%M%S}")
+        name = unique_name(_batch_prefix(datetime.now(UTC)))
         row_count, days = layout.write(rows, batch_folder(self._data_folder, name), rebalance)
         return ((Batch(name, days, days),) if days else ()), row_count
 
@@ -196,3 +205,8 @@ class LakeTable:
     def _record(self, version: int, **details) -> None:
         stamp = {"version": version, "committed_at": datetime.now(UTC).isoformat()}
         self._commits.write(version, stamp | details)
+
+
+def _batch_prefix(begun_at: datetime) -> str:
+    """Batch names sort by the time at which their write began."""
+    return f"b{begun_at:%Y%m%d%H%M%S}"

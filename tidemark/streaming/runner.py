@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.lake import Step
+from tidemark.session import brief_setting
 
 log = logging.getLogger(__name__)
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -14,6 +15,7 @@ from tests.building import at, frame, ids, txn
 from tests.results import bag_of
 from tidemark import Lake
 from tidemark.errors import RefusedError
+from tidemark.functions.joins import find_hot_keys
 from tidemark.lake.upkeep import compact
 from tidemark.operators.merge import apply_changes, read_with_actions, upsert
 from tidemark.operators.reload import append_missing, reload_recent_days, repair_drift
@@ -106,7 +108,14 @@ def test_orders_that_cannot_be_compared_are_refused(lake):
 
 
 @pytest.mark.parametrize(("merge", "copies_of_hot_key"), [(upsert, 40_000), (apply_changes, 1)])
-def test_a_large_delivery_into_a_table_with_hot_keys(spark, lake, merge, copies_of_hot_key):
+@pytest.mark.parametrize("broadcast_limit", ["100m", "100k"])
+def test_hot_keys_are_split_off_only_for_a_delivery_too_large_to_broadcast(
+    spark, tmp_path, monkeypatch, merge, copies_of_hot_key, broadcast_limit
+):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    lake, search = Lake(spark, str(tmp_path)), Mock(wraps=find_hot_keys)
+    monkeypatch.setattr("tidemark.operators.merge.find_hot_keys", search)
     # A third of the rows have the key 0, a third have none, and the rest have the keys 2, 5, 8 and so on.
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 2 THEN id END").alias("id")
     stored = spark.range(120_000).select(key, F.lit(at()).alias("ts"), F.lit("old").alias("note"))
@@ -116,6 +125,7 @@ def test_a_large_delivery_into_a_table_with_hot_keys(spark, lake, merge, copies_
     counts = table.read().groupBy("note", F.col("id") == 0).count()
     expected = [("new", True, copies_of_hot_key), ("new", False, 59_999), ("old", False, 20_000), ("old", None, 40_000)]
     assert bag_of(counts) == Counter(expected)
+    assert search.called == (broadcast_limit == "100k")
 
 
 def test_a_rolling_reload_touches_only_its_dates(any_lake):

@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField
 
 from tidemark.errors import RefusedError
 from tidemark.functions.frames import conform
-from tidemark.functions.joins import find_hot_keys, join_per_key
+from tidemark.functions.joins import find_hot_keys, is_small_enough_to_broadcast, join_per_key
 from tidemark.lake import LakeTable, Snapshot, StagedWrite, Step
 from tidemark.lake.layout import ACTION, BATCH, DELETED, INSERTED, ORDER, ROW_DAY, UPDATED
 from tidemark.session import cached
@@ -29,10 +29,6 @@ from tidemark.session import cached
 # The operations of a change feed that touch a row. Others, such as heartbeats, are skipped.
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
-# Up to this many keys fit well within Spark's default limit for a broadcast. The stored rows then
-# never leave the tasks that read them, so hot keys do no harm and the write needs no shuffle.
-FEW_KEYS = 30_000
-
 # From the stored rows of the touched dates, the changes, the key and its hot values: the rows to store.
 _Rewrite = Callable[[DataFrame, DataFrame, list[str], list[int]], DataFrame]
 
@@ -85,22 +81,23 @@ def read_with_actions(snapshot: Snapshot) -> DataFrame:
 def _stage(
     table: LakeTable, delivery: DataFrame, keys: list[str], order: Sequence[str], rewrite: _Rewrite
 ) -> StagedWrite:
+    """Reduce the delivery, find where its keys are stored, and write those parts of the table anew."""
     delivery = delivery.withColumn(ORDER, F.struct(*order))
     snapshot = _tracked_snapshot(table, delivery.schema[ORDER])
     columns = [*snapshot.layout.schema.names, ACTION, ORDER]
-    # Once a cached frame is filled Spark knows its true size, and broadcasts it only if that is small.
     with cached(_newest_per_key(delivery, snapshot, keys)) as newest:
         key_count, in_key_span = _measure_keys(newest, keys[0])
         if key_count == 0:
             return table.stage(None)
-        is_large = key_count > FEW_KEYS
+        # Spark broadcasts a small delivery. The stored rows then never leave the tasks that read them,
+        # so hot keys do no harm and the write needs no shuffle.
+        is_large = not is_small_enough_to_broadcast(newest)
         stored = snapshot.read_stored()
         hot_keys = find_hot_keys(stored, keys) if is_large else []
         matches = join_per_key(stored.where(in_key_span), newest.select(*keys), keys, "left_semi", hot_keys)
         with cached(_effective_changes(newest, matches, keys)) as changes:
             replacing = _touched_part(snapshot, changes)
-            new_rows = changes.select(*columns) if is_large else changes.select(*columns).coalesce(1)
-            rows = rewrite(replacing.read_stored().select(*columns), new_rows, keys, hot_keys)
+            rows = rewrite(replacing.read_stored().select(*columns), changes.select(*columns), keys, hot_keys)
             return table.stage(rows, replacing, rebalance=is_large)
 
 

@@ -16,6 +16,7 @@ from tidemark.schemas import POSTED, TXN_COLUMNS
 
 
 def row_count(rows: DataFrame) -> DataFrame:
+    """The number of rows, as a one-row report."""
     return rows.agg(F.count("*").alias("row_count"))
 
 
@@ -35,6 +36,7 @@ def volume_by(txns: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def volume_by_day(txns: DataFrame) -> DataFrame:
+    """Volume on every UTC date that has rows."""
     return volume_by(txns, utc_date("txn_ts").alias("txn_date"))
 
 
@@ -50,6 +52,7 @@ def merchant_ranking() -> list[Column]:
 
 
 def top_merchants(txns: DataFrame, count: int = 10, digits: int = REPORT_DIGITS) -> DataFrame:
+    """The ``count`` merchants with the highest gross amount. Spellings of a name are separate merchants."""
     leaders = volume_by(txns, "merchant").orderBy(*merchant_ranking()).limit(count)
     return leaders.withColumn("gross_usd", money("gross_usd", digits))
 

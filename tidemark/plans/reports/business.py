@@ -7,7 +7,7 @@ from tidemark.plans.workspace import Workspace
 
 
 def row_count(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the lake's transactions, which Spark does from the files' footers alone."""
+    """Count the lake's transactions, repeats included. No column is read."""
     return reports.row_count(Workspace(spark, input_dir).read("lake_txns"))
 
 

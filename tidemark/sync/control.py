@@ -84,6 +84,8 @@ class SyncState:
 
 
 class ControlTables:
+    """Stored sync state: one sync at a time for the runner, and all of them as DataFrames for reports."""
+
     def __init__(self, lake: Lake):
         self._lake = lake
         self._folder = f"{lake.location}/_syncs"

@@ -26,7 +26,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -39,6 +39,10 @@ def test_a_sync_from_declaration_to_drop(run, tmp_path):
     assert "3003|" in run("query", lake, total)
     assert "300|" in run("status", lake)
     assert run("runs", lake, "--containing", "shop.copy").count("succeeded") == 2
+    readings.add((4004, at("10:01")))
+    assert "false|" in run("check", lake, "copy")
+    assert "2025-03-10" in run("repair", lake, "copy")
+    assert "4004" not in run("check", lake, "copy", "--rows")
     run("drop", lake, "copy")
     assert "no sync named copy" in run("run", lake, "copy", exit_code=1)
 

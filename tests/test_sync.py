@@ -30,6 +30,7 @@ from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.times import to_micros
 from tidemark.operators.monitoring import coverage_faults, find_runs, sync_health, sync_status
 from tidemark.storage import Journal
+from tidemark.sync.audit import SyncAudit
 from tidemark.sync.chunks import run_in_chunks
 from tidemark.sync.teardown import tear_down
 
@@ -308,6 +309,39 @@ def test_chunks_take_whole_windows_and_at_least_one(syncs, readings):
     assert list(run_in_chunks(syncs, "copy", 3, at("10:30"))) == []
 
 
+def test_a_repair_mends_what_is_due_and_keeps_what_later_runs_copy(syncs, readings):
+    readings.add((1, at(day=9)), (2, at("10:00")), (3, at("10:01")), (4, at("10:02")), (5, at("10:03")))
+    target = syncs.declare(copy_of(readings.source, run_column="run_no"), at("10:01"))
+    readings.add((6, at("09:00")))
+    target.append_values([(7, None, None)])
+    # One run has committed its rows but not yet moved the mark, and another follows during the audit.
+    staged = syncs.stage("copy", at("10:02"))
+    target.commit(staged.write, staged.state.step)
+    audit = SyncAudit(syncs, "copy")
+    syncs.run("copy", at("10:03"))
+
+    assert audit.counts().first() == (3, 2, False)
+    assert set(rows_of(audit.differing_rows())) == {(6, at("09:00"), 1, 0), (7, None, 0, 1)}
+    assert audit.repair() == {date(2025, 3, 10), None}
+    assert sorted(rows_of(target.read().select("id", "run_no"))) == [(1, 1), (2, None), (3, 2), (4, 3), (6, None)]
+    assert SyncAudit(syncs, "copy").repair() == set()
+
+
+def test_a_repair_spares_history_that_the_source_no_longer_has(syncs, readings):
+    readings.add((3, at("10:00")), (4, at("10:01")))
+    target = syncs.lake.store("shop.copy", frame([(1, at(day=1)), (2, at("09:00")), (3, at("10:00"))]), "ts")
+    syncs.adopt(copy_of(readings.source), mark=at("11:00"))
+    assert SyncAudit(syncs, "copy", since=at("10:00")).repair() == {date(2025, 3, 10)}
+    assert ids(target.read()) == [1, 2, 3, 4]
+
+
+def test_only_a_plain_copy_can_be_audited(syncs, readings):
+    readings.add((1, at("10:00")))
+    syncs.declare(copy_of(readings.source, command=SqlCommand("SELECT * FROM {source} WHERE id > 1")))
+    with pytest.raises(RefusedError, match="not a plain copy"):
+        SyncAudit(syncs, "copy")
+
+
 def test_a_teardown_spares_other_schemas_and_their_syncs(spark, syncs, readings):
     syncs.declare(copy_of(readings.source))
     syncs.declare(copy_of(readings.source, "other", target="shop_two.copy"))

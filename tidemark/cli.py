@@ -21,6 +21,7 @@ from tidemark.session import build_session
 from tidemark.settings import from_record
 from tidemark.streaming.ticks import keep_running
 from tidemark.sync import Syncs
+from tidemark.sync.audit import SyncAudit
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -82,6 +83,18 @@ def _runs(args: Namespace) -> None:
     _deliver(find_runs(_syncs(args).control.runs(args.recent), args.containing), args)
 
 
+def _check(args: Namespace) -> None:
+    """Compare a sync's source and target behind its mark: their counts, or with --rows their rows."""
+    audit = SyncAudit(_syncs(args), args.name, args.since)
+    _deliver(audit.differing_rows() if args.rows else audit.counts(), args)
+
+
+def _repair(args: Namespace) -> None:
+    """Reload the dates on which a sync's target has drifted from its source."""
+    days = SyncAudit(_syncs(args), args.name, args.since).repair()
+    print(f"reloaded {len(days)} dates:", *sorted(map(str, days)))
+
+
 def _drop(args: Namespace) -> None:
     """Drop a sync. Its target keeps its rows."""
     _syncs(args).drop(args.name)
@@ -122,6 +135,9 @@ def _parser() -> ArgumentParser:
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="the run's ISO time (default: now)")
     from_log = ArgumentParser(add_help=False)
     from_log.add_argument("--recent", type=int, default=500, help="runs to read of each sync (default: 500)")
+    audited = ArgumentParser(add_help=False)
+    audited.add_argument("name")
+    audited.add_argument("--since", type=datetime.fromisoformat, help="leave out rows before this ISO time")
     with_result = ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--show", type=int, default=20, help="rows to print otherwise (default: 20)")
@@ -147,6 +163,9 @@ def _parser() -> ArgumentParser:
     command("status", _status, in_lake, from_log, with_result)
     runs = command("runs", _runs, in_lake, from_log, with_result)
     runs.add_argument("--containing", default="", help="a piece of the command text")
+    check = command("check", _check, in_lake, audited, with_result)
+    check.add_argument("--rows", action="store_true", help="list the rows that differ")
+    command("repair", _repair, in_lake, audited)
     command("drop", _drop, in_lake).add_argument("name")
     command("compact", _compact, in_lake).add_argument("table")
     unused = command("unused", _unused, in_lake)

@@ -47,10 +47,11 @@ class TimeWindows(Setting):
         as_of = as_of or datetime.now(UTC)
         safe_until = min(as_of - parse_interval(self.lateness), source.settle(spark, as_of), key=to_micros)
         closed_until = to_micros(floor_time(safe_until, parse_interval(self.interval)))
-        lo = self._first_mark(spark, source) if mark is None else mark
+        lo = self.first_mark(spark, source) if mark is None else mark
         return None if lo is None else (lo, max(lo, closed_until))
 
-    def _first_mark(self, spark: SparkSession, source: Source) -> int | None:
+    def first_mark(self, spark: SparkSession, source: Source) -> int | None:
+        """Where history begins, or None if that is open and the source has no rows."""
         if self.start is not None:
             return to_micros(datetime.fromisoformat(self.start))
         ends = source.extent(spark, self.column)

@@ -32,6 +32,10 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Periods are hashed into this many buckets, enough to keep a year's months apart. It does not limit the
+# number of tasks: adaptive execution joins the small buckets and splits the large ones.
+_BUCKETS = 200
+
 
 def batch_folder(data_folder: str, batch: str) -> str:
     return f"{data_folder}/{BATCH}={batch}"
@@ -93,7 +97,7 @@ class Layout:
             .withColumn(PERIOD, period)
         )
         if rebalance:
-            placed = placed.hint("rebalance", PERIOD) if self.time_column else placed.hint("rebalance")
+            placed = placed.hint("rebalance", _BUCKETS, PERIOD) if self.time_column else placed.hint("rebalance")
         arranged = placed.sortWithinPartitions(PERIOD, self.time_column) if self.time_column else placed
         written = Observation()
         arranged.observe(

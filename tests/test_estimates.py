@@ -7,15 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame
+from tests.building import GrowingFolder, at, frame, txn
 from tests.results import bag_of, input_frame, query_inputs
 from tidemark.functions.sketches import frequent_values, quantiles_by
+from tidemark.functions.times import DAY
 from tidemark.operators.drift import estimate_drift
 from tidemark.operators.forecast import fit_spend_model
 from tidemark.operators.statistics import common_values, estimated_distincts
 from tidemark.plans import audits, reports, store
 from tidemark.plans.expected import expected_sql
 from tidemark.plans.workspace import Workspace
+from tidemark.schemas import RECORDED_TRANSACTION
 from tidemark.sources.generator import random_transactions
 
 
@@ -139,6 +141,18 @@ def test_the_forecast_ranks_held_out_spend_better_than_past_spend_does(spark, me
     assert forecast.predicted_usd.sum() == pytest.approx(forecast.actual_usd.sum(), rel=0.25)
 
 
+def test_the_forecast_learns_from_a_history_shorter_than_its_horizon(spark, tmp_path):
+    # Everyone buys about as often, but each customer keeps to an amount of their own.
+    random = np.random.default_rng(0)
+    usual_usd = random.lognormal(3, 1.5, 1000)
+    purchases = zip(random.integers(1000, size=4000), at() - random.uniform(0, 130, 4000) * DAY, strict=True)
+    rows = [(*txn(1, f"{usual_usd[buyer]:.2f}", customer_id=buyer, txn_ts=ts), ts, ts) for buyer, ts in purchases]
+    GrowingFolder(tmp_path / "shop_txns.parquet", RECORDED_TRANSACTION).add(*rows)
+    forecast = reports.customer_value_forecast(spark, str(tmp_path)).toPandas().astype(float)
+    agreement = forecast.rank().corr().actual_usd
+    assert agreement.predicted_usd > agreement.past_usd - 0.05
+
+
 def test_the_forecast_splits_spend_at_the_cutoff(spark, awkward_tables):
     txns = input_frame(awkward_tables, "shop_txns")
     end = txns.committed_at.max()

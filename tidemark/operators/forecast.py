@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import money_or_zero
-from tidemark.functions.times import DAY, MICROSECOND, instant, micros_between
+from tidemark.functions.ranges import extent
+from tidemark.functions.times import DAY, MICROSECOND, instant, micros_between, to_micros
 from tidemark.operators.reports import posted
 from tidemark.session import cached
 
@@ -64,7 +65,12 @@ def customer_history(txns: DataFrame, cutoff: datetime, horizon: timedelta) -> D
 
 
 def fit_spend_model(txns: DataFrame, cutoff: datetime, horizon: timedelta) -> SpendModel:
-    """Learn from the rows before ``cutoff``, by forecasting their last ``horizon`` from what came earlier."""
+    """Learn from the rows before ``cutoff``, by forecasting their last ``horizon`` from what came earlier.
+
+    A history too short for that is cut in half instead.
+    """
+    if span := extent(posted(txns).where(F.col("txn_ts") < instant(cutoff)), "txn_ts"):
+        horizon = min(horizon, (to_micros(cutoff) - span[0]) // 2 * MICROSECOND)
     with cached(customer_history(txns, cutoff - horizon, horizon)) as backtest:
         typical_rate, typical_usd = _typical_customer(backtest)
         weights = product(PRIOR_DAYS_CHOICES, PRIOR_PURCHASES_CHOICES)

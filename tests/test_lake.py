@@ -110,8 +110,10 @@ def test_a_task_that_dies_half_way_through_its_file_doubles_nothing(spark, lake)
     assert ids(table.read()) == list(range(40_000))
 
 
-def test_a_crowded_date_is_written_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_crowded_date_is_written_by_several_tasks(spark, tmp_path, adaptive):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     rows = session.range(200_000, numPartitions=8).withColumn("ts", F.timestamp_seconds(F.lit(0)))

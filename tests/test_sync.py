@@ -29,6 +29,7 @@ from tidemark import (
 from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.times import to_micros
 from tidemark.operators.monitoring import coverage_faults, find_runs, sync_health, sync_status
+from tidemark.plans.syncs.commands import POSTED_WITH_CUSTOMER
 from tidemark.storage import Journal
 from tidemark.sync.audit import SyncAudit
 from tidemark.sync.chunks import run_in_chunks
@@ -204,6 +205,25 @@ def test_commands_get_each_range_with_its_bounds(syncs, readings):
         assert bag_of(target.read()) == {(first, second, 2): 1, (second, third, 1): 1}
 
 
+def test_spark_can_split_the_hot_customer_of_the_enriching_command(spark, tmp_path, capsys):
+    # Limits scaled down to these few rows, so that the plan is the one a large table would get.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    customers = session.range(5000).selectExpr("id AS customer_id", "'' AS name", "'' AS country")
+    customers.write.parquet(str(tmp_path / "customers"))
+    txns = session.range(60_000, numPartitions=4).selectExpr(
+        "id AS txn_id", "if(id % 3 = 0, 1, id % 5000) AS customer_id", "1.00 AS amount_usd", "'POSTED' AS status"
+    )
+    command = SqlCommand(POSTED_WITH_CUSTOMER, {"customers": ParquetSource(str(tmp_path / "customers"))})
+    enriched = command.apply(txns.withColumn("txn_ts", F.lit(at())), at(), at("12:01"))
+    assert len(enriched.collect()) == 60_000
+    enriched.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_definition_survives_being_stored(syncs, readings):
     command = SqlCommand("SELECT * FROM {source} UNION ALL SELECT * FROM {more}", {"more": readings.source})
     sync = copy_of(readings.source, command=command, columns=("id",), merge=MergeOn(("id",), ("ts",)))

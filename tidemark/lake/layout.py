@@ -11,9 +11,9 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import AtomicType, DateType, StringType, StructField, StructType, TimestampType
 
-from tidemark.functions.frames import conform
+from tidemark.functions.frames import conform, quoted
 from tidemark.functions.times import DAY, EPOCH, Day, utc_date
 
 PartitionUnit = Literal["day", "month"]
@@ -35,6 +35,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Periods are hashed into this many buckets, enough to keep a year's months apart. It does not limit the
 # number of tasks: adaptive execution joins the small buckets and splits the large ones.
 _BUCKETS = 200
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled")
 
 
 def batch_folder(data_folder: str, batch: str) -> str:
@@ -86,7 +87,6 @@ class Layout:
     def write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> tuple[int, frozenset[Day]]:
         """Write ``rows`` to a new batch folder. Returns how many there were and which dates they had.
 
-        Rebalancing gives small periods one file each and spreads a large one over many tasks.
         The markers of deletes have no date, so every date that a table lists has real rows.
         """
         period = F.trunc(ROW_DAY, "month") if self.partition_unit == "month" else F.col(ROW_DAY)
@@ -97,7 +97,7 @@ class Layout:
             .withColumn(PERIOD, period)
         )
         if rebalance:
-            placed = placed.hint("rebalance", _BUCKETS, PERIOD) if self.time_column else placed.hint("rebalance")
+            placed = self._rebalanced(placed)
         arranged = placed.sortWithinPartitions(PERIOD, self.time_column) if self.time_column else placed
         written = Observation()
         arranged.observe(
@@ -111,6 +111,16 @@ class Layout:
         undated = [None] if seen["dated_rows"] < seen["rows"] else []
         return seen["rows"], frozenset(dates + undated)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Give small periods about one file each, and spread a large one over many tasks."""
+        if self.time_column is None:
+            return rows.hint("rebalance")
+        if all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SPLITTING_SETTINGS):
+            return rows.hint("rebalance", _BUCKETS, PERIOD)
+        # Ranges cost a pass for sampling, but need no help at run time. The hash splits a crowded instant.
+        flat = (quoted(column.name) for column in self.schema if isinstance(column.dataType, AtomicType))
+        return rows.repartitionByRange(self.time_column, F.xxhash64(*flat))
+
     def _row_day(self) -> Column:
         if self.time_column is None:
             return F.lit(None).cast("date")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import RefusedError
-from tidemark.functions.times import Day, from_micros, instant, rows_on_days, to_micros, with_utc_instants
+from tidemark.functions.ranges import value_at
+from tidemark.functions.times import Day, from_micros, rows_on_days, to_micros, with_utc_instants
+from tidemark.lake import Snapshot
 from tidemark.operators.drift import differing_rows, drifted_days
 from tidemark.operators.reconcile import compare_counts
+from tidemark.sync.control import SyncState
 from tidemark.sync.cursors import TimeWindows
 from tidemark.sync.runner import Syncs
 
@@ -27,27 +30,24 @@ class SyncAudit:
         self._table = syncs.lake.table(sync.target)
         # Taken after the mark, so that it holds at least everything before the mark.
         self._snapshot = self._table.snapshot()
-        self._time_column, self._run_columns = sync.cursor.column, list(filter(None, [sync.run_column]))
-        is_copy = isinstance(sync.cursor, TimeWindows) and sync.command is None and sync.merge is None
-        if not is_copy or self._snapshot.layout.time_column != self._time_column:
-            raise RefusedError(f"sync {name} is not a plain copy by time, so its target need not equal its source")
-        if state.mark is None:
-            raise RefusedError(f"sync {name} has not copied anything yet")
-        self.mark: datetime = from_micros(state.mark)
-        limits = filter(None, (since, sync.cursor.start and datetime.fromisoformat(sync.cursor.start)))
-        lo = max(map(to_micros, limits), default=None)
-        moment = F.col(self._time_column)
-        self._is_outside = moment >= instant(self.mark)
+        _require_started_copy(state, self._snapshot)
+        self._time_column = sync.cursor.column
+        self._run_columns = [sync.run_column] if sync.run_column else []
+        self.mark = from_micros(state.mark)
+
+        lo = _lower_limit(sync.cursor, since)
+        moment, time_type = F.col(self._time_column), self._snapshot.layout.schema[self._time_column].dataType
+        self._is_outside = moment >= value_at(state.mark, time_type)
         if lo is None:
             # Leaves nothing out, but a database needs both bounds to be read in slices.
             lo = sync.cursor.first_mark(spark, sync.source)
         else:
-            self._is_outside |= moment < instant(from_micros(lo))
+            self._is_outside |= moment < value_at(lo, time_type)
         self._due = with_utc_instants(sync.source.read_range(spark, self._time_column, lo, state.mark))
 
     def counts(self) -> DataFrame:
         """One row: the source's and the target's rows behind the mark, and whether they agree."""
-        counted = compare_counts(self._due, self._copied(), self._time_column, self.mark)
+        counted = compare_counts(self._due, self._copied(), self._time_column, mark=None)
         return counted.drop("source_rows", "target_rows")
 
     def differing_rows(self) -> DataFrame:
@@ -68,3 +68,18 @@ class SyncAudit:
     def _copied(self) -> DataFrame:
         """The target's rows that should match. Those without a time count too, as no run will account for them."""
         return self._snapshot.read().where(~self._is_outside | F.isnull(self._time_column)).drop(*self._run_columns)
+
+
+def _require_started_copy(state: SyncState, target: Snapshot) -> None:
+    sync = state.sync
+    is_copy = isinstance(sync.cursor, TimeWindows) and sync.command is None and sync.merge is None
+    if not is_copy or target.layout.time_column != sync.cursor.column:
+        raise RefusedError(f"sync {sync.name} is not a plain copy by time, so its target need not equal its source")
+    if state.mark is None:
+        raise RefusedError(f"sync {sync.name} has not copied anything yet")
+
+
+def _lower_limit(windows: TimeWindows, since: datetime | None) -> int | None:
+    """The later of the sync's start and ``since``, where either is given."""
+    limits = [since, datetime.fromisoformat(windows.start) if windows.start else None]
+    return max((to_micros(limit) for limit in limits if limit), default=None)

@@ -148,6 +148,16 @@ def test_a_repair_finds_what_counts_and_sums_would_miss(lake):
     assert repair_drift(table, frame(truth, schema)) == set()
 
 
+def test_a_table_with_dates_for_times_can_be_reloaded_and_repaired(lake):
+    schema, days = "id bigint, day date", [date(2025, 3, day) for day in (8, 9, 10)]
+    table = lake.store("shop.orders", frame(list(zip((1, 2, 3), days, strict=True)), schema), "day")
+    source = frame(list(zip((10, 2, 30), days, strict=True)), schema)
+    reload_recent_days(table, source, days=1, today=days[-1])
+    assert ids(table.read()) == [1, 2, 30]
+    assert repair_drift(table, source) == {days[0]}
+    assert ids(table.read()) == [2, 10, 30]
+
+
 def test_a_catch_up_appends_missing_keys_once(lake):
     table = lake.store("shop.readings", frame([(1, at(day=1)), (None, at())]), "ts")
     source = frame([(1, at()), (2, at()), (2, at()), (3, None), (None, at())])

@@ -11,7 +11,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -91,9 +91,15 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """An instant's date in UTC, which ``to_date`` gives only in a UTC session."""
     return F.date_from_unix_date(window_number(moment, DAY).cast("int"))
 
 
+def day_of(schema: StructType, time_column: str) -> Column:
+    """A row's UTC date, whether its time column holds instants or dates."""
+    return F.col(time_column) if schema[time_column].dataType == DateType() else utc_date(time_column)
+
+
 def utc_text(moment: Column | str) -> Column:
     """An instant written as UTC ``YYYY-MM-DD HH:MM:SS.ffffff``."""
     clock = F.format_string(
@@ -151,7 +157,9 @@ def rows_on_days(rows: DataFrame, time_column: str, days: Collection[Day]) -> Da
     moment = F.col(time_column)
     span = moment.isNull() if None in days else F.lit(False)
     if dates := sorted(filter(None, days)):
-        first, last = datetime.combine(dates[0], time.min), datetime.combine(dates[-1], time.max)
-        span |= moment.between(instant(first), instant(last))
-    dated = rows.where(span).withColumn("_day", utc_date(moment))
+        first, last = dates[0], dates[-1]
+        if rows.schema[time_column].dataType != DateType():
+            first, last = instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
+        span |= moment.between(first, last)
+    dated = rows.where(span).withColumn("_day", day_of(rows.schema, time_column))
     return dated.where(among_days_sql("_day", days)).drop("_day")

@@ -9,12 +9,12 @@ is read from few folders and few pages. Files are never changed once written.
 from dataclasses import dataclass, field
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DateType, StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.frames import conform, quoted
-from tidemark.functions.times import DAY, EPOCH, Day, utc_date
+from tidemark.functions.times import DAY, EPOCH, Day, day_of
 
 PartitionUnit = Literal["day", "month"]
 
@@ -89,11 +89,12 @@ class Layout:
 
         The markers of deletes have no date, so every date that a table lists has real rows.
         """
+        day = day_of(self.schema, self.time_column) if self.time_column else F.lit(None).cast("date")
         period = F.trunc(ROW_DAY, "month") if self.partition_unit == "month" else F.col(ROW_DAY)
         is_live = F.expr(self.is_live_sql)
         placed = (
             conform(rows, StructType([*self.schema, *self.tracking]), checked=is_live)
-            .withColumn(ROW_DAY, F.when(is_live, self._row_day()))
+            .withColumn(ROW_DAY, F.when(is_live, day))
             .withColumn(PERIOD, period)
         )
         if rebalance:
@@ -121,13 +122,6 @@ class Layout:
         flat = (quoted(column.name) for column in self.schema if isinstance(column.dataType, AtomicType))
         return rows.repartitionByRange(self.time_column, F.xxhash64(*flat))
 
-    def _row_day(self) -> Column:
-        if self.time_column is None:
-            return F.lit(None).cast("date")
-        if self.schema[self.time_column].dataType == DateType():
-            return F.col(self.time_column)
-        return utc_date(self.time_column)
-
     def to_record(self) -> dict:
         return {
             "schema": self.schema.jsonValue(),

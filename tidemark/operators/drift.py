@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import row_digest, row_hash, uniform_draw
-from tidemark.functions.times import Day, rows_on_days, utc_date
+from tidemark.functions.times import Day, day_of, rows_on_days
 from tidemark.operators.reconcile import IN_SOURCE, side_counts, stacked
 
 
@@ -22,7 +22,7 @@ def drifted_days(source: DataFrame, lake: DataFrame, time_column: str) -> set[Da
     fingerprint = row_hash(lake.columns).cast("decimal(20,0)")
     differing = (
         stacked(source, lake, *lake.columns)
-        .groupBy(utc_date(time_column).alias("day"))
+        .groupBy(day_of(lake.schema, time_column).alias("day"))
         .agg(
             *side_counts("source_rows", "lake_rows"),
             F.sum(F.when(F.col(IN_SOURCE), fingerprint).otherwise(-fingerprint)).alias("hash_difference"),

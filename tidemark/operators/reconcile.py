@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import money_or_zero
-from tidemark.functions.times import MICROSECOND, MINUTE, floor_to, instant, utc_date, window_number
+from tidemark.functions.times import MICROSECOND, MINUTE, day_of, floor_to, instant, window_number
 
 IN_SOURCE = "_in_source"
 
@@ -61,7 +61,7 @@ def compare_days(source: DataFrame, target: DataFrame, time_column: str, amount_
     in_source, amount = F.col(IN_SOURCE), F.col(amount_column)
     return (
         stacked(source, target, time_column, amount_column)
-        .groupBy(utc_date(time_column).alias("txn_date"))
+        .groupBy(day_of(target.schema, time_column).alias("txn_date"))
         .agg(
             *side_counts("source_rows", "target_rows"),
             money_or_zero(F.sum(F.when(in_source, amount))).alias("source_usd"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.functions.times import utc_date
+from tidemark.functions.times import day_of
 from tidemark.lake import LakeTable, Step
 from tidemark.operators.merge import apply_changes, row_changes, upsert
 from tidemark.operators.validation import check_rows
@@ -70,7 +70,7 @@ def archive_change_stream(
         stored = archive.snapshot()
         with cached(batch.distinct()) as changes:
             if time_column := stored.layout.time_column:
-                days = changes.select(utc_date(time_column)).distinct().collect()
+                days = changes.select(day_of(changes.schema, time_column)).distinct().collect()
                 stored = stored.on_days(day for (day,) in days)
             archive.append(changes.join(stored.read().select(change_id), change_id, "left_anti"), step)
 

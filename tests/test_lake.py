@@ -121,6 +121,12 @@ def test_a_crowded_date_is_written_by_several_tasks(spark, tmp_path, adaptive):
     assert len(stored.read().inputFiles()) == 8
 
 
+def test_copies_of_one_row_do_not_pile_up_in_one_file(spark, lake, monkeypatch):
+    monkeypatch.setattr("tidemark.lake.layout.ROWS_PER_FILE", 1000)
+    stored = lake.store("shop.readings", spark.range(3000).select(F.lit(at()).alias("ts")), "ts").read()
+    assert (len(stored.inputFiles()), stored.count()) == (3, 3000)
+
+
 def test_replacing_dates_clears_the_ones_that_get_no_rows(any_lake):
     table = any_lake.store("shop.readings", frame(SPREAD), "ts")
     before = table.snapshot()

@@ -37,6 +37,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BUCKETS = 200
 _SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled")
 
+# A new file is begun after this many rows, unless the session sets its own number. Spark shares out
+# files by their bytes, and copies of one row take so few that a single task could end up reading billions.
+ROWS_PER_FILE = 5_000_000
+
 
 def batch_folder(data_folder: str, batch: str) -> str:
     return f"{data_folder}/{BATCH}={batch}"
@@ -100,13 +104,14 @@ class Layout:
         if rebalance:
             placed = self._rebalanced(placed)
         arranged = placed.sortWithinPartitions(PERIOD, self.time_column) if self.time_column else placed
+        rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
         written = Observation()
         arranged.observe(
             written,
             F.count("*").alias("rows"),
             F.count(ROW_DAY).alias("dated_rows"),
             F.collect_set(F.unix_date(ROW_DAY)).alias("day_numbers"),
-        ).write.partitionBy(PERIOD).parquet(folder)
+        ).write.option("maxRecordsPerFile", rows_per_file).partitionBy(PERIOD).parquet(folder)
         seen = written.get
         dates = [EPOCH.date() + number * DAY for number in seen["day_numbers"]]
         undated = [None] if seen["dated_rows"] < seen["rows"] else []

@@ -52,7 +52,8 @@ class LakeTable:
     """A table in a lake. Get one from :class:`tidemark.lake.Lake`.
 
     Tables have no keys: repeated rows are kept. Any number of jobs may append at the same time,
-    next to at most one job that rewrites rows.
+    next to at most one job that rewrites rows. Between processes, that takes a file system which
+    refuses to rename onto an existing file, as HDFS does.
     """
 
     def __init__(self, spark: SparkSession, storage: Storage, name: str, location: str):

@@ -1,6 +1,5 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
-import tempfile
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future
@@ -9,7 +8,6 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.errors import RefusedError
 from tidemark.storage import Storage
 
 DEFAULT_SETTINGS = {
@@ -37,16 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Where that is not set, it is a new folder in the session's warehouse that lasts as long as the application.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RefusedError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tidemark-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _SETTING_LOCK:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            folder = Storage(spark, warehouse).make_temporary_folder(warehouse)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 

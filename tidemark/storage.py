@@ -87,11 +87,11 @@ class Storage:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
         with closing(self._files.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
 
@@ -128,4 +128,4 @@ class Journal:
         return json.loads(self._storage.read_text(self.path(number))) if number else {}
 
     def write(self, number: int, record: dict) -> None:
-        self._storage.create_text(self.path(number), json.dumps(record))
+        self._storage.create_file(self.path(number), json.dumps(record).encode())

@@ -19,13 +19,19 @@ Tree = Split | bool
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Fit boolean ``labels``. A leaf answers with its majority, and with True on a tie or without rows."""
-    best = _best_split(features, labels, min_leaf) if max_depth and 0 < labels.sum() < len(labels) else None
+    """Fit boolean ``labels``. A leaf answers with its majority, and with True on a tie or without rows.
+
+    Branches are pruned unless they mend ``min_leaf`` errors for every split that they take.
+    """
+    leaf = bool(2 * labels.sum() >= len(labels))
+    best = _best_split(features, labels, min_leaf) if max_depth and (labels != leaf).any() else None
     if best is None:
-        return bool(2 * labels.sum() >= len(labels))
+        return leaf
     is_low = features[:, best[0]] <= best[1]
     low, high = (grow_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return low if low == high else Split(*best, low, high)
+    split = Split(*best, low, high)
+    mended = (labels != leaf).sum() - (labels != predict(split, features)).sum()
+    return split if mended >= min_leaf * _count_splits(split) else leaf
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
@@ -36,6 +42,10 @@ def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
     return answers
 
 
+def _count_splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _count_splits(tree.low) + _count_splits(tree.high)
+
+
 def _best_split(features: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
     order = np.argsort(features, axis=0, kind="stable")
     values = np.take_along_axis(features, order, axis=0)

@@ -49,8 +49,9 @@ _BODY_WORDS = 15
 class Features(NamedTuple):
     """A block's own numbers and its neighbours', then what the markup around it says.
 
-    A box is the nearest enclosing layout element that has more than this one block. The headline's section is the
-    smallest element around both the page's headline and the paragraph after it.
+    A box is the nearest enclosing layout element that has more than this one block. The section runs from the page's
+    headline to the end of the smallest box around both it and the next paragraph. On a page without a headline it is
+    the box with the most text.
     """
 
     words: int
@@ -67,7 +68,8 @@ class Features(NamedTuple):
     box_size_against_largest: float
     box_link_density: float
     box_prose_share: float
-    boxes_below_headline_section: int  # -1 outside the section, -2 on a page without a headline
+    has_headline: bool
+    boxes_below_section: int  # -1 outside the section
 
 
 @dataclass(slots=True, eq=False)
@@ -100,7 +102,6 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     blocks = page.blocks
     plain_words = [0, *accumulate(block.words * (1 - block.link_density) for block in blocks)]
     _mark_zones_and_boxes(page, plain_words)
-    section = _headline_section(blocks, plain_words)
     best_zone = max((block.element.zone for block in blocks), default=UNMARKED)
     box_blocks, box_prose, box_words, box_plain_words = Counter(), Counter(), Counter(), Counter()
     for _, words, link_density, element in blocks:
@@ -109,14 +110,13 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
         box_prose[box] += element.block.tag in _PROSE
         box_words[box] += words
         box_plain_words[box] += words * (1 - link_density)
-    largest = max([1, *(words for (_, is_furniture), words in box_plain_words.items() if not is_furniture)])
+    sizes = {box: words for (box, is_furniture), words in box_plain_words.items() if not is_furniture}
+    largest = max(sizes, key=sizes.get, default=page.elements[0])
+    headline = _headline_section(blocks, plain_words)
+    first, section = headline or (largest.first, largest)
 
     def features(place: int, element: _Element) -> Features:
         box = element.box, element.zone == FURNITURE
-        if section is None:
-            depth = -2
-        else:
-            depth = element.depth - section.depth if section.first <= place < section.end else -1
         return Features(
             *measures[place + 1],
             *measures[place],
@@ -126,10 +126,11 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
             element.block.tag in _HEADINGS,
             element.block.tag in _PROSE,
             element.block.tag in _TABLE,
-            box_plain_words[box] / largest,
+            0 if element.zone == FURNITURE else sizes[element.box] / max(sizes[largest], 1),
             1 - box_plain_words[box] / box_words[box],
             box_prose[box] / box_blocks[box],
-            depth,
+            headline is not None,
+            element.depth - section.depth if first <= place < section.end and element.zone != FURNITURE else -1,
         )
 
     measures = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
@@ -235,7 +236,7 @@ def _mark_zones_and_boxes(page: _Page, plain_words: list[float]) -> None:
             element.zone = parent.zone if _MAIN_WORDS.isdisjoint(names) else max(parent.zone, MAIN)
 
 
-def _headline_section(blocks: list[_Block], plain_words: list[float]) -> _Element | None:
+def _headline_section(blocks: list[_Block], plain_words: list[float]) -> tuple[int, _Element] | None:
     """The headline is the first-level heading, or failing that the second-level one, that has most text under it."""
     readable = [(place, block) for place, block in enumerate(blocks) if block.element.zone != FURNITURE]
     for level in ("h1", "h2"):
@@ -250,4 +251,4 @@ def _headline_section(blocks: list[_Block], plain_words: list[float]) -> _Elemen
     section, paragraph = blocks[headline].element.box, next(paragraphs, headline)
     while section.end <= paragraph:
         section = section.parent.box
-    return section
+    return headline, section

@@ -24,7 +24,7 @@ def train_block_classifier(
     main_text: str = "main_text",
     max_blocks: int = 50_000,
     max_depth: int = 12,
-    min_leaf: int = 3,
+    min_leaf: int = 6,
 ) -> Tree:
     """Learn from pages whose main text is known: a block belongs to it if it is one of its lines.
 

@@ -4,6 +4,7 @@ The pages are put together from common parts and layouts, in three dialects of m
 telling class names, and anonymous boxes. The classifier sees only counts and structure, so the words are filler.
 """
 
+from collections.abc import Callable
 from random import Random
 
 import pyarrow as pa
@@ -42,17 +43,25 @@ class _Composer:
     def __init__(self, random: Random):
         self._random = random
         self._dialect = random.choice(["semantic", "named", "anonymous"])
+        # Some pages have little or nothing around the article, and some leave a few of their parts unmarked.
+        self._clutter = random.choice([0.15, 0.5, 1, 1])
+        self._unmarked = random.choice([0, 0, 0.25])
         self.main_text: list[str] = []
 
     def page(self) -> str:
-        column = self._article() + self._some(0.35, self._related, self._advert, self._comments, self._form)
-        columns = [self._part("main", column) if self._chance(0.5) else column, self._some(0.6, self._sidebar)]
+        def some(probability: float, *makers: Callable[[], str]) -> str:
+            return self._some(probability * self._clutter, *makers)
+
+        column = self._article() + some(0.4, self._related, self._advert, self._comments, self._form)
+        columns = [self._part("main", column) if self._chance(0.5) else column, some(0.6, self._sidebar)]
         self._random.shuffle(columns)
+        top = some(0.8, self._header, self._menu) + some(0.4, self._notice, self._advert)
+        bottom = some(0.2, self._advert, self._form) + some(1, self._footer) + some(0.2, self._notice)
         if self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        top = self._some(0.7, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
-        bottom = self._some(0.2, self._advert, self._form) + self._some(0.9, self._footer)
-        body = top + "".join(columns) + bottom + self._some(0.2, self._notice)
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            body = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+        else:
+            body = top + "".join(columns) + bottom
         return f"<html><body>{f'<div>{body}</div>' if self._chance(0.4) else body}</body></html>"
 
     def _article(self) -> str:
@@ -68,7 +77,7 @@ class _Composer:
             level, title = "h1" if self._chance(0.85) else "h2", self._words(1, 12)
             self.main_text.insert(0, title)
             body = f"<{level}>{title}</{level}>{body}"
-        return self._part("article", body)
+        return body if self._clutter < 0.5 and self._chance(0.2) else self._part("article", body)
 
     def _paragraph(self, tag: str) -> str:
         words = (self._kept(1, 12) if self._chance(0.25) else self._kept(12, 130)).split()
@@ -135,7 +144,7 @@ class _Composer:
 
     def _part(self, name: str, content: str) -> str:
         element, class_name = _MARKUP[name]
-        if self._dialect == "anonymous" or self._chance(0.1):
+        if self._dialect == "anonymous" or self._chance(self._unmarked):
             return f"<div>{content}</div>"
         if self._dialect == "semantic" and element:
             return f"<{element}>{content}</{element}>"
@@ -159,10 +168,10 @@ class _Composer:
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(self._random.choices(_FILLER, k=self._random.randint(fewest, most)))
 
-    def _repeated(self, fewest: int, most: int, make, separator: str = "") -> str:
+    def _repeated(self, fewest: int, most: int, make: Callable[[], str], separator: str = "") -> str:
         return separator.join(make() for _ in range(self._random.randint(fewest, most)))
 
-    def _some(self, probability: float, *makers) -> str:
+    def _some(self, probability: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in makers if self._chance(probability))
 
     def _chance(self, probability: float) -> bool:

@@ -5,7 +5,7 @@ sequence count equals its lower bound is proven optimal and is finished. The oth
 documents so that their loosely filled sequences end up together, and are packed again. Only lengths are shuffled.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 16_384
             break
         finished.append(packed.where(~has_gap))
         meeting = F.expr(f"(partition + {exchange} * (partition div {gapped // 2})) % {gapped // 2}")
-        exchanged = partial(_exchanged, capacity)
-        packed = materialize(packed.where(has_gap).groupBy(meeting).applyInArrow(exchanged, schema))
+        meetings = packed.where(has_gap).groupBy(meeting)
+        packed = materialize(meetings.applyInArrow(lambda met: _exchanged(met, capacity), schema))
         sequences_before = gapped_sequences
 
     return reduce(DataFrame.union, finished, packed).select(
@@ -92,7 +92,7 @@ def _packed(
     return pieces
 
 
-def _exchanged(capacity: int, met: pa.Table) -> pa.Table:
+def _exchanged(met: pa.Table, capacity: int) -> pa.Table:
     """Deal whole sequences out again, from the emptiest to the fullest, in shares of equally many pieces."""
     partitions = np.unique(met["partition"].to_numpy())
     _, sequences = np.unique((met["partition"].to_numpy() << 32) + met["sequence"].to_numpy(), return_inverse=True)

@@ -5,9 +5,10 @@ token totals. The rates minimise the squared gap between those totals and the ta
 projected gradient descent. Gaps are weighted by the inverse of ``sum(t * p * p')``, so that a small domain converges
 as fast as a large one.
 
-Each step is one aggregation, which tries several step lengths at once. The gradient of a document's rate is the
-product of its posteriors and one short vector, so the list of those vectors determines every rate: nothing per
-document is stored between steps, and the rates can be applied to a table without a join.
+One aggregation tries several steps at once, and the best is taken: the gradient at different lengths, and the gradient
+rescaled for just the rates that are not held at a limit, which avoids zigzagging (two-metric projection). The gradient
+of a document's rate is the product of its posteriors and one short vector, so the list of those vectors determines
+every rate: nothing per document is stored between steps, and the rates can be applied to a table without a join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,9 +23,10 @@ from tidemark.llm.batches import column
 from tidemark.session import materialize
 from tidemark.storage import unique_name
 
-# A step of length 1 never overshoots. Longer ones pay off when most rates are held at a limit.
-_STEP_LENGTHS = [2.0**power for power in range(10)]
-_LEAST_PROGRESS = 0.02
+# A gradient step of length 1 never overshoots, so every step makes progress.
+_STEP_LENGTHS = (1, 4, 16, 64, 256)
+_DAMPINGS = (0, 0.001, 0.01, 0.1)
+_LEAST_PROGRESS = 0.01
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,11 @@ class Rates:
     def of(self, posteriors: Column) -> Column:
         """The rate of a document with these posteriors. With null ones it is the starting rate."""
         steps = F.lit(list(self.steps)).cast("array<array<double>>")
-        return F.aggregate(steps, F.lit(self.start), lambda rate, step: self.project(rate - _dot(posteriors, step)))
+        return F.aggregate(steps, F.lit(self.start), lambda rate, step: self.stepped(rate, posteriors, step))
 
-    def project(self, rate: Column) -> Column:
-        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(self.max_rate))
+    def stepped(self, rate: Column, posteriors: Column, step: Column) -> Column:
+        """A rate after one more step, projected back within its limits."""
+        return F.least(F.greatest(rate - _dot(posteriors, step), F.lit(0.0)), F.lit(self.max_rate))
 
 
 def fit_rates(
@@ -66,8 +69,8 @@ def fit_rates(
     nothing, and repeated rows count each time. If nothing that is wanted has tokens, as in an empty table, there is
     nothing to steer by and every rate is 1, or ``max_rate`` if that is lower.
     """
-    if max_rate <= 0 or min(targets.values(), default=0) < 0 or not any(targets.values()):
-        raise ValueError("max_rate and some target must be positive, and no target negative")
+    if not 0 < max_rate < np.inf or min(targets.values(), default=0) < 0 or not any(targets.values()):
+        raise ValueError("max_rate must be positive and finite, some target positive, and no target negative")
     max_rate = float(max_rate)
     rows = docs.select(column(tokens).cast("double").alias("tokens"), column(posteriors).alias("posteriors"))
     rows = materialize(rows.where("tokens > 0 AND posteriors IS NOT NULL"))
@@ -79,7 +82,7 @@ def fit_rates(
     weights = weights / weights.sum()
     if total_tokens is None:
         total_tokens = min(supply.sum(), *(max_rate * supply[weights > 0] / weights[weights > 0]))
-    wanted, metric = total_tokens * weights, np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
+    wanted, metric = total_tokens * weights, _inverse(overlap)
 
     def loss(totals: np.ndarray) -> float:
         return (totals - wanted) @ metric @ (totals - wanted)
@@ -87,10 +90,16 @@ def fit_rates(
     rates = Rates(float(min(total_tokens / supply.sum(), max_rate)), max_rate)
     expected = rates.start * supply
     while len(rates.steps) < max_steps and np.abs(expected - wanted).max() > tolerance * total_tokens:
-        gradient, loss_before = metric @ (expected - wanted), loss(expected)
-        outcomes = _try_step_lengths(rows, rates, gradient)
-        length, expected = min(zip(_STEP_LENGTHS, outcomes, strict=True), key=lambda outcome: loss(outcome[1]))
-        rates = replace(rates, steps=(*rates.steps, (length * gradient).tolist()))
+        gap, loss_before = expected - wanted, loss(expected)
+        rated = rows.withColumn("rate", rates.of(F.col("posteriors")))
+        free = rated.where(F.abs(F.col("rate") - max_rate / 2) < max_rate / 2)
+        free_overlap = _domain_totals(free, F.col("posteriors"), len(domains), len(domains))
+        steps = [(length * metric @ gap).tolist() for length in _STEP_LENGTHS]
+        steps += [(_inverse(free_overlap + damping * overlap) @ gap).tolist() for damping in _DAMPINGS]
+        stepped = F.transform(F.lit(steps), lambda step: rates.stepped(F.col("rate"), F.col("posteriors"), step))
+        outcomes = _domain_totals(rated, stepped, len(steps), len(domains))
+        best, expected = min(zip(steps, outcomes, strict=True), key=lambda outcome: loss(outcome[1]))
+        rates = replace(rates, steps=(*rates.steps, best))
         if loss(expected) >= (1 - _LEAST_PROGRESS) * loss_before:
             break
     return replace(rates, wanted=tuple(wanted.tolist()), expected=tuple(expected.tolist()))
@@ -114,14 +123,6 @@ def repeat_rows(docs: DataFrame, copies: str = "copies") -> DataFrame:
     return docs.withColumn(counter, F.explode(F.array_repeat(F.lit(0), column(copies).cast("int")))).drop(counter)
 
 
-def _try_step_lengths(rows: DataFrame, rates: Rates, gradient: np.ndarray) -> np.ndarray:
-    """The domain totals after one more projected step of each length."""
-    posteriors = F.col("posteriors")
-    rows = rows.withColumns({"rate": rates.of(posteriors), "slope": _dot(posteriors, F.lit(gradient.tolist()))})
-    stepped = F.array(*(rates.project(F.expr(f"rate - {length}D * slope")) for length in _STEP_LENGTHS))
-    return _domain_totals(rows, stepped, len(_STEP_LENGTHS), len(gradient))
-
-
 def _domain_totals(rows: DataFrame, factors: Column, count: int, domains: int) -> np.ndarray:
     """For each of a row's ``count`` factors, the sum of ``factor * tokens * posteriors``."""
     totals = np.zeros((count, domains))
@@ -133,5 +134,9 @@ def _domain_totals(rows: DataFrame, factors: Column, count: int, domains: int) -
     return totals
 
 
+def _inverse(overlap: np.ndarray) -> np.ndarray:
+    return np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
+
+
 def _dot(left: Column, right: Column) -> Column:
     return F.zeroifnull(F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b))

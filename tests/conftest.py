@@ -53,12 +53,6 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(params=["day", "month"])
-def any_lake(spark, tmp_path, request) -> Lake:
-    """A lake of each partition unit in turn."""
-    return Lake(spark, str(tmp_path / "lake"), request.param)
-
-
 @pytest.fixture
 def syncs(lake) -> Syncs:
     return Syncs(lake)

@@ -1,12 +1,15 @@
 """The command line, from declaring a sync to dropping it."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.building import GrowingFolder, at
+from tests.building import READING, GrowingFolder, at, ids, txn
+from tests.test_streaming import wait_until
 from tidemark.cli import main
 from tidemark.plans import JOBS
+from tidemark.schemas import TRANSACTION
 
 
 @pytest.fixture
@@ -35,7 +38,6 @@ def test_a_sync_from_declaration_to_drop(run, tmp_path):
     assert "1001|" in run("query", lake, total)
     run("run", lake, "copy")
     run("compact", lake, "shop.copy")
-    assert run("unused", lake, "shop.copy", "--retention", "0 seconds").count("lake_batch=") == 2
     assert "3003|" in run("query", lake, total)
     assert "300|" in run("status", lake)
     assert run("runs", lake, "--containing", "shop.copy").count("succeeded") == 2
@@ -52,3 +54,27 @@ def test_a_job_writes_its_result(spark, run, small_tables, tmp_path):
     run("job", "top_merchants", small_tables, "--output", tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).count() == 10
     assert "keeps nothing" in run("job", "top_merchants", small_tables, "--lake", tmp_path, exit_code=1)
+
+
+def test_a_landing_folder_is_followed_call_after_call(run, lake, tmp_path):
+    landing = GrowingFolder(tmp_path / "landing")
+    for number in (1, 2):
+        landing.add((number, at()))
+        run("follow", lake.location, landing.path, "shop.readings", READING, "--time-column", "ts")
+    assert ids(lake.table("shop.readings").read()) == [1, 2]
+
+
+def test_a_stream_job_can_run_at_an_interval(spark, run, lake, tmp_path):
+    landing, table = GrowingFolder(tmp_path / "landing", TRANSACTION), lake.table("shop.txns")
+    job = "job", "stream_append_sync", tmp_path, "--lake", lake.location, "--every", "200 milliseconds"
+    assert "needs --landing" in run(*job, exit_code=1)
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(run, *job, "--landing", landing.path)
+        try:
+            for count in (1, 2):
+                landing.add(txn(count))
+                wait_until(lambda count=count: table.exists() and table.read().count() == count)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, ids
 from tests.results import bag_of, rows_of
-from tidemark.errors import ConflictError, RefusedError
 from tidemark.functions import times
 from tidemark.functions.joins import find_hot_keys, join_per_key
 from tidemark.functions.numbers import money, pretty_size
 from tidemark.functions.running import with_max_before, with_sum_before
+from tidemark.functions.sketches import quantiles_by
 from tidemark.session import shared_folder
-from tidemark.storage import Journal, Storage
+from tidemark.storage import Record, Storage
 
 
 @pytest.mark.parametrize(
@@ -57,6 +57,14 @@ def test_rows_are_picked_by_day(spark):
     assert ids(times.rows_on_days(rows, "ts", set())) == []
 
 
+def test_each_run_of_days_reaches_the_scan_on_its_own(spark, tmp_path, capsys):
+    frame([(8, at(day=8))]).write.parquet(str(tmp_path / "rows"))
+    days = {date(2025, 1, 1), date(2025, 1, 2), date(2025, 9, 9)}
+    times.rows_on_days(spark.read.parquet(str(tmp_path / "rows")), "ts", days).explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "Or(" in pushed and pushed.count("GreaterThanOrEqual(ts") == 2
+
+
 def test_sizes_change_unit_at_10240_after_rounding(spark):
     expected = {
         0: "0 bytes",
@@ -105,20 +113,26 @@ def test_hot_keys_are_spread_over_tasks_without_changing_a_join(spark, how):
     assert max(bag_of(joined.select(F.spark_partition_id())).values()) < 6000
 
 
-def test_a_journal_finds_its_last_record_and_never_overwrites_one(spark, tmp_path):
-    journal = Journal(Storage(spark, str(tmp_path)), str(tmp_path / "journal"))
-    for number in range(1, 11):
-        assert journal.last_number() == number - 1
-        journal.write(number, {"note": f"é {number}"})
-    with pytest.raises(ConflictError):
-        journal.write(10, {})
-    assert journal.read(journal.last_number()) == {"note": "é 10"}
+def test_a_record_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    record = Record(Storage(spark, str(tmp_path)), str(tmp_path / "state.json"))
+    for number in range(3):
+        with record.changing() as content:
+            content[f"é {number}"] = number
+    with pytest.raises(KeyError), record.changing() as content:
+        content["half"] = content.pop("é 0") + content["absent"]
+    assert record.read() == {"é 0": 0, "é 1": 1, "é 2": 2}
+    assert [file.name for file in tmp_path.iterdir()] == ["state.json"]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
-    cluster.conf.get.return_value = None
-    with pytest.raises(RefusedError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-    cluster.conf.get.return_value = "hdfs:///shared"
+def test_the_shared_folder_is_the_named_one_or_else_in_the_warehouse(spark, tmp_path):
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    cluster = Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf=settings)
+    cluster.sparkContext.configure_mock(_gateway=spark.sparkContext._gateway, **{"getCheckpointDir.return_value": None})
+    assert shared_folder(cluster).startswith(f"file:{tmp_path}/")
+    settings["spark.checkpoint.dir"] = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_rank_error_that_no_sketch_can_honour_is_refused(spark):
+    with pytest.raises(ValueError, match="rank error"):
+        quantiles_by(spark.range(1), "id", "id", [0.5], rank_error=1e-5)

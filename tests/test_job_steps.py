@@ -1,19 +1,24 @@
 """What jobs leave behind in their lake, and the parts of their results that SQL cannot state."""
 
+import logging
 from datetime import UTC
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.awkward_tables import write_awkward_tables
-from tests.building import frame, txn
+from tests.building import GrowingFolder, at, frame, ids, txn
 from tests.results import bag_of, input_frame, rows_of
 from tidemark import Lake, Syncs
+from tidemark.functions.times import DAY
 from tidemark.operators.drift import drifted_days
+from tidemark.operators.forecast import SpendModel, customer_history
 from tidemark.operators.monitoring import coverage_faults
+from tidemark.operators.statistics import stored_statistics
 from tidemark.plans import audits, changes, reports, store, streams, syncs
+from tidemark.plans.streams.feeding import Landing
 from tidemark.plans.workspace import TXN_TABLE, Workspace
-from tidemark.schemas import TRANSACTION
+from tidemark.schemas import RECORDED_TRANSACTION, ROW_CHANGE, TRANSACTION
+from tidemark.session import brief_setting
 
 
 def test_seed_store_gives_the_same_receipt_twice(spark, small_tables, tmp_path):
@@ -22,8 +27,9 @@ def test_seed_store_gives_the_same_receipt_twice(spark, small_tables, tmp_path):
     customers = len(input_frame(small_tables, "shop_customers"))
     assert first[:4] == second[:4] == (len(times), times.min().date(), times.max().date(), customers)
     assert first.size_on_disk.endswith(" kB")
-    statistics = Lake(spark, str(tmp_path)).table("shop.transactions_stats").read()
+    statistics = stored_statistics(Lake(spark, str(tmp_path)).table("shop.transactions"))
     assert {(row.row_count, row.null_count) for row in statistics.collect()} == {(len(times), 0)}
+    assert [table.name for table in Lake(spark, str(tmp_path)).tables()] == ["shop.customers", "shop.transactions"]
 
 
 def test_seed_store_refuses_a_null(spark, tmp_path):
@@ -48,12 +54,61 @@ def test_a_restart_logs_the_interrupted_run_and_its_retry(spark, small_tables, t
     assert coverage_faults(runs).isEmpty()
 
 
-def test_a_replayed_stream_logs_each_batch(spark, small_tables, tmp_path):
-    stored = streams.stream_append_sync(spark, small_tables, str(tmp_path))
-    batches = Lake(spark, str(tmp_path)).table(TXN_TABLE).history().where("writer IS NOT NULL").collect()
-    assert [batch.step for batch in batches] == [0, 1, 2]
-    assert len({batch.writer for batch in batches}) == 1
-    assert sum(batch.rows_written for batch in batches) == stored.count()
+def test_a_replayed_stream_logs_each_batch_and_a_second_call_adds_none(spark, awkward_tables, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "tidemark.lake.table")
+    first, second = (streams.stream_append_sync(spark, awkward_tables, str(tmp_path)).count() for _ in range(2))
+    _, sizes, steps = zip(*(entry.args for entry in caplog.records if entry.name == "tidemark.lake.table"), strict=True)
+    assert [step.number for step in steps] == [0, 1, 2]
+    assert len({step.writer for step in steps}) == 1
+    assert sum(sizes) == first == second
+
+
+def test_a_stream_job_carries_on_from_its_landing_folder(spark, tmp_path):
+    frame([txn(1), txn(2)], TRANSACTION).write.parquet(str(tmp_path / "lake_txns.parquet"))
+    landing = GrowingFolder(tmp_path / "landing", ROW_CHANGE)
+    for changes_landed, left in [([(5, "D", 1)], [2]), ([(4, "U", 1), (6, "I", 3)], [2, 3])]:
+        landing.add(*((seq, op, *txn(txn_id), at(), at()) for seq, op, txn_id in changes_landed))
+        assert ids(streams.stream_change_apply(spark, tmp_path, str(tmp_path / "lake"), Landing(landing.path))) == left
+
+
+def test_a_sync_reports_its_mark_and_matching_counts(spark, tmp_path, caplog):
+    rows = [(*txn(number, txn_ts=at(clock)), at(clock), at(clock)) for number, clock in enumerate(["11:00", "12:00:30"])]
+    GrowingFolder(tmp_path / "shop_txns.parquet", RECORDED_TRANSACTION).add(*rows)
+    caplog.set_level(logging.INFO, "tidemark.plans")
+    syncs.backfill_then_sync(spark, str(tmp_path))
+    status, counts = caplog.records[-1].args
+    assert status["last_processed_time"].astimezone(UTC) == at()
+    assert (counts["source_rows"], counts["target_rows"], counts["closed_match"]) == (2, 1, True)
+
+
+def test_rejected_requests_are_stored_and_a_second_load_doubles_nothing(spark, awkward_tables, tmp_path):
+    first, second = (bag_of(store.validated_append(spark, awkward_tables, str(tmp_path))) for _ in range(2))
+    rejections = bag_of(Lake(spark, str(tmp_path)).table("shop.rejected_requests").read())
+    assert first == second and rejections and rejections == bag_of(store.rejected_requests(spark, awkward_tables))
+
+
+def test_the_stored_spend_model_gives_the_forecast_again(spark, small_tables, tmp_path):
+    forecast = reports.customer_value_forecast(spark, small_tables, str(tmp_path))
+    work, horizon = Workspace(spark, small_tables, str(tmp_path)), 90 * DAY
+    model = SpendModel(*work.lake.table("shop.spend_model").read().first())
+    again = customer_history(work.read("shop_txns"), work.now - horizon, horizon).select("customer_id", model.predict(horizon))
+    assert bag_of(again) == bag_of(forecast.select("customer_id", "predicted_usd"))
+
+
+def test_the_planner_knows_the_tables_after_each_load(spark, awkward_tables, capsys):
+    database, txns = Workspace(spark, awkward_tables).new_database(), input_frame(awkward_tables, "shop_txns")
+    known = store.planner_statistics(spark, awkward_tables, database).collect()
+    is_old = txns.txn_ts < txns.committed_at.max() - 30 * DAY
+    loaded = {(1, "txns"): txns[is_old], (2, "txns"): txns}
+    assert len(known) == 28
+    for row in known:
+        values = loaded.get(row[:2], input_frame(awkward_tables, "shop_customers"))[row.column_name]
+        assert (row.row_count, row.null_count) == (len(values), values.isna().sum())
+        assert row.approx_distinct == pytest.approx(values.nunique(), rel=0.2, abs=2)
+    with brief_setting(spark, "spark.sql.cbo.enabled", "true"):
+        spark.table(f"{database}.txns").explain("cost")
+    assert f"rowCount={len(txns)}" in capsys.readouterr().out
+    assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == ["customers", "txns"]
 
 
 def test_jobs_leave_no_cache_no_stream_and_one_setting_behind(spark, small_tables):
@@ -91,17 +146,10 @@ def test_table_sizes_match_the_files_on_disk(spark, small_tables, tmp_path):
         files = list((tmp_path / "shop" / size.table_name).rglob("part-*.parquet"))
         assert size.row_count == len(input_frame(small_tables, size.table_name))
         assert (size.file_count, size.size_bytes) == (len(files), sum(file.stat().st_size for file in files))
+    dates = input_frame(small_tables, "lake_txns").txn_ts.dt.tz_convert(UTC).dt.date
+    assert len(list(tmp_path.glob("shop/lake_txns/data/*/*/lake_day=*"))) == dates.nunique(dropna=False)
 
 
 def test_the_learned_baseline_is_stored(spark, small_tables, tmp_path):
     audits.window_volume_anomalies(spark, small_tables, str(tmp_path))
     assert Lake(spark, str(tmp_path)).table("shop.hourly_baseline").read().count() == 7 * 24
-
-
-def test_large_inputs_get_daily_folders(spark, tmp_path, monkeypatch):
-    tables = write_awkward_tables(tmp_path, seed=2, size=40)
-    monthly = bag_of(changes.change_feed_apply(spark, tables))
-    assert Workspace(spark, tables).lake.partition_unit == "month"
-    monkeypatch.setattr("tidemark.plans.workspace.DAILY_FOLDERS_FROM_BYTES", 1000)
-    assert Workspace(spark, tables).lake.partition_unit == "day"
-    assert bag_of(changes.change_feed_apply(spark, tables)) == monthly

@@ -1,8 +1,8 @@
 """Lake tables: declared columns, whole writes, replaced dates and upkeep."""
 
-import time
+import re
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,6 +17,7 @@ from tests.results import bag_of, rows_of
 from tidemark import Lake
 from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.lake import Step
+from tidemark.lake.layout import KEY_BUCKETS, Cell, Layout
 from tidemark.lake.upkeep import compact, disk_usage, files_per_day
 
 MARCH_9, MARCH_10, MARCH_11 = (date(2025, 3, day) for day in (9, 10, 11))
@@ -92,10 +93,13 @@ def test_a_step_is_committed_once_per_writer(lake):
     for row_id, step in enumerate([Step("a", 0), Step("a", 0), Step("b", 0), Step("a", 2), Step("a", 1)]):
         table.append(frame([(row_id, at())]), step)
     assert ids(table.read()) == [0, 2, 3]
-    assert rows_of(table.history().select("writer", "step")) == [(None, None), ("a", 0), ("b", 0), ("a", 2)]
+    assert table.snapshot().steps == {"a": (2, 1), "b": (0, 1)}
 
 
-def test_a_task_that_dies_half_way_through_its_file_doubles_nothing(spark, lake):
+def test_a_task_that_dies_half_way_through_its_file_doubles_nothing(spark, lake, monkeypatch):
+    # Without the shuffle before a write, the task that dies is the one that has the file open.
+    monkeypatch.setattr(Layout, "_rebalanced", lambda layout, rows, folders: rows)
+
     @F.udf("bigint")
     def dying_on_the_first_attempt(number):
         if number == 19_000 and TaskContext.get().attemptNumber() == 0:
@@ -104,7 +108,7 @@ def test_a_task_that_dies_half_way_through_its_file_doubles_nothing(spark, lake)
 
     table = lake.create_table("shop.numbers", "id bigint")
     rows = spark.range(40_000, numPartitions=2).select(dying_on_the_first_attempt("id").alias("id"))
-    staged = table.stage(rows, rebalance=False)
+    staged = table.stage(rows)
     table.commit(staged)
     assert staged.row_count == 40_000
     assert ids(table.read()) == list(range(40_000))
@@ -127,8 +131,8 @@ def test_copies_of_one_row_do_not_pile_up_in_one_file(spark, lake, monkeypatch):
     assert (len(stored.inputFiles()), stored.count()) == (3, 3000)
 
 
-def test_replacing_dates_clears_the_ones_that_get_no_rows(any_lake):
-    table = any_lake.store("shop.readings", frame(SPREAD), "ts")
+def test_replacing_dates_clears_the_ones_that_get_no_rows(lake):
+    table = lake.store("shop.readings", frame(SPREAD), "ts")
     before = table.snapshot()
     table.replace_days(frame([(7, at(day=11))]), [MARCH_10, MARCH_11, None])
     after = table.snapshot()
@@ -143,14 +147,12 @@ def test_rows_outside_the_replaced_dates_are_refused(lake):
     assert ids(table.read()) == [1]
 
 
-def test_ranges_are_half_open_and_skip_other_folders(any_lake):
-    snapshot = any_lake.store("shop.readings", frame(SPREAD), "ts").snapshot()
+def test_ranges_are_half_open_and_skip_other_folders(lake):
+    snapshot = lake.store("shop.readings", frame(SPREAD), "ts").snapshot()
     tenth = snapshot.read_range(at("00:00"), at("00:00", day=11))
     assert ids(tenth) == [2, 3]
     assert len(tenth.inputFiles()) == 1
     assert ids(snapshot.read_range(at(day=9), at("00:00"))) == [1]
-    assert ids(snapshot.newest_days(2).read()) == [4, 5]
-    assert ids(snapshot.newest_days(5).read()) == [1, 2, 3, 4, 5, 6]
 
 
 def test_files_are_sorted_by_time_and_carry_its_statistics(lake):
@@ -186,8 +188,8 @@ def test_a_write_does_not_land_in_a_table_that_was_replaced(lake):
         replaced.commit(staged)
 
 
-def test_compaction_rewrites_only_periods_with_several_small_folders(any_lake):
-    table = any_lake.store("shop.readings", frame([(1, at(month=1)), (2, at())]), "ts")
+def test_compaction_rewrites_only_dates_with_several_small_folders(lake):
+    table = lake.store("shop.readings", frame([(1, at(month=1)), (2, at())]), "ts")
     for _ in range(2):
         table.append(frame([(3, at())]))
     before = table.snapshot()
@@ -198,20 +200,38 @@ def test_compaction_rewrites_only_periods_with_several_small_folders(any_lake):
     assert (ids(after.read()), ids(after.without(before).read())) == ([1, 2, 3, 3], [2, 3, 3])
     assert [dict(rows_of(files_per_day(snapshot)))[MARCH_10] for snapshot in (before, after)] == [3, 1]
     assert disk_usage(after).first().file_count == 2
-    assert len(table.unused_folders(retention=timedelta())) == 2
     compact(table)
     assert table.snapshot().version == after.version
 
 
-def test_folders_that_a_running_job_may_need_are_not_called_unused(lake):
+def test_a_thousand_appends_do_not_lengthen_the_record_or_the_view(lake, monkeypatch):
+    table, rows = lake.create_table("shop.readings", READING, "ts"), frame([(1, at())])
+    monkeypatch.setattr(Layout, "write", lambda *_: (1, frozenset([Cell(MARCH_10, 0)])))
+
+    def after(appends: range) -> list[str]:
+        for number in appends:
+            table.append(rows, Step("sync", number))
+        record = table.storage.read_text(f"{table.location}/_published.json")
+        return [re.sub("[0-9]+", "0", text) for text in (record, table.snapshot().view_sql())]
+
+    assert after(range(10)) == after(range(10, 1000))
+
+
+def test_an_abandoned_append_stays_hidden_among_later_ones(lake):
     table = lake.store("shop.readings", frame([(1, at())]), "ts")
-    jobs_began = datetime.now(UTC)
-    # Batch names count whole seconds.
-    time.sleep(1.1)
-    table.overwrite(frame([(2, at())]))
-    table.stage(frame([(3, at())]))
-    assert table.unused_folders(retention=datetime.now(UTC) - jobs_began) == []
-    assert len(table.unused_folders(retention=timedelta())) == 2
+    table.stage(frame([(2, at())]))
+    table.append(frame([(3, at())]))
+    earlier = table.snapshot()
+    table.append(frame([]))
+    table.append(frame([(4, at(day=11))]))
+    assert (ids(table.read()), ids(earlier.read())) == ([1, 3, 4], [1, 3])
+    assert ids(table.snapshot().without(earlier).read()) == [4]
+
+
+@pytest.mark.parametrize("key", ["xxhash64(id)", "string(id)"])
+def test_no_spread_of_keys_makes_more_folders_than_buckets(spark, key):
+    keys = spark.range(10_000).selectExpr(f"{key} AS key")
+    assert keys.select(Layout(keys.schema, key_column="key").bucket()).distinct().count() == KEY_BUCKETS
 
 
 def test_dropping_is_repeatable_and_deletes_no_file(lake):
@@ -226,5 +246,5 @@ def test_dropping_is_repeatable_and_deletes_no_file(lake):
     assert lake.schemas() == [] and not table.exists()
     with pytest.raises(NotFoundError):
         table.read()
-    assert Path(urlparse(file).path).exists() and len(table.unused_folders(retention=timedelta())) == 1
+    assert Path(urlparse(file).path).exists()
     assert lake.create_table(table.name, READING).read().isEmpty()

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -33,9 +34,9 @@ def test_a_refresh_picks_up_new_replaced_and_dropped_tables(spark, lake):
         assert rows_of(link.table("back_office.later")) == [(3, None)]
 
 
-def test_replaced_dates_and_deleted_rows_stay_hidden(any_lake):
-    table = any_lake.store("shop.readings", frame([(1, at(day=9)), (2, at()), (3, at(day=11))]), "ts")
-    with link_to(any_lake) as link:
+def test_replaced_dates_and_deleted_rows_stay_hidden(lake):
+    table = lake.store("shop.readings", frame([(1, at(day=9)), (2, at()), (3, at(day=11))]), "ts")
+    with link_to(lake) as link:
         table.replace_days(frame([(4, at())]), [date(2025, 3, 10)])
         link.refresh(table.name)
         assert ids(link.table(table.name)) == [1, 3, 4]
@@ -46,11 +47,11 @@ def test_replaced_dates_and_deleted_rows_stay_hidden(any_lake):
         assert link.table(table.name).columns == ["id", "ts"]
 
 
-def test_the_ends_of_the_calendar_and_its_reform_are_ordinary_dates(spark, any_lake):
+def test_the_ends_of_the_calendar_and_its_reform_are_ordinary_dates(spark, lake):
     texts = ["0001-01-01 00:00:00.000000", "1582-10-10 12:00:00.000000", "9999-12-31 23:59:59.999999"]
     rows = frame([(text,) for text in texts], "text string").withColumn("ts", F.expr("timestamp(text || 'Z')"))
-    table = any_lake.store("shop.readings", rows, "ts")
-    with link_to(any_lake) as link:
+    table = lake.store("shop.readings", rows, "ts")
+    with link_to(lake) as link:
         for stored in (table.read(), link.table(table.name)):
             assert sorted(rows_of(stored.select(utc_text("ts")))) == [(text,) for text in texts]
 
@@ -76,6 +77,64 @@ def test_only_queries_pass(lake):
     assert ids(table.read()) == [1, 2]
 
 
+def test_nothing_that_a_link_creates_accepts_a_write(spark, lake, tmp_path):
+    def relations() -> set[str]:
+        databases = [database.name for database in spark.catalog.listDatabases()]
+        return {".".join([*table.namespace, table.name]) for name in databases for table in spark.catalog.listTables(name)}
+
+    def files() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    lake.store("shop.timed", frame([(1, at())]), "ts", key_column="id")
+    lake.store("shop.plain", frame([(1, at())]))
+    lake.store("shop.empty", frame([]))
+    relations_before, files_before = relations(), files()
+    with link_to(lake):
+        created = relations() - relations_before
+        assert created == {"live_shop.timed", "live_shop.plain", "live_shop.empty"}
+        for name in created:
+            for overwrite in (False, True):
+                with pytest.raises(AnalysisException):
+                    frame([(2, at())]).write.insertInto(name, overwrite)
+                with pytest.raises(AnalysisException):
+                    frame([(2, at())]).write.saveAsTable(name, mode="append")
+    assert files() == files_before
+
+
+@pytest.mark.parametrize(
+    ("query", "days_read"),
+    [
+        ("SELECT id FROM {t} WHERE ts >= :lo AND ts < :hi", 2),
+        ("SELECT id FROM {t} r WHERE :hi <= r.TS AND id > 0", 5),
+        ("SELECT id FROM {t} WHERE ts BETWEEN '2025-03-03 05:00:00Z' AND '2025-03-03 19:00:00Z'", 1),
+        ("SELECT id FROM {t} WHERE ts < :lo UNION ALL SELECT id FROM {t} WHERE ts >= :hi", 7),
+        ("SELECT id FROM {t} WHERE ts > :hi AND ts < :lo", 0),
+        ("SELECT id FROM {t} WHERE ts < :lo OR id = 9", 10),
+        ("SELECT id FROM {t} WHERE ts >= :hi AND id = (SELECT count(*) - 1 FROM {t})", 10),
+        ("SELECT n FROM (SELECT count(*) OVER () AS n, ts FROM {t}) WHERE ts < :lo", 10),
+        ("SELECT readings.id FROM {t} WHERE ts < :lo", 10),
+        ("SELECT length('{t} :lo') AS n FROM {t} WHERE ts < :lo", 2),
+    ],
+)
+def test_a_time_condition_skips_the_folders_that_cannot_matter(spark, lake, query, days_read):
+    lake.store("shop.readings", frame([(0, None), *((day, at(day=day)) for day in range(1, 10))]), "ts")
+    text, bounds = query.format(t="live_shop.readings"), {"lo": at("00:00", day=3), "hi": at("00:00", day=5)}
+    with link_to(lake) as link:
+        answer = link.sql(text, bounds)
+        assert ids(answer) == ids(spark.sql(text, bounds))
+        assert len(answer.inputFiles()) == days_read
+
+
+def test_the_newest_dates_are_read_alone_unless_there_are_too_few(lake):
+    lake.store("shop.readings", frame([(0, None), (1, at(day=1)), (5, at("00:00", day=5)), (9, at(day=9))]), "ts")
+    lake.store("shop.orders", frame([(day, date(2025, 3, day)) for day in (1, 5, 9)], "id int, day date"), "day")
+    with link_to(lake) as link:
+        for name in link.tables():
+            newest = link.newest_days(name, 2)
+            assert ids(newest) == [5, 9] and len(newest.inputFiles()) == 2
+        assert ids(link.newest_days("shop.readings", 4)) == [0, 1, 5, 9]
+
+
 def test_the_link_refreshes_itself_when_due_and_not_sooner(lake):
     table, now = lake.store("shop.readings", frame([(1, at())]), "ts"), 0
     with link_to(lake, refresh_seconds=60, clock=lambda: now) as link:
@@ -106,7 +165,7 @@ def test_racing_readers_see_one_whole_version_each(spark, lake):
 
 
 def test_any_handle_can_drop_the_link_and_the_lake_survives(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path / "the shop's lake"))
+    lake = Lake(spark, str(tmp_path / "the shop's {lake}, [old]"))
     table = lake.store("shop.readings", frame([(1, at())]), "ts")
     assert ids(link_to(lake).attach().table(table.name)) == [1]
     for _ in range(2):

@@ -3,22 +3,23 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
-from unittest.mock import Mock
+from functools import partial
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, ids, txn
 from tests.results import bag_of
-from tidemark import Lake
+from tidemark import Lake, LakeTable
 from tidemark.errors import RefusedError
-from tidemark.functions.joins import find_hot_keys
+from tidemark.lake import Snapshot, Step
 from tidemark.lake.upkeep import compact
-from tidemark.operators.merge import apply_changes, read_with_actions, upsert
-from tidemark.operators.reload import append_missing, reload_recent_days, repair_drift
+from tidemark.operators.history import History
+from tidemark.operators.merge import apply_changes, read_with_actions, stage_merge, upsert
+from tidemark.operators.reload import append_missing, reload_recent_days, remove_vanished, repair_drift
 from tidemark.operators.totals import CUSTOMER_SPEND, DAILY_VOLUME, StoredSummary
 from tidemark.schemas import TRANSACTION
 
@@ -39,14 +40,24 @@ def deliveries(draw) -> list[list[tuple]]:
     return [shuffled[2:], shuffled[:3]]
 
 
+def keyed_table(lake: Lake, rows: list[tuple], keys_per_range: int = 100) -> LakeTable:
+    return lake.store("shop.rows", frame(rows, ROW), "ts", key_column="id", keys_per_range=keys_per_range)
+
+
+def change(table: LakeTable, seq: int, op: str, note: str | None = None, merge=apply_changes) -> list[str]:
+    """Change the row with id 1, and return the notes that the table then holds."""
+    merge(table, frame([(seq, op, 1, at(), note)], CHANGE), ["id"], ["seq"])
+    return ids(table.read().select("note"))
+
+
 def last_change_per_key(parts: list[list[tuple]], ops: str) -> dict:
     changes = sorted((change for part in parts for change in part), key=lambda change: change[0])
     return {row[0]: (op, tuple(row)) for _, op, *row in changes if op in ops and row[0] is not None}
 
 
-@given(stored=stored_rows, parts=deliveries(), unit=st.sampled_from(["day", "month"]))
-def test_upserts_equal_a_row_by_row_merge(spark, tmp_path_factory, stored, parts, unit):
-    table = Lake(spark, str(tmp_path_factory.mktemp("lake")), unit).store("shop.rows", frame(stored, ROW), "ts")
+@given(stored=stored_rows, parts=deliveries(), keys_per_range=st.sampled_from([1, 100]))
+def test_upserts_equal_a_row_by_row_merge(spark, tmp_path_factory, stored, parts, keys_per_range):
+    table = keyed_table(Lake(spark, str(tmp_path_factory.mktemp("lake"))), stored, keys_per_range)
     for part in parts:
         upsert(table, frame(part, CHANGE), ["id"], ["seq"])
     winners = {key: row for key, (_, row) in last_change_per_key(parts, "IUDM").items()}
@@ -54,9 +65,9 @@ def test_upserts_equal_a_row_by_row_merge(spark, tmp_path_factory, stored, parts
     assert bag_of(table.read()) == Counter([winners.get(row[0], row) for row in stored] + inserted)
 
 
-@given(stored=stored_rows, parts=deliveries(), unit=st.sampled_from(["day", "month"]))
-def test_a_feed_equals_its_changes_applied_in_order(spark, tmp_path_factory, stored, parts, unit):
-    table = Lake(spark, str(tmp_path_factory.mktemp("lake")), unit).store("shop.rows", frame(stored, ROW), "ts")
+@given(stored=stored_rows, parts=deliveries(), keys_per_range=st.sampled_from([1, 100]))
+def test_a_feed_equals_its_changes_applied_in_order(spark, tmp_path_factory, stored, parts, keys_per_range):
+    table = keyed_table(Lake(spark, str(tmp_path_factory.mktemp("lake"))), stored, keys_per_range)
     for part in parts:
         apply_changes(table, frame(part, CHANGE), ["id"], ["seq"])
     deciding = last_change_per_key(parts, "IUD")
@@ -64,16 +75,16 @@ def test_a_feed_equals_its_changes_applied_in_order(spark, tmp_path_factory, sto
     assert bag_of(table.read()) == Counter(untouched + [row for op, row in deciding.values() if op != "D"])
 
 
-def test_a_merge_rewrites_only_the_dates_on_which_its_keys_were(any_lake):
+def test_a_merge_rewrites_only_the_dates_on_which_its_keys_were(lake):
     stored = [(1, at(day=8), "moves"), (2, at(day=8), "stays"), (3, at(day=9), "stays")]
-    table = any_lake.store("shop.rows", frame(stored, ROW), "ts")
+    table = lake.store("shop.rows", frame(stored, ROW), "ts")
     before = table.snapshot()
     versions = frame([(1, "U", 1, at(day=9), "moved"), (2, "I", 4, at(day=9), "new")], CHANGE)
     for _ in range(2):
         upsert(table, versions, ["id"], ["seq"])
     after = table.snapshot()
     assert before.without(after).days == {date(2025, 3, 8)}
-    actions = read_with_actions(after).select("id", "merge_action")
+    actions = read_with_actions(table).select("id", "merge_action")
     assert bag_of(actions) == Counter([(1, "updated"), (2, "kept"), (3, "kept"), (4, "inserted")])
 
 
@@ -86,14 +97,102 @@ def test_a_delete_outlasts_compaction_and_yields_only_to_a_newer_change(lake):
         return ids(table.read())
 
     assert apply(5, "D", 1, None, None) == apply(6, "D", 2, None, None) == []
+    assert [apply(number, "I", number, at(), "other") for number in (3, 4)] == [[3], [3, 4]]
     compact(table)
     assert len(table.snapshot().batches) == 1
-    assert apply(4, "U", 1, at(), "older") == []
-    assert apply(7, "I", 1, at(), "newer") == [1]
+    assert apply(4, "U", 1, at(), "older") == [3, 4]
+    assert apply(7, "I", 1, at(), "newer") == [1, 3, 4]
     with pytest.raises(PySparkException, match="required column note"):
         apply(8, "U", 1, at(), None)
 
 
+def test_a_delete_outlasts_a_repair(lake):
+    table = keyed_table(lake, [(1, at(), "deleted"), (2, None, "undated")])
+    change(table, 5, "D")
+    assert repair_drift(table, frame([(2, None, "repaired")], ROW)) == {None}
+    assert change(table, 4, "U", "older") == ["repaired"]
+
+
+def test_an_update_outlasts_a_reload(lake):
+    table = keyed_table(lake, [(1, at(), "first")])
+    change(table, 5, "U", "newer")
+    reload_recent_days(table, frame([(1, at(), "newer")], ROW), days=1, today=at().date())
+    assert change(table, 4, "U", "older") == ["newer"]
+
+
+def test_a_deleted_row_that_is_added_again_stays_one_row(lake):
+    table = keyed_table(lake, [(1, at(), "deleted")])
+    change(table, 5, "D")
+    append_missing(table, frame([(1, at(), "again")], ROW), "id")
+    assert change(table, 6, "U", "updated", merge=upsert) == ["updated"]
+
+
+@settings(max_examples=4)
+@given(
+    stored=stored_rows,
+    source=st.lists(st.tuples(keys, times, st.just("source")), min_size=2, max_size=5),
+    steps=st.permutations(["apply", "apply", "apply", "upsert", "reload", "repair", "catch up", "sweep", "compact"]),
+    changes=st.lists(st.tuples(st.sampled_from("DU"), st.sampled_from([1, 2]), times), min_size=8, max_size=8),
+    order=st.permutations(range(8, 0, -1)),
+)
+def test_any_mixture_of_writers_equals_a_row_by_row_model(spark, tmp_path_factory, stored, source, steps, changes, order):
+    table, truth = keyed_table(Lake(spark, str(tmp_path_factory.mktemp("lake"))), stored, 2), frame(source, ROW)
+    feed = [(seq, *drawn, f"change {seq}") for seq, drawn in zip(order, changes, strict=True)]
+    rows, last_seq = list(stored), Counter()
+    for step in steps:
+        present, in_source = ({row[0] for row in side} | {None} for side in (rows, source))
+        if step in ("apply", "upsert"):
+            delivery, feed = feed[:2], feed[2:]
+            (apply_changes if step == "apply" else upsert)(table, frame(delivery, CHANGE), ["id"], ["seq"])
+            for seq, op, *row in sorted(delivery, key=lambda entry: entry[0]):
+                if seq > last_seq[row[0]]:
+                    others = [other for other in rows if other[0] != row[0]]
+                    copies = int(op != "D") if step == "apply" else max(len(rows) - len(others), 1)
+                    rows, last_seq[row[0]] = others + [tuple(row)] * copies, seq
+        elif step == "reload":
+            reload_recent_days(table, truth, days=1, today=at().date())
+            rows = [row for row in rows if row[1] != at()] + [row for row in source if row[1] == at()]
+        elif step == "repair":
+            repair_drift(table, truth)
+            rows = list(source)
+        elif step == "catch up":
+            append_missing(table, truth, "id")
+            rows += [row for row in source if row[0] not in present]
+        elif step == "sweep":
+            remove_vanished(table, truth, "id")
+            rows = [row for row in rows if row[0] in in_source]
+        else:
+            compact(table)
+        assert bag_of(table.read()) == Counter(rows), step
+
+
+def test_merging_an_old_and_a_new_key_reads_and_rewrites_one_key_range(spark, lake, monkeypatch):
+    rows = spark.range(10_000).selectExpr("id", "timestamp_seconds(id div 5000 * 86400) AS ts", "'old' AS note")
+    table, opened = lake.store("shop.rows", rows, "ts", key_column="id", keys_per_range=500), []
+    read_stored = Snapshot.read_stored
+    monkeypatch.setattr(Snapshot, "read_stored", lambda part: opened.append(part) or read_stored(part))
+    delivery, handed_over = frame([(1, "U", 7, at(), "new"), (2, "I", 10_000, at(), "new")], CHANGE), []
+    staged = stage_merge(table, delivery, ["id"], ["seq"], on_change=lambda *sides: handed_over.extend(map(ids, sides)))
+    assert staged.row_count == 501 and max(read_stored(part).count() for part in opened) == 500
+    assert handed_over == [[7, 10_000], [7]]
+
+
+@settings(max_examples=3)
+@given(parts=deliveries())
+def test_a_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path_factory, parts):
+    columns = History.schema(frame([], CHANGE).select("seq", "id", "note").schema)
+    table = Lake(spark, str(tmp_path_factory.mktemp("lake"))).create_table("shop.states", columns, "valid_from", key_column="id", keys_per_range=2)
+    for part in parts:
+        History(table, ["id"], "seq", "ts").apply(frame(part, CHANGE))
+    changes = sorted({entry for part in parts for entry in part if entry[1] != "M" and entry[2] is not None})
+    expected = [
+        (seq, key, note, moment, *next(((end[3], end[1]) for end in changes if end[2] == key and end[0] > seq), (None, None)))
+        for seq, op, key, moment, note in changes
+        if op != "D"
+    ]
+    assert bag_of(table.read()) == Counter(expected)
+
+
 def test_keys_may_have_several_columns_of_any_type(lake):
     table = lake.store("shop.rows", frame([(1, None, "a"), (1, None, "b"), (1, None, None)], ROW))
     upsert(table, frame([(1, "U", 1, at(), "a"), (2, "U", 1, at(), None)], CHANGE), ["note", "id"], ["seq"])
@@ -109,13 +208,12 @@ def test_orders_that_cannot_be_compared_are_refused(lake):
 
 @pytest.mark.parametrize(("merge", "copies_of_hot_key"), [(upsert, 40_000), (apply_changes, 1)])
 @pytest.mark.parametrize("broadcast_limit", ["100m", "100k"])
-def test_hot_keys_are_split_off_only_for_a_delivery_too_large_to_broadcast(
-    spark, tmp_path, monkeypatch, merge, copies_of_hot_key, broadcast_limit
+def test_a_hot_key_is_merged_into_the_same_files_whether_or_not_the_delivery_is_broadcast(
+    spark, tmp_path, merge, copies_of_hot_key, broadcast_limit
 ):
     spark = spark.newSession()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    lake, search = Lake(spark, str(tmp_path)), Mock(wraps=find_hot_keys)
-    monkeypatch.setattr("tidemark.operators.merge.find_hot_keys", search)
+    lake = Lake(spark, str(tmp_path))
     # A third of the rows have the key 0, a third have none, and the rest have the keys 2, 5, 8 and so on.
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 2 THEN id END").alias("id")
     stored = spark.range(120_000).select(key, F.lit(at()).alias("ts"), F.lit("old").alias("note"))
@@ -125,12 +223,12 @@ def test_hot_keys_are_split_off_only_for_a_delivery_too_large_to_broadcast(
     counts = table.read().groupBy("note", F.col("id") == 0).count()
     expected = [("new", True, copies_of_hot_key), ("new", False, 59_999), ("old", False, 20_000), ("old", None, 40_000)]
     assert bag_of(counts) == Counter(expected)
-    assert search.called == (broadcast_limit == "100k")
+    assert len(table.read().inputFiles()) == 2
 
 
-def test_a_rolling_reload_touches_only_its_dates(any_lake):
+def test_a_rolling_reload_touches_only_its_dates(lake):
     stored = [(1, at("23:59:59.999999", day=8)), (2, at("00:00", day=9)), (3, at()), (4, at(day=11)), (5, None)]
-    table = any_lake.store("shop.readings", frame(stored), "ts")
+    table = lake.store("shop.readings", frame(stored), "ts")
     source = frame([(10, at(day=8)), (30, at("23:59:59.999999")), (30, at()), (40, at("00:00", day=11))])
     for _ in range(2):
         reload_recent_days(table, source, days=2, today=date(2025, 3, 10))
@@ -169,16 +267,16 @@ def test_a_catch_up_appends_missing_keys_once(lake):
 def test_summaries_follow_merges_by_correcting_only_the_groups_touched(lake):
     stored = [txn(1, "5.00", txn_ts=at(day=8), customer_id=8), txn(2, "2.00"), txn(3, None), txn(4, customer_id=4)]
     table = lake.store("shop.txns", frame(stored, TRANSACTION), "txn_ts")
-    by_day = StoredSummary.create(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
-    by_customer = StoredSummary.create(lake, "shop.by_customer", CUSTOMER_SPEND, TRANSACTION)
-    for summary in (by_day, by_customer):
-        summary.follow(table)
-    before = by_customer.table.snapshot()
+    by_day = StoredSummary.of(lake, "shop.by_day", DAILY_VOLUME, table.read())
+    by_customer = StoredSummary.of(lake, "shop.by_customer", CUSTOMER_SPEND, table.read())
+    before, step = by_customer.table.snapshot(), Step("merge", 1)
 
     moved = [txn(number, usd, txn_ts=at(day=11), customer_id=2) for number, usd in ((1, "3.00"), (2, "-3.00"))]
-    upsert(table, frame(moved, TRANSACTION), ["txn_id"], ["txn_ts"])
-    for summary in (by_day, by_customer, by_customer):
-        summary.follow(table)
+    merge = table, frame(moved, TRANSACTION), ["txn_id"], ["txn_ts"]
+    # The first attempts stop short of their commit.
+    for summary in (by_day, by_customer):
+        stage_merge(*merge, on_change=partial(summary.update, step=step))
+    upsert(*merge, step, on_change=partial(by_customer.update, step=step))
 
     assert set(bag_of(by_day.read())) == {(date(2025, 3, 10), 2, Decimal(1)), (date(2025, 3, 11), 2, Decimal(0))}
     assert set(bag_of(by_customer.read())) == {(1, 1, None), (2, 2, Decimal(0)), (4, 1, Decimal(1))}
@@ -187,10 +285,8 @@ def test_summaries_follow_merges_by_correcting_only_the_groups_touched(lake):
 
 def test_folding_a_summary_keeps_its_totals_and_its_place(lake, monkeypatch):
     monkeypatch.setattr("tidemark.operators.totals.FOLD_AFTER_UPDATES", 2)
-    table = lake.create_table("shop.txns", TRANSACTION, "txn_ts")
-    summary = StoredSummary.create(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
-    for _ in range(4):
-        table.append(frame([txn()], TRANSACTION))
-        StoredSummary(lake.table("shop.by_day"), DAILY_VOLUME).follow(table)
+    for number in (1, 2, 3, 3, 4):
+        summary = StoredSummary.open(lake, "shop.by_day", DAILY_VOLUME, TRANSACTION)
+        summary.update(frame([txn()], TRANSACTION), step=Step("appends", number))
     assert set(bag_of(summary.read())) == {(date(2025, 3, 10), 4, Decimal(4))}
     assert summary.table.read().count() == 2

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import READING, GrowingFolder, at, ids, txn
-from tests.results import bag_of
-from tidemark import LakeTable, Link, Sync, TimeWindows
+from tests.results import bag_of, rows_of
+from tidemark import Lake, LakeTable, Link, Sync, TimeWindows
 from tidemark.functions.times import MINUTE
 from tidemark.operators.totals import StoredSummary
 from tidemark.schemas import INSERT_REQUEST, RECORDED_TRANSACTION, REQUIRED_TRANSACTION, TRANSACTION
 from tidemark.streaming import reports, tables
+from tidemark.streaming.landing import follow_folder
 from tidemark.streaming.runner import Schedule, arriving_files
 from tidemark.streaming.ticks import keep_refreshed, keep_running
 
@@ -66,6 +67,24 @@ def test_a_new_checkpoint_is_a_new_writer(lake, feed):
     assert ids(table.read()) == [1, 2]
 
 
+def test_separate_calls_append_only_new_files_until_the_table_is_replaced(spark, lake, tmp_path, fail_after_next_commit):
+    landing = GrowingFolder(tmp_path / "landing")
+
+    def call() -> list[tuple]:
+        table = follow_folder(Lake(spark, lake.location), landing.path, "shop.readings", READING, "ts", call_column="call")
+        return sorted(rows_of(table.read().drop("ts")))
+
+    landing.add((1, at()), (1, at()))
+    assert call() == call() == [(1, 1), (1, 1)]
+    landing.add((2, None))
+    fail_after_next_commit()
+    with pytest.raises(StreamingQueryException):
+        call()
+    assert call() == [(1, 1), (1, 1), (2, 3)]
+    lake.table("shop.readings").drop()
+    assert call() == [(1, 1), (1, 1), (2, 1)]
+
+
 def test_a_failure_between_table_and_quarantine_doubles_nothing(lake, feed, fail_after_next_commit):
     table = lake.create_table("shop.txns", REQUIRED_TRANSACTION, "txn_ts")
     quarantine = lake.create_table("shop.quarantine", tables.QUARANTINED_ROW)
@@ -110,7 +129,8 @@ def test_a_repeated_batch_is_counted_once_in_stream_state(lake, feed, fail_after
 
 def test_a_merchant_returns_to_the_top_with_its_whole_history(lake, feed):
     ranking = lake.create_table("reports.top", reports.MERCHANT_RANKING)
-    deliver = feed(TRANSACTION, reports.publish_top_merchants, ranking, count=1)
+    totals = StoredSummary.open(lake, "reports.totals", reports.MERCHANT_TOTALS, TRANSACTION)
+    deliver = feed(TRANSACTION, reports.publish_top_merchants, totals, ranking, count=1)
     deliver(txn(usd="5.00", merchant="a"), txn(usd="9.00", merchant="b"))
     assert set(bag_of(ranking.read())) == {("b", 1, 1, Decimal(9))}
     deliver(txn(usd="-4.00", merchant="b"))
@@ -119,7 +139,7 @@ def test_a_merchant_returns_to_the_top_with_its_whole_history(lake, feed):
 
 def test_a_window_closes_by_commit_time_whatever_the_order_of_arrival(lake, feed):
     summary = reports.closed_windows(MINUTE, lateness=2 * MINUTE)
-    totals = StoredSummary.create(lake, "reports.minutes", summary, RECORDED_TRANSACTION)
+    totals = StoredSummary.open(lake, "reports.minutes", summary, RECORDED_TRANSACTION)
     deliver = feed(RECORDED_TRANSACTION, reports.summarize_stream, totals)
     deliver((*txn(), at(), at("12:02:59.999999")))
     assert totals.read().isEmpty()

@@ -1,5 +1,6 @@
 """Syncs deliver each closed range exactly once, wherever they are interrupted."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -14,11 +15,13 @@ from tests.results import bag_of, rows_of
 from tidemark import (
     CatalogSource,
     FunctionCommand,
+    InCatalog,
     Lake,
     LakeSource,
     Link,
     MergeOn,
     ParquetSource,
+    RecentDays,
     RecordedSource,
     RisingSequence,
     SqlCommand,
@@ -30,8 +33,9 @@ from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.times import to_micros
 from tidemark.operators.monitoring import coverage_faults, find_runs, sync_health, sync_status
 from tidemark.plans.syncs.commands import POSTED_WITH_CUSTOMER
-from tidemark.storage import Journal
+from tidemark.storage import Record
 from tidemark.sync.audit import SyncAudit
+from tidemark.sync.catalog_table import CatalogTable
 from tidemark.sync.chunks import run_in_chunks
 from tidemark.sync.teardown import tear_down
 
@@ -130,14 +134,14 @@ def test_a_run_that_stops_at_any_record_is_finished_exactly_once(
 ):
     readings.add((1, at("10:00")), (2, at("10:01")), (3, at("10:02")))
     target = syncs.declare(copy_of(readings.source), at("10:01"))
-    write, calls = Journal.write, count()
+    write, calls = Record.write, count()
 
-    def failing_write(journal, number, record):
+    def failing_write(record, content):
         if next(calls) == records_written:
             raise failure
-        write(journal, number, record)
+        write(record, content)
 
-    monkeypatch.setattr(Journal, "write", failing_write)
+    monkeypatch.setattr(Record, "write", failing_write)
     with pytest.raises(failure):
         syncs.run("copy", at("10:02"))
     assert ids(target.read()) == ([1, 2] if records_written == 2 else [1])
@@ -194,11 +198,78 @@ def test_a_merging_sync_follows_updates(syncs, readings):
     assert bag_of(target.read()) == {(1, at(day=9)): 1, (2, at(day=8)): 1}
 
 
+@pytest.mark.parametrize(("lateness", "caught"), [(0, []), ("1 minute", [(3, 4)])])
+def test_a_merging_sync_gets_rows_that_tie_with_its_cursor_or_lag_a_little(syncs, tmp_path, lateness, caught):
+    versions = GrowingFolder(tmp_path / "versions", f"{READING}, seq int")
+    versions.add((1, at("10:00"), 1))
+    cursor, merge = RisingSequence("ts", lateness=lateness), MergeOn(("id",), ("ts", "seq"))
+    target = syncs.declare(copy_of(versions.source, cursor=cursor, merge=merge))
+    versions.add((1, at("10:00"), 2), (2, at("10:00"), 3), (3, at("09:59"), 4), (4, at("09:58:59.999999"), 5))
+    syncs.run("copy")
+    assert sorted(rows_of(target.read().drop("ts"))) == [(1, 2), (2, 3), *caught]
+    assert syncs.run("copy").rows_written == 0
+
+
+def test_a_declared_reload_clears_emptied_dates_and_skips_none_after_a_pause(syncs, readings):
+    target = syncs.lake.store("shop.copy", frame([(day, at(day=day)) for day in (1, 2, 3)]), "ts")
+    syncs.declare(copy_of(readings.source, cursor=RecentDays("ts", days=2)), at(day=3))
+    assert ids(target.read()) == [1]
+    readings.add(*((10 * day, at(day=day)) for day in (2, 3, 5, 9)))
+    for _ in range(2):
+        syncs.run_all(at(day=9))
+    assert ids(target.read()) == [1, 30, 50, 90]
+    assert find_runs(syncs.control.runs(), "reload").count() == 3
+
+
+@pytest.mark.parametrize("stopping_in", ["commit", "_register", None])
+def test_a_catalog_table_gets_each_row_once_wherever_a_run_stops(spark, syncs, readings, monkeypatch, stopping_in):
+    readings.add((1, at("10:00")), (2, at("10:01")), (2, at("10:01")), (3, at(day=11)))
+    target = syncs.declare(copy_of(readings.source, target=InCatalog("plain_readings")), at("10:01"))
+    staged = syncs.stage("copy", at("10:02"))
+    with monkeypatch.context() as patch:
+        if stopping_in:
+            patch.setattr(CatalogTable, stopping_in, lambda *_: None)
+        target.commit(staged.write, staged.state.step)
+    Syncs(Lake(spark, syncs.lake.location)).run("copy")
+
+    table = spark.newSession().table("plain_readings")
+    location = table.inputFiles()[0].partition("/sync_run=")[0]
+    assert ids(table) == ids(spark.read.option("recursiveFileLookup", True).parquet(location)) == [1, 2, 2, 3]
+    assert syncs.control.runs().agg(F.sum("rows_written")).first()[0] == 4
+    spark.sql("DROP TABLE plain_readings")
+
+
+def test_the_whole_run_log_is_read_from_few_files(syncs, readings, tmp_path):
+    syncs.declare(copy_of(readings.source), backfill=False)
+    state = syncs.control.load("copy")
+    for _ in range(650):
+        started = state.starting(0, 0)
+        state = syncs.control.save(replace(started, run=replace(started.run, status="succeeded", rows_written=2)))
+    assert ids(syncs.control.runs().select("run_no")) == list(range(1, 651))
+    health = sync_health(syncs.control.registry(), syncs.control.progress(), syncs.control.runs()).first()
+    assert (health.runs, health.rows_written) == (650, 1300)
+    assert len(list((tmp_path / "lake/_syncs/copy").iterdir())) == 7
+
+
+def test_runs_compact_their_target_now_and_then(syncs, readings, monkeypatch):
+    monkeypatch.setattr("tidemark.lake.upkeep.COMMITS_PER_COMPACTION", 5)
+    readings.add(*((minute, at(f"10:0{minute}")) for minute in range(5)))
+    target = syncs.declare(copy_of(readings.source), backfill=False)
+    for minute, files in enumerate([1, 2, 3, 1, 2], start=1):
+        syncs.run("copy", at(f"10:0{minute}"))
+        assert (ids(target.read()), len(target.read().inputFiles())) == (list(range(minute)), files)
+
+
+def test_braces_that_name_no_table_are_left_alone(spark):
+    command = SqlCommand("SELECT '{source} :lo' AS text, 'abc' RLIKE '^[a-z]{3}$' AS matches, :hi FROM {source}")
+    assert rows_of(command.apply(frame([(1, at())]), 5, 6)) == [("{source} :lo", True, 6)]
+
+
 def test_commands_get_each_range_with_its_bounds(syncs, readings):
     # The session's zone repeats the hour in which these times fall.
     first, second, third = (at(clock, day=2, month=11) for clock in ("03:45", "04:45", "05:15"))
     readings.add((1, first), (2, first), (3, second))
-    sql = SqlCommand("SELECT timestamp(:lo) AS lo, timestamp(:hi) AS hi, count(*) AS rows FROM {source}")
+    sql = SqlCommand("SELECT :lo AS lo, :hi AS hi, count(*) AS rows FROM {source}")
     for name, command in {"by_sql": sql, "by_function": FunctionCommand.of(count_per_range)}.items():
         target = syncs.declare(copy_of(readings.source, name, command=command), second)
         syncs.run(name, third)
@@ -241,6 +312,10 @@ def test_a_definition_survives_being_stored(syncs, readings):
         lambda: FunctionCommand.of(lambda rows, lo, hi: rows),
         lambda: RecordedSource(ParquetSource("somewhere"), "guess"),
         lambda: copy_of(ParquetSource("somewhere"), "../elsewhere"),
+        lambda: copy_of(ParquetSource("somewhere"), cursor=RisingSequence("ts", lateness="1 second")),
+        lambda: copy_of(ParquetSource("somewhere"), cursor=RecentDays("ts"), target=InCatalog("readings")),
+        lambda: copy_of(ParquetSource("somewhere"), cursor=RecentDays("ts"), merge=MergeOn(("id",), ("ts",))),
+        lambda: RecentDays("ts", days=0),
     ],
 )
 def test_unusable_settings_are_refused(make):
@@ -280,7 +355,7 @@ def test_a_sync_does_not_go_on_into_a_replaced_target(syncs, readings):
     with pytest.raises(RefusedError, match="was replaced"):
         syncs.run("copy", at("10:02"))
     assert emptied.read().isEmpty()
-    assert rows_of(syncs.control.runs(recent=1).select("run_no", "status")) == [(2, "failed")]
+    assert rows_of(syncs.control.runs().orderBy("run_id").select("status")) == [("succeeded",), ("failed",)]
 
 
 def test_one_failing_sync_does_not_stop_the_others(spark, syncs, readings):

@@ -3,18 +3,30 @@
 from tidemark.lake import Lake, LakeTable, Link
 from tidemark.session import build_session
 from tidemark.sources import CatalogSource, DatabaseSource, LakeSource, ParquetSource, RecordedSource
-from tidemark.sync import FunctionCommand, MergeOn, RisingSequence, SqlCommand, Sync, Syncs, TimeWindows
+from tidemark.sync import (
+    FunctionCommand,
+    InCatalog,
+    MergeOn,
+    RecentDays,
+    RisingSequence,
+    SqlCommand,
+    Sync,
+    Syncs,
+    TimeWindows,
+)
 
 __all__ = [
     "CatalogSource",
     "DatabaseSource",
     "FunctionCommand",
+    "InCatalog",
     "Lake",
     "LakeSource",
     "LakeTable",
     "Link",
     "MergeOn",
     "ParquetSource",
+    "RecentDays",
     "RecordedSource",
     "RisingSequence",
     "SqlCommand",

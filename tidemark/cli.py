@@ -12,13 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tidemark.errors import RefusedError, TidemarkError
-from tidemark.functions.times import parse_interval
 from tidemark.lake import Lake, Link
 from tidemark.lake.upkeep import compact
 from tidemark.operators.monitoring import find_runs, sync_health
 from tidemark.plans import JOBS
+from tidemark.plans.streams.feeding import Landing
 from tidemark.session import build_session
 from tidemark.settings import from_record
+from tidemark.streaming.landing import follow_folder
 from tidemark.streaming.ticks import keep_running
 from tidemark.sync import Syncs
 from tidemark.sync.audit import SyncAudit
@@ -45,16 +46,20 @@ def _list_jobs(args: Namespace) -> None:
 def _run_job(args: Namespace) -> None:
     """Run a ready-made job on a folder of input tables."""
     job = JOBS[args.name]
-    if args.lake and "lake_dir" not in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if args.lake and "lake_dir" not in parameters:
         raise RefusedError(f"{args.name} keeps nothing in a lake")
+    if (args.landing or args.every) and not (args.landing and args.lake and "landing" in parameters):
+        raise RefusedError("--landing needs --lake and a streaming job, and --every needs --landing")
     options = {"lake_dir": args.lake} if args.lake else {}
+    options |= {"landing": Landing(args.landing, args.every)} if args.landing else {}
     _deliver(job(build_session(), args.input_dir, **options), args)
 
 
 def _declare(args: Namespace) -> None:
     """Declare a sync from a JSON file and backfill its target."""
     sync = from_record(json.loads(args.definition.read_text(encoding="utf-8")))
-    Syncs(Lake(build_session(), args.lake, args.partition_unit)).declare(sync, args.as_of)
+    _syncs(args).declare(sync, args.as_of)
 
 
 def _run(args: Namespace) -> None:
@@ -70,17 +75,23 @@ def _tick(args: Namespace) -> None:
     keep_running(_syncs(args), args.every).awaitTermination()
 
 
+def _follow(args: Namespace) -> None:
+    """Append the new Parquet files of a landing folder to a table, once or at an interval."""
+    lake = Lake(build_session(), args.lake)
+    follow_folder(lake, args.landing, args.table, args.schema, args.time_column, every=args.every)
+
+
 def _status(args: Namespace) -> None:
     """Show every sync's definition, mark and run outcomes."""
     control = _syncs(args).control
     registry, progress = control.registry(), control.progress()
-    health = sync_health(registry, progress, control.runs(args.recent))
+    health = sync_health(registry, progress, control.runs())
     _deliver(registry.join(progress, "sync_name", "left").join(health, "sync_name").orderBy("sync_name"), args)
 
 
 def _runs(args: Namespace) -> None:
     """Show past runs, newest first."""
-    _deliver(find_runs(_syncs(args).control.runs(args.recent), args.containing), args)
+    _deliver(find_runs(_syncs(args).control.runs(), args.containing), args)
 
 
 def _check(args: Namespace) -> None:
@@ -105,12 +116,6 @@ def _compact(args: Namespace) -> None:
     compact(Lake(build_session(), args.lake).table(args.table))
 
 
-def _unused(args: Namespace) -> None:
-    """List the folders that a table has not needed for a while. Nothing is deleted."""
-    table = Lake(build_session(), args.lake).table(args.table)
-    print(*table.unused_folders(args.retention), sep="\n")
-
-
 def _query(args: Namespace) -> None:
     """Run a read-only query, in which the lake's schema.table is named <link>_schema.table."""
     with Link(build_session(), args.lake, args.link) as link:
@@ -133,8 +138,6 @@ def _parser() -> ArgumentParser:
     in_lake.add_argument("lake", help="the lake's location")
     timed = ArgumentParser(add_help=False)
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="the run's ISO time (default: now)")
-    from_log = ArgumentParser(add_help=False)
-    from_log.add_argument("--recent", type=int, default=500, help="runs to read of each sync (default: 500)")
     audited = ArgumentParser(add_help=False)
     audited.add_argument("name")
     audited.add_argument("--since", type=datetime.fromisoformat, help="leave out rows before this ISO time")
@@ -155,22 +158,26 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("input_dir")
     job.add_argument("--lake", help="keep the job's tables here instead of in a scratch lake")
+    job.add_argument("--landing", help="stream the files that arrive in this folder instead of the input table")
+    job.add_argument("--every", help="keep streaming at this interval, such as '1 minute'")
     declare = command("declare", _declare, in_lake, timed)
     declare.add_argument("definition", type=Path)
-    declare.add_argument("--partition-unit", choices=("day", "month"), default="day", help="of a new target")
     command("run", _run, in_lake, timed).add_argument("name", nargs="?")
     command("tick", _tick, in_lake).add_argument("--every", default="1 minute")
-    command("status", _status, in_lake, from_log, with_result)
-    runs = command("runs", _runs, in_lake, from_log, with_result)
+    follow = command("follow", _follow, in_lake)
+    follow.add_argument("landing")
+    follow.add_argument("table")
+    follow.add_argument("schema", help="the columns to read, such as 'id bigint, ts timestamp'")
+    follow.add_argument("--time-column", help="what a new table is partitioned by")
+    follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command("status", _status, in_lake, with_result)
+    runs = command("runs", _runs, in_lake, with_result)
     runs.add_argument("--containing", default="", help="a piece of the command text")
     check = command("check", _check, in_lake, audited, with_result)
     check.add_argument("--rows", action="store_true", help="list the rows that differ")
     command("repair", _repair, in_lake, audited)
     command("drop", _drop, in_lake).add_argument("name")
     command("compact", _compact, in_lake).add_argument("table")
-    unused = command("unused", _unused, in_lake)
-    unused.add_argument("table")
-    unused.add_argument("--retention", type=parse_interval, default="7 days", help="(default: 7 days)")
     query = command("query", _query, in_lake, with_result)
     query.add_argument("sql")
     query.add_argument("--link", default="lake", help="the name of the temporary link (default: lake)")

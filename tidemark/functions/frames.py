@@ -34,11 +34,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def conform(rows: DataFrame, schema: StructType, checked: Column | bool = True) -> DataFrame:
-    """Pick the schema's columns by name and cast them.
-
-    A null in a required column fails the job, in the rows for which ``checked`` holds.
-    """
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Pick the schema's columns by name and cast them. A null in a required column fails the job."""
     types = {field.name: field.dataType for field in rows.schema}
 
     def fitted(field: StructField) -> Column | str:
@@ -47,7 +44,7 @@ def conform(rows: DataFrame, schema: StructType, checked: Column | bool = True)
         value = F.col(quoted(field.name)).cast(field.dataType)
         if not field.nullable:
             refusal = F.raise_error(f"required column {field.name} is null")
-            value = F.when(value.isNull() & checked, refusal).otherwise(value)
+            value = F.when(value.isNull(), refusal).otherwise(value)
         return value.alias(field.name)
 
     return rows.select(*map(fitted, schema))

@@ -13,14 +13,6 @@ HOT_KEY_SHARE = 0.005
 HOT_KEY_ROWS = 10_000
 
 
-def is_small_enough_to_broadcast(filled_cache: DataFrame) -> bool:
-    """Whether a cached DataFrame's measured size is well within the session's limit for a broadcast."""
-    limit = filled_cache.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    # A new plan, since one that was made before the cache was filled holds only a guess.
-    size = filled_cache.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= limit / 2
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, the null key among them. Only the key columns are read, and no row is shuffled."""
     frequent = frequent_values(rows, F.xxhash64(*keys), HOT_KEY_SHARE)

@@ -15,6 +15,12 @@ def with_max_before(
     return _with_running(rows, name, value, order, groups, F.max, F.greatest)
 
 
+def with_min_after(rows: DataFrame, name: str, value: str, order: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the smallest ``value`` among the group's later rows by an integer column, null in its last row."""
+    backwards = rows.withColumn("_backwards", F.bitwise_not(order))
+    return _with_running(backwards, name, value, ["_backwards"], groups, F.min, F.least).drop("_backwards")
+
+
 def with_sum_before(
     rows: DataFrame, name: str, value: str, order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 # 2**15 registers: at most 32 kB per sketch, with a standard error of 0.6%.
 _REGISTER_BITS = 15
 _BRANCHES = 512
+_LARGEST_QUANTILE_SKETCH = 65535
 
 
 def branch() -> Column:
@@ -42,7 +43,8 @@ def quantiles_by(rows: DataFrame, group: str, column: str, shares: Sequence[floa
     Each quantile is one of the values, provided they have at most 15 digits. The sketch is sized so that
     ``rank_error`` is twice what it stays within 99 times in 100.
     """
-    size = min(ceil(5 / rank_error), 65535)
+    if (size := ceil(5 / rank_error)) > _LARGEST_QUANTILE_SKETCH:
+        raise ValueError(f"no sketch is large enough for a rank error below {5 / _LARGEST_QUANTILE_SKETCH:.2g}")
     branches = (
         rows.where(F.isnotnull(column))
         .groupBy(group, branch())

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
+from tidemark.functions.frames import quoted
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -123,11 +125,16 @@ def with_utc_instants(rows: DataFrame) -> DataFrame:
     )
 
 
+def unbroken_runs(days: Collection[Day]) -> list[tuple[date, date]]:
+    """The first and last date of each run of consecutive dates. The null date is left out."""
+    dates = sorted(set(filter(None, days)))
+    runs = ([day for _, day in run] for _, run in groupby(enumerate(dates), lambda at: at[1].toordinal() - at[0]))
+    return [(run[0], run[-1]) for run in runs]
+
+
 def days_to_spans(days: Collection[Day]) -> list[str | None]:
     """Dates in short form: each unbroken run as ``first/last``, and the null date as None."""
-    dates = sorted(filter(None, days))
-    runs = ([day for _, day in run] for _, run in groupby(enumerate(dates), lambda at: at[1].toordinal() - at[0]))
-    return [f"{run[0]}/{run[-1]}" for run in runs] + [None] * (None in days)
+    return [f"{first}/{last}" for first, last in unbroken_runs(days)] + [None] * (None in days)
 
 
 def spans_to_days(spans: Collection[str | None]) -> frozenset[Day]:
@@ -139,27 +146,22 @@ def spans_to_days(spans: Collection[str | None]) -> frozenset[Day]:
     return frozenset(days)
 
 
-def among_days_sql(column: str, days: Collection[Day]) -> str:
-    """An SQL condition, never null, that a date column is one of ``days``."""
-    undated = None in days
-    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, days)))
-    if dates:
-        return f"coalesce({column} IN ({dates}), {undated})"
-    return f"({column} IS NULL)" if undated else "FALSE"
+def among_days_sql(column: str, days: Collection[Day], holds_instants: bool = False) -> str:
+    """An SQL condition that a column falls on one of ``days``.
 
+    Each unbroken run is stated on the bare column, so that folders, files and databases can skip the dates between.
+    """
 
-def rows_on_days(rows: DataFrame, time_column: str, days: Collection[Day]) -> DataFrame:
-    """The rows whose time falls on one of ``days``.
+    def constant(day: date, clock: time) -> str:
+        return f"timestamp_micros({to_micros(datetime.combine(day, clock))})" if holds_instants else f"DATE '{day}'"
 
-    The span from the first to the last date is also stated on the bare column, so that files and
-    databases can skip what lies outside it.
-    """
-    moment = F.col(time_column)
-    span = moment.isNull() if None in days else F.lit(False)
-    if dates := sorted(filter(None, days)):
-        first, last = dates[0], dates[-1]
-        if rows.schema[time_column].dataType != DateType():
-            first, last = instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
-        span |= moment.between(first, last)
-    dated = rows.where(span).withColumn("_day", day_of(rows.schema, time_column))
-    return dated.where(among_days_sql("_day", days)).drop("_day")
+    spans = [
+        f"{column} >= {constant(first, time.min)} AND {column} <= {constant(last, time.max)}"
+        for first, last in unbroken_runs(days)
+    ]
+    return f"({' OR '.join(spans + [f'{column} IS NULL'] * (None in days)) or 'FALSE'})"
+
+
+def rows_on_days(rows: DataFrame, time_column: str, days: Collection[Day]) -> DataFrame:
+    """The rows whose time falls on one of ``days``."""
+    return rows.where(among_days_sql(quoted(time_column), days, rows.schema[time_column].dataType != DateType()))

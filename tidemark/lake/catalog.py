@@ -5,27 +5,24 @@ from pyspark.sql.types import StructType
 
 from tidemark.errors import RefusedError
 from tidemark.functions.frames import as_schema
-from tidemark.lake.layout import Layout, PartitionUnit
+from tidemark.lake.layout import KEYS_PER_RANGE, Layout
 from tidemark.lake.table import LakeTable
-from tidemark.storage import Journal, Storage, is_plain_name, plain_name
+from tidemark.storage import Record, Storage, is_plain_name, plain_name
 
 
 class Lake:
     """The tables under ``location``, named ``schema.table``.
 
-    Everything about them is kept under that location, so any session can open the lake from the
-    path alone. ``partition_unit`` applies to tables created through this object: ``'day'`` suits
-    large tables, while ``'month'`` spares small ones hundreds of tiny files.
+    Everything about them is kept under that location, so any session can open the lake from the path alone.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_unit: PartitionUnit = "day"):
+    def __init__(self, spark: SparkSession, location: str):
         # Spark's default timestamp encoding has no min/max statistics, so no time range could be
         # skipped. It cannot be chosen per write, and is the one setting that the library leaves changed.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.spark = spark
         self.storage = Storage(spark, location)
         self.location = self.storage.qualified(location)
-        self.partition_unit = partition_unit
 
     def table(self, name: str) -> LakeTable:
         """A handle on a table, whether or not it exists."""
@@ -41,27 +38,35 @@ class Lake:
         schema: StructType | str,
         time_column: str | None = None,
         *,
+        key_column: str | None = None,
+        keys_per_range: int = KEYS_PER_RANGE,
         rows: DataFrame | None = None,
         replace: bool = False,
     ) -> LakeTable:
-        """Create a table, empty or from ``rows``. Columns declared ``NOT NULL`` are required."""
+        """Create a table, empty or from ``rows``. Columns declared ``NOT NULL`` are required.
+
+        It gets a folder for each date of ``time_column``. If rows will be merged into it, name their ``key_column``.
+        """
         table = self.table(name)
         if not replace and table.exists():
             raise RefusedError(f"table {table.name} exists already")
-        layout = Layout(as_schema(schema), time_column, self.partition_unit)
+        layout = Layout(as_schema(schema), time_column, key_column, keys_per_range)
         self.create_schema(table.name.partition(".")[0])
         table.define(layout, rows)
         return table
 
-    def create_shadow(
-        self, name: str, source: DataFrame, time_column: str | None = None, *, replace: bool = False
-    ) -> LakeTable:
+    def open_table(self, name: str, schema: StructType | str, time_column: str | None = None, **options) -> LakeTable:
+        """The table of this name, which is created as by :meth:`create_table` if it is absent."""
+        table = self.table(name)
+        return table if table.exists() else self.create_table(name, schema, time_column, **options)
+
+    def create_shadow(self, name: str, source: DataFrame, time_column: str | None = None, **options) -> LakeTable:
         """Create an empty table with the columns of ``source`` and none of its constraints."""
-        return self.create_table(name, source.schema.toNullable(), time_column, replace=replace)
+        return self.create_table(name, source.schema.toNullable(), time_column, **options)
 
-    def store(self, name: str, rows: DataFrame, time_column: str | None = None) -> LakeTable:
+    def store(self, name: str, rows: DataFrame, time_column: str | None = None, **options) -> LakeTable:
         """Keep ``rows`` as a table without constraints, replacing any earlier table of that name."""
-        return self.create_table(name, rows.schema.toNullable(), time_column, rows=rows, replace=True)
+        return self.create_shadow(name, rows, time_column, rows=rows, replace=True, **options)
 
     def tables(self, schema: str | None = None) -> list[LakeTable]:
         """The tables of one schema, or of all, found by listing the location."""
@@ -76,8 +81,7 @@ class Lake:
         return [name for name in self._named_folders(self.location) if self.has_schema(name)]
 
     def has_schema(self, name: str) -> bool:
-        journal = self._schema_journal(name)
-        return journal.read(journal.last_number()).get("exists", False)
+        return self._schema_record(name).read().get("exists", False)
 
     def create_schema(self, name: str) -> None:
         """Create a schema if it is absent."""
@@ -94,11 +98,10 @@ class Lake:
 
     def _set_schema_exists(self, name: str, exists: bool) -> None:
         if self.has_schema(name) != exists:
-            journal = self._schema_journal(name)
-            journal.write(journal.last_number() + 1, {"exists": exists})
+            self._schema_record(name).write({"exists": exists})
 
-    def _schema_journal(self, name: str) -> Journal:
-        return Journal(self.storage, f"{self.location}/{plain_name(name)}/_schema")
+    def _schema_record(self, name: str) -> Record:
+        return Record(self.storage, f"{self.location}/{plain_name(name)}/_schema.json")
 
     def _named_folders(self, path: str) -> list[str]:
         return list(filter(is_plain_name, self.storage.folders(path)))

@@ -1,40 +1,36 @@
 """How a table's rows are arranged in Parquet folders.
 
-    <table>/data/lake_batch=<name>/lake_period=<date>/part-*.parquet
+    <table>/data/lake_batch=<name>/lake_write=<number>/lake_day=<date>[/lake_bucket=<number>]/part-*.parquet
 
-Every write makes a new batch folder, split by day or month and sorted by time, so a time range
-is read from few folders and few pages. Files are never changed once written.
+Every write makes a new folder, split by date and sorted by time, so a time range is read from few folders and few
+pages. A table whose rows change is split by key as well, so a merge reads and rewrites only the folders that can
+hold its keys. Files are never changed once written.
 """
 
-from dataclasses import dataclass, field
-from typing import Literal, Self
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import AtomicType, DateType, IntegralType, StructType, TimestampType
 
 from tidemark.functions.frames import conform, quoted
 from tidemark.functions.times import DAY, EPOCH, Day, day_of
 
-PartitionUnit = Literal["day", "month"]
-
-# Bookkeeping columns, which readers do not see. Every row has the first three.
+# The columns that name a row's folder. Readers do not see them.
 BATCH = "lake_batch"
-PERIOD = "lake_period"
+WRITE = "lake_write"
 ROW_DAY = "lake_day"
-# Merges add these two: what the last change did to the row, and that change's place in the order.
-ACTION = "lake_action"
-ORDER = "lake_order"
-BOOKKEEPING = (BATCH, PERIOD, ROW_DAY, ACTION, ORDER)
-
-INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+BUCKET = "lake_bucket"
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Integer keys are cut into ranges, which take the buckets in turn; other keys are hashed. Neighbouring ids thus stay
+# together, and no spread of ids can give a date more folders than there are buckets.
+KEYS_PER_RANGE = 1 << 22
+KEY_BUCKETS = 256
 
-# Periods are hashed into this many buckets, enough to keep a year's months apart. It does not limit the
-# number of tasks: adaptive execution joins the small buckets and splits the large ones.
-_BUCKETS = 200
+# Folders are hashed into this many shuffle partitions. It does not limit the number of tasks: adaptive execution
+# joins the small ones and splits the large ones.
+_PARTITIONS = 200
 _SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled")
 
 # A new file is begun after this many rows, unless the session sets its own number. Spark shares out
@@ -42,104 +38,80 @@ _SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimiz
 ROWS_PER_FILE = 5_000_000
 
 
-def batch_folder(data_folder: str, batch: str) -> str:
-    return f"{data_folder}/{BATCH}={batch}"
-
+class Cell(NamedTuple):
+    """The rows of one date and key bucket. In a table without a key every row is in bucket 0."""
 
-def period_folder(data_folder: str, batch: str, period: Day) -> str:
-    return f"{batch_folder(data_folder, batch)}/{PERIOD}={period or _NULL_PARTITION}"
+    day: Day
+    bucket: int
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and partitioning.
-
-    Columns that are not nullable in ``schema`` are required. ``tracking`` holds the bookkeeping
-    columns of merges, and is empty until the first one.
-    """
+    """A table's columns and partitioning. Columns that are not nullable in ``schema`` are required."""
 
     schema: StructType
-    time_column: str | None
-    partition_unit: PartitionUnit
-    tracking: StructType = field(default_factory=StructType)
+    time_column: str | None = None
+    key_column: str | None = None
+    keys_per_range: int = KEYS_PER_RANGE
 
     def __post_init__(self):
-        if reserved := {name.lower() for name in self.schema.names}.intersection(BOOKKEEPING):
+        if reserved := {name.lower() for name in self.schema.names}.intersection((BATCH, WRITE, ROW_DAY, BUCKET)):
             raise ValueError(f"column names {sorted(reserved)} are reserved")
-        if self.partition_unit not in ("day", "month"):
-            raise ValueError(f"partition unit must be 'day' or 'month', not {self.partition_unit!r}")
         times = [column.name for column in self.schema if column.dataType in (TimestampType(), DateType())]
-        if self.time_column is not None and self.time_column not in times:
+        if self.time_column not in (None, *times):
             raise ValueError(f"{self.time_column} is not a timestamp or date column of the table")
+        if self.key_column not in (None, *self.schema.names) or self.keys_per_range < 1:
+            raise ValueError(f"the table cannot be cut into ranges of {self.keys_per_range} values of {self.key_column}")
 
     @property
     def stored_schema(self) -> StructType:
-        """The table's own columns followed by the bookkeeping ones."""
-        placement = [(ROW_DAY, DateType()), (BATCH, StringType()), (PERIOD, DateType())]
-        columns = [*self.schema, *self.tracking, *(StructField(*column) for column in placement)]
-        return StructType(columns).toNullable()
+        """The table's own columns followed by those of its folders."""
+        stored = self.schema.toNullable().add(BATCH, "string").add(WRITE, "integer").add(ROW_DAY, "date")
+        return stored.add(BUCKET, "integer") if self.key_column else stored
 
     @property
-    def is_live_sql(self) -> str:
-        """The condition that a stored row is a real one, not the marker that a delete left."""
-        return f"{ACTION} IS DISTINCT FROM '{DELETED}'" if self.tracking.names else "TRUE"
-
-    def period_of(self, day: Day) -> Day:
-        """The first date of the folder that holds ``day``."""
-        return day.replace(day=1) if day and self.partition_unit == "month" else day
-
-    def write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> tuple[int, frozenset[Day]]:
-        """Write ``rows`` to a new batch folder. Returns how many there were and which dates they had.
-
-        The markers of deletes have no date, so every date that a table lists has real rows.
-        """
+    def has_integer_key(self) -> bool:
+        return self.key_column is not None and isinstance(self.schema[self.key_column].dataType, IntegralType)
+
+    def bucket(self) -> Column:
+        """A row's key bucket. Rows with a null key, which no merge touches, have bucket -1 to themselves."""
+        if self.key_column is None:
+            return F.lit(0)
+        key = quoted(self.key_column)
+        number = f"{key} div {self.keys_per_range}" if self.has_integer_key else f"xxhash64({key})"
+        return F.expr(f"if({key} IS NULL, -1, int(pmod({number}, {KEY_BUCKETS})))")
+
+    def write(self, rows: DataFrame, folder: str) -> tuple[int, frozenset[Cell]]:
+        """Write ``rows`` to an empty folder. Returns how many there were and which cells they had."""
         day = day_of(self.schema, self.time_column) if self.time_column else F.lit(None).cast("date")
-        period = F.trunc(ROW_DAY, "month") if self.partition_unit == "month" else F.col(ROW_DAY)
-        is_live = F.expr(self.is_live_sql)
-        placed = (
-            conform(rows, StructType([*self.schema, *self.tracking]), checked=is_live)
-            .withColumn(ROW_DAY, F.when(is_live, day))
-            .withColumn(PERIOD, period)
-        )
-        if rebalance:
-            placed = self._rebalanced(placed)
-        arranged = placed.sortWithinPartitions(PERIOD, self.time_column) if self.time_column else placed
+        folders = {ROW_DAY: day} | ({BUCKET: self.bucket()} if self.key_column else {})
+        placed = self._rebalanced(conform(rows, self.schema).withColumns(folders), list(folders))
+        arranged = placed.sortWithinPartitions(*folders, self.time_column) if self.time_column else placed
         rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
+        cell = F.concat_ws(" ", BUCKET if self.key_column else F.lit(0), F.unix_date(ROW_DAY))
         written = Observation()
-        arranged.observe(
-            written,
-            F.count("*").alias("rows"),
-            F.count(ROW_DAY).alias("dated_rows"),
-            F.collect_set(F.unix_date(ROW_DAY)).alias("day_numbers"),
-        ).write.option("maxRecordsPerFile", rows_per_file).partitionBy(PERIOD).parquet(folder)
+        observed = arranged.observe(written, F.count("*").alias("rows"), F.array_join(F.collect_set(cell), ",").alias("cells"))
+        observed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders).parquet(folder, mode="append")
         seen = written.get
-        dates = [EPOCH.date() + number * DAY for number in seen["day_numbers"]]
-        undated = [None] if seen["dated_rows"] < seen["rows"] else []
-        return seen["rows"], frozenset(dates + undated)
+        return seen["rows"], frozenset(_cell(*map(int, text.split())) for text in seen["cells"].split(",") if text)
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Give small periods about one file each, and spread a large one over many tasks."""
-        if self.time_column is None:
+    def _rebalanced(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """Give small folders about one file each, and spread a large one over many tasks."""
+        if self.time_column is None and self.key_column is None:
             return rows.hint("rebalance")
         if all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SPLITTING_SETTINGS):
-            return rows.hint("rebalance", _BUCKETS, PERIOD)
-        # Ranges cost a pass for sampling, but need no help at run time. The hash splits a crowded instant.
+            return rows.hint("rebalance", _PARTITIONS, *folders)
+        # Ranges cost a pass for sampling, but need no help at run time. The hash splits a crowded folder.
         flat = (quoted(column.name) for column in self.schema if isinstance(column.dataType, AtomicType))
-        return rows.repartitionByRange(self.time_column, F.xxhash64(*flat))
+        return rows.repartitionByRange(*folders, F.xxhash64(*flat))
 
     def to_record(self) -> dict:
-        return {
-            "schema": self.schema.jsonValue(),
-            "time_column": self.time_column,
-            "partition_unit": self.partition_unit,
-            "tracking": self.tracking.jsonValue(),
-        }
+        return vars(self) | {"schema": self.schema.jsonValue()}
 
     @classmethod
     def from_record(cls, record: dict) -> Self:
-        return cls(
-            StructType.fromJson(record["schema"]),
-            record["time_column"],
-            record["partition_unit"],
-            StructType.fromJson(record["tracking"]),
-        )
+        return cls(**record | {"schema": StructType.fromJson(record["schema"])})
+
+
+def _cell(bucket: int, day_number: int | None = None) -> Cell:
+    return Cell(None if day_number is None else EPOCH.date() + day_number * DAY, bucket)

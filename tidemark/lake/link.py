@@ -2,19 +2,24 @@
 
 import threading
 import time
-import zlib
 from collections.abc import Callable
+from contextlib import suppress
+from datetime import datetime
+from functools import partial
 from typing import Self
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType
 
-from tidemark.errors import NotFoundError, RefusedError
+from tidemark.errors import RefusedError
+from tidemark.functions.frames import quoted
+from tidemark.functions.sql import run_sql, sql_text
 from tidemark.lake.catalog import Lake
-from tidemark.lake.layout import BATCH, PERIOD
+from tidemark.lake.pruning import on_needed_days
 from tidemark.lake.snapshot import Snapshot
 from tidemark.lake.table import LakeTable
-from tidemark.session import scratch_folder
+from tidemark.session import listing_per_core, scratch_folder
 from tidemark.storage import plain_name
 
 
@@ -22,9 +27,9 @@ class Link:
     """Every table of the lake at ``location``, as views in the session's catalog.
 
     The link named ``live`` shows the lake's ``shop.txns`` as ``live_shop.txns``. Tables and their
-    columns are discovered from the location, so nothing is defined per table. Spark refuses to
-    write through a view, and each view is pinned to one commit, so readers see whole batches only
-    and move on when the link is refreshed.
+    columns are discovered from the location, so nothing is defined per table. The link consists of
+    views alone, through which Spark refuses to write. Each is pinned to one commit, so readers see
+    whole batches only and move on when the link is refreshed.
 
     Reads through this object refresh the link first once ``refresh_seconds`` have passed on
     ``clock``; None turns that off. As a context manager the link attaches on entry and is dropped
@@ -47,8 +52,8 @@ class Link:
         self._refreshing = threading.Lock()
         self._refreshed_at: float | None = None
         self._shown: dict[str, Snapshot] = {}
-        # The views read from external tables, which are kept out of the way in this database.
-        self._files_database = f"{self.name}__files"
+        # This database stays empty. It shows that the link exists even while the lake has no table.
+        self._marker_database = f"{self.name}__link"
         self._label = f"read-only lake link {self.name}"
 
     def __enter__(self) -> Self:
@@ -59,21 +64,18 @@ class Link:
 
     def attach(self) -> Self:
         """Create the link, or take over an earlier one of the same name."""
-        self._create_database(self._files_database)
+        self._create_database(self._marker_database)
         self.refresh()
         return self
 
     def exists(self) -> bool:
-        return self._files_database in self._databases()
+        return self._marker_database in self._databases()
 
     def drop(self) -> None:
         """Remove the link from the catalog, if it is there. The lake is not touched."""
         for table in self._linked_tables():
             self.spark.sql(f"DROP VIEW {self.view_name(table)}")
         for database in self._databases():
-            if database == self._files_database:
-                for table in self._names("TABLES", database):
-                    self.spark.sql(f"DROP TABLE {database}.{table}")
             # Without CASCADE, so that a table which someone else saved here is never lost.
             self.spark.sql(f"DROP DATABASE {database}")
         self._shown.clear()
@@ -95,21 +97,36 @@ class Link:
     def table(self, name: str) -> DataFrame:
         """Read ``schema.table`` through the link."""
         self._refresh_if_due()
-        return self.spark.table(self.view_name(name))
+        with listing_per_core(self.spark):
+            return self.spark.table(self.view_name(name))
 
-    def snapshot(self, name: str) -> Snapshot:
-        """The commit that the link shows of ``schema.table``, for reading just some of its dates."""
+    def newest_days(self, name: str, count: int) -> DataFrame:
+        """Query a table's latest ``count`` dates that have rows, or all of it if it has no more dates than that."""
         self._refresh_if_due()
-        if (shown := self._shown.get(self._lake.table(name).name)) is None:
-            raise NotFoundError(f"the link {self.name} has no table {name}")
-        return shown
+        shown, query = self._shown[self._lake.table(name).name], f"SELECT * FROM {self.view_name(name)}"
+        if len(dates := sorted(filter(None, shown.days))) <= count:
+            return self.sql(query)
+        time_column, since = shown.layout.schema[shown.layout.time_column], dates[-count]
+        since = since if time_column.dataType == DateType() else datetime.fromordinal(since.toordinal())
+        return self.sql(f"{query} WHERE {quoted(time_column.name)} >= :since", {"since": since})
 
     def sql(self, text: str, args: dict | None = None) -> DataFrame:
-        """Run a query on the link's views, with optional ``:name`` parameters. Other SQL is refused."""
+        """Run a query on the link's views, with optional ``:name`` parameters. Other SQL is refused.
+
+        Where the query limits a table's time column, only the folders of those dates are listed and read.
+        """
         self._refresh_if_due()
+        # Of all statements, only a query may stand in parentheses.
+        query = partial(run_sql, self.spark, f"({text.rstrip().rstrip(';')}\n)", args or {})
+        timed = {self.view_name(name): shown for name, shown in self._shown.items() if any(shown.days)}
+        named = {view: shown for view, shown in timed.items() if view in text.lower()}
         try:
-            # Of all statements, only a query may stand in parentheses.
-            return self.spark.sql(f"({text.rstrip().rstrip(';')}\n)", args)
+            if named:
+                # A query that needs the views' own names, to qualify a column for one, runs on the views.
+                with suppress(AnalysisException):
+                    return on_needed_days(query, named)
+            with listing_per_core(self.spark):
+                return query({})
         except ParseException as error:
             raise RefusedError(f"the link {self.name} runs valid queries only, not {text!r}") from error
 
@@ -135,43 +152,20 @@ class Link:
 
     def _show(self, table: LakeTable) -> None:
         snapshot, shown = table.snapshot(), self._shown.get(table.name)
-        if shown and shown.version == snapshot.version:
+        if shown and (shown.table_id, shown.version) == (snapshot.table_id, snapshot.version):
             return
         view = self.view_name(table.name)
         self._create_database(view.partition(".")[0])
-        stored_table = self._register_files(table, snapshot, shown)
         # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {view} AS {snapshot.view_sql(stored_table)}")
+        with listing_per_core(self.spark):
+            self.spark.sql(f"{verb} VIEW {view} AS {snapshot.view_sql()}")
         self._shown[table.name] = snapshot
 
-    def _register_files(self, table: LakeTable, snapshot: Snapshot, shown: Snapshot | None) -> str:
-        """Make the snapshot's folders partitions of an external table, and return that table's name.
-
-        Partitions are only ever added, and other columns get another external table, so a query
-        that was planned before a refresh still finds its files afterwards.
-        """
-        definition = (
-            f"({snapshot.layout.stored_schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({BATCH}, {PERIOD}) LOCATION {_sql_text(snapshot.data_folder)}"
-        )
-        suffix = f"{zlib.crc32(definition.encode()):08x}"
-        name = f"{self._files_database}.{table.name.replace('.', '__')}__{suffix}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        known = shown.folders() if shown and shown.layout == snapshot.layout else {}
-        partitions = [
-            f"PARTITION ({BATCH} = '{batch}', {PERIOD} = {_sql_text(period)}) LOCATION {_sql_text(folder)}"
-            for (batch, period), folder in snapshot.folders().items()
-            if (batch, period) not in known
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
-        return name
-
     def _create_database(self, database: str) -> None:
         if not self.spark.catalog.databaseExists(database):
             # Dropping a database removes its folder, so each gets a new, empty one outside the lake.
-            folder = _sql_text(scratch_folder(self.spark))
+            folder = sql_text(scratch_folder(self.spark))
             self.spark.sql(f"CREATE DATABASE {database} COMMENT '{self._label}' LOCATION {folder}")
         elif not self._owns(database):
             raise RefusedError(f"database {database} exists and is not part of the link {self.name}")
@@ -183,18 +177,10 @@ class Link:
         candidates = self.spark.sql(f"SHOW DATABASES LIKE '{self.name}_*'").collect()
         return [database for (database,) in candidates if self._owns(database)]
 
-    def _names(self, kind: str, database: str) -> list[str]:
-        listed = self.spark.sql(f"SHOW {kind} IN {database}").collect()
-        return [name for _, name, is_temporary in listed if not is_temporary]
-
     def _linked_tables(self) -> list[str]:
         return sorted(
             f"{database.removeprefix(self.name + '_')}.{view}"
             for database in self._databases()
-            for view in self._names("VIEWS", database)
+            for _, view, is_temporary in self.spark.sql(f"SHOW VIEWS IN {database}").collect()
+            if not is_temporary
         )
-
-
-def _sql_text(value: object) -> str:
-    """A value as an SQL string literal, or NULL."""
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

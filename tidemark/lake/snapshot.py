@@ -1,17 +1,24 @@
-"""What a table holds at one commit: which batches count, and on which dates."""
+"""What a table holds at one moment: which of its folders count."""
 
-from collections.abc import Callable, Iterable, Mapping, Set
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import no_rows, quoted
 from tidemark.functions.ranges import rows_in_range
+from tidemark.functions.sql import sql_text
 from tidemark.functions.times import Day, among_days_sql, days_to_spans, from_micros, spans_to_days, to_micros
-from tidemark.lake.layout import BATCH, PERIOD, ROW_DAY, Layout, period_folder
+from tidemark.lake.layout import BATCH, BUCKET, ROW_DAY, WRITE, Cell, Layout
+from tidemark.session import listing_per_core
+
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class CommittedStep(NamedTuple):
@@ -23,45 +30,68 @@ class CommittedStep(NamedTuple):
 
 @dataclass(frozen=True)
 class Batch:
-    """One write. It has rows on the ``written`` dates, of which only ``days`` still count."""
+    """The ``cells`` that count of some consecutive ``writes`` in one batch folder."""
 
     name: str
-    written: frozenset[Day]
-    days: frozenset[Day]
+    writes: range
+    cells: frozenset[Cell]
+
+    def without(self, other: Self) -> Iterator[Self]:
+        start, stop = max(self.writes.start, other.writes.start), min(self.writes.stop, other.writes.stop)
+        if start >= stop:
+            yield self
+            return
+        yield replace(self, writes=range(self.writes.start, start))
+        yield replace(self, writes=range(start, stop), cells=self.cells - other.cells)
+        yield replace(self, writes=range(stop, self.writes.stop))
+
+    def days_by_buckets(self) -> dict[tuple[int, ...], list[Day]]:
+        """The cells in short form, since most dates of a batch have the same buckets."""
+        buckets, days = defaultdict(list), defaultdict(list)
+        for day, bucket in self.cells:
+            buckets[day].append(bucket)
+        for day, numbers in buckets.items():
+            days[tuple(sorted(numbers))].append(day)
+        return dict(sorted(days.items()))
 
     def to_record(self) -> dict:
-        replaced = self.written - self.days
-        return {"name": self.name, "days": days_to_spans(self.days), "replaced": days_to_spans(replaced)}
+        cells = [(buckets, days_to_spans(days)) for buckets, days in self.days_by_buckets().items()]
+        return {"name": self.name, "writes": (self.writes.start, self.writes.stop), "cells": cells}
 
     @classmethod
     def from_record(cls, record: dict) -> Self:
-        days = spans_to_days(record["days"])
-        return cls(record["name"], days | spans_to_days(record["replaced"]), days)
+        cells = (Cell(day, n) for buckets, spans in record["cells"] for day in spans_to_days(spans) for n in buckets)
+        return cls(record["name"], range(*record["writes"]), frozenset(cells))
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table at one commit, or a part of that. Its rows stay the same whatever is written later.
+    """A section of a table as it was published, or a part of that. Its rows stay the same whatever is written later.
 
-    ``table_id`` changes when the table is replaced. ``steps`` is keyed by writer.
+    ``table_id`` changes when the table is replaced, and ``version`` with every commit. ``steps`` is keyed by writer.
     """
 
     spark: SparkSession
-    data_folder: str
+    location: str
+    section: str
     table_id: str
     version: int
     layout: Layout
     batches: tuple[Batch, ...]
     steps: Mapping[str, CommittedStep]
 
+    @property
+    def folder(self) -> str:
+        return f"{self.location}/{self.section}"
+
     @property
     def days(self) -> frozenset[Day]:
         """The dates that have stored rows."""
-        return frozenset().union(*(batch.days for batch in self.batches))
+        return frozenset(cell.day for batch in self.batches for cell in batch.cells)
 
     def read(self) -> DataFrame:
         """The rows, with the table's own columns."""
-        return self.read_stored().where(self.layout.is_live_sql).selectExpr(*self._column_sql())
+        return self.read_stored().selectExpr(*self._column_sql())
 
     def read_range(self, lo: datetime, hi: datetime) -> DataFrame:
         """The rows with ``lo <= time < hi``. Folders of other dates are not even listed."""
@@ -71,53 +101,33 @@ class Snapshot:
         return rows_in_range(self.overlapping(*bounds).read(), self.layout.time_column, *bounds)
 
     def read_stored(self) -> DataFrame:
-        """The rows with their bookkeeping columns, including the markers that deletes leave."""
-        if not self.batches:
-            return no_rows(self.spark, self.layout.stored_schema)
-        reader = self.spark.read.schema(self.layout.stored_schema).option("basePath", self.data_folder)
-        return reader.parquet(*self.folders().values()).where(self._counted_sql())
-
-    def read_placement(self) -> DataFrame:
-        """For each row, its ``day`` and the ``file_path`` that holds it."""
-        if not self.batches:
-            return no_rows(self.spark, "day date, file_path string")
-        rows = self.read_stored().where(self.layout.is_live_sql)
-        return rows.select(F.col(ROW_DAY).alias("day"), "_metadata.file_path")
+        """The rows with the columns that name their folders."""
+        schema = self.layout.stored_schema
+        return self._load(self.spark.read.format("parquet").schema(schema), schema.toDDL())
 
     def read_files(self) -> DataFrame:
-        """The ``path`` and ``length`` of each data file, from the listing alone."""
-        if not self.batches:
-            return no_rows(self.spark, "path string, length bigint")
-        reader = self.spark.read.format("binaryFile").option("basePath", self.data_folder)
-        return reader.load(list(self.folders().values())).select("path", "length")
+        """The ``path`` and ``length`` of each data file, and the columns that name its folder, from the listing alone."""
+        folders = self.layout.stored_schema[len(self.layout.schema) :].toDDL()
+        return self._load(self.spark.read.format("binaryFile"), f"path string, length bigint, {folders}").drop("content")
 
-    def view_sql(self, stored_table: str) -> str:
-        """A query for this snapshot's rows, given a catalog table over the whole data folder."""
+    def view_sql(self) -> str:
+        """A query for the rows that names no table, only files, so nothing that it rests on can be written to."""
+        if not self.batches:
+            return f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{self.layout.schema.toNullable().toDDL()}>) AS empty) WHERE FALSE"
+        files = quoted(f"{_literal_pattern(self.folder)}/{{{','.join(self._patterns())}}}")
         return (
-            f"SELECT {', '.join(self._column_sql())} FROM {stored_table} "
-            f"WHERE ({self._counted_sql()}) AND {self.layout.is_live_sql}"
+            f"SELECT {', '.join(self._column_sql())} FROM parquet.{files} WITH (basePath = {sql_text(self.folder)}) "
+            f"WHERE {self._counted_sql()}"
         )
 
-    def folders(self) -> dict[tuple[str, Day], str]:
-        """The folders that hold the rows, by batch name and period."""
-        return {
-            (batch.name, period): period_folder(self.data_folder, batch.name, period)
-            for batch in self.batches
-            for period in sorted(self._periods(batch), key=str)
-        }
-
-    def narrowed(self, keep: Callable[[Batch], Set[Day]]) -> Self:
-        """The part made of the dates that ``keep`` picks for each batch."""
-        batches = (replace(batch, days=batch.days & keep(batch)) for batch in self.batches)
-        return replace(self, batches=tuple(batch for batch in batches if batch.days))
+    def narrowed(self, keep: Callable[[str, Cell], bool]) -> Self:
+        """The part made of the cells for which ``keep``, given their batch's name too, is true."""
+        batches = (replace(b, cells=frozenset(cell for cell in b.cells if keep(b.name, cell))) for b in self.batches)
+        return replace(self, batches=tuple(batch for batch in batches if batch.cells))
 
     def on_days(self, days: Iterable[Day]) -> Self:
         wanted = frozenset(days)
-        return self.narrowed(lambda batch: wanted)
-
-    def newest_days(self, count: int) -> Self:
-        """The part on the latest ``count`` dates that have rows. Rows without a time rank last."""
-        return self.on_days([*sorted(filter(None, self.days), reverse=True), None][:count])
+        return self.narrowed(lambda _, cell: cell.day in wanted)
 
     def overlapping(self, lo: int | None, hi: int | None) -> Self:
         """The part on the dates that a half-open range of microseconds touches."""
@@ -127,27 +137,41 @@ class Snapshot:
 
     def without(self, other: Self) -> Self:
         """The part that ``other`` lacks: ``new.without(old)`` came, and ``old.without(new)`` went."""
-        theirs = {batch.name: batch.days for batch in other.batches}
-        return self.narrowed(lambda batch: batch.days - theirs.get(batch.name, frozenset()))
-
-    def _periods(self, batch: Batch) -> set[Day]:
-        return {self.layout.period_of(day) for day in batch.days}
+        left = defaultdict(list)
+        for batch in self.batches:
+            left[batch.name].append(batch)
+        for theirs in other.batches:
+            pieces = (piece for batch in left[theirs.name] for piece in batch.without(theirs))
+            left[theirs.name] = [piece for piece in pieces if piece.writes and piece.cells]
+        return replace(self, batches=tuple(batch for batches in left.values() for batch in batches))
+
+    def _load(self, reader: DataFrameReader, columns: str) -> DataFrame:
+        if self.batches:
+            paths = [f"{_literal_pattern(self.folder)}/{pattern}" for pattern in self._patterns()]
+            with listing_per_core(self.spark):
+                rows = reader.option("basePath", self.folder).load(paths).where(self._counted_sql())
+        else:
+            rows = no_rows(self.spark, columns)
+        return rows if self.layout.key_column else rows.withColumn(BUCKET, F.lit(0))
+
+    def _patterns(self) -> list[str]:
+        """The date folders to list. :meth:`_counted_sql` drops the writes and buckets among them that do not count."""
+        days = defaultdict(set)
+        for batch in self.batches:
+            days[batch.name].update(str(cell.day or _NULL_PARTITION) for cell in batch.cells)
+        return [f"{BATCH}={name}/*/{ROW_DAY}={{{','.join(sorted(names))}}}" for name, names in days.items()]
 
     def _column_sql(self) -> list[str]:
         return [quoted(name) for name in self.layout.schema.names]
 
     def _counted_sql(self) -> str:
-        """The condition on bookkeeping columns that picks this snapshot out of the data folder.
+        def counts(batch: Batch, buckets: tuple[int, ...], days: list[Day]) -> str:
+            terms = [f"{BATCH} = '{batch.name}'", f"{WRITE} >= {batch.writes.start}", f"{WRITE} < {batch.writes.stop}"]
+            terms += [f"{BUCKET} IN ({', '.join(map(str, buckets))})"] if self.layout.key_column else []
+            return f"({' AND '.join(terms)} AND {among_days_sql(ROW_DAY, days)})"
 
-        It names only partition columns, unless a month's folder is partly replaced.
-        """
-        whole = [f"'{batch.name}'" for batch in self.batches if batch.days == batch.written]
-        choices = [f"{BATCH} IN ({', '.join(whole)})"] if whole else []
-        for batch in self.batches:
-            if replaced := batch.written - batch.days:
-                periods = self._periods(batch)
-                terms = [f"{BATCH} = '{batch.name}'", among_days_sql(PERIOD, periods)]
-                if hidden := {day for day in replaced if self.layout.period_of(day) in periods}:
-                    terms.append(f"NOT {among_days_sql(ROW_DAY, hidden)}")
-                choices.append(f"({' AND '.join(terms)})")
-        return " OR ".join(choices) or "FALSE"
+        return " OR ".join(counts(batch, *cells) for batch in self.batches for cells in batch.days_by_buckets().items())
+
+
+def _literal_pattern(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,15 +1,13 @@
 """Write first, publish second.
 
-Spark writes each batch to a folder of its own, which no reader looks at until a small commit
-record names it. A job that dies half way, a lost executor or a retried run can therefore leave
-unused files behind, but never missing or doubled rows.
+Spark writes rows to a folder of their own, which no reader looks at until the table's one small record counts it.
+A job that dies half way, a lost executor or a retried run can therefore leave unused files behind, but never missing
+or doubled rows. Successive appends are published as "this batch, up to write n", so they do not lengthen the record.
 """
 
 import logging
-from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +17,17 @@ from pyspark.sql.types import StructType
 from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.frames import literal_rows
 from tidemark.functions.times import Day
-from tidemark.lake.layout import ACTION, BATCH, ORDER, Layout, batch_folder
+from tidemark.lake.layout import BATCH, WRITE, Layout
 from tidemark.lake.snapshot import Batch, CommittedStep, Snapshot
-from tidemark.storage import Journal, Storage, unique_name
+from tidemark.storage import Record, Storage, unique_name
 
 log = logging.getLogger(__name__)
 
-_HISTORY_COLUMNS = "version bigint, committed_at timestamp, rows_written bigint, writer string, step bigint"
+# The section that readers see. Operators keep what they must remember about a table in further ones.
+DATA = "data"
+
+# Reading a date lists every write of the batches that have it, so a batch takes a day of one-minute ticks at most.
+WRITES_PER_BATCH = 1440
 
 
 class Step(NamedTuple):
@@ -40,20 +42,21 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Rows that are on disk but not visible yet, and the part of the table they will replace."""
+    """Rows that are on disk but not visible yet, and the part of the table they will replace.
+
+    ``along_with`` is a write to another section, to be published at the same stroke.
+    """
 
-    layout: Layout
-    batches: tuple[Batch, ...]
+    batch: Batch
     row_count: int
     replacing: Snapshot
+    along_with: "StagedWrite | None" = None
 
 
 class LakeTable:
     """A table in a lake. Get one from :class:`tidemark.lake.Lake`.
 
-    Tables have no keys: repeated rows are kept. Any number of jobs may append at the same time,
-    next to at most one job that rewrites rows. Between processes, that takes a file system which
-    refuses to rename onto an existing file, as HDFS does.
+    No key is enforced: repeated rows are kept. One process at a time may write to a table, and any number may read it.
     """
 
     def __init__(self, spark: SparkSession, storage: Storage, name: str, location: str):
@@ -61,47 +64,42 @@ class LakeTable:
         self.storage = storage
         self.name = name
         self.location = location
-        self._data_folder = f"{location}/data"
-        self._commits = Journal(storage, f"{location}/_commits")
+        self._record = Record(storage, f"{location}/_published.json")
 
     def exists(self) -> bool:
-        return "layout" in self._commits.read(self._commits.last_number())
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The table as of a commit, by default the latest."""
-        version = version or self._commits.last_number()
-        record = self._commits.read(version)
-        if "layout" not in record:
-            raise NotFoundError(f"table {self.name} does not exist")
-        return Snapshot(
-            self.spark,
-            self._data_folder,
-            record["table_id"],
-            version,
-            Layout.from_record(record["layout"]),
-            tuple(map(Batch.from_record, record["batches"])),
-            {writer: CommittedStep(*step) for writer, step in record["steps"].items()},
-        )
+        return bool(self._record.read())
+
+    def table_id(self) -> str:
+        """Tells this table from an earlier or later one of the same name."""
+        return self.snapshot().table_id
+
+    def schema(self) -> StructType:
+        return self.snapshot().layout.schema
+
+    def snapshot(self, section: str = DATA, if_absent: Layout | None = None) -> Snapshot:
+        """A section as it is published now. One that was never written is empty, with the layout ``if_absent``."""
+        return self._snapshot(self._record.read(), section, if_absent)
 
     def read(self) -> DataFrame:
         """The committed rows. The DataFrame does not follow later writes."""
         return self.snapshot().read()
 
-    def history(self) -> DataFrame:
-        """One row per commit: its version, time and size, and the step that made it."""
-        return self.spark.read.schema(_HISTORY_COLUMNS).json(self._commits.folder).orderBy("version")
+    def rows_written_by(self, step: Step) -> int | None:
+        """The size of a writer's latest step if that is ``step``, and otherwise None."""
+        committed = self.snapshot().steps.get(step.writer)
+        return committed.row_count if committed and committed.number == step.number else None
 
     def define(self, layout: Layout, rows: DataFrame | None = None) -> None:
         """Create the table, or replace it whole. If writing ``rows`` fails, the old table stays."""
-        batches, row_count = self._write(layout, rows)
-        version = self._commits.last_number() + 1
-        snapshot = Snapshot(self.spark, self._data_folder, unique_name("table"), version, layout, batches, {})
-        self._publish(snapshot, row_count)
+        content = {"table_id": unique_name("table"), "version": 1, "steps": {}, "sections": {}}
+        staged = self.stage(rows, self._snapshot(content, DATA, layout))
+        self._publish(staged, content)
+        self._record.write(content)
 
     def drop(self) -> None:
-        """Drop the table if it exists. Its files stay; see :meth:`unused_folders`."""
+        """Drop the table if it exists. Its files stay."""
         if self.exists():
-            self._record(self._commits.last_number() + 1)
+            self._record.write({})
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, matching columns by name. Columns that the table lacks are ignored."""
@@ -109,7 +107,7 @@ class LakeTable:
 
     def append_values(self, values: Sequence[Sequence], columns: Sequence[str] | None = None) -> None:
         """Add a few literal rows, in table order or under a column list. Other columns become null."""
-        schema = self.snapshot().layout.schema
+        schema = self.schema()
         given = StructType([schema[name] for name in columns or schema.names])
         left_out = {name: F.lit(None) for name in schema.names if name not in given.names}
         self.append(literal_rows(self.spark, values, given).withColumns(left_out))
@@ -120,94 +118,76 @@ class LakeTable:
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Replace the rows of some dates. A date for which ``rows`` has nothing ends up empty."""
+        self.commit(self.stage_days(rows, days))
+
+    def stage_days(self, rows: DataFrame, days: Iterable[Day]) -> StagedWrite:
+        """Write the result of :meth:`replace_days` without committing it."""
         days = frozenset(days)
         staged = self.stage(rows, replacing=self.snapshot().on_days(days))
-        if any(batch.days - days for batch in staged.batches):
+        if any(cell.day not in days for cell in staged.batch.cells):
             raise RefusedError(f"some rows for {self.name} lie outside the dates that they replace")
-        self.commit(staged)
-
-    def stage(
-        self, rows: DataFrame | None, replacing: Snapshot | None = None, *, rebalance: bool = True
-    ) -> StagedWrite:
-        """Write rows without showing them to readers. None writes nothing.
-
-        Turn ``rebalance`` off to save a shuffle when each task's rows lie in few periods already.
-        """
-        replacing = replacing or self.snapshot().on_days([])
-        # Merges and compaction offer the bookkeeping columns too. The files of other writes do without them.
-        offered = rows.schema.toNullable() if rows is not None else []
-        tracking = StructType([column for column in offered if column.name in (ACTION, ORDER)])
-        layout = replace(replacing.layout, tracking=tracking)
-        return StagedWrite(layout, *self._write(layout, rows, rebalance), replacing)
+        return staged
+
+    def stage(self, rows: DataFrame | None, replacing: Snapshot | None = None) -> StagedWrite:
+        """Write rows without showing them to readers, to the section that ``replacing`` is of. None writes nothing."""
+        name, number = unique_name("b"), 0
+        if replacing is None:
+            content = self._record.read()
+            replacing = self._snapshot(content, DATA).on_days([])
+            following = content["sections"][DATA]["next_append"]
+            # A folder that is there already was left by a write that never committed.
+            if rows is not None and following and self.storage.make_folder(_write_folder(replacing, *following)):
+                name, number = following
+        count, cells = (0, ()) if rows is None else replacing.layout.write(rows, _write_folder(replacing, name, number))
+        return StagedWrite(Batch(name, range(number, number + 1), frozenset(cells)), count, replacing)
 
     def commit(self, staged: StagedWrite, step: Step | None = None) -> None:
         """Show staged rows and hide the ones they replace, at one stroke."""
-        current = self.snapshot()
-        steps = dict(current.steps)
-        if step:
-            if step.writer in steps and step.number <= steps[step.writer].number:
-                return
-            steps[step.writer] = CommittedStep(step.number, staged.row_count)
-        if staged.replacing.table_id != current.table_id or staged.replacing.without(current).batches:
+        with self._record.changing() as content:
+            if content.get("table_id") != staged.replacing.table_id:
+                raise ConflictError(f"{self.name} was dropped or replaced while this write was under way")
+            if step:
+                if step.writer in content["steps"] and step.number <= content["steps"][step.writer][0]:
+                    return
+                content["steps"][step.writer] = CommittedStep(step.number, staged.row_count)
+            content["version"] += 1
+            self._publish(staged, content)
+        log.info("%s: committed %d rows, %s", self.name, staged.row_count, step or "once")
+
+    def _publish(self, staged: StagedWrite, content: dict) -> None:
+        """Enter a write in the record's content."""
+        current = self._snapshot(content, staged.replacing.section, staged.replacing.layout)
+        if staged.replacing.without(current).batches:
             raise ConflictError(f"{self.name} was rewritten while this write was under way")
-        following = replace(
-            current,
-            version=current.version + 1,
-            layout=staged.layout if staged.layout.tracking.names else current.layout,
-            batches=current.without(staged.replacing).batches + staged.batches,
-            steps=steps,
-        )
-        try:
-            self._publish(following, staged.row_count, step)
-        except ConflictError:
-            if self._commits.last_number() == current.version:
-                raise
-            # Another job took this version number. Its commit may well be compatible with ours.
-            self.commit(staged, step)
-
-    def unused_folders(self, retention: timedelta = timedelta(days=7)) -> list[str]:
-        """Batch folders that were replaced, dropped or abandoned more than ``retention`` ago.
-
-        The library never deletes table data; these are the folders that you may. The retention must be
-        longer than any job runs, or a write that has yet to commit would look abandoned.
-        """
-        cutoff, latest = datetime.now(UTC) - retention, self._commits.last_number()
-
-        def committed_at(version: int) -> datetime:
-            return datetime.fromisoformat(self._commits.read(version)["committed_at"])
-
-        at_cutoff = bisect_right(range(1, latest + 1), cutoff, key=committed_at)
-        records = map(self._commits.read, (at_cutoff, latest))
-        needed = {batch["name"] for record in records for batch in record.get("batches", ())}
-        present = (folder.removeprefix(f"{BATCH}=") for folder in self.storage.folders(self._data_folder))
-        begun_before = (name for name in present if name.partition("_")[0] <= _batch_prefix(cutoff))
-        return [batch_folder(self._data_folder, name) for name in begun_before if name not in needed]
-
-    def _write(self, layout: Layout, rows: DataFrame | None, rebalance: bool = True) -> tuple[tuple[Batch, ...], int]:
-        if rows is None:
-            return (), 0
-        name = unique_name(_batch_prefix(datetime.now(UTC)))
-        row_count, days = layout.write(rows, batch_folder(self._data_folder, name), rebalance)
-        return ((Batch(name, days, days),) if days else ()), row_count
-
-    def _publish(self, snapshot: Snapshot, row_count: int, step: Step | None = None) -> None:
-        self._record(
-            snapshot.version,
-            rows_written=row_count,
-            writer=step and step.writer,
-            step=step and step.number,
-            table_id=snapshot.table_id,
-            layout=snapshot.layout.to_record(),
-            batches=[batch.to_record() for batch in snapshot.batches],
-            steps=snapshot.steps,
+        batches, new = list(current.without(staged.replacing).batches), staged.batch
+        # The last batch can be lengthened only if nothing else was published since its last write.
+        if content["sections"].get(current.section, {}).get("next_append") == [new.name, new.writes.start]:
+            last = batches.pop()
+            new = replace(new, writes=range(last.writes.start, new.writes.stop), cells=last.cells | new.cells)
+        can_go_on = new.cells and not staged.replacing.batches and new.writes.stop < WRITES_PER_BATCH
+        content["sections"][current.section] = {
+            "layout": current.layout.to_record(),
+            "batches": [batch.to_record() for batch in (*batches, new) if batch.cells],
+            "next_append": [new.name, new.writes.stop] if can_go_on else None,
+        }
+        if staged.along_with:
+            self._publish(staged.along_with, content)
+
+    def _snapshot(self, content: dict, section: str, if_absent: Layout | None = None) -> Snapshot:
+        stored = content.get("sections", {}).get(section)
+        if not content or not (stored or if_absent):
+            raise NotFoundError(f"table {self.name} does not exist" if not content else f"{self.name} has no {section}")
+        return Snapshot(
+            self.spark,
+            self.location,
+            section,
+            content["table_id"],
+            content["version"],
+            Layout.from_record(stored["layout"]) if stored else if_absent,
+            tuple(map(Batch.from_record, stored["batches"])) if stored else (),
+            {writer: CommittedStep(*step) for writer, step in content["steps"].items()},
         )
-        log.info("%s: committed version %d with %d rows written", self.name, snapshot.version, row_count)
-
-    def _record(self, version: int, **details) -> None:
-        stamp = {"version": version, "committed_at": datetime.now(UTC).isoformat()}
-        self._commits.write(version, stamp | details)
 
 
-def _batch_prefix(begun_at: datetime) -> str:
-    """Batch names sort by the time at which their write began."""
-    return f"b{begun_at:%Y%m%d%H%M%S}"
+def _write_folder(section: Snapshot, batch: str, number: int) -> str:
+    return f"{section.folder}/{BATCH}={batch}/{WRITE}={number}"

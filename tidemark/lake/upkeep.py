@@ -1,42 +1,46 @@
 """Combining small files, and measuring what a table takes on disk."""
 
-from collections import defaultdict
-from statistics import mean
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import pretty_size
-from tidemark.functions.times import Day
+from tidemark.lake.layout import BATCH, BUCKET, ROW_DAY, WRITE
 from tidemark.lake.snapshot import Snapshot
 from tidemark.lake.table import LakeTable
 
 SMALL_FILE_BYTES = 16 * 1024**2
+COMMITS_PER_COMPACTION = 60
 
 
 def compact(table: LakeTable, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Rewrite as one batch the small files that several writes have left in the same day or month.
+    """Rewrite as one batch the small files that several writes have left on the same date and key bucket.
 
-    Rows, sync marks and the order of merged changes are unaffected, and a sync may keep appending
-    meanwhile. Periods with a single folder, and folders of large files, are not read.
+    Rows, sync marks and the order of merged changes are unaffected. What only one write has touched is not even
+    listed, and folders of large files are not read.
     """
-    snapshot = table.snapshot()
-    folders_by_period: dict[Day, dict[str, str]] = defaultdict(dict)
-    for (batch, period), folder in snapshot.folders().items():
-        folders_by_period[period][batch] = folder
+    snapshot, writes = table.snapshot(), Counter()
+    for batch in snapshot.batches:
+        writes.update(dict.fromkeys(batch.cells, len(batch.writes)))
+    small = (
+        snapshot.narrowed(lambda _, cell: writes[cell] > 1)
+        .read_files()
+        .groupBy(BATCH, F.struct(F.col(ROW_DAY).cast("date"), BUCKET).alias("cell"))
+        .agg(F.avg("length").alias("length"), F.count_distinct(WRITE).alias("writes"))
+        .where(F.col("length") < small_file_bytes)
+    )
+    crowded = small.groupBy("cell").agg(F.collect_set(BATCH), F.sum("writes").alias("writes")).where("writes > 1")
+    chosen = {(name, tuple(cell)) for cell, names, _ in crowded.collect() for name in names}
+    if chosen:
+        part = snapshot.narrowed(lambda *place: place in chosen)
+        table.commit(table.stage(part.read(), replacing=part))
 
-    def worth_combining(folders: dict[str, str]) -> list[str]:
-        if len(folders) == 1:
-            return []
-        sizes = {batch: mean(table.storage.file_sizes(folder)) for batch, folder in folders.items()}
-        small = [batch for batch, size in sizes.items() if size < small_file_bytes]
-        return small if len(small) > 1 else []
 
-    chosen = {period: worth_combining(folders) for period, folders in folders_by_period.items()}
-    period_of = snapshot.layout.period_of
-    part = snapshot.narrowed(lambda batch: {day for day in batch.days if batch.name in chosen[period_of(day)]})
-    if part.batches:
-        table.commit(table.stage(part.read_stored(), replacing=part))
+def compact_if_due(table: LakeTable) -> None:
+    """For syncs and streams to call after each commit. With a commit a minute, it compacts once an hour."""
+    if table.snapshot().version % COMMITS_PER_COMPACTION == 0:
+        compact(table)
 
 
 def disk_usage(snapshot: Snapshot) -> DataFrame:
@@ -51,4 +55,4 @@ def disk_usage(snapshot: Snapshot) -> DataFrame:
 
 def files_per_day(snapshot: Snapshot) -> DataFrame:
     """For each ``day``, how many ``files`` a reader has to open for its rows."""
-    return snapshot.read_placement().groupBy("day").agg(F.count_distinct("file_path").alias("files"))
+    return snapshot.read_files().groupBy(F.col(ROW_DAY).cast("date").alias("day")).agg(F.count("path").alias("files"))

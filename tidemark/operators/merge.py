@@ -1,13 +1,12 @@
 """Upserts and change feeds, for sources whose rows change.
 
-Both reduce a delivery to its newest row per key, look those keys up in the table's key column, and
-rewrite only the dates, and of those only the batches, in which they were found. Rows for new keys are
-simply added.
-
-Each changed row remembers the place of its change in the source's order, and a deleted key leaves a
-hidden marker that does the same. So an older change that arrives later is ignored, and the result
-does not depend on how a feed is cut into deliveries or how often one is repeated. Rows of one key
-that are equal in that order are taken to be copies of each other.
+Both reduce a delivery to its newest row per key, look those keys up in the key buckets that can hold them, and
+rewrite only the folders in which they were found. Rows for new keys are simply added.
+
+The place of each key's last change in the source's order is kept apart from the rows, where reloads and repairs leave
+it alone, and is published at the same stroke as they are. So an older change that arrives later is ignored, even
+after a delete, and the result does not depend on how a feed is cut into deliveries or how often one is repeated.
+Rows of one key that are equal in that order are taken to be copies of each other.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,37 +16,42 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidemark.errors import RefusedError
 from tidemark.functions.frames import conform
-from tidemark.functions.joins import find_hot_keys, is_small_enough_to_broadcast, join_per_key
+from tidemark.functions.joins import find_hot_keys, join_per_key
 from tidemark.lake import LakeTable, Snapshot, StagedWrite, Step
-from tidemark.lake.layout import ACTION, BATCH, DELETED, INSERTED, ORDER, ROW_DAY, UPDATED
+from tidemark.lake.layout import Layout
+from tidemark.operators.keyed import STORED_AT, KeySpans, touched_part
 from tidemark.session import cached
 
 # The operations of a change feed that touch a row. Others, such as heartbeats, are skipped.
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
-# From the stored rows of the touched dates, the changes, the key and its hot values: the rows to store.
-_Rewrite = Callable[[DataFrame, DataFrame, list[str], list[int]], DataFrame]
+# The section with a row for each changed key: where its last change stands in the order, and what that did.
+LAST_CHANGES = "last_changes"
+ORDER, ACTION = "_order", "_action"
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
+# Gets the changed keys' new rows and their old ones, before the merge is committed.
+OnChange = Callable[[DataFrame, DataFrame], None]
 
 
 def upsert(
-    table: LakeTable, versions: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step | None = None
+    table: LakeTable,
+    versions: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Step | None = None,
+    on_change: OnChange | None = None,
 ) -> None:
     """Merge row versions into a table. Per key, the version that is highest in ``order`` wins.
 
     It overwrites every stored row with that key, so repeated rows stay repeated, or is inserted once
     if there is none. Null keys never match, and versions that have one are skipped.
     """
-    table.commit(stage_upsert(table, versions, keys, order), step)
-
-
-def stage_upsert(table: LakeTable, versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> StagedWrite:
-    """Write the result of :func:`upsert` without committing it."""
-    delivery = versions.where(_has_key(keys)).withColumn("_is_delete", F.lit(False))
-    return _stage(table, delivery, list(keys), order, _overwrite_matches)
+    table.commit(stage_merge(table, versions, keys, order, on_change=on_change), step)
 
 
 def apply_changes(
@@ -57,13 +61,44 @@ def apply_changes(
     order: Sequence[str],
     op_column: str = "op",
     step: Step | None = None,
+    on_change: OnChange | None = None,
 ) -> None:
     """Apply a change feed to a table. Per key, the change that is highest in ``order`` decides.
 
     A delete removes every row with that key; an insert or update leaves exactly one.
     """
-    delivery = row_changes(feed, keys, op_column).withColumn("_is_delete", F.col(op_column) == DELETE)
-    table.commit(_stage(table, delivery, list(keys), order, _replace_matches), step)
+    table.commit(stage_merge(table, feed, keys, order, op_column, on_change), step)
+
+
+def stage_merge(
+    table: LakeTable,
+    delivery: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    op_column: str | None = None,
+    on_change: OnChange | None = None,
+) -> StagedWrite:
+    """Write the result of :func:`apply_changes`, or without an ``op_column`` of :func:`upsert`, but do not commit it."""
+    keys, snapshot = list(keys), table.snapshot()
+    layout = snapshot.layout
+    usable = row_changes(delivery, keys, op_column) if op_column else delivery.where(_has_key(keys))
+    is_delete = F.col(op_column) == DELETE if op_column else F.lit(False)
+    ordered = usable.withColumns({ORDER: F.struct(*order), ACTION: F.when(is_delete, DELETED)})
+    with cached(_newest_per_key(ordered, layout.schema, keys)) as newest:
+        spans = KeySpans(newest, keys, layout)
+        remembered = Layout(newest.select(*keys, ORDER, ACTION).schema.toNullable(), None, spans.key_column, layout.keys_per_range)
+        last_changes = spans.buckets_of(_last_changes(table, remembered))
+        if not spans:
+            return replace(table.stage(None), along_with=table.stage(None, last_changes.on_days([])))
+        earlier = spans.read(last_changes).select(*keys, F.col(ORDER).alias("_last"))
+        newer = newest.join(earlier, keys, "left").where(F.isnull("_last") | (F.col(ORDER) > F.col("_last")))
+        action = F.coalesce(ACTION, F.when(F.isnull(STORED_AT), INSERTED), F.lit(UPDATED))
+        with cached(spans.locate(newer, snapshot).withColumn(ACTION, action)) as changes:
+            replacing = touched_part(snapshot, changes)
+            rows = _rewritten(replacing.read(), changes, keys, op_column is None, on_change)
+            latest = changes.select(*remembered.schema.names)
+            latest = last_changes.read().join(latest, keys, "left_anti").unionByName(latest)
+            return replace(table.stage(rows, replacing), along_with=table.stage(latest, last_changes))
 
 
 def row_changes(feed: DataFrame, keys: Sequence[str], op_column: str = "op") -> DataFrame:
@@ -71,98 +106,46 @@ def row_changes(feed: DataFrame, keys: Sequence[str], op_column: str = "op") ->
     return feed.where(_has_key(keys) & F.col(op_column).isin(INSERT, UPDATE, DELETE))
 
 
-def read_with_actions(snapshot: Snapshot) -> DataFrame:
-    """A table's rows with ``merge_action``: 'inserted' or 'updated' by a merge, or else 'kept'."""
-    action = F.col(ACTION) if snapshot.layout.tracking.names else F.lit(None)
-    rows = snapshot.read_stored().where(snapshot.layout.is_live_sql)
-    return rows.select(*snapshot.layout.schema.names, F.coalesce(action, F.lit("kept")).alias("merge_action"))
-
-
-def _stage(
-    table: LakeTable, delivery: DataFrame, keys: list[str], order: Sequence[str], rewrite: _Rewrite
-) -> StagedWrite:
-    """Reduce the delivery, find where its keys are stored, and write those parts of the table anew."""
-    delivery = delivery.withColumn(ORDER, F.struct(*order))
-    snapshot = _tracked_snapshot(table, delivery.schema[ORDER])
-    columns = [*snapshot.layout.schema.names, ACTION, ORDER]
-    with cached(_newest_per_key(delivery, snapshot, keys)) as newest:
-        key_count, in_key_span = _measure_keys(newest, keys[0])
-        if key_count == 0:
-            return table.stage(None)
-        # Spark broadcasts a small delivery. The stored rows then never leave the tasks that read them,
-        # so hot keys do no harm and the write needs no shuffle.
-        is_large = not is_small_enough_to_broadcast(newest)
-        stored = snapshot.read_stored()
-        hot_keys = find_hot_keys(stored, keys) if is_large else []
-        matches = join_per_key(stored.where(in_key_span), newest.select(*keys), keys, "left_semi", hot_keys)
-        with cached(_effective_changes(newest, matches, keys)) as changes:
-            replacing = _touched_part(snapshot, changes)
-            rows = rewrite(replacing.read_stored().select(*columns), changes.select(*columns), keys, hot_keys)
-            return table.stage(rows, replacing, rebalance=is_large)
+def read_with_actions(table: LakeTable) -> DataFrame:
+    """A merged table's rows with ``merge_action``: what the last change did to their key, or else 'kept'."""
+    rows, last_changes = table.read(), table.snapshot(LAST_CHANGES).read().drop(ORDER)
+    joined = join_per_key(rows, last_changes, last_changes.drop(ACTION).columns, "left")
+    return joined.select(*rows.columns, F.coalesce(ACTION, F.lit("kept")).alias("merge_action"))
 
 
 def _has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, map(F.isnotnull, keys))
 
 
-def _tracked_snapshot(table: LakeTable, order: StructField) -> Snapshot:
-    """The table with the bookkeeping columns of merges, which read as null in files that lack them."""
-    snapshot = table.snapshot()
-    tracking = StructType([StructField(ACTION, StringType()), order]).toNullable()
-    earlier = snapshot.layout.tracking
-    if earlier.names and earlier.simpleString() != tracking.simpleString():
-        raise RefusedError(
-            f"changes to {table.name} have been ordered by {earlier[ORDER].dataType.simpleString()}, "
-            f"which cannot be compared with {order.dataType.simpleString()}"
-        )
-    return replace(snapshot, layout=replace(snapshot.layout, tracking=tracking))
+def _last_changes(table: LakeTable, layout: Layout) -> Snapshot:
+    stored = table.snapshot(LAST_CHANGES, if_absent=layout)
+    earlier, now = (known.schema[:-1].simpleString() for known in (stored.layout, layout))
+    if earlier != now:
+        raise RefusedError(f"changes to {table.name} have had the key and order {earlier}, which cannot become {now}")
+    return stored
 
 
-def _newest_per_key(delivery: DataFrame, snapshot: Snapshot, keys: list[str]) -> DataFrame:
+def _newest_per_key(ordered: DataFrame, columns: StructType, keys: list[str]) -> DataFrame:
     """An aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle."""
-    layout = snapshot.layout
-    schema = StructType([*layout.schema, layout.tracking[ORDER], StructField("_is_delete", BooleanType())])
+    schema = StructType([*columns, *ordered.select(ORDER, ACTION).schema]).toNullable()
     rest = F.struct(*(name for name in schema.names if name not in keys))
-    newest = conform(delivery, schema.toNullable()).groupBy(*keys).agg(F.max_by(rest, ORDER).alias("_rest"))
-    return newest.select(*keys, "_rest.*")
-
-
-def _measure_keys(newest: DataFrame, key: str) -> tuple[int, Column]:
-    """The number of keys, and a filter on their span. Ids tend to rise with time, so it skips old files."""
-    count, lowest, highest = newest.agg(F.count("*"), F.min(key), F.max(key)).first()
-    is_number = isinstance(newest.schema[key].dataType, IntegralType)
-    return count, F.col(key).between(lowest, highest) if is_number else F.lit(True)
-
-
-def _effective_changes(newest: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
-    """The changes that are newer than their stored ``matches``, each with the batches and dates of those."""
-    found = matches.groupBy(*keys).agg(
-        F.collect_set(F.struct(BATCH, ROW_DAY)).alias("_stored_at"), F.max(ORDER).alias("_stored_order")
-    )
-    is_delete, stored_order = F.col("_is_delete"), F.col("_stored_order")
-    action = F.when(is_delete, DELETED).when(F.isnull("_stored_at"), INSERTED).otherwise(UPDATED)
-    values = [name for name in newest.columns if name not in (*keys, ORDER, "_is_delete")]
-    return (
-        newest.join(found, keys, "left")
-        .where(stored_order.isNull() | (F.col(ORDER) > stored_order))
-        .withColumns({ACTION: action, **{name: F.when(~is_delete, newest[name]) for name in values}})
-    )
-
+    return conform(ordered, schema).groupBy(*keys).agg(F.max_by(rest, ORDER).alias("_rest")).select(*keys, "_rest.*")
 
-def _touched_part(snapshot: Snapshot, changes: DataFrame) -> Snapshot:
-    """The batches' dates that hold a changed key. There are no more of them than the snapshot itself lists."""
-    touched = {tuple(place) for place in changes.select(F.inline("_stored_at")).distinct().collect()}
-    return snapshot.narrowed(lambda batch: {day for day in batch.days if (batch.name, day) in touched})
 
+def _rewritten(
+    stored: DataFrame, changes: DataFrame, keys: list[str], keeps_repeats: bool, on_change: OnChange | None
+) -> DataFrame:
+    """The rows that take the place of the touched folders' ``stored`` ones."""
+    hot_keys = find_hot_keys(stored, keys)
 
-def _overwrite_matches(stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]) -> DataFrame:
-    new_names = {name: f"_new_{name}" for name in stored.columns if name not in keys}
-    updates = changes.where(F.col(ACTION) == UPDATED).withColumnsRenamed(new_names)
-    is_matched = F.isnotnull(new_names[ACTION])
-    values = {name: F.when(is_matched, F.col(new)).otherwise(F.col(name)) for name, new in new_names.items()}
-    merged = join_per_key(stored, updates, keys, "left", hot_keys).withColumns(values)
-    return merged.select(*stored.columns).unionByName(changes.where(F.col(ACTION) == INSERTED))
+    def matched(how: str) -> DataFrame:
+        return join_per_key(stored, changes.select(*keys), keys, how, hot_keys)
 
+    def changed(*actions: str) -> DataFrame:
+        return changes.where(F.col(ACTION).isin(*actions)).select(*stored.columns)
 
-def _replace_matches(stored: DataFrame, changes: DataFrame, keys: list[str], hot_keys: list[int]) -> DataFrame:
-    return join_per_key(stored, changes.select(*keys), keys, "left_anti", hot_keys).unionByName(changes)
+    updates = join_per_key(stored.select(*keys), changed(UPDATED), keys, "inner", hot_keys)
+    added = changed(INSERTED).unionByName(updates) if keeps_repeats else changed(INSERTED, UPDATED)
+    if on_change:
+        on_change(added, matched("left_semi"))
+    return added.unionByName(matched("left_anti"))

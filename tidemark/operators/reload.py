@@ -1,14 +1,17 @@
-"""Bringing a lake table back in step by reloading dates or adding what it missed."""
+"""Bringing a lake table back in step by reloading dates, adding what it missed or removing what has vanished."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemark.functions.frames import conform
 from tidemark.functions.joins import join_per_key
 from tidemark.functions.times import DAY, Day, rows_on_days
 from tidemark.lake import LakeTable
 from tidemark.operators.drift import drifted_days
+from tidemark.operators.keyed import KeySpans, touched_part
 from tidemark.operators.reconcile import IN_SOURCE, stacked
 from tidemark.session import cached
 
@@ -37,13 +40,30 @@ def append_missing(table: LakeTable, source: DataFrame, key: str) -> None:
     The missing keys are found from the key column alone. While they are few Spark broadcasts them, and no
     whole row is shuffled. Source rows without a key are skipped, as no later run could recognise them.
     """
-    sides = stacked(source, table.read(), key).where(F.isnotnull(key))
-    only_in_source = sides.groupBy(key).agg(F.bool_and(IN_SOURCE).alias("_missing")).where("_missing")
-    with cached(only_in_source.select(key)) as missing:
+    with cached(_keys_only_in(source, table.read(), key)) as missing:
         if missing.count():
             table.append(join_per_key(source, missing, [key], "left_semi"))
 
 
+def remove_vanished(table: LakeTable, source: DataFrame, key: str) -> None:
+    """Remove all rows whose ``key`` occurs nowhere in the source, which carries over deletes that no sync sees.
+
+    Only keys are compared, and only the folders that hold a vanished one are rewritten. Rows without a key stay.
+    ``source`` must be the whole table, and no older than the lake's newest row.
+    """
+    snapshot = table.snapshot()
+    vanished = conform(_keys_only_in(snapshot.read(), source, key), StructType([snapshot.layout.schema[key]]))
+    with cached(vanished):
+        if spans := KeySpans(vanished, [key], snapshot.layout):
+            part = touched_part(snapshot, spans.locate(vanished, snapshot))
+            table.commit(table.stage(join_per_key(part.read(), vanished, [key], "left_anti"), replacing=part))
+
+
+def _keys_only_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    sides = stacked(rows, others, key).where(F.isnotnull(key))
+    return sides.groupBy(key).agg(F.bool_and(IN_SOURCE).alias("_only")).where("_only").select(key)
+
+
 def _time_column(table: LakeTable) -> str:
     time_column = table.snapshot().layout.time_column
     if time_column is None:

@@ -3,6 +3,8 @@
 Amounts are summed as they stand, whatever the currency, and only lifetime value looks at status.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,23 +78,38 @@ def posted(txns: DataFrame) -> DataFrame:
     return txns.where(F.col("status") == POSTED)
 
 
+class CustomerNames(NamedTuple):
+    """The customer dimension, ``counted`` by id, country and name, and its hot ids."""
+
+    counted: DataFrame
+    hot_ids: list[int]
+
+    @classmethod
+    def of(cls, customers: DataFrame) -> Self:
+        known = customers.where(F.isnotnull("customer_id"))
+        counted = known.groupBy("customer_id", "country", "name").agg(F.count("*").alias("copies"))
+        return cls(counted, find_hot_keys(known, ["customer_id"]))
+
+    def spend_of(self, txns: DataFrame) -> DataFrame:
+        totals = F.count("txn_id").alias("ids"), F.sum("amount_usd").alias("usd")
+        spend = posted(txns).groupBy("customer_id").agg(*totals)
+        return (
+            join_per_key(self.counted, spend, ["customer_id"], "inner", self.hot_ids)
+            .groupBy("country", F.col("name").alias("customer_name"))
+            .agg(
+                F.sum(F.col("ids") * F.col("copies")).alias("num_txns"),
+                F.sum(F.col("usd") * F.col("copies")).alias("lifetime_txn_usd"),
+            )
+        )
+
+
 def spend_by_customer_name(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """Posted spend per customer's country and name, as if each transaction met each of its customer rows.
 
     No such pair is ever formed. Both sides shrink to totals first and the totals are multiplied, so a
     guest account with a third of all transactions enters the join as a single row.
     """
-    spend = posted(txns).groupBy("customer_id").agg(F.count("txn_id").alias("ids"), F.sum("amount_usd").alias("usd"))
-    known = customers.where(F.isnotnull("customer_id"))
-    names = known.groupBy("customer_id", "country", "name").agg(F.count("*").alias("copies"))
-    return (
-        join_per_key(names, spend, ["customer_id"], "inner", find_hot_keys(known, ["customer_id"]))
-        .groupBy("country", F.col("name").alias("customer_name"))
-        .agg(
-            F.sum(F.col("ids") * F.col("copies")).alias("num_txns"),
-            F.sum(F.col("usd") * F.col("copies")).alias("lifetime_txn_usd"),
-        )
-    )
+    return CustomerNames.of(customers).spend_of(txns)
 
 
 def fitted_lifetime_value(spend: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:

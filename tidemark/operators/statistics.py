@@ -18,7 +18,10 @@ from tidemark.functions.sketches import (
     quantiles_by,
 )
 from tidemark.functions.times import utc_text
-from tidemark.lake import Lake, LakeTable, Snapshot
+from tidemark.lake import LakeTable, Snapshot
+from tidemark.lake.layout import Layout
+
+_STATISTICS = "statistics"
 
 
 def exact_statistics(rows: DataFrame) -> DataFrame:
@@ -83,10 +86,17 @@ def estimated_distincts(rows: DataFrame) -> DataFrame:
     )
 
 
-def analyze(lake: Lake, table: LakeTable, *, exact: bool = False) -> LakeTable:
-    """Store a table's column statistics next to it, as ``<table>_stats``."""
-    statistics = exact_statistics if exact else estimated_statistics
-    return lake.store(f"{table.name}_stats", statistics(table.read()))
+def analyze(table: LakeTable, *, exact: bool = False) -> None:
+    """Keep a lake table's column statistics with it, for :func:`stored_statistics`.
+
+    Spark's planner sizes a lake table by its files. For catalog tables see :mod:`tidemark.operators.planner`.
+    """
+    statistics = (exact_statistics if exact else estimated_statistics)(table.read())
+    table.commit(table.stage(statistics, table.snapshot(_STATISTICS, Layout(statistics.schema.toNullable()))))
+
+
+def stored_statistics(table: LakeTable) -> DataFrame:
+    return table.snapshot(_STATISTICS).read()
 
 
 def describe_columns(snapshot: Snapshot) -> DataFrame:

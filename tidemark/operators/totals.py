@@ -50,16 +50,24 @@ class StoredSummary:
     summary: Summary
 
     @classmethod
-    def create(cls, lake: Lake, name: str, summary: Summary, row_schema: StructType) -> Self:
-        """Start an empty summary, in a new table, of rows that have ``row_schema``."""
-        return cls(lake.create_shadow(name, summary.tally(no_rows(lake.spark, row_schema))), summary)
+    def open(cls, lake: Lake, name: str, summary: Summary, row_schema: StructType) -> Self:
+        """The summary of rows with ``row_schema`` that is kept under this name. It starts empty."""
+        return cls(lake.open_table(name, summary.tally(no_rows(lake.spark, row_schema)).schema.toNullable()), summary)
+
+    @classmethod
+    def of(cls, lake: Lake, name: str, summary: Summary, rows: DataFrame) -> Self:
+        """Summarise ``rows``, replacing any earlier table of this name."""
+        return cls(lake.store(name, summary.tally(rows)), summary)
 
     def read(self) -> DataFrame:
         """The report. Groups whose rows have all been taken back are gone."""
         return self.summary.present(self._combined(self.table.read()))
 
     def update(self, added: DataFrame, removed: DataFrame | None = None, step: Step | None = None) -> None:
-        """Count ``added`` rows in and ``removed`` rows out."""
+        """Count ``added`` rows in and ``removed`` rows out.
+
+        To follow a merge, give it this method as ``on_change``. With the same ``step`` for both, a retry counts once.
+        """
         corrections = self.summary.tally(added)
         if removed is not None:
             if self.summary.maxima:
@@ -69,24 +77,9 @@ class StoredSummary:
             corrections = self._combined(corrections.unionByName(negated))
         self.table.append(corrections, step)
         stored = self.table.snapshot()
-        if len(stored.batches) > FOLD_AFTER_UPDATES:
+        if sum(len(batch.writes) for batch in stored.batches) > FOLD_AFTER_UPDATES:
             self.table.commit(self.table.stage(self._combined(stored.read()), replacing=stored))
 
-    def follow(self, table: LakeTable) -> None:
-        """Catch up with all that has been appended, merged or reloaded in ``table`` since the last call.
-
-        Only the dates that were rewritten are read, before and after; rows that stayed the same cancel
-        out. The table's version is committed together with the corrections, so none is applied twice.
-        """
-        now = table.snapshot()
-        step = Step(table.name, now.version)
-        followed = self.table.snapshot().steps.get(step.writer)
-        if followed is None:
-            self.update(now.read(), step=step)
-        elif followed.number < now.version:
-            before = table.snapshot(followed.number)
-            self.update(now.without(before).read(), before.without(now).read(), step)
-
     def _sums(self, tallies: DataFrame) -> list[str]:
         return [name for name in tallies.columns if name not in (*self.summary.keys, *self.summary.maxima)]
 

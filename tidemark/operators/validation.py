@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.joins import join_per_key
-from tidemark.lake import LakeTable
+from tidemark.lake import LakeTable, Step
 from tidemark.schemas import AMOUNT, TXN_COLUMNS
 from tidemark.session import cached
 
@@ -46,11 +46,14 @@ def rejected_requests(inbox: DataFrame) -> DataFrame:
     )
 
 
-def append_requests(table: LakeTable, inbox: DataFrame, rejections: LakeTable) -> None:
-    """Append each request whole, or, if any of its rows is bad, only report it in ``rejections``."""
+def append_requests(table: LakeTable, inbox: DataFrame, rejections: LakeTable, step: Step) -> None:
+    """Append each request whole, or, if any of its rows is bad, only report it in ``rejections``.
+
+    ``step`` names this load of the inbox. After a failure, call again with the same one and no row is doubled.
+    """
     with cached(rejected_requests(inbox)) as rejected:
-        rejections.append(rejected)
-        table.append(check_rows(join_per_key(inbox, rejected, ["request_id"], "left_anti")))
+        rejections.append(rejected, step)
+        table.append(check_rows(join_per_key(inbox, rejected, ["request_id"], "left_anti")), step)
 
 
 def _amount() -> Column:

@@ -5,21 +5,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.functions.times import DAY, instant
+from tidemark.functions.times import DAY, MINUTE, instant
+from tidemark.operators.history import History
 from tidemark.operators.merge import apply_changes, read_with_actions, upsert
 from tidemark.operators.totals import CUSTOMER_SPEND, DAILY_VOLUME, StoredSummary
-from tidemark.plans.workspace import Workspace
-from tidemark.schemas import TRANSACTION
+from tidemark.plans.workspace import TXN_TABLE, Workspace
+from tidemark.schemas import ROW_CHANGE, TRANSACTION
+from tidemark.sources import SequencedSource, Source
 from tidemark.sync import MergeOn, RisingSequence, Sync
 
 
 def merge_upsert(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge all row versions into the lake copy at once, and return it with what happened to each row."""
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
+    target = work.copy_of_lake_txns(key_column="txn_id")
     upsert(target, work.read("txn_versions"), keys=["txn_id"], order=["version_seq"])
-    return read_with_actions(target.snapshot())
+    return read_with_actions(target)
 
 
 def updated_at_merge_sync(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -29,14 +32,8 @@ def updated_at_merge_sync(spark: SparkSession, input_dir: str, lake_dir: str | N
     without ``updated_at`` lies in no range and is never read.
     """
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
-    sync = Sync(
-        name="txn_updates_to_lake",
-        source=work.source("txn_versions"),
-        target=target.name,
-        cursor=RisingSequence("updated_at"),
-        merge=MergeOn(keys=("txn_id",), order=("updated_at", "version_seq")),
-    )
+    target = work.copy_of_lake_txns(key_column="txn_id")
+    sync = _merging_sync(work.source("txn_versions"))
     latest, syncs = work.latest("txn_versions", "updated_at"), work.open_syncs()
     syncs.declare(sync, backfill=False)
     for until in (latest - 14 * DAY, latest - 7 * DAY, None):
@@ -44,45 +41,75 @@ def updated_at_merge_sync(spark: SparkSession, input_dir: str, lake_dir: str | N
     return target.read()
 
 
+def late_version_merge(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, lateness: str = "2 minutes"
+) -> DataFrame:
+    """Merge by ``updated_at`` while versions become visible out of its order, and return the lake copy.
+
+    Each of four runs reads again from ``lateness`` behind its cursor, which catches the versions of slow writers.
+    """
+    work = Workspace(spark, input_dir, lake_dir)
+    target = work.copy_of_lake_txns(key_column="txn_id")
+    sync = _merging_sync(SequencedSource(work.source("txn_versions"), "version_seq", "updated_at"), lateness)
+    latest, syncs = work.latest("txn_versions", "updated_at"), work.open_syncs()
+    syncs.declare(sync, latest - 6 * MINUTE)
+    for as_of in (latest - 4 * MINUTE, latest - 2 * MINUTE, None):
+        syncs.run(sync.name, as_of)
+    return target.read()
+
+
 def change_feed_apply(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the lake copy in three deliveries, and return the copy.
 
     Deliveries follow the time of publication, so some hold changes older than those already applied.
     """
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
+    target = work.copy_of_lake_txns(key_column="txn_id")
     latest = work.latest("txn_changes", "published_at")
     for delivery in _deliveries(work.read("txn_changes"), "published_at", [latest - 14 * DAY, latest - 7 * DAY]):
         apply_changes(target, delivery, keys=["txn_id"], order=["change_seq"])
     return target.read()
 
 
+def transaction_history(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Keep every state that each transaction has had, and when it held, through two deliveries of the change feed."""
+    work = Workspace(spark, input_dir, lake_dir)
+    columns = History.schema(StructType([ROW_CHANGE["change_seq"], *TRANSACTION]))
+    table = work.lake.open_table("shop.txn_history", columns, "valid_from", key_column="txn_id")
+    history = History(table, keys=["txn_id"], sequence="change_seq", time_column="changed_at")
+    week_ago = work.latest("txn_changes", "published_at") - 7 * DAY
+    for delivery in _deliveries(work.read("txn_changes"), "published_at", [week_ago]):
+        history.apply(delivery)
+    return table.read()
+
+
 def incremental_daily_volume(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep a stored daily volume summary right through two merges that change amounts and move rows."""
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
-    summary = StoredSummary.create(work.lake, "shop.daily_volume", DAILY_VOLUME, TRANSACTION)
-    summary.follow(target)
+    target = work.copy_of_lake_txns(key_column="txn_id")
+    summary = StoredSummary.of(work.lake, "shop.daily_volume", DAILY_VOLUME, target.read())
     week_ago = work.latest("txn_versions", "updated_at") - 7 * DAY
     for delivery in _deliveries(work.read("txn_versions"), "updated_at", [week_ago]):
-        upsert(target, delivery, keys=["txn_id"], order=["version_seq"])
-        summary.follow(target)
+        upsert(target, delivery, keys=["txn_id"], order=["version_seq"], on_change=summary.update)
     return summary.read()
 
 
 def incremental_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep each customer's stored lifetime spend right through two deliveries of the change feed."""
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
-    summary = StoredSummary.create(work.lake, "shop.customer_spend", CUSTOMER_SPEND, TRANSACTION)
-    summary.follow(target)
+    target = work.copy_of_lake_txns(key_column="txn_id")
+    summary = StoredSummary.of(work.lake, "shop.customer_spend", CUSTOMER_SPEND, target.read())
     week_ago = work.latest("txn_changes", "published_at") - 7 * DAY
     for delivery in _deliveries(work.read("txn_changes"), "published_at", [week_ago]):
-        apply_changes(target, delivery, keys=["txn_id"], order=["change_seq"])
-        summary.follow(target)
+        apply_changes(target, delivery, keys=["txn_id"], order=["change_seq"], on_change=summary.update)
     return summary.read()
 
 
+def _merging_sync(versions: Source, lateness: str = "0 seconds") -> Sync:
+    merge = MergeOn(keys=("txn_id",), order=("updated_at", "version_seq"))
+    return Sync("txn_updates_to_lake", versions, TXN_TABLE, RisingSequence("updated_at", lateness=lateness), merge=merge)
+
+
 def _deliveries(rows: DataFrame, time_column: str, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
     """All of ``rows`` in turn: those before each cut, then the rest, including rows without a time."""
     for cut in cuts:

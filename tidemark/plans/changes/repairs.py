@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.reconcile import compare_days
-from tidemark.operators.reload import append_missing, reload_recent_days, repair_drift
+from tidemark.operators.reload import append_missing, reload_recent_days, remove_vanished, repair_drift
 from tidemark.plans.workspace import Workspace
 
 
@@ -38,3 +38,11 @@ def late_row_catch_up(spark: SparkSession, input_dir: str, lake_dir: str | None
     before = target.snapshot()
     append_missing(target, work.source_txns(before=work.stored_mark), "txn_id")
     return target.snapshot().without(before).read()
+
+
+def deleted_row_sweep(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Remove from the lake copy the transactions whose id the source no longer has, and return the copy."""
+    work = Workspace(spark, input_dir, lake_dir)
+    target = work.copy_of_lake_txns(key_column="txn_id")
+    remove_vanished(target, work.read("shop_txns"), "txn_id")
+    return target.read()

@@ -10,5 +10,7 @@ from importlib.resources import files
 
 def expected_sql(job: Callable) -> str | None:
     """The SQL that states a job's result, or None if the job leaves part of its result open."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    if package and (statement := files(package) / f"{job.__name__}.sql").is_file():
+        return statement.read_text(encoding="utf-8")
+    return None

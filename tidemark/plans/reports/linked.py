@@ -1,14 +1,15 @@
 """From operational tables, through the lake and a read-only link, to the reports."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import OutOfStepError
-from tidemark.functions.times import MINUTE
-from tidemark.lake import Lake
+from tidemark.functions.times import HOUR, MINUTE, floor_time
+from tidemark.lake import Lake, Step
 from tidemark.operators import reports
 from tidemark.operators.reconcile import compare_counts
 from tidemark.operators.validation import REJECTED_REQUEST, append_requests
@@ -20,6 +21,13 @@ from tidemark.sync import TimeWindows
 
 log = logging.getLogger(__name__)
 
+MERCHANT_VOLUME = """
+    SELECT merchant, count(*) AS txns, sum(amount_usd) AS gross_usd
+    FROM {txns}
+    WHERE txn_ts >= :lo AND txn_ts < :hi
+    GROUP BY merchant
+"""
+
 
 def source_to_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Backfill the lake from the source, check it, link it, and report lifetime spend per customer.
@@ -54,8 +62,8 @@ def link_and_report(spark: SparkSession, input_dir: str, lake_dir: str | None =
             link.refresh(name)
             log.info("linked %s as %s", name, link.view_name(name))
         txns, customers = link.table(TXN_TABLE), link.table(CUSTOMER_TABLE)
-        recent = link.snapshot(TXN_TABLE).newest_days(days).read()
-        by_day = reports.daily_volume(recent, days).withColumn("txn_date", F.col("txn_date").cast("string"))
+        by_day = reports.daily_volume(link.newest_days(TXN_TABLE, days), days)
+        by_day = by_day.withColumn("txn_date", F.col("txn_date").cast("string"))
         by_name = reports.fitted_lifetime_value(reports.spend_by_customer_name(txns, customers))
         parts = {
             "row_count": reports.row_count(txns).toDF("txns"),
@@ -68,6 +76,29 @@ def link_and_report(spark: SparkSession, input_dir: str, lake_dir: str | None =
         return materialize(together.select("report", "label", "country", "txns", "total_usd"))
 
 
+def linked_sql_time_range(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    sql: str = MERCHANT_VOLUME,
+    range_hours: Sequence[int] = (1, 24, 720),
+) -> DataFrame:
+    """Run an analyst's SQL through the link on the lake's latest hours, reading only the dates that each range needs.
+
+    In the text, ``{txns}`` stands for the linked table's name, and ``:lo`` and ``:hi`` for a range's bounds.
+    """
+    work = Workspace(spark, input_dir, lake_dir)
+    work.copy_of_lake_txns()
+    hi = floor_time(work.latest("lake_txns", "txn_ts"), MINUTE)
+    with work.new_link() as link:
+        text = sql.replace("{txns}", link.view_name(TXN_TABLE))
+        answers = [
+            link.sql(text, {"lo": hi - hours * HOUR, "hi": hi}).select(F.lit(hours).alias("range_hours"), "*")
+            for hours in range_hours
+        ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def live_append_freshness(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, count: int = 5
 ) -> DataFrame:
@@ -76,7 +107,7 @@ def live_append_freshness(
     The inserts go to a scratch copy of the source, so the input stays as it is.
     """
     work = Workspace(spark, input_dir, lake_dir)
-    store = Lake(spark, scratch_folder(spark), work.lake.partition_unit)
+    store = Lake(spark, scratch_folder(spark))
     source = store.create_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts", rows=work.source_txns())
     rejections = store.create_table("shop.rejected_requests", REJECTED_REQUEST)
     syncs = work.open_syncs()
@@ -84,7 +115,7 @@ def live_append_freshness(
     windows = TimeWindows("txn_ts", start=min({*source.snapshot().days, work.now.date()}).isoformat())
     syncs.declare(work.txn_sync(source=LakeSource(store.location, source.name), cursor=windows), work.now)
     with work.new_link(refresh_seconds=None) as link:
-        append_requests(source, work.read("txn_inbox"), rejections)
+        append_requests(source, work.read("txn_inbox"), rejections, Step("inbox", 1))
         syncs.run(TXN_SYNC, work.latest("txn_inbox", "received_at") + MINUTE)
         link.refresh(TXN_TABLE)
-        return reports.latest_transactions(link.snapshot(TXN_TABLE).newest_days(count).read(), count)
+        return reports.latest_transactions(link.newest_days(TXN_TABLE, count), count)

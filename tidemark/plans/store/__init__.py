@@ -9,6 +9,7 @@ from tidemark.plans.store.links import (
 )
 from tidemark.plans.store.loading import (
     generate_transactions,
+    planner_statistics,
     rejected_requests,
     seed_store,
     shadow_table_create,
@@ -22,6 +23,7 @@ __all__ = [
     "catalog_discovery",
     "compact_synced_table",
     "generate_transactions",
+    "planner_statistics",
     "read_only_link",
     "reads_during_rewrite",
     "rejected_requests",

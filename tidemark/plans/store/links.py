@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import RefusedError
 from tidemark.functions.times import MINUTE
-from tidemark.operators.merge import stage_upsert
+from tidemark.operators.merge import stage_merge
 from tidemark.operators.reports import posted
 from tidemark.plans.workspace import TXN_SYNC, TXN_TABLE, Workspace
 from tidemark.session import materialize, submit
@@ -110,11 +110,11 @@ def reads_during_rewrite(spark: SparkSession, input_dir: str) -> DataFrame:
     These three see the old table; 'after' sees the merged one.
     """
     work = Workspace(spark, input_dir)
-    table = work.copy_of_lake_txns()
+    table = work.copy_of_lake_txns(key_column="txn_id")
     with work.new_link(refresh_seconds=0) as link, ThreadPoolExecutor(1) as writer:
         readers = [_measure_now(link.table(TXN_TABLE), reader="before")]
 
-        merge = submit(spark, writer, stage_upsert, table, work.read("txn_versions"), ["txn_id"], ["version_seq"])
+        merge = submit(spark, writer, stage_merge, table, work.read("txn_versions"), ["txn_id"], ["version_seq"])
         readers.append(_measure_now(link.table(TXN_TABLE), reader="during_write"))
 
         staged = merge.result()

@@ -1,11 +1,15 @@
 """Creating the store's tables and getting rows into them."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY
+from tidemark.functions.times import DAY, instant
+from tidemark.lake import Step
 from tidemark.operators import reports, validation
+from tidemark.operators.planner import known_to_planner, load_and_analyze
 from tidemark.operators.statistics import analyze, describe_columns
 from tidemark.plans.workspace import CUSTOMER_TABLE, STORE_TXN_TABLE, TXN_TABLE, Workspace
 from tidemark.schemas import CUSTOMER, REQUIRED_TRANSACTION, TXN_COLUMNS
@@ -22,12 +26,31 @@ def seed_store(spark: SparkSession, input_dir: str, lake_dir: str | None = None)
     lake, rows = work.lake, work.source_txns()
     txns = lake.create_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts", rows=rows, replace=True)
     customers = lake.create_table(CUSTOMER_TABLE, CUSTOMER, rows=work.read("shop_customers"), replace=True)
-    analyze(lake, txns)
+    analyze(txns)
     receipt = reports.load_receipt(txns.snapshot())
     customer_rows = reports.row_count(customers.read()).scalar().alias("customer_rows")
     return receipt.select("total_rows", "earliest", "latest", customer_rows, "size_on_disk")
 
 
+def planner_statistics(spark: SparkSession, input_dir: str, database: str | None = None) -> DataFrame:
+    """Load two catalog tables in two steps, analysing them each time, and show what the planner knows after each.
+
+    The tables are ``customers`` and ``txns`` in ``database``, by default a scratch one.
+    """
+    work = Workspace(spark, input_dir)
+    database, txns = database or work.new_database(), work.source_txns()
+    is_old = F.col("txn_ts") < instant(work.now - 30 * DAY)
+    loads = [{"customers": work.read("shop_customers"), "txns": txns.where(is_old)}, {"txns": txns.where(~is_old)}]
+    known = []
+    for load_no, load in enumerate(loads, start=1):
+        for name, rows in load.items():
+            load_and_analyze(rows, f"{database}.{name}")
+        for name in loads[0]:
+            labels = F.lit(load_no).alias("load_no"), F.lit(name).alias("table_name")
+            known.append(known_to_planner(spark, f"{database}.{name}").select(*labels, "*"))
+    return reduce(DataFrame.unionByName, known)
+
+
 def generate_transactions(
     spark: SparkSession,
     input_dir: str,
@@ -63,12 +86,13 @@ def shadow_table_create(spark: SparkSession, input_dir: str, lake_dir: str | Non
 def validated_append(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the inbox's insert requests to a typed table, each whole or not at all, and return the table.
 
-    Rejected requests are listed, with the column at fault, in ``shop.rejected_requests``.
+    Rejected requests are listed, with the column at fault, in ``shop.rejected_requests``. An inbox at the same
+    path is loaded into a lake only once, so the job can be run again after a failure.
     """
     work = Workspace(spark, input_dir, lake_dir)
-    table = work.lake.create_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts")
-    rejections = work.lake.create_table("shop.rejected_requests", validation.REJECTED_REQUEST)
-    validation.append_requests(table, work.read("txn_inbox"), rejections)
+    table = work.lake.open_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts")
+    rejections = work.lake.open_table("shop.rejected_requests", validation.REJECTED_REQUEST)
+    validation.append_requests(table, work.read("txn_inbox"), rejections, Step(work.source("txn_inbox").path, 1))
     return table.read()
 
 

@@ -1,4 +1,8 @@
-"""Jobs that keep tables and reports current with Structured Streaming."""
+"""Jobs that keep tables and reports current with Structured Streaming.
+
+Given a ``landing`` folder, a job reads the files that arrive there. Without one it replays its whole input table in
+several batches, with a restart on the way. Progress is kept in the lake, so a later call carries on where this ended.
+"""
 
 from tidemark.plans.streams.reports import (
     stream_closed_windows,

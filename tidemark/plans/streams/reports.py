@@ -1,48 +1,55 @@
-"""Reports kept by streams, each fed all transactions in several batches and restarted once on the way."""
+"""Reports kept by streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.numbers import money
 from tidemark.functions.times import MINUTE
 from tidemark.operators.totals import StoredSummary
+from tidemark.plans.streams.feeding import Landing, feed
 from tidemark.plans.workspace import Workspace
+from tidemark.schemas import RECORDED_TRANSACTION
 from tidemark.streaming import reports
-from tidemark.streaming.replay import replay
 
 
-def stream_daily_volume(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_daily_volume(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Keep the volume of every date current as transactions arrive, and return the stored report."""
     work = Workspace(spark, input_dir, lake_dir)
-    txns = work.read("shop_txns").select("txn_ts", "amount_usd", "committed_at")
-    report = work.lake.create_table("reports.daily_volume", reports.DAILY_VOLUME_REPORT)
-    replay(txns, "committed_at", lambda stream, schedule: reports.publish_daily_volume(stream, report, schedule))
+    report = work.lake.open_table("reports.daily_volume", reports.DAILY_VOLUME_REPORT)
+    feed(work, "shop_txns", landing, reports.publish_daily_volume, report, columns=("txn_ts", "amount_usd"))
     return report.read().withColumn("gross_usd", money("gross_usd"))
 
 
-def stream_top_merchants(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_top_merchants(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Publish the ten leading merchants after each batch of transactions, and return the last ranking."""
     work = Workspace(spark, input_dir, lake_dir)
-    txns = work.read("shop_txns").select("merchant", "amount_usd", "committed_at")
-    ranking = work.lake.create_table("reports.top_merchants", reports.MERCHANT_RANKING)
-    replay(txns, "committed_at", lambda stream, schedule: reports.publish_top_merchants(stream, ranking, schedule))
+    totals = StoredSummary.open(work.lake, "reports.merchant_totals", reports.MERCHANT_TOTALS, RECORDED_TRANSACTION)
+    ranking = work.lake.open_table("reports.top_merchants", reports.MERCHANT_RANKING)
+    feed(work, "shop_txns", landing, reports.publish_top_merchants, totals, ranking, columns=("merchant", "amount_usd"))
     return ranking.read().withColumn("gross_usd", money("gross_usd")).orderBy("place")
 
 
-def stream_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_customer_ltv(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Keep lifetime spend per customer current as transactions arrive, and return the stored report."""
     work = Workspace(spark, input_dir, lake_dir)
-    txns = work.read("shop_txns").select("txn_id", "customer_id", "amount_usd", "status", "committed_at")
     summary = reports.lifetime_value(work.read("shop_customers"))
-    report = StoredSummary.create(work.lake, "reports.running_customer_ltv", summary, txns.schema)
-    replay(txns, "committed_at", lambda stream, schedule: reports.summarize_stream(stream, report, schedule))
+    report = StoredSummary.open(work.lake, "reports.running_customer_ltv", summary, RECORDED_TRANSACTION)
+    columns = ("txn_id", "customer_id", "amount_usd", "status")
+    feed(work, "shop_txns", landing, reports.summarize_stream, report, columns=columns)
     return report.read()
 
 
-def stream_closed_windows(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Keep totals per minute, counting apart the rows that commit over two minutes after their window ends."""
     work = Workspace(spark, input_dir, lake_dir)
-    txns = work.read("shop_txns").select("txn_ts", "amount_usd", "committed_at")
     summary = reports.closed_windows(MINUTE, lateness=2 * MINUTE)
-    totals = StoredSummary.create(work.lake, "reports.minute_totals", summary, txns.schema)
-    replay(txns, "committed_at", lambda stream, schedule: reports.summarize_stream(stream, totals, schedule))
+    totals = StoredSummary.open(work.lake, "reports.minute_totals", summary, RECORDED_TRANSACTION)
+    feed(work, "shop_txns", landing, reports.summarize_stream, totals, columns=("txn_ts", "amount_usd"))
     return totals.read()

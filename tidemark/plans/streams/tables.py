@@ -1,76 +1,62 @@
-"""Streams into lake tables, each fed its whole input in several batches and restarted once on the way."""
+"""Streams into lake tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.streams.feeding import Landing, feed
 from tidemark.plans.workspace import TXN_TABLE, Workspace
 from tidemark.schemas import ROW_CHANGE, TRANSACTION
-from tidemark.streaming.replay import replay
-from tidemark.streaming.tables import (
-    ACCEPTED_ROW,
-    QUARANTINED_ROW,
-    append_stream,
-    apply_change_stream,
-    archive_change_stream,
-    upsert_stream,
-    validate_stream,
-)
+from tidemark.streaming import tables
 
 
-def stream_append_sync(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Append arriving transaction files to an empty lake table exactly once, and return the table."""
+def stream_append_sync(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
+    """Append arriving transaction files to a lake table exactly once, and return the table."""
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.lake.create_table(TXN_TABLE, TRANSACTION, "txn_ts")
-    replay(work.read("shop_txns"), "committed_at", lambda txns, schedule: append_stream(txns, target, schedule))
+    target = work.lake.open_table(TXN_TABLE, TRANSACTION, "txn_ts")
+    feed(work, "shop_txns", landing, tables.append_stream, target)
     return target.read()
 
 
-def stream_validated_append(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_validated_append(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Append the inbox's good rows as they arrive and quarantine the bad ones. Returns both stores together."""
     work = Workspace(spark, input_dir, lake_dir)
-    accepted = work.lake.create_table("shop.accepted_txns", ACCEPTED_ROW, "txn_ts")
-    quarantine = work.lake.create_table("shop.quarantine", QUARANTINED_ROW, "received_at")
-    replay(
-        work.read("txn_inbox"),
-        "received_at",
-        lambda inbox, schedule: validate_stream(inbox, accepted, quarantine, schedule),
-    )
+    accepted = work.lake.open_table("shop.accepted_txns", tables.ACCEPTED_ROW, "txn_ts")
+    quarantine = work.lake.open_table("shop.quarantine", tables.QUARANTINED_ROW, "received_at")
+    feed(work, "txn_inbox", landing, tables.validate_stream, accepted, quarantine)
     good = accepted.read().select("request_id", "txn_id", F.lit(True).alias("accepted"), "amount_usd", "txn_ts")
     bad = quarantine.read().select("request_id", "txn_id", F.lit(False).alias("accepted"))
     return good.unionByName(bad, allowMissingColumns=True)
 
 
-def stream_merge_upsert(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_merge_upsert(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Upsert row versions into the lake copy as they arrive, and return the copy."""
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
-    replay(
-        work.read("txn_versions"),
-        "updated_at",
-        lambda versions, schedule: upsert_stream(versions, target, ["txn_id"], ["version_seq"], schedule),
-    )
+    target = work.open_lake_txns()
+    feed(work, "txn_versions", landing, tables.upsert_stream, target, ["txn_id"], ["version_seq"])
     return target.read()
 
 
-def stream_change_apply(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_change_apply(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Apply inserts, updates and deletes to the lake copy as they are published, and return the copy."""
     work = Workspace(spark, input_dir, lake_dir)
-    target = work.copy_of_lake_txns()
-    replay(
-        work.read("txn_changes"),
-        "published_at",
-        lambda feed, schedule: apply_change_stream(feed, target, ["txn_id"], ["change_seq"], schedule),
-    )
+    target = work.open_lake_txns()
+    feed(work, "txn_changes", landing, tables.apply_change_stream, target, ["txn_id"], ["change_seq"])
     return target.read()
 
 
-def stream_change_archive(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_change_archive(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, landing: Landing | None = None
+) -> DataFrame:
     """Turn the at-least-once change feed into an archive that holds each change once, and return it."""
     work = Workspace(spark, input_dir, lake_dir)
-    archive = work.lake.create_table("shop.txn_changes", ROW_CHANGE, "changed_at")
-    replay(
-        work.read("txn_changes"),
-        "published_at",
-        lambda feed, schedule: archive_change_stream(feed, archive, ["txn_id"], "change_seq", schedule),
-    )
+    archive = work.lake.open_table("shop.txn_changes", ROW_CHANGE, "changed_at")
+    feed(work, "txn_changes", landing, tables.archive_change_stream, archive, ["txn_id"], "change_seq")
     return archive.read()

@@ -2,6 +2,7 @@
 
 from tidemark.plans.syncs.commands import custom_command_enrich, custom_command_rollup
 from tidemark.plans.syncs.lifecycle import (
+    catalog_table_sync,
     chunked_backfill,
     drop_and_redeclare_sync,
     resume_from_stored_mark,
@@ -18,6 +19,7 @@ from tidemark.plans.syncs.windows import (
 
 __all__ = [
     "backfill_then_sync",
+    "catalog_table_sync",
     "chunked_backfill",
     "custom_command_enrich",
     "custom_command_rollup",

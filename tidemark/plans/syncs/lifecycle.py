@@ -12,8 +12,8 @@ from tidemark.functions.frames import literal_rows
 from tidemark.functions.times import MINUTE
 from tidemark.operators.reports import volume_by
 from tidemark.plans.workspace import TXN_SYNC, TXN_TABLE, Workspace
-from tidemark.schemas import SUCCEEDED
-from tidemark.sync import TimeWindows
+from tidemark.schemas import SUCCEEDED, TXN_COLUMNS
+from tidemark.sync import InCatalog, TimeWindows
 from tidemark.sync.chunks import run_in_chunks
 
 
@@ -34,6 +34,25 @@ def sync_restart_exactly_once(spark: SparkSession, input_dir: str, lake_dir: str
     return target.read()
 
 
+def catalog_table_sync(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Sync into an ordinary catalog table, through an interruption, and return what any reader of it gets.
+
+    The second run stops with its rows in the table but its success unrecorded. The lake holds only the sync's
+    definition, mark and log. Without a name, the table is in a scratch database.
+    """
+    work = Workspace(spark, input_dir, lake_dir)
+    table = table or f"{work.new_database()}.txns"
+    interrupted = work.open_syncs()
+    target = interrupted.declare(work.txn_sync(target=InCatalog(table)), work.now - 6 * MINUTE)
+    if (second := interrupted.stage(TXN_SYNC, work.now - 3 * MINUTE)).write:
+        target.commit(second.write, second.state.step)
+
+    work.open_syncs().run(TXN_SYNC, work.now)
+    return spark.table(table).select(*TXN_COLUMNS)
+
+
 def resume_from_stored_mark(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Take over the existing lake copy at its recorded mark, run one tick, and return the rows it appended.
 

@@ -2,19 +2,18 @@
 
 from datetime import datetime
 from functools import cached_property
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.ranges import rows_in_range, to_position
+from tidemark.functions.sql import sql_text
 from tidemark.functions.times import EPOCH, MINUTE, floor_time, latest_time
 from tidemark.lake import Lake, LakeTable, Link
-from tidemark.lake.layout import PartitionUnit
 from tidemark.schemas import INPUT_TABLES, TXN_COLUMNS
 from tidemark.session import scratch_folder
 from tidemark.sources import ParquetSource
-from tidemark.storage import Storage, unique_name
+from tidemark.storage import unique_name
 from tidemark.sync import Sync, Syncs, TimeWindows
 
 TXN_SYNC = "shop_txns_to_lake"
@@ -24,9 +23,6 @@ STORE_TXN_TABLE = "shop.transactions"
 TXN_TABLE = "shop.txns"
 CUSTOMER_TABLE = "shop.customers"
 
-# Below this much input, a year of daily folders would hold nothing but small files.
-DAILY_FOLDERS_FROM_BYTES = 8 * 1024**3
-
 
 class Workspace:
     """The tables in ``input_dir``, each stored as ``<name>.parquet``, and the lake at ``lake_dir``.
@@ -78,7 +74,7 @@ class Workspace:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self._lake_dir or scratch_folder(self.spark), self._partition_unit())
+        return Lake(self.spark, self._lake_dir or scratch_folder(self.spark))
 
     def open_syncs(self) -> Syncs:
         """The lake's syncs. Every call starts from stored state alone, as a new process would."""
@@ -88,9 +84,20 @@ class Workspace:
         """A link to the lake, under a name that no other job in the session uses."""
         return Link(self.spark, self.lake.location, unique_name("link"), **options)
 
-    def copy_of_lake_txns(self) -> LakeTable:
-        """The existing lake copy as a table that the job may change."""
-        return self.lake.store(TXN_TABLE, self.read("lake_txns"), "txn_ts")
+    def new_database(self) -> str:
+        """The name of a new catalog database, whose files last as long as the application."""
+        name = unique_name("scratch")
+        self.spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(scratch_folder(self.spark))}")
+        return name
+
+    def copy_of_lake_txns(self, name: str = TXN_TABLE, key_column: str | None = None) -> LakeTable:
+        """The existing lake copy as a table that the job may change. Jobs that merge into it name the key."""
+        return self.lake.store(name, self.read("lake_txns"), "txn_ts", key_column=key_column)
+
+    def open_lake_txns(self) -> LakeTable:
+        """The lake copy as an earlier merging job left it, or else a new one."""
+        table = self.lake.table(TXN_TABLE)
+        return table if table.exists() else self.copy_of_lake_txns(key_column="txn_id")
 
     def store_customers(self) -> LakeTable:
         return self.lake.store(CUSTOMER_TABLE, self.read("shop_customers"))
@@ -105,7 +112,3 @@ class Workspace:
             "columns": TXN_COLUMNS,
         }
         return Sync(**(usual | changes))
-
-    def _partition_unit(self) -> PartitionUnit:
-        sizes = Storage(self.spark, self._input_dir).file_sizes(self._input_dir)
-        return "day" if any(total >= DAILY_FOLDERS_FROM_BYTES for total in accumulate(sizes)) else "month"

@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +80,12 @@ def brief_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[
                 spark.conf.set(name, before)
 
 
+def listing_per_core(spark: SparkSession) -> AbstractContextManager:
+    """While tables are opened in this block, Spark lists their folders in a task per core rather than per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return brief_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again from their lineage."""

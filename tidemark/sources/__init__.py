@@ -2,7 +2,15 @@
 
 from tidemark.sources.base import Source
 from tidemark.sources.database import DatabaseSource
-from tidemark.sources.recorded import RecordedSource
+from tidemark.sources.recorded import RecordedSource, SequencedSource
 from tidemark.sources.tables import CatalogSource, LakeSource, ParquetSource
 
-__all__ = ["CatalogSource", "DatabaseSource", "LakeSource", "ParquetSource", "RecordedSource", "Source"]
+__all__ = [
+    "CatalogSource",
+    "DatabaseSource",
+    "LakeSource",
+    "ParquetSource",
+    "RecordedSource",
+    "SequencedSource",
+    "Source",
+]

@@ -58,3 +58,30 @@ class RecordedSource(Source):
     def _seen(self, rows: DataFrame) -> DataFrame:
         seen_from = self.began_column if self.open_writes == "wait" else self.committed_column
         return rows_in_range(rows, seen_from, None, self.seen_before_micros)
+
+
+@dataclass(frozen=True)
+class SequencedSource(Source):
+    """A table whose rows became visible in the order of ``sequence_column``, whatever their writers' clocks said.
+
+    A run sees the rows up to and including the first whose ``time_column`` has reached the run's time.
+    """
+
+    table: Source
+    sequence_column: str
+    time_column: str
+    seen_at_micros: int | None = None
+
+    @property
+    def relation(self) -> str:
+        return self.table.relation
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = self.table.read(spark)
+        if self.seen_at_micros is None:
+            return rows
+        later = extent(rows_in_range(rows, self.time_column, self.seen_at_micros, None), self.sequence_column)
+        return rows_in_range(rows, self.sequence_column, None, later and later[0] + 1)
+
+    def seen_at(self, as_of: datetime) -> Self:
+        return replace(self, seen_at_micros=to_micros(as_of))

@@ -4,18 +4,18 @@ import json
 import re
 import threading
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from tidemark.errors import ConflictError
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 
-# HDFS refuses to rename onto an existing file but local disks do not, so threads take turns.
-_RENAME_LOCK = threading.Lock()
+# Threads take turns between looking at a path and changing it.
+_CHANGE_LOCK = threading.RLock()
 
 
 def unique_name(prefix: str) -> str:
@@ -39,8 +39,12 @@ class Storage:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop, self._settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+        self._gateway, self._path = spark.sparkContext._gateway, self._hadoop.Path
+        self._files = self._path(location).getFileSystem(self._settings)
+        # A local file's checksum lies in a second file, and the two could not be replaced at one stroke.
+        if is_instance_of(self._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._files = self._files.getRawFileSystem()
 
     def qualified(self, path: str) -> str:
         """``path`` made absolute, with its scheme."""
@@ -67,19 +71,21 @@ class Storage:
             else:
                 yield entry.getLen()
 
-    def make_folder(self, path: str) -> None:
-        self._files.mkdirs(self._path(path))
+    def make_folder(self, path: str) -> bool:
+        """Make a folder if it is absent, and say whether it was."""
+        with _CHANGE_LOCK:
+            return not self.exists(path) and self._files.mkdirs(self._path(path))
 
     def make_temporary_folder(self, parent: str) -> str:
         """Make a folder with a new name in ``parent``. It alone is removed when the application ends."""
         folder = self.qualified(f"{parent}/{unique_name('tidemark')}")
         self.make_folder(folder)
-        self._files.deleteOnExit(self._path(folder))
+        self._path(folder).getFileSystem(self._settings).deleteOnExit(self._path(folder))
         return folder
 
     def move(self, path: str, new_path: str) -> None:
         """Rename a file or folder, never over an existing one."""
-        with _RENAME_LOCK:
+        with _CHANGE_LOCK:
             if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
                 raise ConflictError(f"could not create {new_path}; another writer may have made it first")
 
@@ -88,44 +94,33 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def create_file(self, path: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
-        with closing(self._files.create(self._path(draft), False)) as stream:
+        """Write a file, or a new version of it, so that readers get either all of it or what was there before."""
+        draft, final = self._path(f"{path.rpartition('/')[0]}/{unique_name('_draft')}"), self._path(path)
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(content)
-        self.move(draft, path)
+        if not self._files.rename(draft, final):
+            # HDFS renames onto an existing file only through its newer interface.
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings).rename(draft, final, options)
 
 
-class Journal:
-    """A folder of JSON records numbered 1, 2, 3 and so on, each written once and never changed.
+class Record:
+    """A small JSON file that is replaced whole. It is empty until it is first written, and has one writing process."""
 
-    A writer names the number it expects to take, so of two racing writers only one succeeds.
-    Spark reads the folder as an ordinary JSON dataset.
-    """
-
-    def __init__(self, storage: Storage, folder: str):
+    def __init__(self, storage: Storage, path: str):
         self._storage = storage
-        self.folder = folder
-
-    def path(self, number: int) -> str:
-        return f"{self.folder}/{number:010d}.json"
-
-    def last_number(self) -> int:
-        """The newest record's number, or 0. Found by bisection, as a long journal is slow to list."""
-
-        def is_free(number: int) -> bool:
-            return not self._storage.exists(self.path(number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        self.path = path
 
-    def newest_paths(self, count: int) -> list[str]:
-        return [self.path(number) for number in range(self.last_number(), 0, -1)[:count]]
+    def read(self) -> dict:
+        return json.loads(self._storage.read_text(self.path)) if self._storage.exists(self.path) else {}
 
-    def read(self, number: int) -> dict:
-        """The record with this number; empty for number 0."""
-        return json.loads(self._storage.read_text(self.path(number))) if number else {}
+    def write(self, content: dict) -> None:
+        self._storage.create_file(self.path, json.dumps(content).encode())
 
-    def write(self, number: int, record: dict) -> None:
-        self._storage.create_file(self.path(number), json.dumps(record).encode())
+    @contextmanager
+    def changing(self) -> Iterator[dict]:
+        """The content, to be changed in place. It is written when the block ends without an error."""
+        with _CHANGE_LOCK:
+            yield (content := self.read())
+            self.write(content)

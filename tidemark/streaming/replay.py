@@ -1,4 +1,4 @@
-"""Feeding a stored table through a streaming job, to rebuild its output or to rehearse a restart."""
+"""Feeding a stored table through a streaming job, to rehearse it and its restart where no landing folder exists yet."""
 
 from collections.abc import Callable
 from math import ceil
@@ -7,34 +7,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.session import scratch_folder
-from tidemark.storage import Storage
-from tidemark.streaming.runner import Schedule, arriving_files
+from tidemark.lake import LakeTable
+from tidemark.storage import unique_name
+from tidemark.streaming.runner import Schedule, arriving_files, stream_folder
 
 
 def replay(
     rows: DataFrame,
     arrival_column: str,
+    target: LakeTable,
     start_job: Callable[[DataFrame, Schedule], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Stream all of ``rows``, unchanged, in about equal ``deliveries`` ordered by a time column.
+    """Stream a copy of ``rows`` into ``target``, in about equal ``deliveries`` ordered by a time column.
 
-    The job works off all deliveries but the last, about one batch each, and ends. Then the last arrives
-    and the job is started again, with nothing but its checkpoint to go on.
+    The job works off all deliveries but the last, about one batch each, and ends. Then the last arrives and the
+    job is started again, with nothing but its checkpoint to go on. The deliveries are kept with the target, so
+    calling again finishes an interrupted replay and adds nothing to a finished one.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    storage, waiting, landing = Storage(spark, folder), f"{folder}/waiting", f"{folder}/landing"
-    _write_deliveries(rows, arrival_column, deliveries, waiting)
-    storage.make_folder(landing)
+    storage, folder = target.storage, f"{stream_folder(target)}/replay"
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    if not storage.exists(waiting):
+        draft = f"{folder}/{unique_name('draft')}"
+        _write_deliveries(rows, arrival_column, deliveries, draft)
+        storage.make_folder(landing)
+        storage.move(draft, waiting)
     names = sorted(storage.folders(waiting), key=lambda name: int(name.partition("=")[2]))
-    for arriving in filter(None, (names[:-1], names[-1:])):
+    for arriving in (names[:-1], names[-1:]) if len(names) > 1 else (names,):
         files = sum(1 for name in arriving for _ in storage.file_sizes(f"{waiting}/{name}"))
         for name in arriving:
             storage.move(f"{waiting}/{name}", f"{landing}/{name}")
-        stream = arriving_files(spark, landing, rows.schema, files_per_batch=ceil(files / len(arriving)))
-        start_job(stream, Schedule(f"{folder}/checkpoint")).awaitTermination()
+        stream = arriving_files(target.spark, landing, rows.schema, files_per_batch=ceil(files / max(len(arriving), 1)))
+        start_job(stream, Schedule.kept_with(target, landing)).awaitTermination()
 
 
 def _write_deliveries(rows: DataFrame, arrival_column: str, deliveries: int, folder: str) -> None:

@@ -1,8 +1,8 @@
 """Reports that are kept current as transactions arrive.
 
 Where the groups are few, as with dates, Spark's stream state holds the totals and each batch
-publishes the whole report. Where they are many, as with customers or minutes, each batch adds its own
-totals to a stored summary and touches no other group. A late row always updates its own group.
+publishes the whole report. Where they are many, as with merchants, customers or minutes, each batch adds
+its own totals to a stored summary and touches no other group. A late row always updates its own group.
 """
 
 from datetime import timedelta
@@ -16,30 +16,36 @@ from tidemark.functions.times import shifted, window_start
 from tidemark.lake import LakeTable, Step
 from tidemark.operators import reports
 from tidemark.operators.totals import StoredSummary, Summary
+from tidemark.session import materialize
 from tidemark.streaming.runner import Schedule, start
 
 # Totals are stored wide: one that overflows a report's type for a while must not stop the stream.
 DAILY_VOLUME_REPORT = "txn_date date, txns bigint, gross_usd decimal(20,2)"
 MERCHANT_RANKING = "merchant string, place int, txns bigint, gross_usd decimal(20,2)"
 
+MERCHANT_TOTALS = Summary(["merchant"], lambda txns: reports.volume_by(txns, "merchant"), lambda tallies: tallies)
+
 
 def publish_daily_volume(txns: DataFrame, report: LakeTable, schedule: Schedule) -> StreamingQuery:
     """Replace ``report`` after each batch with the volume of every UTC date."""
     return start(reports.volume_by_day(txns), schedule, report.overwrite, output_mode="complete")
 
 
-def publish_top_merchants(txns: DataFrame, ranking: LakeTable, schedule: Schedule, count: int = 10) -> StreamingQuery:
-    """Replace ``ranking`` after each batch with the leading merchants.
+def publish_top_merchants(
+    txns: DataFrame, totals: StoredSummary, ranking: LakeTable, schedule: Schedule, count: int = 10
+) -> StreamingQuery:
+    """Add each batch to the stored ``MERCHANT_TOTALS``, and replace ``ranking`` with their leaders.
 
     Totals are kept for all merchants, since refunds can push a leader out and let another in.
     """
 
-    def write(totals: DataFrame, step: Step) -> None:
+    def write(batch: DataFrame, step: Step) -> None:
+        totals.update(batch, step=step)
         order = reports.merchant_ranking()
-        leaders = totals.orderBy(*order).limit(count)
+        leaders = totals.read().orderBy(*order).limit(count)
         ranking.overwrite(leaders.withColumn("place", F.row_number().over(Window.orderBy(*order))), step)
 
-    return start(reports.volume_by(txns, "merchant"), schedule, write, output_mode="complete")
+    return start(txns, schedule, write)
 
 
 def summarize_stream(rows: DataFrame, summary: StoredSummary, schedule: Schedule) -> StreamingQuery:
@@ -51,12 +57,14 @@ def lifetime_value(customers: DataFrame) -> Summary:
     """The lifetime value report against a fixed customer dimension.
 
     Each batch is reduced to one row per buyer before it meets the dimension, which a join of the stream
-    itself could not do.
+    itself could not do. The dimension is read and prepared once.
     """
+    names = reports.CustomerNames.of(customers)
+    names = names._replace(counted=materialize(names.counted))
 
     def tally(txns: DataFrame) -> DataFrame:
         # Keeps a group in the summary even when its count and sum are both zero.
-        return reports.spend_by_customer_name(txns, customers).withColumn("batches", F.lit(1).cast("long"))
+        return names.spend_of(txns).withColumn("batches", F.lit(1).cast("long"))
 
     def present(tallies: DataFrame) -> DataFrame:
         return reports.ranked_by_lifetime_value(tallies.drop("batches"))

@@ -1,14 +1,17 @@
 """Starting streams whose every micro-batch takes effect exactly once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from hashlib import sha256
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.lake import Step
+from tidemark.lake import LakeTable, Step
+from tidemark.lake.upkeep import compact_if_due
 from tidemark.session import brief_setting
 
 log = logging.getLogger(__name__)
@@ -16,6 +19,9 @@ log = logging.getLogger(__name__)
 # Spark keeps a query's id in its checkpoint, and shows it to each micro-batch under this name.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+# A backlog is worked off in micro-batches of this many bytes for each of the cluster's cores.
+BATCH_BYTES_PER_CORE = 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -32,19 +38,36 @@ class Schedule:
     every: str | None = None
     state_partitions: int | None = None
 
+    @classmethod
+    def kept_with(cls, target: LakeTable, landing_dir: str, every: str | None = None) -> Self:
+        """Progress that is stored with the table which a folder feeds, and starts afresh if that is replaced."""
+        name = sha256(target.storage.qualified(landing_dir).encode()).hexdigest()[:16]
+        return cls(f"{stream_folder(target)}/from_{name}", every)
+
+
+def stream_folder(target: LakeTable) -> str:
+    return f"{target.location}/streams/{target.table_id()}"
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the rows of Parquet files that are moved into ``folder`` or its subfolders."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def start(
-    rows: DataFrame, schedule: Schedule, write: Callable[[DataFrame, Step], None], output_mode: str = "append"
+    rows: DataFrame,
+    schedule: Schedule,
+    write: Callable[[DataFrame, Step], None],
+    output_mode: str = "append",
+    compacting: Iterable[LakeTable] = (),
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write``, with the step under which to commit it.
+    """Hand each micro-batch to ``write``, with the step under which to commit it, and compact when it is due.
 
     After a failure Spark repeats the last batch with the same step, which tables then ignore. A stream
     on a new checkpoint is a new writer, so its batch 0 is not mistaken for an earlier stream's.
@@ -56,6 +79,8 @@ def start(
             raise RuntimeError("Spark did not name the running query, so its batches cannot be told apart")
         write(batch, Step(f"stream {query_id}", batch_id))
         log.info("stream %s: batch %d is committed", query_id, batch_id)
+        for table in compacting:
+            compact_if_due(table)
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)

@@ -1,7 +1,7 @@
 """Streams into lake tables.
 
 None of these has a watermark: however late a row is, it arrives. Each takes any streaming DataFrame
-and returns the started query. A table's ``history()`` lists the batches that it has received.
+and returns the started query. Each batch is logged with its number and size.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ QUARANTINED_ROW = StructType([*INSERT_REQUEST, StructField("bad_column", StringT
 
 def append_stream(rows: DataFrame, table: LakeTable, schedule: Schedule) -> StreamingQuery:
     """Append every arriving row exactly once."""
-    return start(rows, schedule, table.append)
+    return start(rows, schedule, table.append, compacting=[table])
 
 
 def validate_stream(inbox: DataFrame, table: LakeTable, quarantine: LakeTable, schedule: Schedule) -> StreamingQuery:
@@ -39,21 +39,25 @@ def validate_stream(inbox: DataFrame, table: LakeTable, quarantine: LakeTable, s
             table.append(batch.where(F.isnull("bad_column")), step)
             quarantine.append(batch.where(F.isnotnull("bad_column")), step)
 
-    return start(check_rows(inbox), schedule, write)
+    return start(check_rows(inbox), schedule, write, compacting=[table, quarantine])
 
 
 def upsert_stream(
     versions: DataFrame, table: LakeTable, keys: Sequence[str], order: Sequence[str], schedule: Schedule
 ) -> StreamingQuery:
     """Merge arriving row versions. The highest in ``order`` wins, even if a lower one arrives later."""
-    return start(versions, schedule, lambda batch, step: upsert(table, batch, keys, order, step))
+    return start(versions, schedule, lambda batch, step: upsert(table, batch, keys, order, step), compacting=[table])
 
 
 def apply_change_stream(
     feed: DataFrame, table: LakeTable, keys: Sequence[str], order: Sequence[str], schedule: Schedule
 ) -> StreamingQuery:
     """Apply arriving inserts, updates and deletes, in whatever order and however often they come."""
-    return start(feed, schedule, lambda batch, step: apply_changes(table, batch, keys, order, step=step))
+
+    def write(batch: DataFrame, step: Step) -> None:
+        apply_changes(table, batch, keys, order, step=step)
+
+    return start(feed, schedule, write, compacting=[table])
 
 
 def archive_change_stream(
@@ -74,4 +78,4 @@ def archive_change_stream(
                 stored = stored.on_days(day for (day,) in days)
             archive.append(changes.join(stored.read().select(change_id), change_id, "left_anti"), step)
 
-    return start(row_changes(feed, keys), schedule, write)
+    return start(row_changes(feed, keys), schedule, write, compacting=[archive])

@@ -1,14 +1,17 @@
 """Declare a sync once; it backfills the history and then processes each new range exactly once."""
 
+from tidemark.sync.catalog_table import InCatalog
 from tidemark.sync.commands import FunctionCommand, SqlCommand
 from tidemark.sync.control import Run
-from tidemark.sync.cursors import RisingSequence, TimeWindows
+from tidemark.sync.cursors import RecentDays, RisingSequence, TimeWindows
 from tidemark.sync.definition import MergeOn, Sync
 from tidemark.sync.runner import StagedRun, Syncs
 
 __all__ = [
     "FunctionCommand",
+    "InCatalog",
     "MergeOn",
+    "RecentDays",
     "RisingSequence",
     "Run",
     "SqlCommand",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.errors import RefusedError
 from tidemark.functions.ranges import value_at
 from tidemark.functions.times import Day, from_micros, rows_on_days, to_micros, with_utc_instants
-from tidemark.lake import Snapshot
+from tidemark.lake import LakeTable, Snapshot
 from tidemark.operators.drift import differing_rows, drifted_days
 from tidemark.operators.reconcile import compare_counts
 from tidemark.sync.control import SyncState
@@ -27,7 +27,9 @@ class SyncAudit:
     def __init__(self, syncs: Syncs, name: str, since: datetime | None = None):
         state = syncs.control.load(name)
         sync, spark = state.sync, syncs.lake.spark
-        self._table = syncs.lake.table(sync.target)
+        self._table = syncs.target(sync)
+        if not isinstance(self._table, LakeTable):
+            raise RefusedError(f"sync {name} does not write to a lake table")
         # Taken after the mark, so that it holds at least everything before the mark.
         self._snapshot = self._table.snapshot()
         _require_started_copy(state, self._snapshot)

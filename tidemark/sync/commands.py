@@ -11,6 +11,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from tidemark.functions.sql import run_sql
 from tidemark.settings import Setting
 from tidemark.sources import Source
 
@@ -22,9 +23,8 @@ Bound = datetime | int
 class SqlCommand(Setting):
     """A query in which ``{source}`` is the range's rows and ``:lo`` and ``:hi`` are its bounds.
 
-    Each entry of ``tables`` is a further ``{name}`` that the query may join. Time bounds are bound
-    as ISO text with a zone, which compares with a timestamp column as the exact instant; a
-    timestamp parameter would be an hour off when the session's clocks go back.
+    Each entry of ``tables`` is a further ``{name}`` that the query may join. Other braces are left
+    alone. Time bounds are timestamps.
     """
 
     text: str
@@ -35,10 +35,8 @@ class SqlCommand(Setting):
 
     def apply(self, rows: DataFrame, lo: Bound, hi: Bound) -> DataFrame:
         spark = rows.sparkSession
-        bounds = {"lo": lo, "hi": hi}
-        args = {name: at.isoformat() if isinstance(at, datetime) else at for name, at in bounds.items()}
-        tables = {name: table.read(spark) for name, table in self.tables.items()}
-        return spark.sql(self.text, args, source=rows, **tables)
+        tables = {f"{{{name}}}": table.read(spark) for name, table in self.tables.items()}
+        return run_sql(spark, self.text, {"lo": lo, "hi": hi}, {"{source}": rows} | tables)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """The control tables that all syncs of a lake share: definitions, marks and the run log.
 
-Each sync has a journal under ``<lake>/_syncs``. Every record holds the sync's whole state, so a run
-needs only the newest, and the mark can never disagree with the run that moved it.
+Each sync has one record under ``<lake>/_syncs`` with its whole state and its latest runs, so the mark can never
+disagree with the run that moved it. Older runs are moved to archive files, a hundred at a time.
 """
 
 from dataclasses import asdict, dataclass, replace
@@ -16,15 +16,16 @@ from tidemark.functions.frames import no_rows
 from tidemark.lake import Lake, Step
 from tidemark.schemas import RUNNING, SUCCEEDED, SYNC_REGISTRY, SYNC_RUN
 from tidemark.settings import from_record, to_record
-from tidemark.storage import Journal, is_plain_name, plain_name, unique_name
+from tidemark.storage import Record, is_plain_name, plain_name, unique_name
 from tidemark.sync.cursors import TimeWindows
 from tidemark.sync.definition import Sync
 
+RUNS_PER_ARCHIVE = 100
+
 _RECORD_COLUMNS = """
-    number bigint, sync_name string, source_relation string, sync_kind string, interval_seconds bigint,
-    command string, mark bigint,
-    run struct<run_id bigint, run_no int, lo bigint, hi bigint, status string, rows_written bigint,
-               started_at timestamp, ended_at timestamp, message string>
+    sync_name string, source_relation string, sync_kind string, interval_seconds bigint, mark bigint,
+    log array<struct<sync_name string, sync_kind string, command string, run_id bigint, run_no int, lo bigint, hi bigint,
+                     status string, rows_written bigint, started_at timestamp, ended_at timestamp, message string>>
 """
 
 
@@ -49,7 +50,7 @@ class Run:
 
 @dataclass(frozen=True)
 class SyncState:
-    """A sync as of journal record ``number``. Everything before ``mark`` has been processed.
+    """A sync after its record was written ``number`` times. Everything before ``mark`` has been processed.
 
     ``sync_id`` is new for each declaration, so a name that is declared again inherits nothing.
     ``target_id`` tells the table that the mark is true of from a later one of the same name.
@@ -95,90 +96,99 @@ class ControlTables:
         return [name for name in self._names_ever() if self.exists(name)]
 
     def exists(self, name: str) -> bool:
-        journal = self._journal(name)
-        return "sync" in journal.read(journal.last_number())
+        return "sync" in self._record(name).read()
 
     def load(self, name: str) -> SyncState:
-        journal = self._journal(name)
-        record = journal.read(journal.last_number())
+        record = self._record(name).read()
         if "sync" not in record:
             raise NotFoundError(f"no sync named {name} is declared")
         sync, run = from_record(record["sync"]), record["run"] and Run(**record["run"])
         return SyncState(record["number"], record["sync_id"], sync, record["target_id"], record["mark"], run)
 
     def register(self, sync: Sync, target_id: str, mark: int | None) -> SyncState:
-        number = self._journal(sync.name).last_number()
+        number = self._record(sync.name).read().get("number", 0)
         return self.save(SyncState(number, unique_name(sync.name), sync, target_id, mark))
 
     def save(self, state: SyncState) -> SyncState:
         """Store a changed state. Fails if someone else has changed the sync since it was loaded."""
-        state, sync = replace(state, number=state.number + 1), state.sync
-        record = {
-            "number": state.number,
-            "sync_id": state.sync_id,
-            "sync_name": sync.name,
-            "source_relation": sync.source.relation,
-            "sync_kind": sync.cursor.kind,
-            "interval_seconds": sync.cursor.interval_seconds if isinstance(sync.cursor, TimeWindows) else None,
-            "command": sync.describe(),
-            "target_id": state.target_id,
-            "mark": state.mark,
-            "run": state.run and asdict(state.run),
-            "sync": to_record(sync),
-        }
-        self._journal(sync.name).write(state.number, record)
-        return state
+        sync, run = state.sync, state.run and asdict(state.run)
+        described = {"sync_name": sync.name, "sync_kind": sync.cursor.kind, "command": sync.describe()}
+        with self._record(sync.name).changing() as record:
+            _require_number(record, state)
+            record.update(
+                described,
+                number=state.number + 1,
+                sync_id=state.sync_id,
+                source_relation=sync.source.relation,
+                interval_seconds=sync.cursor.interval_seconds if isinstance(sync.cursor, TimeWindows) else None,
+                target_id=state.target_id,
+                mark=state.mark,
+                run=run,
+                sync=to_record(sync),
+            )
+            if run:
+                earlier = [entry for entry in record.get("log", ()) if entry["run_id"] != run["run_id"]]
+                record["log"] = self._archive_oldest(sync.name, [*earlier, described | run])
+        return replace(state, number=state.number + 1)
 
     def require_unchanged(self, state: SyncState) -> None:
-        if self._journal(state.sync.name).last_number() != state.number:
-            raise ConflictError(f"sync {state.sync.name} was dropped or taken over during this run")
+        _require_number(self._record(state.sync.name).read(), state)
 
     def unregister(self, name: str) -> None:
         """Forget a sync's definition and mark, if it is declared. Its runs stay in the log."""
         if self.exists(name):
-            journal = self._journal(name)
-            number = journal.last_number() + 1
-            journal.write(number, {"number": number})
+            with self._record(name).changing() as record:
+                kept = {"number": record["number"] + 1, "log": record.get("log", [])}
+                record.clear()
+                record.update(kept)
 
     def registry(self) -> DataFrame:
         """One row per declared sync: its name, source and kind."""
-        return self._newest_records(self.names()).select(*SYNC_REGISTRY.names)
+        return self._declared().select(*SYNC_REGISTRY.names)
 
     def progress(self) -> DataFrame:
         """One row per declared time sync: its name, interval and mark."""
-        timed = self._newest_records(self.names()).where(F.col("sync_kind") == TimeWindows.kind)
+        timed = self._declared().where(F.col("sync_kind") == TimeWindows.kind)
         mark = F.timestamp_micros("mark").alias("last_processed_time")
         return timed.select("sync_name", "interval_seconds", mark)
 
-    def runs(self, recent: int | None = None) -> DataFrame:
-        """One row per attempt, of declared and dropped syncs alike. ``run_id`` rises within a sync.
-
-        The log gains two small files with every run. ``recent`` reads only about that many runs of each sync.
-        """
-        names = self._names_ever()
-        if recent is None:
-            records = self._records([self._journal(name).folder for name in names])
-        else:
-            records = self._newest_records(names, count=2 * recent)
+    def runs(self) -> DataFrame:
+        """One row for every attempt ever made, of declared and dropped syncs alike. ``run_id`` rises within a sync."""
+        records = self._read([f"{self._folder}/{name}" for name in self._names_ever()])
         is_timed = F.col("sync_kind") == TimeWindows.kind
         return (
-            records.where(F.col("run").isNotNull())
-            .groupBy("sync_name", "sync_kind", "command", F.col("run.run_id").alias("attempt"))
-            .agg(F.max_by("run", "number").alias("run"))
-            .select("sync_name", "sync_kind", "command", "run.*")
+            records.select(F.inline("log"))
+            .distinct()
             .withColumns({f"range_{end}": F.when(is_timed, F.timestamp_micros(end)) for end in ("lo", "hi")})
             .select(*SYNC_RUN.names, "run_no")
         )
 
-    def _journal(self, name: str) -> Journal:
-        return Journal(self._lake.storage, f"{self._folder}/{plain_name(name)}")
+    def _archive_oldest(self, name: str, log: list[dict]) -> list[dict]:
+        """Archive every full hundred, and drop it from the record a hundred runs later.
+
+        A reader that listed the folder just before an archive was written thus still finds those runs.
+        """
+        if len(log) > 2 * RUNS_PER_ARCHIVE:
+            log = log[RUNS_PER_ARCHIVE:]
+        if len(log) == RUNS_PER_ARCHIVE + 1:
+            self._record(name, f"runs_from_{log[0]['run_id']:010d}").write({"log": log[:-1]})
+        return log
+
+    def _record(self, name: str, file: str = "state") -> Record:
+        return Record(self._lake.storage, f"{self._folder}/{plain_name(name)}/{file}.json")
 
     def _names_ever(self) -> list[str]:
         return list(filter(is_plain_name, self._lake.storage.folders(self._folder)))
 
-    def _newest_records(self, names: list[str], count: int = 1) -> DataFrame:
-        return self._records([path for name in names for path in self._journal(name).newest_paths(count)])
+    def _declared(self) -> DataFrame:
+        return self._read([self._record(name).path for name in self.names()])
 
-    def _records(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: list[str]) -> DataFrame:
+        """Files are read whole, because a record may have been replaced by a longer one since it was listed."""
         spark = self._lake.spark
-        return spark.read.schema(_RECORD_COLUMNS).json(paths) if paths else no_rows(spark, _RECORD_COLUMNS)
+        return spark.read.json(paths, _RECORD_COLUMNS, multiLine=True) if paths else no_rows(spark, _RECORD_COLUMNS)
+
+
+def _require_number(record: dict, state: SyncState) -> None:
+    if record.get("number", 0) != state.number:
+        raise ConflictError(f"sync {state.sync.name} was dropped or taken over during this run")

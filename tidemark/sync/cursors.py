@@ -1,4 +1,4 @@
-"""How far a run may read: to the last closed time window, or to the newest value of a sequence."""
+"""What a run reads: the closed time windows, the new values of a sequence, or the most recent dates again."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import SparkSession
 
 from tidemark.functions.ranges import extent, rows_in_range
-from tidemark.functions.times import SECOND, floor_time, parse_interval, to_micros
+from tidemark.functions.times import DAY, MICROSECOND, SECOND, floor_time, parse_interval, to_micros
 from tidemark.settings import Setting
 from tidemark.sources import Source
 
@@ -65,14 +65,25 @@ class RisingSequence(Setting):
     A run reads up to and including the highest value. If ``written_column`` names the time at which
     each row was written, a run with a given time reaches only the highest value written by then.
 
-    A value is never read twice. Where later rows can repeat the highest one, as with a last-updated time
-    in whole seconds on a busy source, use :class:`TimeWindows` on that column instead.
+    A sync that appends reads no value twice, so its column must never repeat the highest value. A sync that
+    merges reads that value again in every run, since a last-updated time can be shared by rows written later.
+    ``lateness``, a length of time or for an integer column a number, makes it go back that much further.
     """
 
     kind: ClassVar[str] = "sequence"
 
     column: str
     written_column: str | None = None
+    lateness: str | int = 0
+
+    def __post_init__(self):
+        if self.overlap < 1:
+            raise ValueError("lateness cannot be negative")
+
+    @property
+    def overlap(self) -> int:
+        """How many positions before its mark a merging sync starts to read. The mark lies one past the highest value."""
+        return 1 + (parse_interval(self.lateness) // MICROSECOND if isinstance(self.lateness, str) else self.lateness)
 
     def next_range(self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None) -> Range:
         ends = source.extent(spark, self.column, mark)
@@ -86,3 +97,27 @@ class RisingSequence(Setting):
             written = rows_in_range(unread, self.written_column, None, to_micros(settled) + 1)
             ends = extent(written, self.column)
         return lo, (ends[1] + 1 if ends else lo)
+
+
+@dataclass(frozen=True)
+class RecentDays(Setting):
+    """A rolling reload: every run replaces the target's last ``days`` UTC dates, the run's own included.
+
+    This picks up recent inserts, updates and deletes without a key, and leaves older dates as they are. After a
+    pause, a run goes back to the last date that was reloaded, so that none is skipped.
+    """
+
+    kind: ClassVar[str] = "reload"
+
+    column: str
+    days: int = 7
+
+    def __post_init__(self):
+        if self.days < 1:
+            raise ValueError("a reload must cover at least one day")
+
+    def next_range(self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None) -> Range:
+        hi, day = to_micros(floor_time(as_of or datetime.now(UTC), DAY) + DAY), DAY // MICROSECOND
+        if mark is None:
+            return hi - self.days * day, hi
+        return (min(hi - self.days * day, mark - day), hi) if hi >= mark else (mark, mark)

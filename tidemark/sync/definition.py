@@ -11,23 +11,29 @@ from tidemark.functions.times import from_micros, with_utc_instants
 from tidemark.settings import Setting
 from tidemark.sources import Source
 from tidemark.storage import is_plain_name
+from tidemark.sync.catalog_table import InCatalog
 from tidemark.sync.commands import FunctionCommand, SqlCommand
-from tidemark.sync.cursors import RisingSequence, TimeWindows
+from tidemark.sync.cursors import RecentDays, RisingSequence, TimeWindows
 
 
 @dataclass(frozen=True)
 class MergeOn(Setting):
-    """Upsert instead of appending: per ``keys``, the row that is highest in ``order`` wins."""
+    """Upsert instead of appending: per ``keys``, the row that is highest in ``order`` wins.
+
+    With an ``op_column`` the rows are a change feed, whose inserts, updates and deletes are applied.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    op_column: str | None = None
 
 
 @dataclass(frozen=True)
 class Sync(Setting):
-    """Keep the lake table ``target`` in step with ``source``, one range of ``cursor`` at a time.
+    """Keep ``target`` in step with ``source``, one range of ``cursor`` at a time.
 
     Attributes:
+        target: a lake table as ``schema.table``, or ``InCatalog(name)`` for a table that other tools can read.
         command: turns each range's rows into the rows to write. Without one they are copied.
         columns: the columns of a new target. By default it gets all that the rows have.
         merge: upsert into the target instead of appending to it.
@@ -38,8 +44,8 @@ class Sync(Setting):
 
     name: str
     source: Source
-    target: str
-    cursor: TimeWindows | RisingSequence
+    target: str | InCatalog
+    cursor: TimeWindows | RisingSequence | RecentDays
     command: SqlCommand | FunctionCommand | None = None
     columns: tuple[str, ...] | None = None
     merge: MergeOn | None = None
@@ -49,10 +55,29 @@ class Sync(Setting):
     def __post_init__(self):
         if not is_plain_name(self.name):
             raise ValueError(f"{self.name!r} must be lower-case words joined by single underscores")
+        if self.reloads and self.merge:
+            raise ValueError("a sync either reloads dates or merges rows")
+        if isinstance(self.target, InCatalog) and not self.appends:
+            raise ValueError("a catalog table can only be appended to")
+        if isinstance(self.cursor, RisingSequence) and self.cursor.overlap > 1 and self.appends:
+            raise ValueError("reading a sequence again would double the rows of a sync that appends")
+
+    @property
+    def reloads(self) -> bool:
+        return isinstance(self.cursor, RecentDays)
+
+    @property
+    def appends(self) -> bool:
+        return not self.reloads and self.merge is None
+
+    @property
+    def overlap(self) -> int:
+        """How many positions before its range a run reads again."""
+        return self.cursor.overlap if self.merge and isinstance(self.cursor, RisingSequence) else 0
 
     def describe(self) -> str:
         """The command text that the run log shows, and can be searched by."""
-        verb = "merge" if self.merge else "append"
+        verb = "append" if self.appends else "reload" if self.reloads else "merge"
         through = f" through {self.command}" if self.command else ""
         return f"sync {self.name}: {verb} {self.source.relation} into {self.target}{through}"
 
@@ -62,6 +87,7 @@ class Sync(Setting):
 
     def rows_for(self, spark: SparkSession, source: Source, lo: int, hi: int, run_no: int) -> DataFrame:
         """What the run numbered ``run_no`` offers to the target for the range from ``lo`` to ``hi``."""
+        lo -= self.overlap
         rows = with_utc_instants(source.read_range(spark, self.cursor.column, lo, hi))
         if self.command:
             is_number = isinstance(rows.schema[self.cursor.column].dataType, IntegralType)

@@ -13,21 +13,27 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
 from tidemark.errors import RefusedError
 from tidemark.functions.frames import conform
 from tidemark.functions.ranges import to_position
+from tidemark.functions.times import DAY, MICROSECOND, from_micros
 from tidemark.lake import Lake, LakeTable, StagedWrite
-from tidemark.operators.merge import stage_upsert
+from tidemark.lake.layout import Layout
+from tidemark.lake.upkeep import compact_if_due
+from tidemark.operators.merge import stage_merge
 from tidemark.schemas import FAILED, RUNNING, SUCCEEDED
 from tidemark.session import submit
+from tidemark.sync.catalog_table import CatalogTable, InCatalog, StagedFolder
 from tidemark.sync.control import ControlTables, Run, SyncState
 from tidemark.sync.cursors import Range
 from tidemark.sync.definition import Sync
 
 log = logging.getLogger(__name__)
 
+Target = LakeTable | CatalogTable
+
 
 @dataclass(frozen=True)
 class StagedRun:
@@ -35,7 +41,7 @@ class StagedRun:
 
     state: SyncState
     rows_written: int
-    write: StagedWrite | None = None
+    write: StagedWrite | StagedFolder | None = None
 
 
 class Syncs:
@@ -48,32 +54,41 @@ class Syncs:
         self.lake = lake
         self.control = ControlTables(lake)
 
-    def declare(self, sync: Sync, as_of: datetime | None = None, *, backfill: bool = True) -> LakeTable:
+    def target(self, sync: Sync) -> Target:
+        """A handle on a sync's target, whether or not it exists."""
+        if isinstance(sync.target, InCatalog):
+            return CatalogTable(self.lake.spark, sync.target.name)
+        return self.lake.table(sync.target)
+
+    def declare(self, sync: Sync, as_of: datetime | None = None, *, backfill: bool = True) -> Target:
         """Store a sync, create its target if that is absent, and copy all history in a first run.
 
         Appending to a target that has rows is refused, since the backfill would double them; use
         :meth:`adopt` to continue such a table. Returns the target.
         """
-        target = self.lake.table(sync.target)
-        if sync.merge is None and target.exists() and target.snapshot().batches:
+        target = self.target(sync)
+        if sync.appends and target.exists() and not target.read().isEmpty():
             raise RefusedError(f"{target.name} has rows already; a backfill would double them")
         self.adopt(sync, mark=None)
         if backfill:
             self.run(sync.name, as_of)
         return target
 
-    def adopt(self, sync: Sync, mark: datetime | int | None) -> LakeTable:
+    def adopt(self, sync: Sync, mark: datetime | int | None) -> Target:
         """Store a sync whose target already holds everything before ``mark``. Returns the target."""
         if self.control.exists(sync.name):
             raise RefusedError(f"sync {sync.name} is declared already")
-        target = self.lake.table(sync.target)
-        shape = sync.target_shape(self.lake.spark)
+        target, shape = self.target(sync), sync.target_shape(self.lake.spark)
         if target.exists():
             # Fails now, rather than at every run, if the sync cannot fill the target's columns.
-            conform(shape, target.snapshot().layout.schema)
+            conform(shape, target.schema())
+        elif isinstance(target, CatalogTable):
+            target.define(Layout(shape.schema.toNullable(), _time_column(sync, shape)))
         else:
-            self.lake.create_shadow(sync.target, shape, _time_column(sync, shape))
-        self.control.register(sync, target.snapshot().table_id, to_position(mark))
+            self.lake.create_shadow(sync.target, shape, _time_column(sync, shape), key_column=_key_column(sync, shape))
+        if sync.reloads and target.snapshot().layout.time_column != _time_column(sync, shape):
+            raise RefusedError(f"{target.name} is not partitioned by the dates that {sync.name} reloads")
+        self.control.register(sync, target.table_id(), to_position(mark))
         return target
 
     def drop(self, name: str) -> None:
@@ -100,6 +115,8 @@ class Syncs:
     def stage(self, name: str, as_of: datetime | None = None, until: datetime | int | None = None) -> StagedRun:
         """The first half of :meth:`run`: finish any interrupted run, then write the next one's rows."""
         state = self.recover(name, as_of)
+        if until is not None and state.sync.reloads:
+            raise RefusedError(f"sync {name} reloads whole dates, and cannot stop part of the way")
         with self._logging_failure(state.starting(None, None)):
             lo, hi = self.due_range(state, as_of) or (None, None)
         if until is not None and lo is not None:
@@ -107,8 +124,11 @@ class Syncs:
         return self._attempt(state, lo, hi, as_of)
 
     def commit(self, staged: StagedRun) -> Run:
-        """The second half of :meth:`run`: show the rows to readers, then move the mark."""
-        return self._commit(staged).run
+        """The second half of :meth:`run`: show the rows to readers, move the mark, and now and then compact."""
+        state = self._commit(staged)
+        if staged.write and isinstance(target := self.target(state.sync), LakeTable):
+            compact_if_due(target)
+        return state.run
 
     def recover(self, name: str, as_of: datetime | None = None) -> SyncState:
         """Finish the sync's last run, with its original bounds, if that failed or was interrupted."""
@@ -127,30 +147,30 @@ class Syncs:
 
     def _attempt(self, state: SyncState, lo: int | None, hi: int | None, as_of: datetime | None) -> StagedRun:
         state = self.control.save(state.starting(lo, hi))
-        if lo == hi:
-            return StagedRun(state, rows_written=0)
         sync, step = state.sync, state.step
+        if lo is None or lo - sync.overlap == hi:
+            return StagedRun(state, rows_written=0)
         with self._logging_failure(state):
-            target = self.lake.table(sync.target)
-            stored = target.snapshot()
-            if stored.table_id != state.target_id:
+            target = self.target(sync)
+            if target.table_id() != state.target_id:
                 raise RefusedError(f"{target.name} was replaced, so the mark is wrong; declare {sync.name} again")
-            committed = stored.steps.get(step.writer)
-            if committed and committed.number == step.number:
-                return StagedRun(state, committed.row_count)
+            if (rows_written := target.rows_written_by(step)) is not None:
+                return StagedRun(state, rows_written)
             rows = sync.rows_for(self.lake.spark, sync.source_at(as_of), lo, hi, step.number)
             if sync.merge:
-                write = stage_upsert(target, rows, sync.merge.keys, sync.merge.order)
+                write = stage_merge(target, rows, sync.merge.keys, sync.merge.order, sync.merge.op_column)
+            elif sync.reloads:
+                write = target.stage_days(rows, (from_micros(at).date() for at in range(lo, hi, DAY // MICROSECOND)))
             else:
                 write = target.stage(rows)
-            return StagedRun(state, write.row_count, write if write.row_count else None)
+            return StagedRun(state, write.row_count, write)
 
     def _commit(self, staged: StagedRun) -> SyncState:
         state = staged.state
         self.control.require_unchanged(state)
         if staged.write:
             with self._logging_failure(state):
-                self.lake.table(state.sync.target).commit(staged.write, state.step)
+                self.target(state.sync).commit(staged.write, state.step)
         return self._end(replace(state, mark=state.run.hi), SUCCEEDED, rows_written=staged.rows_written)
 
     @contextmanager
@@ -170,3 +190,8 @@ class Syncs:
 def _time_column(sync: Sync, shape: DataFrame) -> str | None:
     times = [column.name for column in shape.schema if column.dataType in (TimestampType(), DateType())]
     return sync.time_column or (sync.cursor.column if sync.cursor.column in times else None)
+
+
+def _key_column(sync: Sync, shape: DataFrame) -> str | None:
+    keys = sync.merge.keys if sync.merge else ()
+    return next((key for key in keys if isinstance(shape.schema[key].dataType, IntegralType)), None)

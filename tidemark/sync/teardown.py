@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from tidemark.lake import Lake, Link
+from tidemark.lake import Lake, LakeTable, Link
 from tidemark.storage import plain_name
 from tidemark.sync.runner import Syncs
 
@@ -15,8 +15,8 @@ def tear_down(lake: Lake, schema: str, links: Iterable[Link] = ()) -> None:
     """
     syncs = Syncs(lake)
     for name in syncs.control.names():
-        target = lake.table(syncs.control.load(name).sync.target)
-        if target.name.startswith(f"{plain_name(schema)}."):
+        target = syncs.target(syncs.control.load(name).sync)
+        if isinstance(target, LakeTable) and target.name.startswith(f"{plain_name(schema)}."):
             syncs.drop(name)
     for link in links:
         link.drop()

@@ -30,7 +30,7 @@ def tables(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(spark, tables) -> dict[str, list]:
     """What each stage returns when its input also has columns named like those that the operators add."""
-    clashing = {name: F.lit("extra") for name in ("score", "lang_pred", "component_id", "spans", "rate", "copies", "piece")}
+    clashing = dict.fromkeys(["score", "lang_pred", "component_id", "spans", "rate", "copies", "piece"], F.lit("extra"))
     rows, returned = CLEAN + RUDE + UNREADABLE + COPIES + ODD, {}
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, frame(rows, DOCUMENT).withColumns(clashing), tables)

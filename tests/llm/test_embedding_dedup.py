@@ -76,7 +76,7 @@ def test_odd_vectors_link_with_nothing_and_extreme_ones_do(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
     rows += [(14, [1.0], 1), (15, [1.0, 0.0], 2)]
-    linked = [(20, [1e-300, 0.0], 1), (21, [1e300, 1e290], 1), (22, [1.0, 0.0], 1), (22, [1.0, 0.0], 1), (None, [2.0, -0.0], 1)]
+    linked = [(20, [1e-300, 0.0], 1), (21, [1e300, 1e290], 1), *[(22, [1.0, 0.0], 1)] * 2, (None, [2.0, -0.0], 1)]
     table = frame(rows + linked, VECTOR).withColumns({name: F.lit("ignored") for name in ("node", "group", "kept")})
     expected = {(n, 0, n, True): 1 for n in range(16)}
     expected |= {(20, 4, 20, True): 1, (21, 4, 20, False): 1, (22, 4, 20, False): 2, (None, 4, 20, False): 1}

@@ -28,8 +28,8 @@ def plain_ngrams(text: str) -> list[str]:
 
 
 def test_short_held_out_texts_are_identified(filters):
-    held_out = frame([(prose(seed, 4, language), language) for language in SYLLABLES for seed in range(100, 200)], LABELLED)
-    identified = identify_languages(held_out, filters)
+    held_out = [(prose(seed, 4, language), language) for language in SYLLABLES for seed in range(100, 200)]
+    identified = identify_languages(frame(held_out, LABELLED), filters)
     assert identified.where("lang != lang_pred OR score < 0.7").isEmpty()
 
 
@@ -48,7 +48,8 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives(filters):
     noise = " ".join("".join(Random(seed).choices("αβγδεζηθικλμνξοπρστυφχψω", k=9)) for seed in range(400))
     text = [f"{prose(1, 600)} {noise}"]
     assert replace(filters, masks=masks).coverage(text).argmax() == crowded_bit
-    assert replace(filters, masks=masks, false_positive_rates=rates).coverage(text).argmax() == filters.languages.index("aa")
+    corrected = replace(filters, masks=masks, false_positive_rates=rates)
+    assert corrected.coverage(text).argmax() == filters.languages.index("aa")
 
 
 def test_mislabelled_texts_and_a_flood_of_copies_do_not_blur_the_languages(spark):
@@ -72,7 +73,8 @@ def test_odd_rows_get_defined_answers(filters):
     mostly_the_second = prose(1, 50_000) + prose(2, 150_000, "cc")
     rows = [(1, None), (2, ""), (3, "12 ?! 😀"), (None, "中文"), (None, "中文"), (4, mostly_the_second)]
     docs = frame(rows, DOC).withColumn("score", F.lit("replaced")).withColumn("lang", F.lit("aa"))
-    *odd, (_, long_language, long_score) = rows_of(identify_languages(docs, filters).select("doc_id", "lang_pred", "score"))
+    identified = identify_languages(docs, filters)
+    *odd, (_, long_language, long_score) = rows_of(identified.select("doc_id", "lang_pred", "score"))
     assert odd == [(1, "und", 0), (2, "und", 0), (3, "und", 0), (None, "bb", 0), (None, "bb", 0)]
     assert long_language == "cc" and 0.7 < long_score < 0.8
     assert identify_languages(docs.limit(0), filters).isEmpty()

@@ -68,10 +68,11 @@ def test_a_block_knows_its_neighbours():
 
 
 TAGS = "p div a td tr li h1 h2 article nav form table script svg select br body html".split()
+FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"xx <&", "<![", "<!--", "<p hidden>"]
 
 
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*(f"<{e}{t}>" for t in TAGS for e in ("", "/")), *"xx <&", "<![", "<!--", "<p hidden>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_clean_blocks(parts):
     assert all(text and text == " ".join(text.split()) for text in texts_of("".join(parts)))
 

@@ -74,7 +74,9 @@ def test_the_bound_lies_between_the_plain_total_and_the_optimum(case):
     assert -(-sum(lengths) // capacity) <= bound <= fewest_bins(lengths, (), capacity)
 
 
-@pytest.mark.parametrize(("lengths", "bins"), [([51] * 10, 10), ([34] * 10, 5), ([26] * 12, 4), ([80] * 6 + [21] * 8, 8)])
+@pytest.mark.parametrize(
+    ("lengths", "bins"), [([51] * 10, 10), ([34] * 10, 5), ([26] * 12, 4), ([80] * 6 + [21] * 8, 8)]
+)
 def test_the_bound_sees_room_that_cannot_be_used(lengths, bins):
     assert fewest_bins_possible(np.array(lengths), 100) == bins
 

@@ -34,10 +34,11 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, ok in rules for match in re.finditer(pattern, text) if ok(match[0])]
+    return [(kind, *match.span()) for kind, form, ok in rules for match in re.finditer(form, text) if ok(match[0])]
 
 
-FRAGMENTS = [*"@@..--  +_%(a0é٣😀", "a@b.c", "0.1", "255.", "256", "007.", "4111 1111", "0000000", "+1 555", "1111 1111"]
+FRAGMENTS = [*"@@..--  +_%(a0é٣😀", "a@b.c", "0.1", "255.", "256", "007."]
+FRAGMENTS += ["4111 1111", "0000000", "+1 555", "1111 1111"]
 
 
 @settings(max_examples=3000)
@@ -92,7 +93,8 @@ def test_odd_rows_keep_their_place_and_positions_count_code_points(spark):
     docs = frame(rows, DOC).withColumn("spans", F.lit("replaced")).withColumn("kind", F.lit("kept"))
     result = pii.find_personal_data(docs).select("doc_id", listed("spans"), "kind")
     at_the_end = f"ip:{len(long) + 1}:{len(long) + 8}"
-    assert rows_of(result) == [(1, "", "kept"), (2, "", "kept"), *[(None, "email:3:8", "kept")] * 2, (3, at_the_end, "kept")]
+    expected = [(1, ""), (2, ""), *[(None, "email:3:8")] * 2, (3, at_the_end)]
+    assert rows_of(result) == [(*row, "kept") for row in expected]
     masked = [text for (text,) in rows_of(pii.mask_personal_data(docs).select("text"))]
     assert masked == [None, "", "😀é [EMAIL]", "😀é [EMAIL]", f"{long} [IP]"]
     assert pii.find_personal_data(docs.limit(0)).isEmpty() and pii.mask_personal_data(docs.limit(0)).isEmpty()

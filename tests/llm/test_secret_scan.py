@@ -18,7 +18,7 @@ from tidemark.llm.secret_scan import SHAPES, find_secrets, level_needed, mask_se
 from tidemark.llm.spans import listed, of_kinds
 
 BASE62 = string.ascii_letters + string.digits
-NAME_PARTS = "get set user account default session config value index read write table stream handler factory max".split()
+WORDS = "get set user account default session config value index read write table stream handler factory max".split()
 
 
 def key(seed: int, length: int, alphabet: str = BASE62) -> str:
@@ -27,7 +27,7 @@ def key(seed: int, length: int, alphabet: str = BASE62) -> str:
 
 def identifier(seed: int) -> str:
     random = Random(seed)
-    parts = random.choices(NAME_PARTS, k=random.randint(5, 9))
+    parts = random.choices(WORDS, k=random.randint(5, 9))
     return random.choice(["_".join(parts), "/".join(parts), "".join(map(str.title, parts)), "_".join(parts).upper()])
 
 
@@ -110,6 +110,7 @@ def test_odd_rows_keep_their_place_and_ties_follow_the_order_of_kinds(spark):
     docs = frame(rows, DOC).withColumn("spans", F.lit("replaced")).withColumn("level", F.lit("kept"))
     spans = "assign:2:51,hex:11:51,random:11:51"
     expected = [(1, ""), (2, ""), (None, spans), (None, spans), (3, f"access:{len(long) + 1}:{len(long) + 19}")]
-    assert rows_of(find_secrets(docs).select("doc_id", listed("spans"), "level")) == [(*row, "kept") for row in expected]
+    found = find_secrets(docs).select("doc_id", listed("spans"), "level")
+    assert rows_of(found) == [(*row, "kept") for row in expected]
     assert [row.text for row in mask_secrets(docs).collect()] == [None, "", *['😀 [ASSIGN]"'] * 2, f"{long} [ACCESS]"]
     assert find_secrets(docs.limit(0)).isEmpty()

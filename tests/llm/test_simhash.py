@@ -44,14 +44,17 @@ def test_fingerprints_follow_their_definition(text):
     assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("text", [prose(1, 40_000), "a " * 100_000, "b" * 200_000 + " c", " " * 70_000 + "d e"], ids=len)
+@pytest.mark.parametrize(
+    "text", [prose(1, 40_000), "a " * 100_000, "b" * 200_000 + " c", " " * 70_000 + "d e"], ids=len
+)
 def test_windows_do_not_change_a_long_texts_fingerprint(text):
     assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
 
 
 def test_tiles_with_distant_population_counts_are_skipped():
     values = np.array(sorted(((1 << n % 65) - 1 for n in range(6500)), key=int.bit_count), np.uint64)
-    compared = sum(len(values[rows]) * len(values[columns]) for rows, columns in simhash.tiles_to_compare(values, values, 4))
+    tiles = simhash.tiles_to_compare(values, values, 4)
+    compared = sum(len(values[rows]) * len(values[columns]) for rows, columns in tiles)
     assert compared < 0.12 * len(values) ** 2
 
 

@@ -29,7 +29,8 @@ def test_every_piece_comes_back_with_its_positions(spark, tmp_path):
         segments = zip(row.doc_ids, row.pieces, pairwise(row.cu_seqlens), strict=True)
         stored.update((doc_id, piece, tuple(ids[start:end])) for doc_id, piece, (start, end) in segments)
     whole = [(doc_id, token_ids(text)) for doc_id, text in ROWS]
-    assert stored == Counter((key, n // 100, tuple(ids[n : n + 100])) for key, ids in whole for n in range(0, len(ids), 100))
+    pieces = [(key, n // 100, tuple(ids[n : n + 100])) for key, ids in whole for n in range(0, len(ids), 100)]
+    assert stored == Counter(pieces)
     assert len({row.shard for row in sequences}) > 2
     assert len(sequences) < 1.02 * sum(len(ids) for _, ids in whole) / 100
 
@@ -58,7 +59,7 @@ def test_a_lost_task_changes_no_file(spark, tmp_path):
     docs = frame(ROWS[6:], DOC)
     for name, rows in {"calm": docs, "shaken": docs.withColumn("doc_id", dying_on_the_first_attempt("doc_id"))}.items():
         write_token_shards(rows, str(tmp_path / name), sequence_length=100, shard_text_bytes=10_000)
-    calm, shaken = ({f.name: f.read_bytes() for f in (tmp_path / name / "shards").iterdir()} for name in ("calm", "shaken"))
+    calm, shaken = ({f.name: f.read_bytes() for f in tmp_path.glob(f"{run}/shards/*")} for run in ("calm", "shaken"))
     assert calm == shaken
 
 

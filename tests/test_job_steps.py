@@ -72,7 +72,7 @@ def test_a_stream_job_carries_on_from_its_landing_folder(spark, tmp_path):
 
 
 def test_a_sync_reports_its_mark_and_matching_counts(spark, tmp_path, caplog):
-    rows = [(*txn(number, txn_ts=at(clock)), at(clock), at(clock)) for number, clock in enumerate(["11:00", "12:00:30"])]
+    rows = [(*txn(txn_ts=moment), moment, moment) for moment in (at("11:00"), at("12:00:30"))]
     GrowingFolder(tmp_path / "shop_txns.parquet", RECORDED_TRANSACTION).add(*rows)
     caplog.set_level(logging.INFO, "tidemark.plans")
     syncs.backfill_then_sync(spark, str(tmp_path))
@@ -91,7 +91,8 @@ def test_the_stored_spend_model_gives_the_forecast_again(spark, small_tables, tm
     forecast = reports.customer_value_forecast(spark, small_tables, str(tmp_path))
     work, horizon = Workspace(spark, small_tables, str(tmp_path)), 90 * DAY
     model = SpendModel(*work.lake.table("shop.spend_model").read().first())
-    again = customer_history(work.read("shop_txns"), work.now - horizon, horizon).select("customer_id", model.predict(horizon))
+    history = customer_history(work.read("shop_txns"), work.now - horizon, horizon)
+    again = history.select("customer_id", model.predict(horizon))
     assert bag_of(again) == bag_of(forecast.select("customer_id", "predicted_usd"))
 
 
@@ -108,7 +109,8 @@ def test_the_planner_knows_the_tables_after_each_load(spark, awkward_tables, cap
     with brief_setting(spark, "spark.sql.cbo.enabled", "true"):
         spark.table(f"{database}.txns").explain("cost")
     assert f"rowCount={len(txns)}" in capsys.readouterr().out
-    assert [table.name for table in spark.catalog.listTables(database) if not table.isTemporary] == ["customers", "txns"]
+    listed = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
+    assert listed == ["customers", "txns"]
 
 
 def test_jobs_leave_no_cache_no_stream_and_one_setting_behind(spark, small_tables):

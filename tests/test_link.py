@@ -79,8 +79,8 @@ def test_only_queries_pass(lake):
 
 def test_nothing_that_a_link_creates_accepts_a_write(spark, lake, tmp_path):
     def relations() -> set[str]:
-        databases = [database.name for database in spark.catalog.listDatabases()]
-        return {".".join([*table.namespace, table.name]) for name in databases for table in spark.catalog.listTables(name)}
+        listed = (spark.catalog.listTables(database.name) for database in spark.catalog.listDatabases())
+        return {".".join([*table.namespace, table.name]) for tables in listed for table in tables}
 
     def files() -> dict[Path, bytes]:
         return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}

@@ -135,7 +135,9 @@ def test_a_deleted_row_that_is_added_again_stays_one_row(lake):
     changes=st.lists(st.tuples(st.sampled_from("DU"), st.sampled_from([1, 2]), times), min_size=8, max_size=8),
     order=st.permutations(range(8, 0, -1)),
 )
-def test_any_mixture_of_writers_equals_a_row_by_row_model(spark, tmp_path_factory, stored, source, steps, changes, order):
+def test_any_mixture_of_writers_equals_a_row_by_row_model(
+    spark, tmp_path_factory, stored, source, steps, changes, order
+):
     table, truth = keyed_table(Lake(spark, str(tmp_path_factory.mktemp("lake"))), stored, 2), frame(source, ROW)
     feed = [(seq, *drawn, f"change {seq}") for seq, drawn in zip(order, changes, strict=True)]
     rows, last_seq = list(stored), Counter()
@@ -181,15 +183,16 @@ def test_merging_an_old_and_a_new_key_reads_and_rewrites_one_key_range(spark, la
 @given(parts=deliveries())
 def test_a_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path_factory, parts):
     columns = History.schema(frame([], CHANGE).select("seq", "id", "note").schema)
-    table = Lake(spark, str(tmp_path_factory.mktemp("lake"))).create_table("shop.states", columns, "valid_from", key_column="id", keys_per_range=2)
+    lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
+    table = lake.create_table("shop.states", columns, "valid_from", key_column="id", keys_per_range=2)
     for part in parts:
         History(table, ["id"], "seq", "ts").apply(frame(part, CHANGE))
     changes = sorted({entry for part in parts for entry in part if entry[1] != "M" and entry[2] is not None})
-    expected = [
-        (seq, key, note, moment, *next(((end[3], end[1]) for end in changes if end[2] == key and end[0] > seq), (None, None)))
-        for seq, op, key, moment, note in changes
-        if op != "D"
-    ]
+    expected, ends = [], {}
+    for seq, op, key, moment, note in reversed(changes):
+        if op != "D":
+            expected.append((seq, key, note, moment, *ends.get(key, (None, None))))
+        ends[key] = moment, op
     assert bag_of(table.read()) == Counter(expected)
 
 

@@ -67,11 +67,14 @@ def test_a_new_checkpoint_is_a_new_writer(lake, feed):
     assert ids(table.read()) == [1, 2]
 
 
-def test_separate_calls_append_only_new_files_until_the_table_is_replaced(spark, lake, tmp_path, fail_after_next_commit):
+def test_separate_calls_append_only_new_files_until_the_table_is_replaced(
+    spark, lake, tmp_path, fail_after_next_commit
+):
     landing = GrowingFolder(tmp_path / "landing")
 
     def call() -> list[tuple]:
-        table = follow_folder(Lake(spark, lake.location), landing.path, "shop.readings", READING, "ts", call_column="call")
+        reopened = Lake(spark, lake.location)
+        table = follow_folder(reopened, landing.path, "shop.readings", READING, "ts", call_column="call")
         return sorted(rows_of(table.read().drop("ts")))
 
     landing.add((1, at()), (1, at()))

@@ -19,7 +19,9 @@ def sql_text(value: object) -> str:
     return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def run_sql(spark: SparkSession, text: str, args: Mapping[str, object], relations: Mapping[str, DataFrame]) -> DataFrame:
+def run_sql(
+    spark: SparkSession, text: str, args: Mapping[str, object], relations: Mapping[str, DataFrame]
+) -> DataFrame:
     """Run ``text`` with ``:name`` parameters, and with each key of ``relations`` standing for its DataFrame.
 
     A ``datetime`` is bound as its exact instant, in UTC if it has no zone. Spark itself would pass it on as the
@@ -33,6 +35,6 @@ def run_sql(spark: SparkSession, text: str, args: Mapping[str, object], relation
             rows.createTempView(view)
             views.callback(spark.catalog.dropTempView, view)
         if stand_ins:
-            placeholders = rf"{_OPAQUE}|(?<![\w:.])(?P<name>{'|'.join(map(re.escape, stand_ins))})(?!\w)"
-            text = re.sub(placeholders, lambda at: stand_ins[at[0].lower()] if at["name"] else at[0], text, flags=re.I | re.S)
+            placeholders = rf"(?is){_OPAQUE}|(?<![\w:.])(?P<name>{'|'.join(map(re.escape, stand_ins))})(?!\w)"
+            text = re.sub(placeholders, lambda at: stand_ins[at[0].lower()] if at["name"] else at[0], text)
         return spark.sql(text, {**args, **micros})

@@ -61,7 +61,7 @@ class Layout:
         if self.time_column not in (None, *times):
             raise ValueError(f"{self.time_column} is not a timestamp or date column of the table")
         if self.key_column not in (None, *self.schema.names) or self.keys_per_range < 1:
-            raise ValueError(f"the table cannot be cut into ranges of {self.keys_per_range} values of {self.key_column}")
+            raise ValueError(f"cannot cut the table into ranges of {self.keys_per_range} by {self.key_column}")
 
     @property
     def stored_schema(self) -> StructType:
@@ -89,8 +89,8 @@ class Layout:
         arranged = placed.sortWithinPartitions(*folders, self.time_column) if self.time_column else placed
         rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
         cell = F.concat_ws(" ", BUCKET if self.key_column else F.lit(0), F.unix_date(ROW_DAY))
-        written = Observation()
-        observed = arranged.observe(written, F.count("*").alias("rows"), F.array_join(F.collect_set(cell), ",").alias("cells"))
+        written, cells = Observation(), F.array_join(F.collect_set(cell), ",")
+        observed = arranged.observe(written, F.count("*").alias("rows"), cells.alias("cells"))
         observed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders).parquet(folder, mode="append")
         seen = written.get
         return seen["rows"], frozenset(_cell(*map(int, text.split())) for text in seen["cells"].split(",") if text)

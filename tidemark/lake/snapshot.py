@@ -106,14 +106,16 @@ class Snapshot:
         return self._load(self.spark.read.format("parquet").schema(schema), schema.toDDL())
 
     def read_files(self) -> DataFrame:
-        """The ``path`` and ``length`` of each data file, and the columns that name its folder, from the listing alone."""
+        """The ``path`` and ``length`` of each data file, with its folder's columns, from the listing alone."""
         folders = self.layout.stored_schema[len(self.layout.schema) :].toDDL()
-        return self._load(self.spark.read.format("binaryFile"), f"path string, length bigint, {folders}").drop("content")
+        files = self._load(self.spark.read.format("binaryFile"), f"path string, length bigint, {folders}")
+        return files.drop("content")
 
     def view_sql(self) -> str:
         """A query for the rows that names no table, only files, so nothing that it rests on can be written to."""
         if not self.batches:
-            return f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{self.layout.schema.toNullable().toDDL()}>) AS empty) WHERE FALSE"
+            columns = self.layout.schema.toNullable().toDDL()
+            return f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{columns}>) AS empty) WHERE FALSE"
         files = quoted(f"{_literal_pattern(self.folder)}/{{{','.join(self._patterns())}}}")
         return (
             f"SELECT {', '.join(self._column_sql())} FROM parquet.{files} WITH (basePath = {sql_text(self.folder)}) "

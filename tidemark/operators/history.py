@@ -38,7 +38,8 @@ class History:
     @staticmethod
     def schema(columns: StructType) -> StructType:
         """The table's schema, given the feed's columns that it should keep."""
-        return columns.toNullable().add("valid_from", "timestamp").add("valid_to", "timestamp").add("ended_by", "string")
+        started = columns.toNullable().add("valid_from", "timestamp")
+        return started.add("valid_to", "timestamp").add("ended_by", "string")
 
     def apply(self, feed: DataFrame, step: Step | None = None) -> None:
         """Add a delivery, correcting the periods that it splits or ends. Only folders with its keys are rewritten."""
@@ -50,8 +51,8 @@ class History:
         with cached(changes.select(*keys).distinct()) as changed_keys:
             if not (spans := KeySpans(changed_keys, keys, snapshot.layout)):
                 return
-            timeline = self.table.snapshot(_TIMELINE, Layout(entries.schema, None, spans.key_column, snapshot.layout.keys_per_range))
-            timeline = spans.buckets_of(timeline)
+            layout = Layout(entries.schema, None, spans.key_column, snapshot.layout.keys_per_range)
+            timeline = spans.buckets_of(self.table.snapshot(_TIMELINE, if_absent=layout))
             with cached(timeline.read().union(entries).distinct()) as all_entries:
                 replacing = touched_part(snapshot, spans.locate(changed_keys, snapshot))
                 stored = replacing.read()

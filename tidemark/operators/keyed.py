@@ -41,7 +41,8 @@ class KeySpans:
     def locate(self, per_key: DataFrame, snapshot: Snapshot) -> DataFrame:
         """To one row per key, add the batches and cells that hold the key, or null. Only keys are read and shuffled."""
         stored = self.read(snapshot).select(*self._keys, F.struct(BATCH, ROW_DAY, BUCKET).alias("_place"))
-        return per_key.join(stored.groupBy(*self._keys).agg(F.collect_set("_place").alias(STORED_AT)), self._keys, "left")
+        places = stored.groupBy(*self._keys).agg(F.collect_set("_place").alias(STORED_AT))
+        return per_key.join(places, self._keys, "left")
 
 
 def touched_part(snapshot: Snapshot, located: DataFrame) -> Snapshot:

@@ -78,7 +78,7 @@ def stage_merge(
     op_column: str | None = None,
     on_change: OnChange | None = None,
 ) -> StagedWrite:
-    """Write the result of :func:`apply_changes`, or without an ``op_column`` of :func:`upsert`, but do not commit it."""
+    """Write, but do not commit, the result of :func:`upsert`, or with an ``op_column`` of :func:`apply_changes`."""
     keys, snapshot = list(keys), table.snapshot()
     layout = snapshot.layout
     usable = row_changes(delivery, keys, op_column) if op_column else delivery.where(_has_key(keys))
@@ -86,8 +86,9 @@ def stage_merge(
     ordered = usable.withColumns({ORDER: F.struct(*order), ACTION: F.when(is_delete, DELETED)})
     with cached(_newest_per_key(ordered, layout.schema, keys)) as newest:
         spans = KeySpans(newest, keys, layout)
-        remembered = Layout(newest.select(*keys, ORDER, ACTION).schema.toNullable(), None, spans.key_column, layout.keys_per_range)
-        last_changes = spans.buckets_of(_last_changes(table, remembered))
+        remembered = newest.select(*keys, ORDER, ACTION).schema.toNullable()
+        last_changes = _last_changes(table, Layout(remembered, None, spans.key_column, layout.keys_per_range))
+        last_changes = spans.buckets_of(last_changes)
         if not spans:
             return replace(table.stage(None), along_with=table.stage(None, last_changes.on_days([])))
         earlier = spans.read(last_changes).select(*keys, F.col(ORDER).alias("_last"))
@@ -96,7 +97,7 @@ def stage_merge(
         with cached(spans.locate(newer, snapshot).withColumn(ACTION, action)) as changes:
             replacing = touched_part(snapshot, changes)
             rows = _rewritten(replacing.read(), changes, keys, op_column is None, on_change)
-            latest = changes.select(*remembered.schema.names)
+            latest = changes.select(*remembered.names)
             latest = last_changes.read().join(latest, keys, "left_anti").unionByName(latest)
             return replace(table.stage(rows, replacing), along_with=table.stage(latest, last_changes))
 

@@ -106,8 +106,13 @@ def incremental_customer_ltv(spark: SparkSession, input_dir: str, lake_dir: str
 
 
 def _merging_sync(versions: Source, lateness: str = "0 seconds") -> Sync:
-    merge = MergeOn(keys=("txn_id",), order=("updated_at", "version_seq"))
-    return Sync("txn_updates_to_lake", versions, TXN_TABLE, RisingSequence("updated_at", lateness=lateness), merge=merge)
+    return Sync(
+        name="txn_updates_to_lake",
+        source=versions,
+        target=TXN_TABLE,
+        cursor=RisingSequence("updated_at", lateness=lateness),
+        merge=MergeOn(keys=("txn_id",), order=("updated_at", "version_seq")),
+    )
 
 
 def _deliveries(rows: DataFrame, time_column: str, cuts: Sequence[datetime]) -> Iterator[DataFrame]:

@@ -24,7 +24,7 @@ _ARRIVAL_COLUMNS = {
 
 
 class Landing(NamedTuple):
-    """A folder in which a job's input arrives as Parquet files. The job drains it, or looks at it ``every`` so often."""
+    """A folder in which a job's input arrives as Parquet files. It is drained once, or ``every`` so often."""
 
     folder: str
     every: str | None = None
@@ -52,4 +52,5 @@ def feed(
     if landing is None:
         replay(work.read(name).select(*schema.names), arrival, table, start)
     else:
-        start(arriving_files(work.spark, landing.folder, schema), Schedule.kept_with(table, *landing)).awaitTermination()
+        arrivals = arriving_files(work.spark, landing.folder, schema)
+        start(arrivals, Schedule.kept_with(table, *landing)).awaitTermination()

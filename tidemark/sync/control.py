@@ -24,8 +24,9 @@ RUNS_PER_ARCHIVE = 100
 
 _RECORD_COLUMNS = """
     sync_name string, source_relation string, sync_kind string, interval_seconds bigint, mark bigint,
-    log array<struct<sync_name string, sync_kind string, command string, run_id bigint, run_no int, lo bigint, hi bigint,
-                     status string, rows_written bigint, started_at timestamp, ended_at timestamp, message string>>
+    log array<struct<sync_name string, sync_kind string, command string, run_id bigint, run_no int,
+                     lo bigint, hi bigint, status string, rows_written bigint,
+                     started_at timestamp, ended_at timestamp, message string>>
 """
 
 

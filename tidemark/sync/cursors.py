@@ -82,7 +82,7 @@ class RisingSequence(Setting):
 
     @property
     def overlap(self) -> int:
-        """How many positions before its mark a merging sync starts to read. The mark lies one past the highest value."""
+        """How far before its mark, which lies one past the highest value, a merging sync starts to read."""
         return 1 + (parse_interval(self.lateness) // MICROSECOND if isinstance(self.lateness, str) else self.lateness)
 
     def next_range(self, spark: SparkSession, source: Source, mark: int | None, as_of: datetime | None) -> Range:

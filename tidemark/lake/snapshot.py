@@ -116,7 +116,7 @@ class Snapshot:
         if not self.batches:
             columns = self.layout.schema.toNullable().toDDL()
             return f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{columns}>) AS empty) WHERE FALSE"
-        files = quoted(f"{_literal_pattern(self.folder)}/{{{','.join(self._patterns())}}}")
+        files = quoted(f"{_literal_pattern(self.folder)}/{_any_of(self._patterns())}")
         return (
             f"SELECT {', '.join(self._column_sql())} FROM parquet.{files} WITH (basePath = {sql_text(self.folder)}) "
             f"WHERE {self._counted_sql()}"
@@ -157,11 +157,17 @@ class Snapshot:
         return rows if self.layout.key_column else rows.withColumn(BUCKET, F.lit(0))
 
     def _patterns(self) -> list[str]:
-        """The date folders to list. :meth:`_counted_sql` drops the writes and buckets among them that do not count."""
-        days = defaultdict(set)
+        """The folders to list. :meth:`_counted_sql` drops the writes and cells among them that do not count."""
+        cells = defaultdict(set)
         for batch in self.batches:
-            days[batch.name].update(str(cell.day or _NULL_PARTITION) for cell in batch.cells)
-        return [f"{BATCH}={name}/*/{ROW_DAY}={{{','.join(sorted(names))}}}" for name, names in days.items()]
+            cells[batch.name].update(batch.cells)
+
+        def pattern(name: str) -> str:
+            days = _any_of(cell.day or _NULL_PARTITION for cell in cells[name])
+            buckets = f"/{BUCKET}={_any_of(cell.bucket for cell in cells[name])}" if self.layout.key_column else ""
+            return f"{BATCH}={name}/*/{ROW_DAY}={days}{buckets}"
+
+        return list(map(pattern, cells))
 
     def _column_sql(self) -> list[str]:
         return [quoted(name) for name in self.layout.schema.names]
@@ -177,3 +183,7 @@ class Snapshot:
 
 def _literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _any_of(choices: Iterable[object]) -> str:
+    return "{" + ",".join(sorted(set(map(str, choices)))) + "}"

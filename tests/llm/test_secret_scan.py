@@ -71,6 +71,7 @@ def test_each_test_fails_about_one_random_key_in_twenty(encoding):
     [
         (key(1, 60, "0f3c"), "symbol_uniformity"),
         ("thequickbrownfoxjumpsoverlazydogs" + "Z", "class_uniformity"),
+        ("DEFAULTSESSIONHANDLERFACTORYCONFIGURATION", "class_uniformity"),
         ("08192a3b4c5d6e7f" * 3, "runs"),
         (string.digits + string.ascii_uppercase + string.ascii_lowercase, "serial_correlation"),
     ],

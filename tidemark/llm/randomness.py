@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 # What an ordinary string adds to the battery's sum per character, at the least. Identifiers, paths and compound
-# words typically add two to three times as much, so p-values based on this figure err on the safe side.
+# words typically add about twice as much, so p-values based on this figure err on the safe side.
 STRUCTURE_PER_CHARACTER = 1.0
 
 # Words favour some of these classes of characters, while a key uses each in proportion to its size.
@@ -61,9 +61,13 @@ class Battery(NamedTuple):
 
 
 def infer_encoding(token: str) -> Encoding | None:
-    """The smallest alphabet that holds all of the token's characters, if there is one."""
+    """The smallest alphabet that holds all of the token's characters, if there is one.
+
+    Base32 has so few digits that a word in capitals would pass for it, so a token without any is not taken as that.
+    """
     characters = set(token)
-    return next((encoding for encoding in ENCODINGS if characters <= encoding.characters), None)
+    fitting = (encoding for encoding in ENCODINGS if characters <= encoding.characters)
+    return next((encoding for encoding in fitting if encoding.name != "base32" or not token.isalpha()), None)
 
 
 def run_battery(token: str, encoding: Encoding) -> Battery:

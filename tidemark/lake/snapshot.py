@@ -127,6 +127,10 @@ class Snapshot:
         batches = (replace(b, cells=frozenset(cell for cell in b.cells if keep(b.name, cell))) for b in self.batches)
         return replace(self, batches=tuple(batch for batch in batches if batch.cells))
 
+    def nothing(self) -> Self:
+        """The empty part, which is what an append replaces."""
+        return replace(self, batches=())
+
     def on_days(self, days: Iterable[Day]) -> Self:
         wanted = frozenset(days)
         return self.narrowed(lambda _, cell: cell.day in wanted)

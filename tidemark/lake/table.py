@@ -76,6 +76,9 @@ class LakeTable:
     def schema(self) -> StructType:
         return self.snapshot().layout.schema
 
+    def sections(self) -> list[str]:
+        return list(self._record.read().get("sections", [DATA]))
+
     def snapshot(self, section: str = DATA, if_absent: Layout | None = None) -> Snapshot:
         """A section as it is published now. One that was never written is empty, with the layout ``if_absent``."""
         return self._snapshot(self._record.read(), section, if_absent)
@@ -130,14 +133,13 @@ class LakeTable:
 
     def stage(self, rows: DataFrame | None, replacing: Snapshot | None = None) -> StagedWrite:
         """Write rows without showing them to readers, to the section that ``replacing`` is of. None writes nothing."""
-        name, number = unique_name("b"), 0
-        if replacing is None:
-            content = self._record.read()
-            replacing = self._snapshot(content, DATA).on_days([])
-            following = content["sections"][DATA]["next_append"]
-            # A folder that is there already was left by a write that never committed.
-            if rows is not None and following and self.storage.make_folder(_write_folder(replacing, *following)):
-                name, number = following
+        content, name, number = self._record.read(), unique_name("b"), 0
+        replacing = replacing or self._snapshot(content, DATA).nothing()
+        is_append = rows is not None and not replacing.batches and content.get("table_id") == replacing.table_id
+        following = is_append and _next_append(content, replacing.section)
+        # A folder that is there already was left by a write that never committed.
+        if following and self.storage.make_folder(_write_folder(replacing, *following)):
+            name, number = following
         count, cells = (0, ()) if rows is None else replacing.layout.write(rows, _write_folder(replacing, name, number))
         return StagedWrite(Batch(name, range(number, number + 1), frozenset(cells)), count, replacing)
 
@@ -161,7 +163,7 @@ class LakeTable:
             raise ConflictError(f"{self.name} was rewritten while this write was under way")
         batches, new = list(current.without(staged.replacing).batches), staged.batch
         # The last batch can be lengthened only if nothing else was published since its last write.
-        if content["sections"].get(current.section, {}).get("next_append") == [new.name, new.writes.start]:
+        if _next_append(content, current.section) == [new.name, new.writes.start]:
             last = batches.pop()
             new = replace(new, writes=range(last.writes.start, new.writes.stop), cells=last.cells | new.cells)
         can_go_on = new.cells and not staged.replacing.batches and new.writes.stop < WRITES_PER_BATCH
@@ -189,5 +191,9 @@ class LakeTable:
         )
 
 
+def _next_append(content: dict, section: str) -> list | None:
+    return content["sections"].get(section, {}).get("next_append")
+
+
 def _write_folder(section: Snapshot, batch: str, number: int) -> str:
     return f"{section.folder}/{BATCH}={batch}/{WRITE}={number}"

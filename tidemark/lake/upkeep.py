@@ -20,7 +20,13 @@ def compact(table: LakeTable, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     Rows, sync marks and the order of merged changes are unaffected. What only one write has touched is not even
     listed, and folders of large files are not read.
     """
-    snapshot, writes = table.snapshot(), Counter()
+    for section in table.sections():
+        if (part := _small_files(table.snapshot(section), small_file_bytes)).batches:
+            table.commit(table.stage(part.read(), replacing=part))
+
+
+def _small_files(snapshot: Snapshot, small_file_bytes: int) -> Snapshot:
+    writes = Counter()
     for batch in snapshot.batches:
         writes.update(dict.fromkeys(batch.cells, len(batch.writes)))
     small = (
@@ -32,9 +38,7 @@ def compact(table: LakeTable, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     )
     crowded = small.groupBy("cell").agg(F.collect_set(BATCH), F.sum("writes").alias("writes")).where("writes > 1")
     chosen = {(name, tuple(cell)) for cell, names, _ in crowded.collect() for name in names}
-    if chosen:
-        part = snapshot.narrowed(lambda *place: place in chosen)
-        table.commit(table.stage(part.read(), replacing=part))
+    return snapshot.narrowed(lambda *place: place in chosen)
 
 
 def compact_if_due(table: LakeTable) -> None:

@@ -47,22 +47,23 @@ class History:
         columns = snapshot.layout.schema[:-2]
         changes = row_changes(feed, keys, self.op_column).withColumn("valid_from", F.col(self.time_column))
         changes = conform(changes, StructType([*columns, feed.schema[self.op_column]]).toNullable())
-        entries = changes.select(*keys, self.sequence, "valid_from", self.op_column)
+        entry = [*keys, self.sequence, "valid_from", self.op_column]
         with cached(changes.select(*keys).distinct()) as changed_keys:
             if not (spans := KeySpans(changed_keys, keys, snapshot.layout)):
                 return
-            layout = Layout(entries.schema, None, spans.key_column, snapshot.layout.keys_per_range)
-            timeline = spans.buckets_of(self.table.snapshot(_TIMELINE, if_absent=layout))
-            with cached(timeline.read().union(entries).distinct()) as all_entries:
-                replacing = touched_part(snapshot, spans.locate(changed_keys, snapshot))
+            layout = Layout(changes.select(*entry).schema, None, spans.key_column, snapshot.layout.keys_per_range)
+            timeline = self.table.snapshot(_TIMELINE, if_absent=layout)
+            known = join_per_key(spans.read(timeline).select(*entry), changed_keys, keys, "left_semi")
+            with cached(changes.distinct().join(known, self.sequence, "left_anti")) as new:
+                replacing = touched_part(snapshot, spans.locate(snapshot))
                 stored = replacing.read()
                 hot_keys = find_hot_keys(stored, keys)
                 others, earlier = (join_per_key(stored, changed_keys, keys, how, hot_keys) for how in ("anti", "semi"))
-                new = changes.where(F.col(self.op_column) != DELETE)
-                states = earlier.select(*columns.names).union(new.select(*columns.names)).distinct()
-                ends = self._ends(join_per_key(all_entries, changed_keys, keys, "semi"))
-                staged = self.table.stage(others.unionByName(states.join(ends, self.sequence)), replacing)
-                self.table.commit(replace(staged, along_with=self.table.stage(all_entries, timeline)), step)
+                added = new.where(F.col(self.op_column) != DELETE).select(*columns.names)
+                ends = self._ends(known.unionByName(new.select(*entry)))
+                states = earlier.select(*columns.names).union(added).join(ends, self.sequence)
+                staged = self.table.stage(others.unionByName(states), replacing)
+                self.table.commit(replace(staged, along_with=self.table.stage(new, timeline.nothing())), step)
 
     def _ends(self, entries: DataFrame) -> DataFrame:
         """For each change, the time and operation of its key's next one."""

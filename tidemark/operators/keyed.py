@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import quoted
@@ -19,7 +19,7 @@ class KeySpans:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], layout: Layout):
-        self._keys = list(keys)
+        self._rows, self._keys = rows, list(keys)
         self.key_column = layout.key_column if layout.key_column in keys else None
         has_spans = self.key_column is not None and layout.has_integer_key
         key = quoted(self.key_column) if has_spans else F.lit(None)
@@ -31,18 +31,24 @@ class KeySpans:
     def __bool__(self) -> bool:
         return bool(self._buckets)
 
-    def buckets_of(self, snapshot: Snapshot) -> Snapshot:
-        return snapshot.narrowed(lambda _, cell: cell.bucket in self._buckets) if self.key_column else snapshot
-
     def read(self, snapshot: Snapshot) -> DataFrame:
         """Stored rows within the spans. Ids tend to rise with time, so most files of a bucket are skipped too."""
-        return self.buckets_of(snapshot).read_stored().where(self._condition)
-
-    def locate(self, per_key: DataFrame, snapshot: Snapshot) -> DataFrame:
-        """To one row per key, add the batches and cells that hold the key, or null. Only keys are read and shuffled."""
-        stored = self.read(snapshot).select(*self._keys, F.struct(BATCH, ROW_DAY, BUCKET).alias("_place"))
-        places = stored.groupBy(*self._keys).agg(F.collect_set("_place").alias(STORED_AT))
-        return per_key.join(places, self._keys, "left")
+        if self.key_column:
+            snapshot = snapshot.narrowed(lambda _, cell: cell.bucket in self._buckets)
+        return snapshot.read_stored().where(self._condition)
+
+    def look_up(self, snapshot: Snapshot, aggregate: Column) -> DataFrame:
+        """An aggregate of the stored rows of each of the keys.
+
+        If the keys are few enough to broadcast, Spark moves the join below the aggregate and shuffles only matches.
+        Otherwise the aggregate comes first, and shrinks a hot key before the shuffle.
+        """
+        per_key = self.read(snapshot).groupBy(*self._keys).agg(aggregate)
+        return per_key.join(self._rows.select(*self._keys), self._keys, "left_semi")
+
+    def locate(self, snapshot: Snapshot) -> DataFrame:
+        """For each of the keys that is stored, the batches and cells that hold it. Only key columns are read."""
+        return self.look_up(snapshot, F.collect_set(F.struct(BATCH, ROW_DAY, BUCKET)).alias(STORED_AT))
 
 
 def touched_part(snapshot: Snapshot, located: DataFrame) -> Snapshot:

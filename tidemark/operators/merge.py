@@ -29,7 +29,7 @@ from tidemark.session import cached
 # The operations of a change feed that touch a row. Others, such as heartbeats, are skipped.
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
-# The section with a row for each changed key: where its last change stands in the order, and what that did.
+# The section to which each merge adds its changed keys, with their place in the order and what was done to them.
 LAST_CHANGES = "last_changes"
 ORDER, ACTION = "_order", "_action"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
@@ -88,18 +88,18 @@ def stage_merge(
         spans = KeySpans(newest, keys, layout)
         remembered = newest.select(*keys, ORDER, ACTION).schema.toNullable()
         last_changes = _last_changes(table, Layout(remembered, None, spans.key_column, layout.keys_per_range))
-        last_changes = spans.buckets_of(last_changes)
         if not spans:
-            return replace(table.stage(None), along_with=table.stage(None, last_changes.on_days([])))
-        earlier = spans.read(last_changes).select(*keys, F.col(ORDER).alias("_last"))
-        newer = newest.join(earlier, keys, "left").where(F.isnull("_last") | (F.col(ORDER) > F.col("_last")))
-        action = F.coalesce(ACTION, F.when(F.isnull(STORED_AT), INSERTED), F.lit(UPDATED))
-        with cached(spans.locate(newer, snapshot).withColumn(ACTION, action)) as changes:
+            return replace(table.stage(None), along_with=table.stage(None, last_changes.nothing()))
+        changes = (
+            newest.join(spans.look_up(last_changes, F.max(ORDER).alias("_last")), keys, "left")
+            .where(F.isnull("_last") | (F.col(ORDER) > F.col("_last")))
+            .join(spans.locate(snapshot), keys, "left")
+            .withColumn(ACTION, F.coalesce(ACTION, F.when(F.isnull(STORED_AT), INSERTED), F.lit(UPDATED)))
+        )
+        with cached(changes):
             replacing = touched_part(snapshot, changes)
-            rows = _rewritten(replacing.read(), changes, keys, op_column is None, on_change)
-            latest = changes.select(*remembered.names)
-            latest = last_changes.read().join(latest, keys, "left_anti").unionByName(latest)
-            return replace(table.stage(rows, replacing), along_with=table.stage(latest, last_changes))
+            staged = table.stage(_rewritten(replacing.read(), changes, keys, op_column is None, on_change), replacing)
+            return replace(staged, along_with=table.stage(changes, last_changes.nothing()))
 
 
 def row_changes(feed: DataFrame, keys: Sequence[str], op_column: str = "op") -> DataFrame:
@@ -109,8 +109,9 @@ def row_changes(feed: DataFrame, keys: Sequence[str], op_column: str = "op") ->
 
 def read_with_actions(table: LakeTable) -> DataFrame:
     """A merged table's rows with ``merge_action``: what the last change did to their key, or else 'kept'."""
-    rows, last_changes = table.read(), table.snapshot(LAST_CHANGES).read().drop(ORDER)
-    joined = join_per_key(rows, last_changes, last_changes.drop(ACTION).columns, "left")
+    rows, changes = table.read(), table.snapshot(LAST_CHANGES).read()
+    keys = changes.drop(ORDER, ACTION).columns
+    joined = join_per_key(rows, changes.groupBy(*keys).agg(F.max_by(ACTION, ORDER).alias(ACTION)), keys, "left")
     return joined.select(*rows.columns, F.coalesce(ACTION, F.lit("kept")).alias("merge_action"))
 
 

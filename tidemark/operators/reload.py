@@ -55,7 +55,7 @@ def remove_vanished(table: LakeTable, source: DataFrame, key: str) -> None:
     vanished = conform(_keys_only_in(snapshot.read(), source, key), StructType([snapshot.layout.schema[key]]))
     with cached(vanished):
         if spans := KeySpans(vanished, [key], snapshot.layout):
-            part = touched_part(snapshot, spans.locate(vanished, snapshot))
+            part = touched_part(snapshot, spans.locate(snapshot))
             table.commit(table.stage(join_per_key(part.read(), vanished, [key], "left_anti"), replacing=part))
 
 

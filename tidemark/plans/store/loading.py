@@ -86,13 +86,14 @@ def shadow_table_create(spark: SparkSession, input_dir: str, lake_dir: str | Non
 def validated_append(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the inbox's insert requests to a typed table, each whole or not at all, and return the table.
 
-    Rejected requests are listed, with the column at fault, in ``shop.rejected_requests``. An inbox at the same
-    path is loaded into a lake only once, so the job can be run again after a failure.
+    Rejected requests are listed, with the column at fault, in ``shop.rejected_requests``. An inbox is known by its
+    path and its latest request, and is loaded only once, so the job can be run again after a failure.
     """
     work = Workspace(spark, input_dir, lake_dir)
     table = work.lake.open_table(STORE_TXN_TABLE, REQUIRED_TRANSACTION, "txn_ts")
     rejections = work.lake.open_table("shop.rejected_requests", validation.REJECTED_REQUEST)
-    validation.append_requests(table, work.read("txn_inbox"), rejections, Step(work.source("txn_inbox").path, 1))
+    load = f"{work.source('txn_inbox').path} until {work.latest('txn_inbox', 'received_at')}"
+    validation.append_requests(table, work.read("txn_inbox"), rejections, Step(load, 1))
     return table.read()
 
 

@@ -16,14 +16,25 @@ from tidemark.functions.frames import quoted
 from tidemark.session import scratch_folder
 from tidemark.storage import Storage, unique_name
 
-# Working arrays are many times the size of their text, so Spark's batches are cut down to this.
+# The JVM and every Python worker, idle ones too, hold on to buffers several times the size of their largest batch.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Working arrays are many times the size of their text, so batches are cut down further to this.
 SLICE_BYTES = 1 << 20
 
 _SHIPPING_LOCK = threading.Lock()
 _SHIPPED_TO: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the session's Python workers this library, and small batches unless the session names a size of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library whether or not it is installed there. Done once per application."""
     package = Path(__file__).parents[1]
     context = spark.sparkContext
@@ -54,7 +65,7 @@ def text_function(
     docs: DataFrame, text: str, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column of ``docs`` that ``compute`` works out from slices of its texts. No other column leaves the JVM."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def on_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
@@ -67,7 +78,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Turn each batch into any number of batches, which ``compute`` yields as dictionaries of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.joins import join_per_key
-from tidemark.llm.batches import ship_library
+from tidemark.llm.batches import prepare_workers
 
 
 def split_into_blocks(rows: DataFrame, spread: str, block_rows: int) -> DataFrame:
@@ -22,7 +22,7 @@ def split_into_blocks(rows: DataFrame, spread: str, block_rows: int) -> DataFram
 
 def compare_blocks(rows: DataFrame, compare: Callable[[pa.Table, pa.Table | None], dict], schema: str) -> DataFrame:
     """Call ``compare`` on each block by itself, with None as its partner, and on each two blocks of a split group."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_meeting(met: pa.Table) -> pa.Table:
         first, second = met.filter(met["is_first"]), met.filter(pc.invert(met["is_first"]))

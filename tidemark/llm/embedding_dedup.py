@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import row_hash
 from tidemark.functions.joins import join_per_key
-from tidemark.llm.batches import column, concatenated_ranges, offsets_of, ship_library
+from tidemark.llm.batches import column, concatenated_ranges, offsets_of, prepare_workers
 from tidemark.llm.blocks import compare_blocks, split_into_blocks
 from tidemark.llm.components import Forest, with_component_id
 from tidemark.llm.cover_tree import CoverTree, build_cover_tree, linked_nodes, unit_vectors
@@ -117,7 +117,7 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 def _traverse(distinct: DataFrame, visit: Callable, min_cosine: float, block_rows: int, schema: str) -> DataFrame:
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     blocks = split_into_blocks(distinct.select("group", "node", "copies", "vector"), "node", block_rows)
     stored = blocks.select("block").schema.add("tree", "binary")
     trees = blocks.groupBy("block").applyInArrow(_Block.build, stored)

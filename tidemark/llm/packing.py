@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import prepare_workers
 from tidemark.llm.best_fit import best_fit_decreasing, fewest_bins_possible
 from tidemark.llm.tokens import cut_into_pieces, read_tokenizer
 from tidemark.session import materialize
@@ -45,6 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 16_384
     Adds ``sequence_id`` and ``offset``, and as the certificate the ``partition`` with its ``partition_sequences``
     and ``partition_lower_bound``. An exchange never adds a sequence; they end when one saves none.
     """
+    prepare_workers(pieces.sparkSession)
     pieces = materialize(pieces)
     schema = ", ".join([pieces.schema.toNullable().toDDL(), *(f"`{name}` long" for name in _PLACEMENT)])
     partitions = max(1, -(-pieces.count() // partition_pieces))

@@ -20,7 +20,7 @@ from tidemark.llm.batches import (
     column,
     concatenated_ranges,
     offsets_of,
-    ship_library,
+    prepare_workers,
     text_or_empty,
     text_slices,
     weighted_slices,
@@ -116,7 +116,7 @@ def cut_into_pieces(
     """
     if max_length < 1:
         raise ValueError("a sequence must hold at least one token")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

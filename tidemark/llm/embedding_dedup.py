@@ -24,8 +24,6 @@ from tidemark.llm.cover_tree import CoverTree, build_cover_tree, linked_nodes, u
 from tidemark.llm.vectors import has_direction
 from tidemark.session import materialize
 
-BLOCK_ROWS = 4096
-
 # Two hashes of a label and its vector, 128 bits together, by which equal vectors find each other.
 _DIGEST = ("digest_1", "digest_2")
 
@@ -36,7 +34,7 @@ def find_similar_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
     label: str | None = "label",
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """Per row: ``vec_id``, its ``n_links``, the smallest key that links reach as ``component_id``, and ``kept``.
 
@@ -65,7 +63,7 @@ def similar_vector_pairs(
     key: str = "vec_id",
     vector: str = "embedding",
     label: str | None = "label",
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """The links of :func:`find_similar_vectors` themselves, as ``left_id`` and a larger ``right_id``.
 
@@ -80,11 +78,14 @@ def similar_vector_pairs(
 
 
 class _Block:
-    """A block's cover tree, with the node number and the count of equal rows for each of its points."""
+    """A block's cover tree, with the node number and the count of equal rows for each of its points.
+
+    The points travel as the vectors that they came from, which mostly have single precision and so half the size.
+    """
 
     def __init__(self, stored: pa.Table):
         with np.load(io.BytesIO(stored["tree"][0].as_py())) as arrays:
-            self.tree = CoverTree(*(arrays[name] for name in CoverTree._fields))
+            self.tree = CoverTree(unit_vectors(arrays["points"]), *(arrays[name] for name in CoverTree._fields[1:]))
             self.nodes, self.copies = arrays["nodes"], arrays["copies"]
 
     @staticmethod
@@ -93,7 +94,7 @@ class _Block:
         tree, order = build_cover_tree(unit_vectors(vectors))
         nodes, copies = (rows[name].to_numpy()[order] for name in ("node", "copies"))
         stored = io.BytesIO()
-        np.savez(stored, nodes=nodes, copies=copies, **tree._asdict())
+        np.savez(stored, nodes=nodes, copies=copies, **tree._replace(points=vectors[order])._asdict())
         return pa.table({"block": rows["block"][:1], "tree": [stored.getvalue()]})
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import column, concatenated_ranges, map_batches, offsets_of, weighted_slices
 from tidemark.session import materialize
 
+_PAIR = ["length", "shard", "block"]
 _SEGMENT_BITS = range(4, 21)
 _STEP_ITEMS = 1 << 18
 
@@ -47,12 +48,9 @@ def nearest_codes(
     blocks = max(1, -(-queries.count() // block_queries))
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(-(-corpus_bytes // shard_bytes), -(-cores // blocks))
-    work = _bundled(corpus, "corpus", "shard", shards, "block", blocks).join(
-        _bundled(queries, "queries", "block", blocks, "shard", shards).hint("merge"), ["length", "shard", "block"]
-    )
-    schema = (
-        f"query_id {queries.dtypes[0][1]}, query_code binary, neighbor_id {corpus.dtypes[0][1]}, distance int"
-    )
+    sharded = _bundled(corpus, "corpus", "shard", shards, "block", blocks)
+    work = sharded.join(_bundled(queries, "queries", "block", blocks, "shard", shards).hint("merge"), _PAIR)
+    schema = f"query_id {queries.dtypes[0][1]}, query_code binary, neighbor_id {corpus.dtypes[0][1]}, distance int"
     answers = map_batches(work.select("corpus", "queries"), partial(_answer, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbor_id"))
     return answers.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
@@ -122,6 +120,8 @@ def _bundled(rows: DataFrame, name: str, part: str, parts: int, partner: str, pa
             F.struct(F.col("rows.id").alias("ids"), F.col("rows.code").alias("codes")).alias(name),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(partners - 1))).alias(partner),
         )
+        # A fixed number, or Spark would join partitions that are small in bytes but not in work.
+        .repartition(parts * partners, *_PAIR)
     )
 
 

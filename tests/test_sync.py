@@ -1,5 +1,6 @@
 """Syncs deliver each closed range exactly once, wherever they are interrupted."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
@@ -33,9 +34,8 @@ from tidemark.errors import ConflictError, NotFoundError, RefusedError
 from tidemark.functions.times import to_micros
 from tidemark.operators.monitoring import coverage_faults, find_runs, sync_health, sync_status
 from tidemark.plans.syncs.commands import POSTED_WITH_CUSTOMER
-from tidemark.storage import Record
+from tidemark.storage import Record, Storage, unique_name
 from tidemark.sync.audit import SyncAudit
-from tidemark.sync.catalog_table import CatalogTable
 from tidemark.sync.chunks import run_in_chunks
 from tidemark.sync.teardown import tear_down
 
@@ -221,22 +221,33 @@ def test_a_declared_reload_clears_emptied_dates_and_skips_none_after_a_pause(syn
     assert find_runs(syncs.control.runs(), "reload").count() == 3
 
 
-@pytest.mark.parametrize("stopping_in", ["commit", "_register", None])
-def test_a_catalog_table_gets_each_row_once_wherever_a_run_stops(spark, syncs, readings, monkeypatch, stopping_in):
-    readings.add((1, at("10:00")), (2, at("10:01")), (2, at("10:01")), (3, at(day=11)))
-    target = syncs.declare(copy_of(readings.source, target=InCatalog("plain_readings")), at("10:01"))
-    staged = syncs.stage("copy", at("10:02"))
-    with monkeypatch.context() as patch:
-        if stopping_in:
-            patch.setattr(CatalogTable, stopping_in, lambda *_: None)
+@pytest.mark.parametrize(
+    ("definition", "moves"),
+    [(None, 0), (None, 1), (None, 2), ("USING parquet", 0), ("USING parquet PARTITIONED BY (id)", 1)],
+)
+def test_a_catalog_table_gets_rows_once_wherever_a_run_stops(spark, syncs, readings, monkeypatch, definition, moves):
+    name = unique_name("readings")
+    rows = [(1, at("10:00")), *[(None, at("10:01"))] * 2, (3, at(day=11)), (4, at(day=12))]
+    readings.add(*rows)
+    if definition:
+        spark.sql(f"CREATE TABLE {name} ({READING}) {definition}")
+    target = syncs.declare(copy_of(readings.source, target=InCatalog(name)), at("10:01"))
+    staged, move, calls = syncs.stage("copy", at("23:00", day=11)), Storage.move, count()
+
+    def failing_move(storage, *paths):
+        if next(calls) == moves:
+            raise PowerCut
+        move(storage, *paths)
+
+    with monkeypatch.context() as patch, suppress(PowerCut):
+        patch.setattr(Storage, "move", failing_move)
         target.commit(staged.write, staged.state.step)
     Syncs(Lake(spark, syncs.lake.location)).run("copy")
 
-    table = spark.newSession().table("plain_readings")
-    location = table.inputFiles()[0].partition("/sync_run=")[0]
-    assert ids(table) == ids(spark.read.option("recursiveFileLookup", True).parquet(location)) == [1, 2, 2, 3]
-    assert syncs.control.runs().agg(F.sum("rows_written")).first()[0] == 4
-    spark.sql("DROP TABLE plain_readings")
+    files = spark.read.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+    for stored in (spark.table(name), spark.newSession().table(name), files):
+        assert bag_of(stored.select("id", "ts")) == bag_of(frame(rows))
+    assert syncs.control.runs().agg(F.sum("rows_written")).first()[0] == len(rows)
 
 
 def test_the_whole_run_log_is_read_from_few_files(syncs, readings, tmp_path):

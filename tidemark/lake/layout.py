@@ -23,6 +23,9 @@ WRITE = "lake_write"
 ROW_DAY = "lake_day"
 BUCKET = "lake_bucket"
 
+# What Spark puts in a folder's name for a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Integer keys are cut into ranges, which take the buckets in turn; other keys are hashed. Neighbouring ids thus stay
 # together, and no spread of ids can give a date more folders than there are buckets.
 KEYS_PER_RANGE = 1 << 22

@@ -14,12 +14,9 @@ from tidemark.functions.frames import no_rows, quoted
 from tidemark.functions.ranges import rows_in_range
 from tidemark.functions.sql import sql_text
 from tidemark.functions.times import Day, among_days_sql, days_to_spans, from_micros, spans_to_days, to_micros
-from tidemark.lake.layout import BATCH, BUCKET, ROW_DAY, WRITE, Cell, Layout
+from tidemark.lake.layout import BATCH, BUCKET, NULL_PARTITION, ROW_DAY, WRITE, Cell, Layout
 from tidemark.session import listing_per_core
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class CommittedStep(NamedTuple):
     """The last step that a repeatable writer committed, and how many rows it wrote."""
@@ -167,7 +164,7 @@ class Snapshot:
             cells[batch.name].update(batch.cells)
 
         def pattern(name: str) -> str:
-            days = _any_of(cell.day or _NULL_PARTITION for cell in cells[name])
+            days = _any_of(cell.day or NULL_PARTITION for cell in cells[name])
             buckets = f"/{BUCKET}={_any_of(cell.bucket for cell in cells[name])}" if self.layout.key_column else ""
             return f"{BATCH}={name}/*/{ROW_DAY}={days}{buckets}"
 

@@ -41,10 +41,10 @@ class Storage:
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop, self._settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
         self._gateway, self._path = spark.sparkContext._gateway, self._hadoop.Path
-        self._files = self._path(location).getFileSystem(self._settings)
+        self._files = self._unchecked_files = self._path(location).getFileSystem(self._settings)
         # A local file's checksum lies in a second file, and the two could not be replaced at one stroke.
         if is_instance_of(self._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem"):
-            self._files = self._files.getRawFileSystem()
+            self._unchecked_files = self._files.getRawFileSystem()
 
     def qualified(self, path: str) -> str:
         """``path`` made absolute, with its scheme."""
@@ -80,25 +80,43 @@ class Storage:
         """Make a folder with a new name in ``parent``. It alone is removed when the application ends."""
         folder = self.qualified(f"{parent}/{unique_name('tidemark')}")
         self.make_folder(folder)
-        self._path(folder).getFileSystem(self._settings).deleteOnExit(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def kept_if_interrupted(self, temporary_folder: str) -> Iterator[None]:
+        """Let a folder from :meth:`make_temporary_folder` outlive the application, unless this block completes."""
+        was_temporary = self._files.cancelDeleteOnExit(self._path(temporary_folder))
+        yield
+        if was_temporary:
+            self._files.deleteOnExit(self._path(temporary_folder))
+
     def move(self, path: str, new_path: str) -> None:
         """Rename a file or folder, never over an existing one."""
         with _CHANGE_LOCK:
             if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
                 raise ConflictError(f"could not create {new_path}; another writer may have made it first")
 
+    def move_contents(self, folder: str, target: str) -> None:
+        """Move the data files below ``folder``, if it exists, to the same places below ``target``."""
+        self.make_folder(target)
+        for entry in self._files.listStatus(self._path(folder)) if self.exists(folder) else ():
+            name = entry.getPath().getName()
+            if entry.isDirectory() and self.exists(f"{target}/{name}"):
+                self.move_contents(f"{folder}/{name}", f"{target}/{name}")
+            elif entry.isDirectory() or not name.startswith(("_", ".")):
+                self.move(f"{folder}/{name}", f"{target}/{name}")
+
     def read_text(self, path: str) -> str:
-        with closing(self._files.open(self._path(path))) as stream:
+        with closing(self._unchecked_files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_file(self, path: str, content: bytes) -> None:
         """Write a file, or a new version of it, so that readers get either all of it or what was there before."""
         draft, final = self._path(f"{path.rpartition('/')[0]}/{unique_name('_draft')}"), self._path(path)
-        with closing(self._files.create(draft, False)) as stream:
+        with closing(self._unchecked_files.create(draft, False)) as stream:
             stream.write(content)
-        if not self._files.rename(draft, final):
+        if not self._unchecked_files.rename(draft, final):
             # HDFS renames onto an existing file only through its newer interface.
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE

@@ -1,26 +1,28 @@
 """An ordinary catalog table as a sync's target, for readers that know nothing of this library."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import RefusedError
+from tidemark.functions.frames import conform, quoted
 from tidemark.functions.sql import sql_text
 from tidemark.lake import Step
-from tidemark.lake.layout import ROW_DAY, Layout
+from tidemark.lake.layout import NULL_PARTITION, ROW_DAY, Layout
 from tidemark.settings import Setting
-from tidemark.storage import Storage, unique_name
+from tidemark.storage import Record, Storage, unique_name
 
-RUN = "sync_run"
 _ID_PROPERTY, _TIME_PROPERTY = "tidemark.table_id", "tidemark.time_column"
 
 
 @dataclass(frozen=True)
 class InCatalog(Setting):
-    """The table ``name`` in Spark's catalog. A sync creates it, and can only append to it."""
+    """The Parquet table ``name`` in Spark's catalog, which a sync appends to. A new one is partitioned by date."""
 
     name: str
 
@@ -35,11 +37,11 @@ class StagedFolder:
 
 
 class CatalogTable:
-    """A Parquet table that is partitioned by run and by date.
+    """Appends each step to a catalog table exactly once, without ever deleting from it.
 
-    Spark writes a run next to the table's location, and one rename makes it the table's folder for that run. So the
-    location never holds part of a run or a row that does not count, and a retry sees whether its rows have arrived.
-    That takes a file system which renames a folder at one stroke, as HDFS does.
+    Spark writes a run's files next to the table's location. The run is then noted as decided, and its files are moved
+    in. A retry that finds the note writes nothing and moves what is left, so the location never holds a row twice, or
+    one that does not count. As with any insert into such a table, a reader can catch a run half way in.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -50,63 +52,75 @@ class CatalogTable:
         return self.spark.catalog.tableExists(self.name)
 
     def table_id(self) -> str:
-        return self._description()["table_properties"][_ID_PROPERTY]
+        """Tells this table from an earlier or later one of the same name. It is stored as a property on first use."""
+        if not (table_id := self._property(_ID_PROPERTY)):
+            table_id = unique_name("table")
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_ID_PROPERTY}' = '{table_id}')")
+        return table_id
 
     def schema(self) -> StructType:
         return self.read().schema
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(RUN, ROW_DAY)
+        return self.spark.table(self.name).drop(ROW_DAY)
 
     def define(self, layout: Layout) -> None:
-        properties = {_ID_PROPERTY: unique_name("table"), _TIME_PROPERTY: layout.time_column or ""}
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({layout.schema.toDDL()}, {RUN} string, {ROW_DAY} date) USING parquet "
-            f"PARTITIONED BY ({RUN}, {ROW_DAY}) "
-            f"TBLPROPERTIES ({', '.join(' = '.join(map(sql_text, entry)) for entry in properties.items())})"
-        )
+        by_date = f"PARTITIONED BY ({ROW_DAY} date) TBLPROPERTIES ('{_TIME_PROPERTY}' = {sql_text(layout.time_column)})"
+        columns = layout.schema.toDDL()
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {by_date if layout.time_column else ''}")
 
     def stage(self, rows: DataFrame) -> StagedFolder:
-        description = self._description()
-        layout = Layout(self.schema(), description["table_properties"][_TIME_PROPERTY] or None)
-        parent = f"{description['location'].rpartition('/')[0]}/_staged_runs"
-        folder = Storage(self.spark, parent).make_temporary_folder(parent)
-        return StagedFolder(folder, layout.write(rows, folder)[0])
+        storage, staging = self._staging()
+        folder = storage.make_temporary_folder(staging)
+        if time_column := self._property(_TIME_PROPERTY):
+            return StagedFolder(folder, Layout(self.schema(), time_column).write(rows, folder)[0])
+        partitioning, written = self._description().get("partition_columns", []), Observation()
+        arranged = conform(rows, self.schema()).hint("rebalance", *partitioning)
+        arranged.observe(written, F.count("*").alias("rows")).write.parquet(folder, "append", partitioning)
+        return StagedFolder(folder, written.get["rows"])
 
     def commit(self, staged: StagedFolder, step: Step) -> None:
-        """Move a run's rows in, unless an earlier attempt has, and tell the catalog of them."""
-        storage, folder = self._run_folder(step)
-        if staged.row_count and not storage.exists(folder):
-            storage.move(staged.path, folder)
-        self._register(step)
+        """Note the step as decided, unless an earlier attempt has, and move its files in."""
+        storage, note = self._staging()[0], self._note(step)
+        if staged.row_count and note.read().get("step", -1) < step.number:
+            partitions = list(_partitions(storage, staged.path))
+            with storage.kept_if_interrupted(staged.path):
+                note.write({"step": step.number, "partitions": partitions, **vars(staged)})
+                self.rows_written_by(step)
 
     def rows_written_by(self, step: Step) -> int | None:
-        """The size of a run whose rows have been moved in, and otherwise None. Finishes an interrupted commit."""
-        if not self._register(step):
+        """The size of a writer's latest step if that is ``step``, and otherwise None. Finishes moving that step in."""
+        if (note := self._note(step).read()).get("step") != step.number:
             return None
-        return self.spark.table(self.name).where(F.col(RUN) == _run_name(step)).count()
-
-    def _register(self, step: Step) -> bool:
-        storage, folder = self._run_folder(step)
-        days = [name.partition("=")[2] for name in storage.folders(folder)]
-        partitions = (
-            f"PARTITION ({RUN} = '{_run_name(step)}', {ROW_DAY} = {sql_text(day if day[0].isdigit() else None)})"
-            for day in days
-        )
-        if days:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
-        return bool(days)
-
-    def _run_folder(self, step: Step) -> tuple[Storage, str]:
-        folder = f"{self._description()['location']}/{RUN}={_run_name(step)}"
+        self._staging()[0].move_contents(note["path"], self._description()["location"])
+        if clauses := [f"PARTITION ({', '.join(values)})" for values in note["partitions"] if values]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self.spark.catalog.refreshTable(self.name)
+        return note["row_count"]
+
+    def _note(self, step: Step) -> Record:
+        storage, staging = self._staging()
+        return Record(storage, f"{staging}/{step.writer}.json")
+
+    def _staging(self) -> tuple[Storage, str]:
+        folder = f"{self._description()['location'].rpartition('/')[0]}/_staged_runs"
         return Storage(self.spark, folder), folder
 
+    def _property(self, name: str) -> str | None:
+        return self._description().get("table_properties", {}).get(name)
+
     def _description(self) -> dict:
         description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        if _ID_PROPERTY not in description.get("table_properties", {}):
-            raise RefusedError(f"{self.name} was not created by a sync, so it is not partitioned by run")
+        if description.get("provider", "").lower() != "parquet" or "num_buckets" in description:
+            raise RefusedError(f"{self.name} is not a Parquet table without buckets")
         return description
 
 
-def _run_name(step: Step) -> str:
-    return f"{step.writer}_{step.number}"
+def _partitions(storage: Storage, folder: str, *values: str) -> Iterator[tuple[str, ...]]:
+    """The ``column = value`` terms of each innermost folder."""
+    if not (names := storage.folders(folder)):
+        yield values
+    for name in names:
+        column, value = map(unquote, name.split("="))
+        term = f"{quoted(column)} = {sql_text(None if value == NULL_PARTITION else value)}"
+        yield from _partitions(storage, f"{folder}/{name}", *values, term)

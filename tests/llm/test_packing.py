@@ -17,7 +17,7 @@ from tidemark.llm.best_fit import best_fit_decreasing, fewest_bins_possible
 from tidemark.llm.packing import pack_documents, pack_pieces
 from tidemark.llm.tokens import Encoder, read_tokenizer
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 ́'.,İΣé😀1", "it", "'s", "LL", "e", "<|endoftext|>", "  ", "word"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0 ́'.,İΣé😀1", "it", "'s", "LL", "e", "<|endoftext|>", "  ", "word", "~"]
 
 
 @cache

@@ -28,9 +28,11 @@ from tidemark.llm.batches import (
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Each slice rebuilds the hash table of remembered words, so slices are larger here than elsewhere.
+# Each slice takes a pass over the remembered words, so slices are larger here than elsewhere.
 _SLICE_BYTES = 6 << 20
 _CALL_BYTES = 32 << 10
+_JOINED_BYTES = 8 << 10
+_SEPARATOR = "~"
 _GATHER_TOKENS = 1 << 18
 _WHITE_SPACE_PROBE = " It's  12,5 é\n\nand\tso\r\x0b\x0c'll (on)!! x "
 
@@ -39,10 +41,10 @@ class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added.
 
     Where the tokenizer drops white space, a word's ids do not depend on its neighbours. Each distinct word is then
-    encoded only once, and the ``remembered_words`` that were used last are kept for later texts.
+    encoded only once, and up to ``remembered_words`` that were used last are kept for later texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 800_000):
+    def __init__(self, definition: str, remembered_words: int = 1_000_000):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -51,6 +53,7 @@ class Encoder:
         self._remembered_words = remembered_words
         self._words = pa.array([], pa.string())
         self._ids, self._lengths, self._idle = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int32)
+        self._separator_ids, _ = self._encode_each(pa.array([_SEPARATOR]))
         probes = ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split())
         self.by_word = np.array_equal(*(self._encode_each(pa.array(probe))[0] for probe in probes))
 
@@ -75,21 +78,33 @@ class Encoder:
             lengths.extend(map(len, encoded))
         return np.concatenate(ids), np.array(lengths, np.int64)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text with separators, which is much faster, unless a word looks like a separator."""
+        ids, _ = self._encode_each(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), f" {_SEPARATOR} "))
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(ends) != len(words) - 1:
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1, append=len(ids)) - 1
+
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, to which new words are added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, places = numbered.dictionary, numbered.indices.to_numpy()[known:]
-        ids, lengths = self._encode_each(self._words[known:])
-        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
-        self._idle = np.pad(self._idle + 1, (0, len(lengths)))
+        numbered = words.dictionary_encode()
+        # The remembered words are sought among the few at hand, so that only those need a hash table.
+        numbers = pc.index_in(self._words, value_set=numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[numbers.drop_null().to_numpy()] = pc.indices_nonzero(numbers.is_valid()).to_numpy()
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = (self._encode_words(new[part]) for part in text_slices(new, _JOINED_BYTES))
+        self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded, strict=True))
+        self._words, self._idle = pa.concat_arrays([self._words, new]), np.pad(self._idle + 1, (0, len(new)))
         self._idle[places] = 0
-        return places
+        return places[numbered.indices.to_numpy()]
 
     def _forget_idle_words(self) -> None:
         if len(self._words) > self._remembered_words:
             kept = np.zeros(len(self._words), bool)
-            kept[np.argsort(self._idle, kind="stable")[: self._remembered_words]] = True
+            kept[np.argsort(self._idle, kind="stable")[: self._remembered_words * 3 // 4]] = True
             self._ids = self._ids[np.repeat(kept, self._lengths)]
             self._words, self._lengths, self._idle = self._words.filter(kept), self._lengths[kept], self._idle[kept]
 

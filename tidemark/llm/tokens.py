@@ -34,14 +34,14 @@ _CALL_BYTES = 32 << 10
 _JOINED_BYTES = 8 << 10
 _SEPARATOR = "~"
 _GATHER_TOKENS = 1 << 18
-_WHITE_SPACE_PROBE = " It's  12,5 é\n\nand\tso\r\x0b\x0c'll (on)!! x "
+_PROBE = " It's.  12,5 é\n\nand\tso,\r\x0b\x0c'll (on)!! U.S. e.g., x... "
 
 
 class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added.
 
-    Where the tokenizer drops white space, a word's ids do not depend on its neighbours. Each distinct word is then
-    encoded only once, and up to ``remembered_words`` that were used last are kept for later texts.
+    Where the tokenizer drops white space and parts words from punctuation, a word's ids do not depend on its
+    neighbours. Each distinct word is then encoded only once, and up to ``remembered_words`` are kept for later texts.
     """
 
     def __init__(self, definition: str, remembered_words: int = 1_000_000):
@@ -54,14 +54,14 @@ class Encoder:
         self._words = pa.array([], pa.string())
         self._ids, self._lengths, self._idle = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int32)
         self._separator_ids, _ = self._encode_each(pa.array([_SEPARATOR]))
-        probes = ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split())
-        self.by_word = np.array_equal(*(self._encode_each(pa.array(probe))[0] for probe in probes))
+        probe = pa.array([_PROBE])
+        self.by_word = np.array_equal(self._encode_each(probe)[0], self._encode_each(_split_words(probe).flatten())[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each has."""
         if not self.by_word:
             return self._encode_each(texts)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = _split_words(texts)
         words = self._look_up(split.flatten())
         starts, lengths = offsets_of(self._lengths), self._lengths[words]
         parts = weighted_slices(lengths, _GATHER_TOKENS)
@@ -157,6 +157,17 @@ def _process_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut at white space, and between a letter from a to z and a full stop or comma, which makes far fewer words."""
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    content = np.frombuffer(content, np.uint8, offsets[-1])
+    marks = 1 + np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    cuts = marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]
+    buffers = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32), np.insert(content, cuts, ord(" "))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
+
+
 def _pieces(
     ids: np.ndarray, id_counts: np.ndarray, max_length: int, end_id: int, id_type: str | None
 ) -> tuple[np.ndarray, dict]:

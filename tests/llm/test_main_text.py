@@ -21,6 +21,9 @@ LINES = ["The headline", prose(1, 70), "Short.", prose(2, 45), prose(3, 20)]
 BODY = "".join(f"<p>{line}</p>" for line in LINES[1:])
 STORY = f"<h1>{LINES[0]}</h1>{BODY}"
 LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 5 + "</ul>"
+LINK_ROW = "<p>" + "<a href='/'>Some section</a> " * 8 + "</p>"
+LEAD = f"<h1>{LINES[0]}</h1><p>{LINES[1]}</p>"
+AFTER_LEAD = STORY.removeprefix(LEAD)
 OTHER = prose(9, 40)
 
 LAYOUTS = {
@@ -36,6 +39,10 @@ LAYOUTS = {
     "one big form": f"<form><div>{LINKS}</div><div>{STORY}</div><div class=footer>{OTHER}</div></form>",
     "insets": f"<article>{STORY}<aside>{OTHER}</aside><form><p>{OTHER}</p></form><p class=ad>{OTHER}</article>",
     "bare": STORY,
+    "boxed lead": f"<div>{LINKS}</div><div><div>{LEAD}</div><div>{AFTER_LEAD}</div></div><div>{OTHER}</div>",
+    "boxed lead, loose body": f"<div>{LINKS}</div><div><div>{LEAD}</div>{AFTER_LEAD}</div><div>{OTHER}</div>",
+    "flat": f"<p>Site name</p>{LINKS}{STORY}<h3>Read more</h3>{LINKS}<p>© The site and its owners</p>",
+    "flat, many links": f"{LINK_ROW * 3}{STORY}<p>See also</p>{LINK_ROW * 3}<p>Last changed in May</p>",
 }
 
 
@@ -96,6 +103,18 @@ def test_the_article_is_found_in_layouts_that_were_not_trained_on(tree):
     assert dict(rows_of(extracted.select("layout", F.split("text", "\n")))) == dict.fromkeys(LAYOUTS, LINES)
 
 
+def test_on_a_flat_page_the_same_short_block_stays_or_goes_by_its_neighbours(tree):
+    short, long = "<p>See also</p>", f"<p>{OTHER}</p>"
+    pages = frame([(1, LINKS + STORY + short + long + LINKS), (2, LINKS + STORY + long + short + LINKS)], PAGE)
+    extracted = extract_main_text(pages, tree).select("page_id", F.split("text", "\n"))
+    assert dict(rows_of(extracted)) == {1: [*LINES, "See also", OTHER], 2: [*LINES, OTHER]}
+
+
+def test_paragraphs_after_a_short_article_are_not_taken_for_its_body(tree):
+    pages = frame([(1, f"<article>{LEAD}</article><div>{AFTER_LEAD}</div>")], PAGE)
+    assert extract_main_text(pages, tree).first().text == "\n".join(LINES[:2])
+
+
 def test_most_held_out_sample_pages_come_out_exactly(spark, tree):
     extracted = extract_main_text(sample_pages(spark, 400, seed=1), tree)
     assert extracted.where("text = main_text").count() > 0.93 * 400

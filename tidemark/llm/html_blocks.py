@@ -50,8 +50,8 @@ class Features(NamedTuple):
     """A block's own numbers and its neighbours', then what the markup around it says.
 
     A box is the nearest enclosing layout element that has more than this one block. The section runs from the page's
-    headline to the end of the smallest box around both it and the next paragraph. On a page without a headline it is
-    the box with the most text.
+    headline to the end of the smallest box around both it and the body's first paragraph. On a page without a headline
+    it is the box with the most text, or the box that holds it if that is a ``section`` element.
     """
 
     words: int
@@ -65,6 +65,7 @@ class Features(NamedTuple):
     is_heading: bool
     is_prose: bool
     is_cell: bool
+    box_share_of_blocks: float
     box_size_against_largest: float
     box_link_density: float
     box_prose_share: float
@@ -113,7 +114,8 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     sizes = {box: words for (box, is_furniture), words in box_plain_words.items() if not is_furniture}
     largest = max(sizes, key=sizes.get, default=page.elements[0])
     headline = _headline_section(blocks, plain_words)
-    first, section = headline or (largest.first, largest)
+    body = largest.parent.box if largest.tag == "section" else largest
+    first, section = headline or (body.first, body)
 
     def features(place: int, element: _Element) -> Features:
         box = element.box, element.zone == FURNITURE
@@ -126,6 +128,7 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
             element.block.tag in _HEADINGS,
             element.block.tag in _PROSE,
             element.block.tag in _TABLE,
+            (element.box.end - element.box.first) / len(blocks),
             0 if element.zone == FURNITURE else sizes[element.box] / max(sizes[largest], 1),
             1 - box_plain_words[box] / box_words[box],
             box_prose[box] / box_blocks[box],
@@ -248,7 +251,19 @@ def _headline_section(blocks: list[_Block], plain_words: list[float]) -> tuple[i
         return None
     unlinked = ((place, block) for place, block in readable if place > headline and block.link_density < 0.5)
     paragraphs = (place for place, block in unlinked if block.element.block.tag == "p" or block.words >= _BODY_WORDS)
-    section, paragraph = blocks[headline].element.box, next(paragraphs, headline)
-    while section.end <= paragraph:
-        section = section.parent.box
-    return headline, section
+    section = _widened(blocks[headline].element.box, next(paragraphs, headline))
+    is_only_a_lead = next(paragraphs, None) == section.end and _starts_body(blocks, section.end, section.zone)
+    return headline, _widened(section, section.end) if is_only_a_lead else section
+
+
+def _widened(box: _Element, place: int) -> _Element:
+    """The smallest box that holds both ``box`` and the block at ``place``, which does not come before it."""
+    while box.end <= place:
+        box = box.parent.box
+    return box
+
+
+def _starts_body(blocks: list[_Block], place: int, zone: int) -> bool:
+    """Whether this is the first of several paragraphs of one element, in a zone no worse than ``zone``."""
+    first, *rest = (block.element.block for block in blocks[place:])
+    return first.zone >= zone and any(first.tag == other.tag == "p" and first.parent is other.parent for other in rest)

@@ -1,7 +1,8 @@
 """A small labelled table of web pages, for training the main-text classifier before you have labelled your own.
 
-The pages are put together from common parts and layouts, in three dialects of markup: semantic elements, boxes with
-telling class names, and anonymous boxes. The classifier sees only counts and structure, so the words are filler.
+The pages are put together from common parts and layouts, in four dialects of markup: semantic elements, boxes with
+telling class names, anonymous boxes, and no boxes at all. The classifier sees only counts and structure, so the words
+are filler.
 """
 
 from collections.abc import Callable
@@ -27,7 +28,7 @@ _MARKUP = {
 }
 
 
-def sample_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def sample_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """``count`` pages, as ``html`` and the ``main_text`` that should be extracted from it."""
     pages = [sample_page(Random(f"{seed}/{number}")) for number in range(count)]
     columns = [pa.array([page[n] for page in pages], pa.string()) for n in range(2)]
@@ -42,13 +43,30 @@ def sample_page(random: Random) -> tuple[str, str]:
 class _Composer:
     def __init__(self, random: Random):
         self._random = random
-        self._dialect = random.choice(["semantic", "named", "anonymous"])
+        self._dialect = random.choice(["semantic", "named", "anonymous", "flat"])
         # Some pages have little or nothing around the article, and some leave a few of their parts unmarked.
         self._clutter = random.choice([0.15, 0.5, 1, 1])
         self._unmarked = random.choice([0, 0, 0.25])
         self.main_text: list[str] = []
 
     def page(self) -> str:
+        body = self._flat_body() if self._dialect == "flat" else self._boxed_body()
+        return f"<html><body>{f'<div>{body}</div>' if self._chance(0.4) else body}</body></html>"
+
+    def _flat_body(self) -> str:
+        """Without boxes, only its neighbours tell a caption or a credit from a short paragraph."""
+
+        def links() -> str:
+            return self._link_list(6) if self._chance(0.5) else self._repeated(1, 3, self._inline_links)
+
+        def captioned_links() -> str:
+            return (self._caption() if self._chance(0.5) else self._text(1, 3)) + links()
+
+        top = self._some(0.6, lambda: self._text(1, 4)) + links()
+        bottom = self._repeated(1, 3, captioned_links) + self._some(0.8, lambda: self._text(3, 14))
+        return top + self._article() + bottom
+
+    def _boxed_body(self) -> str:
         def some(probability: float, *makers: Callable[[], str]) -> str:
             return self._some(probability * self._clutter, *makers)
 
@@ -58,11 +76,10 @@ class _Composer:
         top = some(0.8, self._header, self._menu) + some(0.4, self._notice, self._advert)
         bottom = some(0.2, self._advert, self._form) + some(1, self._footer) + some(0.2, self._notice)
         if self._chance(0.15):
+            top, bottom = (self._some(0.6, lambda: self._words(1, 40)) + cell for cell in (top, bottom))
             rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
-            body = f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
-        else:
-            body = top + "".join(columns) + bottom
-        return f"<html><body>{f'<div>{body}</div>' if self._chance(0.4) else body}</body></html>"
+            return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+        return top + "".join(columns) + bottom
 
     def _article(self) -> str:
         tag = "div" if self._chance(0.12) else "p"
@@ -71,12 +88,16 @@ class _Composer:
         paragraphs = [self._paragraph(tag) + self._some(0.04, *extras) for _ in range(count)]
         if count > 3 and self._chance(0.2):
             paragraphs = [f"<section>{''.join(paragraphs[n : n + 3])}</section>" for n in range(0, count, 3)]
-        body = "".join(paragraphs)
+        body = "".join(paragraphs) + ("" if self._dialect == "flat" else self._some(0.2, self._sign_off))
         body = f"<div>{body}</div>" if self._chance(0.3) else body
         if self._chance(0.9):
             level, title = "h1" if self._chance(0.85) else "h2", self._words(1, 12)
             self.main_text.insert(0, title)
-            body = f"<{level}>{title}</{level}>{body}"
+            opening = f"<{level}>{title}</{level}>"
+            if count > 1 and tag == "p" and self._chance(0.15):
+                self.main_text.insert(1, f"{self._words(8, 50)}.")
+                opening = f"<div>{opening}<p>{self.main_text[1]}</p></div>"
+            body = opening + body
         return body if self._clutter < 0.5 and self._chance(0.2) else self._part("article", body)
 
     def _paragraph(self, tag: str) -> str:
@@ -86,6 +107,9 @@ class _Composer:
             words[1 : 1 + linked] = [f'<a href="/">{" ".join(words[1 : 1 + linked])}</a>']
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
+    def _sign_off(self) -> str:
+        return f"<p>{self._kept(1, 4)}</p>" + self._some(0.7, self._inline_links)
+
     def _subheading(self) -> str:
         return f"<h3>{self._kept(1, 8)}</h3>"
 
@@ -132,7 +156,8 @@ class _Composer:
     def _comments(self) -> str:
         def comment() -> str:
             author = self._link(1, 2) if self._chance(0.5) else self._words(1, 2)
-            return f"<div><div>{author} {self._words(1, 4)}</div>{self._text(2, 70)}</div>"
+            text = self._text(2, 70) if self._chance(0.8) else self._text(70, 400)
+            return f"<div><div>{author} {self._words(1, 4)}</div>{text}</div>"
 
         return self._part("comments", self._some(0.8, self._caption) + self._repeated(1, 6, comment))
 
@@ -140,10 +165,13 @@ class _Composer:
         return f"<form>{self._text(2, 20)}<label>{self._words(1, 3)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(0.5, self._inline_links) + self._text(3, 40))
+        small_print = self._some(0.3, lambda: self._repeated(1, 3, lambda: f"<p>{self._words(5, 70)}</p>"))
+        return self._part("footer", self._some(0.5, self._inline_links) + self._text(3, 40) + small_print)
 
     def _part(self, name: str, content: str) -> str:
         element, class_name = _MARKUP[name]
+        if self._dialect == "flat":
+            return content
         if self._dialect == "anonymous" or self._chance(self._unmarked):
             return f"<div>{content}</div>"
         if self._dialect == "semantic" and element:

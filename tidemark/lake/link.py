@@ -74,7 +74,7 @@ class Link:
     def drop(self) -> None:
         """Remove the link from the catalog, if it is there. The lake is not touched."""
         for table in self._linked_tables():
-            self.spark.sql(f"DROP VIEW {self.view_name(table)}")
+            self._hide(table)
         for database in self._databases():
             # Without CASCADE, so that a table which someone else saved here is never lost.
             self.spark.sql(f"DROP DATABASE {database}")
@@ -144,8 +144,7 @@ class Link:
         started = self._clock()
         found = self._lake.tables()
         for gone in set(self._linked_tables()).difference(table.name for table in found):
-            self.spark.sql(f"DROP VIEW {self.view_name(gone)}")
-            self._shown.pop(gone, None)
+            self._hide(gone)
         for table in found:
             self._show(table)
         self._refreshed_at = started
@@ -162,6 +161,12 @@ class Link:
             self.spark.sql(f"{verb} VIEW {view} AS {snapshot.view_sql()}")
         self._shown[table.name] = snapshot
 
+    def _hide(self, table: str) -> None:
+        # Spark opens a view before it drops it.
+        with listing_per_core(self.spark):
+            self.spark.sql(f"DROP VIEW {self.view_name(table)}")
+        self._shown.pop(table, None)
+
     def _create_database(self, database: str) -> None:
         if not self.spark.catalog.databaseExists(database):
             # Dropping a database removes its folder, so each gets a new, empty one outside the lake.

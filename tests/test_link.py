@@ -56,6 +56,17 @@ def test_the_ends_of_the_calendar_and_its_reform_are_ordinary_dates(spark, lake)
             assert sorted(rows_of(stored.select(utc_text("ts")))) == [(text,) for text in texts]
 
 
+def test_a_damaged_page_is_refused_by_the_table_and_by_the_link(lake):
+    table = lake.store("shop.notes", frame([("abcdefghijklmnop",)], "note string"))
+    (stored,) = Path(table.location.removeprefix("file:")).rglob("*.parquet")
+    # Damage made up for the test: one letter of the stored value changes, and the page still decodes.
+    stored.write_bytes(stored.read_bytes().replace(b"ghij", b"ghXj", 1))
+    with link_to(lake) as link:
+        for rows in (table.read(), link.table(table.name)):
+            with pytest.raises(Exception, match="CRC checksum verification failed"):
+                rows.collect()
+
+
 def test_only_queries_pass(lake):
     table = lake.store("shop.readings", frame([(1, at()), (2, at())]), "ts")
     statements = [

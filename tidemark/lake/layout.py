@@ -32,14 +32,22 @@ KEYS_PER_RANGE = 1 << 22
 KEY_BUCKETS = 256
 
 # Folders are hashed into this many shuffle partitions. It does not limit the number of tasks: adaptive execution
-# joins the small ones and splits the large ones.
-_PARTITIONS = 200
+# joins the small ones and splits the large ones. With 200 or fewer, every task would open a file for each.
+_PARTITIONS = 1024
 _SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled")
 
 # A new file is begun after this many rows, unless the session sets its own number. Spark shares out
 # files by their bytes, and copies of one row take so few that a single task could end up reading billions.
 ROWS_PER_FILE = 5_000_000
 
+# Readers verify the checksum that Parquet stores with each page, so a local file needs no checksum file beside it.
+VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
+_WRITE_OPTIONS = {
+    "parquet.page.write-checksum.enabled": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Cell(NamedTuple):
     """The rows of one date and key bucket. In a table without a key every row is in bucket 0."""
@@ -94,7 +102,8 @@ class Layout:
         cell = F.concat_ws(" ", BUCKET if self.key_column else F.lit(0), F.unix_date(ROW_DAY))
         written, cells = Observation(), F.array_join(F.collect_set(cell), ",")
         observed = arranged.observe(written, F.count("*").alias("rows"), cells.alias("cells"))
-        observed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders).parquet(folder, mode="append")
+        writer = observed.write.options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
+        writer.partitionBy(*folders).parquet(folder, mode="append")
         seen = written.get
         return seen["rows"], frozenset(_cell(*map(int, text.split())) for text in seen["cells"].split(",") if text)
 

@@ -14,7 +14,7 @@ from tidemark.functions.frames import no_rows, quoted
 from tidemark.functions.ranges import rows_in_range
 from tidemark.functions.sql import sql_text
 from tidemark.functions.times import Day, among_days_sql, days_to_spans, from_micros, spans_to_days, to_micros
-from tidemark.lake.layout import BATCH, BUCKET, NULL_PARTITION, ROW_DAY, WRITE, Cell, Layout
+from tidemark.lake.layout import BATCH, BUCKET, NULL_PARTITION, ROW_DAY, VERIFY_PAGES, WRITE, Cell, Layout
 from tidemark.session import listing_per_core
 
 
@@ -100,7 +100,8 @@ class Snapshot:
     def read_stored(self) -> DataFrame:
         """The rows with the columns that name their folders."""
         schema = self.layout.stored_schema
-        return self._load(self.spark.read.format("parquet").schema(schema), schema.toDDL())
+        reader = self.spark.read.format("parquet").option(VERIFY_PAGES, True).schema(schema)
+        return self._load(reader, schema.toDDL())
 
     def read_files(self) -> DataFrame:
         """The ``path`` and ``length`` of each data file, with its folder's columns, from the listing alone."""
@@ -114,10 +115,8 @@ class Snapshot:
             columns = self.layout.schema.toNullable().toDDL()
             return f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{columns}>) AS empty) WHERE FALSE"
         files = quoted(f"{_literal_pattern(self.folder)}/{_any_of(self._patterns())}")
-        return (
-            f"SELECT {', '.join(self._column_sql())} FROM parquet.{files} WITH (basePath = {sql_text(self.folder)}) "
-            f"WHERE {self._counted_sql()}"
-        )
+        scan = f"parquet.{files} WITH (basePath = {sql_text(self.folder)}, {sql_text(VERIFY_PAGES)} = 'true')"
+        return f"SELECT {', '.join(self._column_sql())} FROM {scan} WHERE {self._counted_sql()}"
 
     def narrowed(self, keep: Callable[[str, Cell], bool]) -> Self:
         """The part made of the cells for which ``keep``, given their batch's name too, is true."""

@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
+import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Executor, Future
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Writes rely on adaptive execution to size their files, and callers' joins to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small merge still writes a file for every date that it touches, which is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every tick repeats the same few plans, whose generated code outgrows the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -23,12 +26,17 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, as in PySpark from pip, Hadoop starts a chmod process for each local file and folder.
+# Linux can start these directly, instead of through a helper process each.
+_LOCAL_LINUX_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+
 _SETTING_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library works with any other session too."""
-    builder = SparkSession.builder.appName("tidemark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = _LOCAL_LINUX_SETTINGS if sys.platform == "linux" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("tidemark").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

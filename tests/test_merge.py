@@ -18,6 +18,7 @@ from tidemark.errors import RefusedError
 from tidemark.lake import Snapshot, Step
 from tidemark.lake.upkeep import compact
 from tidemark.operators.history import History
+from tidemark.operators.keyed import FILTER_WORDS, KeySpans
 from tidemark.operators.merge import apply_changes, read_with_actions, stage_merge, upsert
 from tidemark.operators.reload import append_missing, reload_recent_days, remove_vanished, repair_drift
 from tidemark.operators.totals import CUSTOMER_SPEND, DAILY_VOLUME, StoredSummary
@@ -179,6 +180,26 @@ def test_merging_an_old_and_a_new_key_reads_and_rewrites_one_key_range(spark, la
     assert handed_over == [[7, 10_000], [7]]
 
 
+def test_a_look_up_aggregates_only_its_own_keys_even_if_they_are_too_many_to_broadcast(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = Lake(spark, str(tmp_path)).store("shop.rows", spark.range(1000), key_column="id").snapshot()
+    spans = KeySpans(spark.range(0, 1000, 100), ["id"], stored.layout)
+    wanted = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(F.raise_error("another key was aggregated"))
+    found = spans.look_up(stored, F.collect_list(wanted))
+    assert sorted(map(tuple, found.collect())) == [(key, [key]) for key in range(0, 1000, 100)]
+
+
+@pytest.mark.parametrize("merge", [upsert, apply_changes])
+def test_keys_that_share_a_bit_of_the_filter_are_told_apart(lake, merge):
+    changed = [-(2**63), -1, 63]
+    others = [None, 2**63 - 1, *(key + step for key in changed for step in (1, 64 * FILTER_WORDS))]
+    table = lake.store("shop.rows", frame([(key, at(), "old") for key in changed + others], ROW), "ts")
+    merge(table, frame([(1, "U", key, at(), "new") for key in changed], CHANGE), ["id"], ["seq"])
+    expected = [(key, "new") for key in changed] + [(key, "old") for key in others]
+    assert bag_of(table.read().select("id", "note")) == Counter(expected)
+
+
 @settings(max_examples=3)
 @given(parts=deliveries())
 def test_a_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path_factory, parts):

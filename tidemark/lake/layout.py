@@ -31,6 +31,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 KEYS_PER_RANGE = 1 << 22
 KEY_BUCKETS = 256
 
+# A day number that no date has.
+_NO_DAY = 1 << 31
+
 # Folders are hashed into this many shuffle partitions. It does not limit the number of tasks: adaptive execution
 # joins the small ones and splits the large ones. With 200 or fewer, every task would open a file for each.
 _PARTITIONS = 1024
@@ -99,13 +102,13 @@ class Layout:
         placed = self._rebalanced(conform(rows, self.schema).withColumns(folders), list(folders))
         arranged = placed.sortWithinPartitions(*folders, self.time_column) if self.time_column else placed
         rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
-        cell = F.concat_ws(" ", BUCKET if self.key_column else F.lit(0), F.unix_date(ROW_DAY))
-        written, cells = Observation(), F.array_join(F.collect_set(cell), ",")
+        cell = _cell_number(F.col(ROW_DAY), F.col(BUCKET) if self.key_column else F.lit(0))
+        written, cells = Observation(), F.array_join(F.collect_set(cell).cast("array<string>"), ",")
         observed = arranged.observe(written, F.count("*").alias("rows"), cells.alias("cells"))
         writer = observed.write.options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
         writer.partitionBy(*folders).parquet(folder, mode="append")
         seen = written.get
-        return seen["rows"], frozenset(_cell(*map(int, text.split())) for text in seen["cells"].split(",") if text)
+        return seen["rows"], frozenset(_cell(int(text)) for text in seen["cells"].split(",") if text)
 
     def _rebalanced(self, rows: DataFrame, folders: list[str]) -> DataFrame:
         """Give small folders about one file each, and spread a large one over many tasks."""
@@ -125,5 +128,11 @@ class Layout:
         return cls(**record | {"schema": StructType.fromJson(record["schema"])})
 
 
-def _cell(bucket: int, day_number: int | None = None) -> Cell:
-    return Cell(None if day_number is None else EPOCH.date() + day_number * DAY, bucket)
+def _cell_number(day: Column, bucket: Column) -> Column:
+    """A cell as one number, which is far cheaper to observe for every written row than text is."""
+    return F.coalesce(F.unix_date(day).cast("long"), F.lit(_NO_DAY)) * (KEY_BUCKETS + 1) + (bucket + 1)
+
+
+def _cell(number: int) -> Cell:
+    day_number, place = divmod(number, KEY_BUCKETS + 1)
+    return Cell(None if day_number == _NO_DAY else EPOCH.date() + day_number * DAY, place - 1)

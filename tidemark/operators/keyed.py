@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tidemark.functions.frames import quoted
 from tidemark.lake import Snapshot
@@ -11,6 +12,32 @@ from tidemark.lake.layout import BATCH, BUCKET, ROW_DAY, Layout
 
 STORED_AT = "_stored_at"
 
+# However many keys there are, their filter has at most this many 64-bit words, so it can always be broadcast.
+FILTER_WORDS = 1 << 20
+
+
+class KeyFilter:
+    """One bit for each of the ``keys`` of some rows, which rules out most other rows without shuffling them.
+
+    Keys can share a bit, so a row that passes must still be joined. Neighbouring integers share a word, which keeps
+    the filter of recent ids small. The rows to be tested must have keys of the same types.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        number = _key_number(rows, keys)
+        word = F.pmod(F.shiftright(number, 6), FILTER_WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
+        self._words = F.broadcast(rows.groupBy(word.alias("_key_word")).agg(F.bit_or(bit).alias("_key_bits")))
+        self._is_set = (word == F.col("_key_word")) & (bit.bitwiseAND(F.col("_key_bits")) != 0)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """All the other rows."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
 
 class KeySpans:
     """Where the ``keys`` of some rows can lie in a layout: their buckets, and their lowest and highest key in each.
@@ -20,6 +47,7 @@ class KeySpans:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], layout: Layout):
         self._rows, self._keys = rows, list(keys)
+        self.filter = KeyFilter(rows, keys)
         self.key_column = layout.key_column if layout.key_column in keys else None
         has_spans = self.key_column is not None and layout.has_integer_key
         key = quoted(self.key_column) if has_spans else F.lit(None)
@@ -40,10 +68,10 @@ class KeySpans:
     def look_up(self, snapshot: Snapshot, aggregate: Column) -> DataFrame:
         """An aggregate of the stored rows of each of the keys.
 
-        If the keys are few enough to broadcast, Spark moves the join below the aggregate and shuffles only matches.
-        Otherwise the aggregate comes first, and shrinks a hot key before the shuffle.
+        One old key widens a span to most of its bucket, so only rows that pass the filter are aggregated. The
+        aggregate comes before the exact join, and shrinks a hot key before the shuffle.
         """
-        per_key = self.read(snapshot).groupBy(*self._keys).agg(aggregate)
+        per_key = self.filter.passing(self.read(snapshot)).groupBy(*self._keys).agg(aggregate)
         return per_key.join(self._rows.select(*self._keys), self._keys, "left_semi")
 
     def locate(self, snapshot: Snapshot) -> DataFrame:
@@ -55,3 +83,12 @@ def touched_part(snapshot: Snapshot, located: DataFrame) -> Snapshot:
     """The folders that hold any of the located keys. There are no more of them than the snapshot itself lists."""
     touched = {tuple(place) for place in located.select(F.inline(STORED_AT)).distinct().collect()}
     return snapshot.narrowed(lambda batch, cell: (batch, *cell) in touched)
+
+
+def _key_number(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that equal keys share. Only integers and plain text count, as collated text may be equal yet differ."""
+    types = {key: field.dataType for key, field in zip(keys, rows.select(*keys).schema, strict=True)}
+    if len(keys) == 1 and isinstance(types[keys[0]], IntegralType):
+        return F.col(keys[0]).cast("long")
+    plain = (key for key in keys if isinstance(types[key], IntegralType) or types[key] == StringType())
+    return F.xxhash64(F.lit(0), *plain)

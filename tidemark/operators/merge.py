@@ -23,7 +23,7 @@ from tidemark.functions.frames import conform
 from tidemark.functions.joins import find_hot_keys, join_per_key
 from tidemark.lake import LakeTable, Snapshot, StagedWrite, Step
 from tidemark.lake.layout import Layout
-from tidemark.operators.keyed import STORED_AT, KeySpans, touched_part
+from tidemark.operators.keyed import STORED_AT, KeyFilter, KeySpans, touched_part
 from tidemark.session import cached
 
 # The operations of a change feed that touch a row. Others, such as heartbeats, are skipped.
@@ -98,7 +98,8 @@ def stage_merge(
         )
         with cached(changes):
             replacing = touched_part(snapshot, changes)
-            staged = table.stage(_rewritten(replacing.read(), changes, keys, op_column is None, on_change), replacing)
+            rewritten = _rewritten(replacing.read(), changes, keys, spans.filter, op_column is None, on_change)
+            staged = table.stage(rewritten, replacing)
             return replace(staged, along_with=table.stage(changes, last_changes.nothing()))
 
 
@@ -135,19 +136,25 @@ def _newest_per_key(ordered: DataFrame, columns: StructType, keys: list[str]) ->
 
 
 def _rewritten(
-    stored: DataFrame, changes: DataFrame, keys: list[str], keeps_repeats: bool, on_change: OnChange | None
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    key_filter: KeyFilter,
+    keeps_repeats: bool,
+    on_change: OnChange | None,
 ) -> DataFrame:
-    """The rows that take the place of the touched folders' ``stored`` ones."""
-    hot_keys = find_hot_keys(stored, keys)
+    """The rows that take the place of the touched folders' ``stored`` ones, most of which need no exact join."""
+    candidates = key_filter.passing(stored)
+    hot_keys = find_hot_keys(candidates, keys)
 
     def matched(how: str) -> DataFrame:
-        return join_per_key(stored, changes.select(*keys), keys, how, hot_keys)
+        return join_per_key(candidates, changes.select(*keys), keys, how, hot_keys)
 
     def changed(*actions: str) -> DataFrame:
         return changes.where(F.col(ACTION).isin(*actions)).select(*stored.columns)
 
-    updates = join_per_key(stored.select(*keys), changed(UPDATED), keys, "inner", hot_keys)
+    updates = join_per_key(candidates.select(*keys), changed(UPDATED), keys, "inner", hot_keys)
     added = changed(INSERTED).unionByName(updates) if keeps_repeats else changed(INSERTED, UPDATED)
     if on_change:
         on_change(added, matched("left_semi"))
-    return added.unionByName(matched("left_anti"))
+    return added.unionByName(matched("left_anti")).unionByName(key_filter.ruled_out(stored))

@@ -1,7 +1,9 @@
 """Tokenizing, best-fit packing, its lower bounds and the exchange between partitions."""
 
+import json
 from collections import Counter
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.building import frame
 from tests.llm.corpus import DOC, checksum, prose, token_ids, tokenizer, tokenizer_file
@@ -52,6 +55,37 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, by_word, texts):
     assert encoder.by_word == by_word
 
 
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    encoder, texts = Encoder(read_tokenizer()), [prose(1, 500, language) + " Wow!!" for language in ("aa", "bb", "cc")]
+    encode_each, through_all_steps = encoder._encode_each, []
+    monkeypatch.setattr(encoder, "_encode_each", lambda some: through_all_steps.extend(some) or encode_each(some))
+    assert encoder.encode(pa.array(texts))[0].tolist() == [number for text in texts for number in token_ids(text)[:-1]]
+    assert sum(len(text.as_py().split()) for text in through_all_steps) < 10
+
+
+def test_every_letter_and_mark_gives_the_tokenizers_own_ids():
+    letters = " ".join(f"{c} {c}x J{c} {c}{c}! a{c}'s" for c in map(chr, range(0x600)))
+    marks = " ".join(f"it{c}s IT{c}{c} it{c}'s it{c}\u0338 it{c}<|endoftext|>{c}" for c in punctuation)
+    for text in (letters, marks):
+        assert Encoder(read_tokenizer()).encode(pa.array([text]))[0].tolist() == token_ids(text)[:-1]
+
+
+@pytest.mark.parametrize(
+    ("steps", "added"),
+    [
+        ({"normalizer": {"type": "Replace", "pattern": {"String": "ss"}, "content": "z"}}, []),
+        ({"normalizer": None, "pre_tokenizer": {"type": "Whitespace"}}, []),
+        ({}, ["ssi"]),
+        ({}, ["[MASK]"]),
+    ],
+)
+def test_tokenizers_with_other_steps_or_added_words_keep_their_ids(steps, added):
+    other = Tokenizer.from_str(json.dumps(json.loads(read_tokenizer()) | steps))
+    other.add_tokens(added)
+    text = "Passing a[MASK] snake_case classes, so soon!"
+    assert Encoder(other.to_str()).encode(pa.array([text]))[0].tolist() == other.encode(text).ids
+
+
 @settings(max_examples=300)
 @given(st.integers(1, 40).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), max_size=60))))
 def test_the_segment_tree_finds_the_same_fit_as_a_scan(case):

@@ -1,11 +1,14 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
+from string import ascii_letters, punctuation
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +26,6 @@ from tidemark.llm.batches import (
     prepare_workers,
     text_or_empty,
     text_slices,
-    weighted_slices,
 )
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -33,15 +35,22 @@ _SLICE_BYTES = 6 << 20
 _CALL_BYTES = 32 << 10
 _JOINED_BYTES = 8 << 10
 _SEPARATOR = "~"
-_GATHER_TOKENS = 1 << 18
+_GATHER_WORDS = 1 << 16
+_HASH_BITS = 22
 _PROBE = " It's.  12,5 é\n\nand\tso,\r\x0b\x0c'll (on)!! U.S. e.g., x... "
 
+# Steps of a tokenizer that change each Latin, Greek or Cyrillic letter by itself, and never cut a run of them.
+_LETTERWISE_STEPS = ("NFC", "Lowercase", "Whitespace", "WhitespaceSplit", "ByteLevel")
+_LETTERWISE_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+_LETTERS = list(filter(str.isalpha, map(chr, range(0x530))))
+
 
 class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without special tokens added.
 
     Where the tokenizer drops white space and parts words from punctuation, a word's ids do not depend on its
     neighbours. Each distinct word is then encoded only once, and up to ``remembered_words`` are kept for later texts.
+    Where it also treats letters one by one, a word of letters alone goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str, remembered_words: int = 1_000_000):
@@ -51,23 +60,31 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths, self._idle = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int32)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._hashes, self._idle = np.empty(0, np.uint32), np.empty(0, np.int32)
         self._separator_ids, _ = self._encode_each(pa.array([_SEPARATOR]))
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_each(probe)[0], self._encode_each(_split_words(probe).flatten())[0])
+        self._spellings = _letter_spellings(self._tokenizer, json.loads(definition))
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        marks = (mark for mark in punctuation if self._spellings and mark not in added)
+        self._marks = ".," + "".join(mark for mark in marks if self._can_split(f"so{mark}s IT{mark * 2}", mark))
+        self.by_word = self._can_split(_PROBE, self._marks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each has."""
         if not self.by_word:
             return self._encode_each(texts)
-        split = _split_words(texts)
-        words = self._look_up(split.flatten())
-        starts, lengths = offsets_of(self._lengths), self._lengths[words]
-        parts = weighted_slices(lengths, _GATHER_TOKENS)
-        ids = [self._ids[concatenated_ranges(starts[words[part]], lengths[part])] for part in parts]
+        split = _split_words(texts, self._marks)
+        numbered = split.flatten().dictionary_encode()
+        words, word_ids = numbered.indices, self._look_up(numbered.dictionary)
+        parts = (words[start : start + _GATHER_WORDS] for start in range(0, len(words), _GATHER_WORDS))
+        ids = np.concatenate([np.empty(0, "<u4"), *(word_ids.take(part).flatten().to_numpy() for part in parts)])
+        lengths = word_ids.value_lengths().take(words).to_numpy()
         self._forget_idle_words()
-        return np.concatenate([self._ids[:0], *ids]), np.diff(offsets_of(lengths)[split.offsets.to_numpy()])
+        return ids, np.diff(offsets_of(lengths)[split.offsets.to_numpy()])
+
+    def _can_split(self, text: str, marks: str) -> bool:
+        whole = pa.array([text])
+        return np.array_equal(self._encode_each(whole)[0], self._encode_each(_split_words(whole, marks).flatten())[0])
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, "<u4")], []
@@ -86,27 +103,47 @@ class Encoder:
             return self._encode_each(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1, append=len(ids)) - 1
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the remembered ones, to which new words are added."""
-        numbered = words.dictionary_encode()
+    def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters alone by the model, which takes a third as long as all the tokenizer's steps."""
+        spelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4")
+        return ids, np.fromiter(map(len, tokens), np.int64)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words. New ones are encoded and added to the remembered ones."""
+        hashes, is_at_hand = _short_hashes(words), np.zeros(1 << _HASH_BITS, bool)
+        is_at_hand[hashes] = True
+        alike = np.flatnonzero(is_at_hand[self._hashes])
         # The remembered words are sought among the few at hand, so that only those need a hash table.
-        numbers = pc.index_in(self._words, value_set=numbered.dictionary)
-        places = np.full(len(numbered.dictionary), -1)
-        places[numbers.drop_null().to_numpy()] = pc.indices_nonzero(numbers.is_valid()).to_numpy()
-        new = numbered.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = (self._encode_words(new[part]) for part in text_slices(new, _JOINED_BYTES))
-        self._ids, self._lengths = map(np.concatenate, zip((self._ids, self._lengths), *encoded, strict=True))
-        self._words, self._idle = pa.concat_arrays([self._words, new]), np.pad(self._idle + 1, (0, len(new)))
+        numbers = pc.index_in(self._words.take(alike), value_set=words)
+        places = np.full(len(words), -1)
+        places[numbers.drop_null().to_numpy()] = alike[numbers.is_valid().to_numpy(zero_copy_only=False)]
+        new = np.flatnonzero(places < 0)
+        is_letters, ids = self._are_letters(words.take(new)), [self._ids]
+        for chosen, encode in ((is_letters, self._encode_letters), (~is_letters, self._encode_words)):
+            some = words.take(new[chosen])
+            encoded = (encode(some[part]) for part in text_slices(some, _JOINED_BYTES))
+            ids += [pa.ListArray.from_arrays(offsets_of(lengths), values) for values, lengths in encoded]
+        new = np.concatenate([new[is_letters], new[~is_letters]])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays(ids)
+        self._hashes, self._idle = np.append(self._hashes, hashes[new]), np.pad(self._idle + 1, (0, len(new)))
         self._idle[places] = 0
-        return places[numbered.indices.to_numpy()]
+        return self._ids.take(places)
+
+    def _are_letters(self, words: pa.Array) -> np.ndarray:
+        if not self._spellings:
+            return np.zeros(len(words), bool)
+        letters = "".join(map(chr, self._spellings))
+        return pc.match_substring_regex(words, f"^[{letters}]+$").to_numpy(zero_copy_only=False)
 
     def _forget_idle_words(self) -> None:
         if len(self._words) > self._remembered_words:
             kept = np.zeros(len(self._words), bool)
             kept[np.argsort(self._idle, kind="stable")[: self._remembered_words * 3 // 4]] = True
-            self._ids = self._ids[np.repeat(kept, self._lengths)]
-            self._words, self._lengths, self._idle = self._words.filter(kept), self._lengths[kept], self._idle[kept]
+            self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+            self._hashes, self._idle = self._hashes[kept], self._idle[kept]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -157,13 +194,54 @@ def _process_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _split_words(texts: pa.Array) -> pa.ListArray:
-    """Cut at white space, and between a letter from a to z and a full stop or comma, which makes far fewer words."""
+def _letter_spellings(tokenizer: Tokenizer, definition: dict) -> dict[int, str]:
+    """What the model is given for each letter, by code point. Empty if that could depend on the rest of the word."""
+
+    def is_letterwise(step: dict) -> bool:
+        if step["type"] == "Sequence":
+            return all(map(is_letterwise, step.get("normalizers", step.get("pretokenizers"))))
+        return step["type"] in _LETTERWISE_STEPS or step.get("pattern", {}).get("Regex") in _LETTERWISE_PATTERNS
+
+    def pieces(word: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(word) if definition.get("normalizer") else word
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    steps = filter(None, map(definition.get, ("normalizer", "pre_tokenizer")))
+    ends = {token.content[end] for token in tokenizer.get_added_tokens_decoder().values() for end in (0, -1)}
+    if not (definition.get("pre_tokenizer") and all(map(is_letterwise, steps)) and ends <= set(punctuation)):
+        return {}
+    alone = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    probes = {code: f"a{chr(code) * 2}a" for code, spelling in alone.items() if spelling and " " not in spelling}
+    return {code: alone[code] for code, word in probes.items() if pieces(word) == [word.translate(alone)]}
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts and the last one ends, and their UTF-8 bytes end to end."""
     _, offsets, content = pa.concat_arrays([texts.cast(pa.string())]).buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    content = np.frombuffer(content, np.uint8, offsets[-1])
-    marks = 1 + np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
-    cuts = marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]
+    return offsets, np.frombuffer(content, np.uint8, offsets[-1])
+
+
+def _short_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes, to rule out words before comparing them."""
+    offsets, content = _bytes_of(words)
+    eight_from = np.ndarray(len(content) + 9, "<u8", np.pad(content, 8), strides=1)
+    lengths = np.diff(offsets).astype(np.uint64)
+    spare_bits = 8 * (8 - np.minimum(lengths, 8))
+    first, last = eight_from[8:][offsets[:-1]] << spare_bits, eight_from[offsets[1:]] >> spare_bits
+    mixed = (first * 0x9E3779B97F4A7C15 + last + lengths) * 0xC2B2AE3D27D4EB4F
+    return (mixed >> (64 - _HASH_BITS)).astype(np.uint32)
+
+
+def _split_words(texts: pa.Array, marks: str) -> pa.ListArray:
+    """Cut at white space, and between an ASCII letter and one of the ``marks``, which makes far fewer words."""
+
+    def among(content: np.ndarray, characters: str) -> np.ndarray:
+        return np.frombuffer(content.tobytes().translate(bytes(chr(n) in characters for n in range(256))), bool)
+
+    offsets, content = _bytes_of(texts)
+    marked = 1 + np.flatnonzero(among(content[1:], marks))
+    cuts = marked[among(content[marked - 1], ascii_letters)]
     buffers = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32), np.insert(content, cuts, ord(" "))
     return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
 

@@ -56,6 +56,15 @@ def last_change_per_key(parts: list[list[tuple]], ops: str) -> dict:
     return {row[0]: (op, tuple(row)) for _, op, *row in changes if op in ops and row[0] is not None}
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Counts the rows that come out of ``Snapshot.read``, as often as Spark computes them."""
+    count, read = spark.sparkContext.accumulator(0), Snapshot.read
+    counted = F.udf(lambda _: count.add(1) or True, "boolean")
+    monkeypatch.setattr(Snapshot, "read", lambda part: read(part).where(counted("note")))
+    return count
+
+
 @given(stored=stored_rows, parts=deliveries(), keys_per_range=st.sampled_from([1, 100]))
 def test_upserts_equal_a_row_by_row_merge(spark, tmp_path_factory, stored, parts, keys_per_range):
     table = keyed_table(Lake(spark, str(tmp_path_factory.mktemp("lake"))), stored, keys_per_range)
@@ -200,6 +209,27 @@ def test_keys_that_share_a_bit_of_the_filter_are_told_apart(lake, merge):
     assert bag_of(table.read().select("id", "note")) == Counter(expected)
 
 
+def test_a_change_feed_searches_the_touched_folders_for_hot_keys_once(lake, rows_read):
+    table = keyed_table(lake, [(key, at(), "old") for key in range(10)])
+    apply_changes(table, frame([(1, "U", 1, at(), "new")], CHANGE), ["id"], ["seq"])
+    # Once for hot keys, and once for each side of the key filter.
+    assert rows_read.value == 3 * 10
+
+
+@pytest.mark.parametrize(("merge", "copies"), [(upsert, 2), (apply_changes, 1)])
+def test_a_key_that_only_shares_a_bit_keeps_its_folder_and_its_place_in_the_order(lake, merge, copies):
+    twin, far = 1 + 64 * FILTER_WORDS, 2 + 128 * FILTER_WORDS
+    stored = [(1, at(), "old"), (1, at(), None), (None, at(), None)]
+    table = lake.store("shop.rows", frame(stored, ROW), "ts")
+    merge(table, frame([(9, "I", twin, None, "twin")], CHANGE), ["id"], ["seq"])
+    before = table.snapshot()
+    for delivery in ([], [(1, "U", key, at(), "new") for key in (1, 1, None, far)]):
+        merge(table, frame(delivery, CHANGE), ["id"], ["seq"])
+    assert before.without(table.snapshot()).days == {at().date()}
+    expected = {(1, "new"): copies, (far, "new"): 1, (twin, "twin"): 1, (None, None): 1}
+    assert bag_of(table.read().select("id", "note")) == expected
+
+
 @settings(max_examples=3)
 @given(parts=deliveries())
 def test_a_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path_factory, parts):

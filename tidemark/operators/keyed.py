Work out a merge's keys once instead of at every use

Symptom: late_version_merge repeated the same stages in each of its four merges and searched the touched folders for hot keys twice.
Evidence: On 2 million stored rows it ran 187 stages and read 19,006,104 rows. The delivery's keys were aggregated again for every use of the key filter, and shuffled again for semi joins that the next join made redundant.
Fix: Build the bounded key filter once per merge, in the shared checkpoint folder, and let the merge's own joins do the exact match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 1102 s, shuffle 2.85 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4752 -> 4620 s, shuffle 17.68 -> 16.23 GB, spill 0.19 -> 0.39 GB, read 44.31 -> 30.97 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1017 -> 1059 s, shuffle 2.78 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 5.10 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType, StringType
 from tidemark.functions.frames import quoted
 from tidemark.lake import Snapshot
 from tidemark.lake.layout import BATCH, BUCKET, ROW_DAY, Layout
+from tidemark.session import materialize
 
 STORED_AT = "_stored_at"
 
@@ -27,16 +28,20 @@ class KeyFilter:
         number = _key_number(rows, keys)
         word = F.pmod(F.shiftright(number, 6), FILTER_WORDS)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))
-        self._words = F.broadcast(rows.groupBy(word.alias("_key_word")).agg(F.bit_or(bit).alias("_key_bits")))
+        self._words = rows.groupBy(word.alias("_key_word")).agg(F.bit_or(bit).alias("_key_bits"))
         self._is_set = (word == F.col("_key_word")) & (bit.bitwiseAND(F.col("_key_bits")) != 0)
 
+    def build(self) -> None:
+        """Compute the words now and keep them. Otherwise every use of the filter aggregates the keys again."""
+        self._words = materialize(self._words)
+
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""
-        return rows.join(self._words, self._is_set, "left_semi")
+        return rows.join(F.broadcast(self._words), self._is_set, "left_semi")
 
     def ruled_out(self, rows: DataFrame) -> DataFrame:
         """All the other rows."""
-        return rows.join(self._words, self._is_set, "left_anti")
+        return rows.join(F.broadcast(self._words), self._is_set, "left_anti")
 
 
 class KeySpans:
@@ -65,18 +70,19 @@ class KeySpans:
             snapshot = snapshot.narrowed(lambda _, cell: cell.bucket in self._buckets)
         return snapshot.read_stored().where(self._condition)
 
-    def look_up(self, snapshot: Snapshot, aggregate: Column) -> DataFrame:
+    def look_up(self, snapshot: Snapshot, aggregate: Column, *, exact: bool = True) -> DataFrame:
         """An aggregate of the stored rows of each of the keys.
 
         One old key widens a span to most of its bucket, so only rows that pass the filter are aggregated. The
-        aggregate comes before the exact join, and shrinks a hot key before the shuffle.
+        aggregate comes before the exact join, and shrinks a hot key before the shuffle. A caller that joins the
+        result to the keys itself can turn ``exact`` off, and may then get other keys that pass the filter too.
         """
         per_key = self.filter.passing(self.read(snapshot)).groupBy(*self._keys).agg(aggregate)
-        return per_key.join(self._rows.select(*self._keys), self._keys, "left_semi")
+        return per_key.join(self._rows.select(*self._keys), self._keys, "left_semi") if exact else per_key
 
-    def locate(self, snapshot: Snapshot) -> DataFrame:
+    def locate(self, snapshot: Snapshot, *, exact: bool = True) -> DataFrame:
         """For each of the keys that is stored, the batches and cells that hold it. Only key columns are read."""
-        return self.look_up(snapshot, F.collect_set(F.struct(BATCH, ROW_DAY, BUCKET)).alias(STORED_AT))
+        return self.look_up(snapshot, F.collect_set(F.struct(BATCH, ROW_DAY, BUCKET)).alias(STORED_AT), exact=exact)
 
 
 def touched_part(snapshot: Snapshot, located: DataFrame) -> Snapshot:

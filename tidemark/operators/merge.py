@@ -90,10 +90,11 @@ def stage_merge(
         last_changes = _last_changes(table, Layout(remembered, None, spans.key_column, layout.keys_per_range))
         if not spans:
             return replace(table.stage(None), along_with=table.stage(None, last_changes.nothing()))
+        spans.filter.build()
         changes = (
-            newest.join(spans.look_up(last_changes, F.max(ORDER).alias("_last")), keys, "left")
+            newest.join(spans.look_up(last_changes, F.max(ORDER).alias("_last"), exact=False), keys, "left")
             .where(F.isnull("_last") | (F.col(ORDER) > F.col("_last")))
-            .join(spans.locate(snapshot), keys, "left")
+            .join(spans.locate(snapshot, exact=False), keys, "left")
             .withColumn(ACTION, F.coalesce(ACTION, F.when(F.isnull(STORED_AT), INSERTED), F.lit(UPDATED)))
         )
         with cached(changes):

@@ -230,6 +230,22 @@ def test_a_key_that_only_shares_a_bit_keeps_its_folder_and_its_place_in_the_orde
     assert bag_of(table.read().select("id", "note")) == expected
 
 
+def test_an_upsert_overwrites_and_keeps_rows_in_one_join(lake, rows_read):
+    table = keyed_table(lake, [(key, at(), "old") for key in (1, 2, 2, 3, 3, None)])
+    versions = [(1, "U", 1, at(), "new"), (2, "U", 2, None, None), (3, "U", None, at(), "new"), (4, "I", 4, None, "")]
+    upsert(table, frame(versions, CHANGE), ["id"], ["seq"])
+    # The row without a key lies in a folder of its own, which is not read.
+    assert rows_read.value == 3 * 5
+    kept = {(3, at(), "old"): 2, (None, at(), "old"): 1}
+    assert bag_of(table.read()) == {(1, at(), "new"): 1, (2, None, None): 2, (4, None, ""): 1} | kept
+
+
+def test_an_upsert_keeps_the_stored_spelling_of_a_collated_key(spark, lake):
+    table = lake.store("shop.names", spark.sql("SELECT 'Shop' COLLATE UTF8_LCASE AS name, 1 AS seq"))
+    upsert(table, spark.sql("SELECT 'SHOP' COLLATE UTF8_LCASE AS name, 2 AS seq"), ["name"], ["seq"])
+    assert list(map(tuple, table.read().collect())) == [("Shop", 2)]
+
+
 @settings(max_examples=3)
 @given(parts=deliveries())
 def test_a_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path_factory, parts):

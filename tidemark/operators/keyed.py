@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 from tidemark.functions.frames import quoted
 from tidemark.lake import Snapshot
@@ -70,19 +70,23 @@ class KeySpans:
             snapshot = snapshot.narrowed(lambda _, cell: cell.bucket in self._buckets)
         return snapshot.read_stored().where(self._condition)
 
-    def look_up(self, snapshot: Snapshot, aggregate: Column, *, exact: bool = True) -> DataFrame:
-        """An aggregate of the stored rows of each of the keys.
+    def look_up(self, snapshot: Snapshot, *aggregates: Column, exact: bool = True) -> DataFrame:
+        """Aggregates of the stored rows of each of the keys.
 
         One old key widens a span to most of its bucket, so only rows that pass the filter are aggregated. The
         aggregate comes before the exact join, and shrinks a hot key before the shuffle. A caller that joins the
         result to the keys itself can turn ``exact`` off, and may then get other keys that pass the filter too.
         """
-        per_key = self.filter.passing(self.read(snapshot)).groupBy(*self._keys).agg(aggregate)
+        per_key = self.filter.passing(self.read(snapshot)).groupBy(*self._keys).agg(*aggregates)
         return per_key.join(self._rows.select(*self._keys), self._keys, "left_semi") if exact else per_key
 
-    def locate(self, snapshot: Snapshot, *, exact: bool = True) -> DataFrame:
-        """For each of the keys that is stored, the batches and cells that hold it. Only key columns are read."""
-        return self.look_up(snapshot, F.collect_set(F.struct(BATCH, ROW_DAY, BUCKET)).alias(STORED_AT), exact=exact)
+    def locate(self, snapshot: Snapshot, *aggregates: Column, exact: bool = True) -> DataFrame:
+        """For each of the keys that is stored, the batches and cells that hold it, and any further ``aggregates``.
+
+        Only the key columns, and those that are aggregated, are read.
+        """
+        places = F.collect_set(F.struct(BATCH, ROW_DAY, BUCKET)).alias(STORED_AT)
+        return self.look_up(snapshot, places, *aggregates, exact=exact)
 
 
 def touched_part(snapshot: Snapshot, located: DataFrame) -> Snapshot:
@@ -91,10 +95,15 @@ def touched_part(snapshot: Snapshot, located: DataFrame) -> Snapshot:
     return snapshot.narrowed(lambda batch, cell: (batch, *cell) in touched)
 
 
+def is_plain(key_type: DataType) -> bool:
+    """Whether a key is an integer or plain text, whose equal values cannot differ."""
+    return isinstance(key_type, IntegralType) or key_type == StringType()
+
+
 def _key_number(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that equal keys share. Only integers and plain text count, as collated text may be equal yet differ."""
     types = {key: field.dataType for key, field in zip(keys, rows.select(*keys).schema, strict=True)}
     if len(keys) == 1 and isinstance(types[keys[0]], IntegralType):
         return F.col(keys[0]).cast("long")
-    plain = (key for key in keys if isinstance(types[key], IntegralType) or types[key] == StringType())
+    plain = (key for key in keys if is_plain(types[key]))
     return F.xxhash64(F.lit(0), *plain)

@@ -246,6 +246,16 @@ def test_an_upsert_keeps_the_stored_spelling_of_a_collated_key(spark, lake):
     assert list(map(tuple, table.read().collect())) == [("Shop", 2)]
 
 
+@pytest.mark.parametrize(("merge", "added"), [(upsert, [1, 2, 2, 4]), (apply_changes, [2, 4])])
+def test_handing_over_the_changed_rows_costs_no_further_scan(lake, rows_read, merge, added):
+    table, handed_over = keyed_table(lake, [(key, at(), None) for key in (1, 2, 2, 3, None)]), []
+    feed = [(1, "D", 1, None, None), *[(2, "U", key, at(), "new") for key in (2, 2, 4, None)]]
+    merge(table, frame(feed, CHANGE), ["id"], ["seq"], on_change=lambda *sides: handed_over.extend(map(ids, sides)))
+    assert rows_read.value == 3 * 4
+    assert handed_over == [added, [1, 2, 2]]
+    assert bag_of(table.read().select("id")) == Counter((key,) for key in (*added, 3, None))
+
+
 @settings(max_examples=3)
 @given(parts=deliveries())
 def test_a_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path_factory, parts):
